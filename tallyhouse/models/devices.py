@@ -13,6 +13,7 @@ from tallyhouse.operators.asof import join_latest
 from tallyhouse.operators.lookup import lookup
 
 DEVICE = "device_id_clean"
+READING_DAY = {"telemetry_date": "date(telemetry_ts_dt)"}
 
 # Totals over readings, how to add such totals up further, and the means that they give.
 READING_TOTALS = {
@@ -40,25 +41,24 @@ def with_device_type(facts: DataFrame, devices: DataFrame, products: DataFrame)
     return lookup(facts, device_types(devices, products), [DEVICE])
 
 
-def _totals_per_device(telemetry: DataFrame, **keys: str) -> DataFrame:
+def totals_per_device(telemetry: DataFrame, **keys: str) -> DataFrame:
+    """``READING_TOTALS`` per device and any further ``keys``, given as SQL."""
     return telemetry.groupBy(DEVICE, *named(**keys)).agg(*named(**READING_TOTALS))
 
 
-def totals_per_type(
-    telemetry: DataFrame, devices: DataFrame, products: DataFrame, **keys: str
-) -> DataFrame:
-    """``READING_TOTALS`` per product type and any further ``keys``, given as SQL."""
+def totals_per_type(telemetry: DataFrame, types: DataFrame, **keys: str) -> DataFrame:
+    """``READING_TOTALS`` per product type of ``device_types`` and any further SQL ``keys``."""
     return (
-        _totals_per_device(telemetry, **keys)
-        .join(device_types(devices, products), DEVICE, "left")
+        totals_per_device(telemetry, **keys)
+        .join(types, DEVICE, "left")
         .groupBy(*keys, "product_type")
         .agg(*named(**MERGED_TOTALS))
     )
 
 
-def daily_totals(telemetry: DataFrame, devices: DataFrame, products: DataFrame) -> DataFrame:
+def daily_totals(telemetry: DataFrame, types: DataFrame) -> DataFrame:
     """``READING_TOTALS`` per ``telemetry_date`` and product type."""
-    return totals_per_type(telemetry, devices, products, telemetry_date="date(telemetry_ts_dt)")
+    return totals_per_type(telemetry, types, **READING_DAY)
 
 
 def daily_means(totals: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def daily_means(totals: DataFrame) -> DataFrame:
 
 def health_daily(telemetry: DataFrame, devices: DataFrame, products: DataFrame) -> DataFrame:
     """Mean disconnects, crash rate and temperature per day and product type, nulls included."""
-    return daily_means(daily_totals(telemetry, devices, products))
+    return daily_means(daily_totals(telemetry, device_types(devices, products)))
 
 
 def update_success(updates: DataFrame, devices: DataFrame, products: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def crash_rate_by_firmware(
         .groupBy(DEVICE, *named(time="update_ts_dt"))
         .agg(*named(firmware_version="max(firmware_version)"))
     )
-    instants = _totals_per_device(telemetry, time="telemetry_ts_dt")
+    instants = totals_per_device(telemetry, time="telemetry_ts_dt")
     return (
         join_latest(instants, installs, [DEVICE], "time", "firmware_version")
         .groupBy(DEVICE, "firmware_version")

@@ -31,6 +31,10 @@ EVENT_TYPES = (
 )
 VISIT = ("event_date", "sales_channel_id_clean", "session_id_clean", "product_id_clean")
 SEGMENT = ("event_date", "sales_channel_id", "product_type")
+FUNNEL_SCHEMA = """
+    event_date date, sales_channel_id string, channel_name string, product_type string,
+    product_view bigint, add_to_cart bigint, purchase bigint,
+    pv_to_atc_rate double, atc_to_purchase_rate double"""
 
 # Each conversion rate's numerator and denominator.
 _RATES = {

@@ -90,7 +90,7 @@ def by_product_type(
     orders: DataFrame,
 ) -> DataFrame:
     """Whole-period crashes, disconnects and claims per product type; each claim counts once."""
-    health = totals_per_type(telemetry, devices, products)
+    health = totals_per_type(telemetry, device_types(devices, products))
     return (
         health.unionByName(claim_rate(claims, devices, products, orders), allowMissingColumns=True)
         .groupBy("product_type")

@@ -6,12 +6,15 @@ Each writes to the given warehouse, or to a temporary one if none is given.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import controls, warehouse_jobs
+from tallyhouse.plans.incremental import IncrementalFulfillment, IncrementalFunnel, load_dates
 from tallyhouse.plans.layers import GOLD_MODELS, MARTS, Layers, layer_of
 from tallyhouse.runtime import scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 Target = Warehouse | None
 
+_BEFORE_ANY_LOAD = "0000-01-01"
+
 
 def _store(spark: SparkSession, data_dir: str, table: str, warehouse: Target) -> DataFrame:
     rows = Layers(spark, data_dir).derive(table)
@@ -124,3 +127,28 @@ def mart_csv_export(spark: SparkSession, data_dir: str, export_dir: str | None =
     marts = {name: layers.mart(name) for name in warehouse_jobs.EXPORTED_MARTS}
     export_dir = export_dir or scratch_folder(spark, "export")
     return controls.export_totals(warehouse_jobs.export_marts(spark, marts, export_dir))
+
+
+def fulfillment_incremental_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None, single_loads: int = 3
+) -> DataFrame:
+    """Keep stored order fulfillment current: history in bulk, then the latest loads one by one.
+
+    The newest load is offered twice, as a scheduler that retries would; that changes nothing.
+    """
+    orders, shipments = Layers(spark, data_dir).tables("fact_orders", "fact_shipments")
+    table = IncrementalFulfillment(spark, folder or scratch_folder(spark, "fulfillment"))
+    loads = [_BEFORE_ANY_LOAD, *load_dates(orders, shipments)][-single_loads - 1 :]
+    for load in (*loads, loads[-1]):
+        table.apply(orders, shipments, load)
+    return table.read()
+
+
+def funnel_late_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the funnel as of the previous load, then replace the days that the newest touches."""
+    events, *dimensions = Layers(spark, data_dir).tables(*GOLD_MODELS["funnel_daily"].inputs)
+    table = IncrementalFunnel(spark, folder or scratch_folder(spark, "funnel"), *dimensions)
+    newest = max(load_dates(events), default=_BEFORE_ANY_LOAD)
+    table.build(events.where(f"load_date < DATE '{newest}'"))
+    table.apply(events, newest)
+    return table.read_marking(newest)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import identifier, literal
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.schemas import COLUMN_TYPES, POSITION_COLUMNS
+from tallyhouse.sources.schemas import POSITION_COLUMNS, column_types
 
 # The usual spellings of a missing value in exported data, matched exactly. "NA" is not among
 # them, because it is the code of a sales region.
@@ -101,10 +101,11 @@ def with_declared_types(rows: DataFrame, types: Mapping[str, str], table: str) -
     of being lost as a null. ``12.0`` passes as an integer, since exporters write whole numbers
     that way in columns with gaps.
     """
+    text_columns = {name for name, kind in rows.dtypes if kind == "string"}
 
     def typed(name: str) -> str:
         text = identifier(name)
-        if name not in types:
+        if name not in text_columns or types.get(name, "string") == "string":
             return text
         complaint = literal(f"{table}.{name} must be of type {types[name]} but holds: ")
         attempts = (
@@ -129,7 +130,7 @@ def read_source(
     if table in POSITION_COLUMNS:
         text = with_position(text, POSITION_COLUMNS[table])
     present = without_null_tokens(text, null_tokens)
-    return with_declared_types(present, COLUMN_TYPES.get(table, {}), table)
+    return with_declared_types(present, column_types(table), table)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -1,0 +1,123 @@
+"""A Parquet table that takes inserts, updates and deletes by rewriting only the months they hit."""
+
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyhouse.functions.timestamps import month_start
+from tallyhouse.sources.files import Location
+from tallyhouse.sources.partitions import (
+    Dates,
+    distinct_dates,
+    empty_partition,
+    on_dates,
+    overwrite_all,
+    overwrite_partitions,
+    read_partitioned,
+)
+
+_MONTH = "month"
+
+
+class MonthlyTable:
+    """The rows under ``<folder>/rows``, partitioned by the month of the column ``dated_by``.
+
+    Each change has a name and takes effect exactly once. Replacing a partition is not atomic, so
+    the new contents are staged in full before the table is touched. A stop during staging leaves
+    the table as it was, and a stop after it is made good from the staged copy. There must be only
+    one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, dated_by: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._dated_by = dated_by
+        self.path = f"{folder}/rows"
+
+    def exists(self) -> bool:
+        return self._file("table.json").exists()
+
+    def read(self) -> DataFrame:
+        return self._stored().drop(_MONTH)
+
+    def create(self, change: str, rows: DataFrame) -> None:
+        """Make the first change, which needs no staging because there is nothing to lose."""
+        dated = self._with_month(rows)
+        overwrite_all(dated.hint("rebalance", _MONTH), self.path, _MONTH)
+        description = {"first_change": change, "schema": dated.schema.jsonValue()}
+        self._file("table.json").create_text(json.dumps(description))
+
+    def merge(
+        self,
+        change: str,
+        keys: DataFrame,
+        on: Column | str,
+        replace: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Remove the stored rows that match ``keys`` and insert ``replace(those rows)``."""
+        if change == self._description()["first_change"] or self._mark(change, "done").exists():
+            return
+        if not self._mark(change, "staged").exists():
+            emptied = self._stage(keys, on, replace)
+            self._mark(change, "staged").create_text(json.dumps(list(emptied)))
+        self._publish(change)
+
+    def changes(self) -> list[str]:
+        """The sorted names of the changes made so far, after finishing one that was cut short."""
+        if not self.exists():
+            return []
+        marks = self._file("changes").names()
+        staged = [name.removesuffix(".staged") for name in marks if name.endswith(".staged")]
+        for change in staged:
+            if f"{change}.done" not in marks:
+                self._publish(change)
+        return sorted([self._description()["first_change"], *staged])
+
+    def _stage(
+        self, keys: DataFrame, on: Column | str, replace: Callable[[DataFrame], DataFrame]
+    ) -> Dates:
+        """Write the new contents of the affected months, and return the months left empty."""
+        stored = self._stored()
+        losing = distinct_dates(stored.join(keys, on, "left_semi"), _MONTH)
+        matched = stored.where(on_dates(_MONTH, losing)).join(keys, on, "left_semi")
+        overwrite_all(self._with_month(replace(matched.drop(_MONTH))), self._staging("added"))
+
+        gaining = distinct_dates(self._staged("added"), _MONTH)
+        kept = stored.where(on_dates(_MONTH, losing | gaining)).join(keys, on, "left_anti")
+        overwrite_all(kept, self._staging("kept"))
+        if losing <= gaining:
+            return set()
+        return losing - gaining - distinct_dates(self._staged("kept"), _MONTH)
+
+    def _publish(self, change: str) -> None:
+        staged = self._staged("added", "kept")
+        overwrite_partitions(staged.hint("rebalance", _MONTH), self.path, _MONTH)
+        for month in json.loads(self._mark(change, "staged").read_text()):
+            empty_partition(staged, self.path, _MONTH, month)
+        self._mark(change, "done").create_text("")
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{month_start(self._dated_by)} AS {_MONTH}")
+
+    def _stored(self) -> DataFrame:
+        return read_partitioned(self._spark, self.path, self._schema())
+
+    def _staged(self, *parts: str) -> DataFrame:
+        return self._spark.read.schema(self._schema()).parquet(*map(self._staging, parts))
+
+    def _staging(self, part: str) -> str:
+        return f"{self._folder}/staged/{part}"
+
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._description()["schema"])
+
+    def _description(self) -> dict:
+        return json.loads(self._file("table.json").read_text())
+
+    def _mark(self, change: str, state: str) -> Location:
+        return self._file(f"changes/{change}.{state}")
+
+    def _file(self, name: str) -> Location:
+        return Location(self._spark, f"{self._folder}/{name}")

@@ -1,5 +1,7 @@
 """The source tables and the types of their columns."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 # Every extract that a complete delivery holds.
 MANIFEST = (
     "dim_campaign",
@@ -24,26 +26,66 @@ MANIFEST = (
     "fact_web_events",
 )
 
-# The declared schemas. Columns not listed here are text: ids, dates and hand-entered amounts stay
-# as the source wrote them, so that the silver layer can flag what it cannot read.
-COLUMN_TYPES = {
-    "dim_product": {"is_active": "int"},
-    "dim_sales_channel": {"active_flag": "int"},
-    "dim_supplier": {"sla_days": "bigint", "onboarding_year": "bigint"},
-    "fact_campaign_performance": {
-        "impressions": "bigint",
-        "clicks": "bigint",
-        "conversions": "bigint",
-        "attributed_revenue": "double",
-    },
-    "fact_demand_forecast_vs_actual": {"forecast_units": "bigint"},
-    "fact_device_telemetry": {"bt_disconnects": "bigint", "crash_flag": "int", "load_date": "date"},
-    "fact_firmware_updates": {"success_flag": "int"},
-    "fact_orders": {"return_flag": "int", "load_date": "date"},
-    "fact_shipments": {"source_row": "bigint", "load_date": "date"},
-    "fact_warranty_claims": {"warranty_approved": "int"},
-    "fact_web_events": {"load_date": "date"},
+# Ids, dates and hand-entered amounts are text on purpose: they stay as the source wrote them, so
+# that the silver layer can flag what it cannot read. Undeclared tables and columns load as text.
+SCHEMAS = {
+    "dim_campaign": """
+        campaign_id string, campaign_name string, campaign_type string, objective string,
+        start_date string, end_date string""",
+    "dim_customer": "customer_id string, signup_date string",
+    "dim_device": "device_id string, product_id string, activated_date string",
+    "dim_page": "page_id string, page_path string, page_type string",
+    "dim_product": """
+        product_id string, product_name string, product_type string, product_line string,
+        launch_date string, msrp string, primary_supplier_id string, is_active int""",
+    "dim_sales_channel": """
+        sales_channel_id string, channel_name string, channel_type string, channel_subtype string,
+        scope string, launch_date string, active_flag int""",
+    "dim_supplier": """
+        supplier_id string, supplier_name string, country string, sla_days bigint,
+        onboarding_year bigint""",
+    "dim_warehouse": "warehouse_id string, region string, type string",
+    "fact_campaign_performance": """
+        campaign_id string, report_date string, region string, impressions bigint, clicks bigint,
+        conversions bigint, spend string, attributed_revenue double""",
+    "fact_demand_forecast_vs_actual": """
+        forecast_id string, month string, region string, product_type string,
+        forecast_units bigint, actual_units string, forecast_version string""",
+    "fact_device_telemetry": """
+        telemetry_id string, device_id string, telemetry_ts string, temp_c string,
+        bt_disconnects bigint, crash_flag int, load_date date""",
+    "fact_firmware_updates": """
+        update_id string, device_id string, update_ts string, firmware_version string,
+        success_flag int""",
+    "fact_orders": """
+        order_id string, customer_id string, product_id string, sales_channel_id string,
+        attributed_campaign_id string, order_date string, delivery_date string, return_date string,
+        return_flag int, units_sold string, unit_price string, net_unit_price string,
+        discount_pct string, msrp string, load_date date""",
+    "fact_shipments": """
+        source_row bigint, shipment_id string, order_id string, warehouse_id string,
+        carrier string, ship_date string, promised_delivery_date string,
+        actual_delivery_date string, shipping_cost string, load_date date""",
+    "fact_warranty_claims": """
+        claim_id string, order_id string, device_id string, claim_date string,
+        warranty_approved int, issue_text string""",
+    "fact_web_events": """
+        event_id string, event_ts string, event_type string, session_id string, customer_id string,
+        order_id string, product_id string, campaign_id string, sales_channel_id string,
+        page_path string, event_value string, load_date date""",
 }
 
 # Tables in which a later row overrides an earlier one, and the column that holds that order.
 POSITION_COLUMNS = {"fact_shipments": "source_row"}
+
+
+def column_types(table: str) -> dict[str, str]:
+    """The declared type of each of a table's columns."""
+    columns = SCHEMAS[table].split(",") if table in SCHEMAS else []
+    return dict(column.split() for column in columns)
+
+
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """A table with its declared columns and no rows."""
+    columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(table).items())
+    return spark.range(0).selectExpr(*columns)

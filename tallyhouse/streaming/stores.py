@@ -1,0 +1,69 @@
+"""Two kinds of stream memory that live in Parquet and are safe when a batch is replayed."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyhouse.functions.sql import named
+from tallyhouse.functions.timestamps import month_start
+from tallyhouse.sources.files import Location
+from tallyhouse.sources.partitions import (
+    Dates,
+    on_dates,
+    overwrite_all,
+    overwrite_partitions,
+    read_partitioned,
+)
+
+
+def running_totals(
+    additions: DataFrame, folder: str, batch_id: int, keys: Sequence[str], sums: Mapping[str, str]
+) -> DataFrame:
+    """Add a batch's totals to those of all earlier batches, store them and return them.
+
+    Even and odd batches write to different folders. So the totals that a batch starts from are
+    still whole if it has to be replayed, and the space used does not grow with the batches.
+    """
+    spark = additions.sparkSession
+    earlier, current = (f"{folder}/{number % 2}" for number in (batch_id - 1, batch_id))
+    if batch_id > 0:
+        carried = spark.read.schema(additions.schema).parquet(earlier)
+        additions = additions.unionByName(carried).groupBy(*keys).agg(*named(**sums))
+    overwrite_all(additions, current)
+    return spark.read.schema(additions.schema).parquet(current)
+
+
+class EventLog:
+    """Rows with an ``event_date``, appended batch by batch and partitioned by month and batch.
+
+    Files are sorted by date, so looking up the few days that a batch touches skips other months
+    by their partition and other days by their Parquet statistics.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = StructType([*schema]).add("month", "date").add("batch", "long")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, replacing those of an earlier attempt at the same batch."""
+        placed = rows.select("*", *named(month=month_start("event_date"), batch=f"{batch_id}L"))
+        clustered = placed.hint("rebalance", "month").sortWithinPartitions(
+            "month", "batch", "event_date"
+        )
+        overwrite_partitions(clustered, self._path, "month", "batch")
+
+    def read(self) -> DataFrame:
+        return self._stored().drop("month", "batch")
+
+    def before(self, batch_id: int, dates: Dates) -> DataFrame:
+        """The rows that earlier batches added on the given dates."""
+        months = {day and f"{day[:7]}-01" for day in dates}
+        wanted = f"{on_dates('month', months)} AND {on_dates('event_date', dates)}"
+        return self._stored().where(f"batch < {batch_id} AND {wanted}").drop("month", "batch")
+
+    def _stored(self) -> DataFrame:
+        if not Location(self._spark, self._path).exists():
+            return self._spark.range(0).drop("id").to(self._schema.toNullable())
+        return read_partitioned(self._spark, self._path, self._schema)
