@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import rounded_ratio, rounded_share
 from tallyhouse.functions.sql import SqlModel, named
+from tallyhouse.functions.text import strip_space
 from tallyhouse.functions.timestamps import micros_between, month_start
 from tallyhouse.operators.ranking import top_rows
 
 UNKNOWN = "UNKNOWN"
+CARRIER_ANY_SPELLING = f"lower({strip_space('carrier')})"
 MEAN_DAYS_LATE = rounded_ratio("sum(days_late)", "count(days_late)", 2)
 
 _PERCENTILE_ACCURACY = 5_000

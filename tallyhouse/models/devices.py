@@ -35,6 +35,16 @@ MEANS = {
     "avg_temp_c": "try_divide(degrees, degree_readings)",
 }
 
+# Degrees Celsius that a working device can report. Faulty sensors give values far outside.
+_PLAUSIBLE_DEGREES = (-20, 100)
+
+
+def without_sensor_faults(telemetry: DataFrame) -> DataFrame:
+    """Blank out impossible temperatures for the models. The marts report them as they came."""
+    low, high = _PLAUSIBLE_DEGREES
+    plausible = f"IF(temp_c_num >= {low} AND temp_c_num <= {high}, temp_c_num, NULL)"
+    return telemetry.selectExpr("* EXCEPT (temp_c_num)", f"{plausible} AS temp_c_num")
+
 
 def with_device_type(facts: DataFrame, devices: DataFrame, products: DataFrame) -> DataFrame:
     """Append to every reading, claim or update the ``product_type`` of its device."""

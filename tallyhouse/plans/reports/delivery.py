@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.learning import lane_effects, rebalancing
 from tallyhouse.models import delivery, fulfillment
 from tallyhouse.plans.layers import Layers
 
@@ -39,3 +40,13 @@ def repeat_offender_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of parcel delays per carrier and warehouse."""
     return delivery.delay_percentiles(Layers(spark, data_dir).table("fact_shipments"))
+
+
+def lane_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each lane's lateness is due to its carrier and how much to its warehouse."""
+    return lane_effects.lane_root_cause(Layers(spark, data_dir).table("order_fulfillment"))
+
+
+def carrier_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest shift of volume between carriers that gains three to five on-time points."""
+    return rebalancing.rebalancing_plan(Layers(spark, data_dir).table("order_fulfillment"))

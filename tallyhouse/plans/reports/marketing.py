@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.learning.removal_effects import removal_effects
 from tallyhouse.models import marketing
 from tallyhouse.plans.layers import Layers
 
@@ -37,3 +38,8 @@ def purchase_order_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most likely order for each purchase event that lacks an order id."""
     inputs = Layers(spark, data_dir).tables("fact_web_events", "fact_orders")
     return marketing.stitch_purchases(*inputs)
+
+
+def campaign_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases shared among campaigns by how much conversion would fall without each."""
+    return removal_effects(Layers(spark, data_dir).table("fact_web_events"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.learning.anomalies import device_anomalies
 from tallyhouse.models import devices, quality
 from tallyhouse.plans.layers import Layers
 
@@ -55,3 +56,8 @@ def crash_rate_by_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes and disconnects by the firmware version that ran at the time of each reading."""
     inputs = Layers(spark, data_dir).tables(_TELEMETRY, "fact_firmware_updates", *_REGISTER)
     return devices.crash_rate_by_firmware(*inputs)
+
+
+def device_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices and days with crashes, disconnects or temperatures unusual for their product type."""
+    return device_anomalies(*Layers(spark, data_dir).tables(_TELEMETRY, *_REGISTER))

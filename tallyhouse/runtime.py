@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,3 +75,9 @@ def for_each(
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
+
+
+def collect_if_small(rows: DataFrame, most_rows: int) -> pa.Table | None:
+    """Collect an aggregate that has at most ``most_rows`` rows; give None if it has more."""
+    table = rows.limit(most_rows + 1).toArrow()
+    return table if table.num_rows <= most_rows else None
