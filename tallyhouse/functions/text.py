@@ -24,15 +24,12 @@ def padded_pattern(pattern: str) -> str:
     return rf"r'^\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z'"
 
 
-def byte_between(text: str, position: int, low: str, high: str) -> str:
-    """Test one byte against an ASCII range, at about a tenth of the cost of a regex match.
+def byte_at(text: str, position: int) -> str:
+    """One byte of a text, counted from 1 or, if negative, from the end.
 
-    Positions count from 1, or from the end when negative.
+    Looking at a few bytes costs a fraction of a regex match.
     """
-    byte = f"substr(binary({text}), {position}, 1)"
-    if low == high:
-        return f"{byte} = x'{ord(low):02x}'"
-    return f"{byte} >= x'{ord(low):02x}' AND {byte} <= x'{ord(high):02x}'"
+    return f"substr(binary({text}), {position}, 1)"
 
 
 def clean_id(text: str) -> str:
@@ -41,9 +38,10 @@ def clean_id(text: str) -> str:
     Nearly every id starts and ends with visible ASCII and is too long to be one of those
     spellings. Such an id is passed through, which is several times faster than stripping it.
     """
+    last = byte_at(text, -1)
     already_clean = (
-        f"octet_length({text}) > {max(map(len, MISSING_IDS))} "
-        f"AND {text} >= '!' AND {text} <= '~' AND {byte_between(text, -1, '!', '~')}"
+        f"octet_length({text}) > {max(map(len, MISSING_IDS))} AND {text} >= '!' AND {text} <= '~' "
+        f"AND {last} >= binary('!') AND {last} <= binary('~')"
     )
     stripped = strip_space(text)
     present = f"lower({stripped}) NOT IN ({', '.join(map(literal, MISSING_IDS))})"

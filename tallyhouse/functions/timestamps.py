@@ -3,7 +3,7 @@
 All times are ``timestamp_ntz``, so no result depends on the session's time zone.
 """
 
-from tallyhouse.functions.text import byte_between, padded_pattern
+from tallyhouse.functions.text import byte_at, padded_pattern
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -37,16 +37,14 @@ def parse_timestamp(text: str) -> str:
     fraction and a zone. ``yyyy-M`` and ``yyyy/M`` mean the first of the month.
 
     The text is rewritten to ISO and cast once. Trying one format after another would make the
-    JVM throw an exception for each miss. Text shaped like ``yyyy-MM-dd HH:mm:ss`` needs no regex.
+    JVM throw an exception for each miss. Most text is ``yyyy-MM-dd[ HH:mm:ss]`` already. Its
+    length and a few bytes show that, and the cast itself checks the rest.
     """
-    already_iso = " AND ".join(
-        (
-            f"octet_length({text}) = 19 AND {text} >= '1' AND {text} < ':'",
-            byte_between(text, 5, "-", "-"),
-            byte_between(text, 14, ":", ":"),
-            byte_between(text, 17, ":", ":"),
-            byte_between(text, 19, "0", "9"),
-        )
+    marks = f"concat({byte_at(text, 5)}, {byte_at(text, -6)}, {byte_at(text, -3)})"
+    iso_marks = f"CASE octet_length({text}) WHEN 19 THEN binary('-::') WHEN 10 THEN binary('---') END"
+    already_iso = (
+        f"{marks} = {iso_marks} AND contains(binary('123456789'), {byte_at(text, 1)}) "
+        f"AND contains(binary('0123456789'), {byte_at(text, -1)})"
     )
     rewritten = f"replace(regexp_replace({text}, {_ANY_LAYOUT}, '{_YEAR_FIRST}'), '/', '-')"
     return (

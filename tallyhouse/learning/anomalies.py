@@ -26,23 +26,26 @@ _LEAST_UNIT_VARIANCE = 0.01
 
 
 def _device_days(telemetry: DataFrame, types: DataFrame) -> DataFrame:
-    """``readings``, ``total`` and ``squares`` per device, day and signal."""
-    moments = ", ".join(
-        f"struct('{signal}' AS signal, count({value}) AS readings, sum({value}) AS total, "
-        f"sum({value} * {value}) AS squares)"
-        for signal, value in _SIGNALS.items()
-    )
-    days = (
+    """The count, sum and sum of squares of each signal per device and day."""
+    moments = {}
+    for signal, value in _SIGNALS.items():
+        moments[f"{signal}_readings"] = f"count({value})"
+        moments[f"{signal}_total"] = f"sum({value})"
+        moments[f"{signal}_squares"] = f"sum({value} * {value})"
+    return (
         without_sensor_faults(telemetry)
         .groupBy(DEVICE, *named(**READING_DAY))
-        .agg(*named(moments=f"array({moments})"))
+        .agg(*named(**moments))
         .join(types, DEVICE, "left")
+        .select(*named(type="coalesce(product_type, '')"), DEVICE, "telemetry_date", *moments)
     )
-    return (
-        materialize(days)
-        .selectExpr("struct(product_type) AS type", DEVICE, "telemetry_date", "inline(moments)")
-        .where("readings > 0")
-    )
+
+
+def _by_signal(units: DataFrame, *keys: str) -> DataFrame:
+    """One row per unit and signal that has readings."""
+    cells = ", ".join(f"'{s}', {s}_readings, {s}_total, {s}_squares" for s in _SIGNALS)
+    stacked = f"stack({len(_SIGNALS)}, {cells}) AS (signal, readings, total, squares)"
+    return units.selectExpr("type", *keys, stacked).where("readings > 0")
 
 
 def _norms(device_days: DataFrame) -> DataFrame:
@@ -51,31 +54,25 @@ def _norms(device_days: DataFrame) -> DataFrame:
     mean, mean_square = (
         f"sum({weight} * {moment} / readings) / sum({weight})" for moment in ("total", "squares")
     )
-    return device_days.groupBy("type", "signal").agg(
-        *named(expected=mean, variance=f"greatest({mean_square} - pow({mean}, 2), 1e-6)")
+    return (
+        _by_signal(device_days)
+        .groupBy("type", "signal")
+        .agg(*named(expected=mean, variance=f"greatest({mean_square} - pow({mean}, 2), 1e-6)"))
     )
 
 
 def _deviations(device_days: DataFrame, norms: DataFrame) -> DataFrame:
     """Each unit's ``deviation`` from the norm, in standard deviations of a single reading."""
-    group = ["type", "signal"]
-    units = (
-        device_days.groupingSets(
-            [[*group, DEVICE, "telemetry_date"], [*group, DEVICE], [*group, "telemetry_date"]],
-            *group,
-            DEVICE,
-            "telemetry_date",
+    unit = (DEVICE, "telemetry_date")
+    sums = named(**{c: f"sum({c})" for c in device_days.columns if c not in ("type", *unit)})
+    units = device_days.dropna(subset=unit).selectExpr("*", "'device_day' AS scope")
+    for scope, key in zip(("device", "day"), unit):
+        coarser = device_days.dropna(subset=[key]).groupBy("type", key).agg(*sums)
+        units = units.unionByName(
+            coarser.selectExpr("*", f"'{scope}' AS scope"), allowMissingColumns=True
         )
-        .agg(
-            *named(
-                scope="array('device_day', 'device', 'day')[int(grouping_id())]",
-                readings="sum(readings)",
-                observed="sum(total) / sum(readings)",
-            )
-        )
-        .where(f"scope = 'day' OR {DEVICE} IS NOT NULL")
-        .where("scope = 'device' OR telemetry_date IS NOT NULL")
-    )
+    units = _by_signal(units, "scope", *unit).selectExpr("*", "total / readings AS observed")
+
     # Counts are too skewed for a plain z-score; the root of the Poisson deviance is not.
     surprise = "IF(observed > 0, observed * ln(observed / expected), 0) - observed + expected"
     of_count = f"sign(observed - expected) * sqrt(2 * greatest({surprise}, 0))"
@@ -94,7 +91,7 @@ def device_anomalies(
     product type on one ``day``. Crashes and disconnects are flagged when high, and temperature
     when high or low. ``observed`` and ``expected`` are means per reading.
     """
-    device_days = _device_days(telemetry, device_types(devices, products))
+    device_days = materialize(_device_days(telemetry, device_types(devices, products)))
     deviations = _deviations(device_days, materialize(_norms(device_days)))
 
     weight = f"pow(least(readings, {_FULL_WEIGHT_READINGS}), 2)"
@@ -104,10 +101,10 @@ def device_anomalies(
     )
     score = f"deviation / sqrt(1 / readings + greatest(between_units, {_LEAST_UNIT_VARIANCE}))"
     return (
-        deviations.join(spread, ["type", "signal", "scope"])
+        deviations.join(materialize(spread), ["type", "signal", "scope"])
         .select(
             "scope",
-            "type.product_type",
+            *named(product_type="nullif(type, '')"),
             DEVICE,
             "telemetry_date",
             "signal",

@@ -40,9 +40,11 @@ def late_delivery(shipments: DataFrame, cutoff: date) -> Prediction:
     The model learns from the parcels that had arrived before the cutoff.
     """
     start = midnight(cutoff)
-    parcels = shipments.where("promised_dt IS NOT NULL").select(
-        "*", *named(was_late="int(actual_dt > promised_dt)")
-    )
+    known = ["source_row", "carrier", "warehouse_id_clean", "shipping_cost_num"]
+    times = ["ship_dt", "promised_dt", "actual_dt"]
+    parcels = materialize(
+        shipments.select(*known, *times, *named(was_late="int(actual_dt > promised_dt)"))
+    ).where("promised_dt IS NOT NULL")
     features = {
         "carrier": CARRIER_ANY_SPELLING,
         "warehouse": "warehouse_id_clean",
@@ -91,11 +93,13 @@ def _device_snapshots(
     """Each device's record ``months`` before the cutoff (snapshot 0) and at it (snapshot 1).
 
     Period 0 is all time up to snapshot 0, and periods 1 and 2 are the ``months`` after each.
+    Later and undated rows fall in period 3, which nothing uses.
     """
 
     def period(time: str) -> str:
         ends = (f"{midnight(cutoff)} + INTERVAL '{step * months}' MONTH" for step in (-1, 0, 1))
-        return " + ".join(f"int({time} >= {end})" for end in ends)
+        periods = " ".join(f"WHEN {time} < {end} THEN {number}" for number, end in enumerate(ends))
+        return f"CASE {periods} ELSE 3 END"
 
     snapshots = "explode(array(0, 1)) AS snapshot"
     behaviour = (

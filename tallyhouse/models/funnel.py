@@ -17,6 +17,7 @@ from tallyhouse.operators.cleaning import MissingColumnError
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.profile import union_all
 from tallyhouse.operators.ranking import exact_median, top_rows
+from tallyhouse.runtime import materialize
 
 # Each stage's event type, in funnel order, and the column that says whether a visit had one.
 STAGES = {"product_view": "has_view", "add_to_cart": "has_cart", "purchase": "has_purchase"}
@@ -194,35 +195,33 @@ def ordered_steps(events: DataFrame) -> DataFrame:
     window over a journey would put the shared session of cookieless clients into a few tasks.
     """
     _require_sessions(events)
-    identified = events.where("session_id_clean IS NOT NULL AND product_id_clean IS NOT NULL")
-    views, carts, purchases = (
-        identified.where(_is_one_of([stage])).selectExpr(
-            "struct(sales_channel_id_clean, session_id_clean, product_id_clean) AS journey",
-            "event_ts_dt",
-        )
-        for stage in STAGES
+    # No clean id is empty, so the empty text can stand for a missing channel in the joins.
+    journey = ["session_id_clean", "product_id_clean", "channel"]
+    identified = events.dropna(subset=journey[:2]).select(
+        *journey[:2], *named(channel="coalesce(sales_channel_id_clean, '')"), "event_type", "event_ts_dt"
     )
+    view, cart, purchase = STAGES
+    later_events = materialize(identified.where(_is_one_of([cart, purchase])))
 
-    def step_after(earlier: DataFrame, candidates: DataFrame) -> DataFrame:
+    def step_after(earlier: DataFrame, stage: str) -> DataFrame:
         wait = seconds_between("reached_dt", "event_ts_dt")
         return (
-            lookup(candidates, earlier.select("journey", "reached_dt"), ["journey"])
+            lookup(later_events.where(_is_one_of([stage])), earlier, journey)
             .where("event_ts_dt >= reached_dt")
-            .groupBy("journey")
+            .groupBy(*journey)
             .agg(*named(seconds=f"min({wait})", reached_dt="min(event_ts_dt)"))
         )
 
-    viewed = (
-        views.groupBy("journey")
+    viewed = materialize(
+        identified.where(_is_one_of([view]))
+        .groupBy(*journey)
         .agg(*named(seconds="0D", reached_dt="min(event_ts_dt)"))
         .where("reached_dt IS NOT NULL")
     )
-    carted = step_after(viewed, carts)
-    steps = {"viewed": viewed, "carted": carted, "purchased": step_after(carted, purchases)}
+    carted = materialize(step_after(viewed, cart))
+    steps = {"viewed": viewed, "carted": carted, "purchased": step_after(carted, purchase)}
     waits = union_all(
-        reached.selectExpr(
-            "journey.sales_channel_id_clean AS sales_channel_id", f"'{step}' AS step", "seconds"
-        )
+        reached.select(*named(sales_channel_id="nullif(channel, '')", step=literal(step)), "seconds")
         for step, reached in steps.items()
     )
     return (

@@ -3,7 +3,7 @@
 Rows are counted per key before tables meet, so null and hot keys cost one row each.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from tallyhouse.functions.text import clean_device_id, clean_id, fingerprint
 from tallyhouse.models.funnel import with_event_date
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.profile import union_all
+from tallyhouse.runtime import materialize
 
 
 class Relationship(NamedTuple):
@@ -168,41 +169,59 @@ def relationship_audit(
     raw_tables: Mapping[str, DataFrame], relationships: Sequence[Relationship] = RELATIONSHIPS
 ) -> DataFrame:
     """Null and unmatched references for every relationship. Each child table is scanned once."""
-    labels = Relationship._fields
+    parent_tables = sorted({link.parent_table for link in relationships})
+    parent_numbers = [parent_tables.index(link.parent_table) for link in relationships]
 
     def references(table: str) -> DataFrame:
         cells = [
-            f"{', '.join(map(literal, link))}, {_clean_key(link.child_column)}"
-            for link in relationships
+            f"{number}, string({identifier(link.child_column)})"
+            for number, link in enumerate(relationships)
             if link.child_table == table
         ]
-        stacked = f"stack({len(cells)}, {', '.join(cells)}) AS ({', '.join(labels)}, key)"
-        return raw_tables[table].selectExpr(stacked)
+        return raw_tables[table].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (link, id)")
 
     def keys(table: str) -> DataFrame:
-        key = _clean_key(KEY_COLUMNS[table])
-        return raw_tables[table].select(*named(parent_table=literal(table), key=key, found="true"))
+        parent, key = parent_tables.index(table), _clean_key(KEY_COLUMNS[table])
+        return raw_tables[table].select(*named(parent=str(parent), key=key, found="true"))
 
-    children = union_all(map(references, sorted({link.child_table for link in relationships})))
-    parents = union_all(map(keys, sorted({link.parent_table for link in relationships})))
+    def of_link(values: Iterable[str]) -> str:
+        return f"array({', '.join(values)})[link]"
+
+    is_device = of_link(str(link.child_column == "device_id") for link in relationships)
     matched = (
-        children.groupBy(*labels, "key")
+        union_all(map(references, sorted({link.child_table for link in relationships})))
+        .groupBy("link", "id")
         .count()
-        .join(parents.distinct(), ["parent_table", "key"], "left")
+        .select(
+            "link",
+            "count",
+            *named(
+                parent=of_link(map(str, parent_numbers)),
+                key=f"IF({is_device}, {clean_device_id('id')}, {clean_id('id')})",
+            ),
+        )
+        .join(union_all(map(keys, parent_tables)).distinct(), ["key", "parent"], "left")
     )
-    listed = ", ".join(f"({', '.join(map(literal, link))}, 0)" for link in relationships)
-    even_if_empty = matched.sparkSession.sql(f"VALUES {listed} AS link({', '.join(labels)}, count)")
+    even_if_empty = matched.sparkSession.range(0, len(relationships), numPartitions=1).selectExpr(
+        "int(id) AS link", "0L AS count"
+    )
+    labels = {
+        field: of_link(literal(getattr(link, field)) for link in relationships)
+        for field in Relationship._fields
+    }
     return (
         matched.unionByName(even_if_empty, allowMissingColumns=True)
-        .groupBy(*labels)
+        .groupBy("link")
         .agg(
             *named(
+                **labels,
                 child_rows="sum(count)",
                 null_keys="sum(IF(key IS NULL, count, 0))",
                 unmatched_rows="sum(IF(key IS NULL OR found, 0, count))",
                 orphan_rate="try_divide(sum(IF(found, 0, count)), sum(count))",
             )
         )
+        .drop("link")
     )
 
 
@@ -211,7 +230,8 @@ def duplicate_key_audit(
 ) -> DataFrame:
     """The clean ids that several rows hold, and in how many ``variants``; 1 means plain copies.
 
-    Only each row's id and 128-bit fingerprint are shuffled, never its text.
+    A first pass over the ids alone finds the few that repeat. Their rows are then compared by a
+    128-bit fingerprint, so no text is shuffled.
     """
 
     def fingerprints(table: str, key: str) -> DataFrame:
@@ -221,9 +241,15 @@ def duplicate_key_audit(
             *named(table_name=literal(table), key_value=_clean_key(key), high=high, low=low)
         )
 
-    return (
+    identified = (
         union_all(fingerprints(table, key) for table, key in key_columns.items())
         .where("key_value IS NOT NULL")
+        .selectExpr("*", "xxhash64(table_name, key_value) AS key_hash")
+    )
+    repeated = materialize(identified.groupBy("key_hash").count().where("count > 1"))
+    return (
+        lookup(identified, repeated, ["key_hash"])
+        .where("count IS NOT NULL")
         .groupBy("table_name", "key_value")
         .agg(*named(row_count="count(*)", variants="count(DISTINCT high, low)"))
         .where("row_count > 1")

@@ -20,6 +20,8 @@ from tallyhouse.sources.partitions import (
     read_partitioned,
 )
 
+_EVENT_DAY = "date(event_ts_dt)"
+
 
 def load_dates(*tables: DataFrame) -> list[str]:
     """The loads that the tables hold, oldest first."""
@@ -94,9 +96,13 @@ class IncrementalFulfillment:
         self._table.merge(through, named_orders, "order_id_clean", recomputed)
 
     def catch_up(self, orders: DataFrame, shipments: DataFrame) -> None:
-        """Apply all outstanding loads one by one, starting with the first unfinished one."""
+        """Apply the outstanding loads one by one, starting with the first unfinished one.
+
+        A table that does not exist yet is built from all loads at once.
+        """
         after = self.last_load()
-        for load in load_dates(*(loaded_between(t, after, None) for t in (orders, shipments))):
+        loads = load_dates(*(loaded_between(rows, after, None) for rows in (orders, shipments)))
+        for load in loads if after else loads[-1:]:
             self.apply(orders, shipments, load)
 
 
@@ -107,38 +113,48 @@ class IncrementalFunnel:
         self, spark: SparkSession, folder: str, products: DataFrame, channels: DataFrame
     ) -> None:
         self._spark = spark
-        self._path = folder
+        self._folder = folder
         self._dimensions = (products, channels)
+        self.path = f"{folder}/rows"
 
     def read(self) -> DataFrame:
-        """The funnel, with the load that last replaced each day as ``rebuilt_by``."""
-        schema = f"{FUNNEL_SCHEMA}, rebuilt_by date"
-        stored = read_partitioned(self._spark, self._path, schema)
-        return stored.selectExpr("event_date", "* EXCEPT (event_date)")
-
-    def read_marking(self, load: str) -> DataFrame:
-        """The funnel, with ``was_rebuilt`` 1 on the days that ``load`` was the last to replace."""
-        was_rebuilt = flag(f"rebuilt_by = DATE {literal(load)}")
-        return self.read().selectExpr("* EXCEPT (rebuilt_by)", f"{was_rebuilt} AS was_rebuilt")
+        """The funnel, with ``was_rebuilt`` 1 on the days that the last load replaced."""
+        stored = read_partitioned(self._spark, self.path, f"{FUNNEL_SCHEMA}, written_by string")
+        was_rebuilt = flag(f"written_by = {literal(self.last_load() or '')}")
+        return stored.selectExpr(
+            "event_date", "* EXCEPT (event_date, written_by)", f"{was_rebuilt} AS was_rebuilt"
+        )
 
-    def build(self, events: DataFrame) -> None:
-        """Store the funnel of the given silver events, replacing all that was there."""
-        overwrite_all(self._days(events, "NULL"), self._path, "event_date")
+    def last_load(self) -> str | None:
+        """The load up to which the table is complete."""
+        marks = Location(self._spark, f"{self._folder}/loads").names()
+        return max((m.removesuffix(".done") for m in marks if m.endswith(".done")), default=None)
 
-    def apply(self, events: DataFrame, load: str) -> None:
-        """Recount, from all their events, the days on which the events of ``load`` fall.
+    def apply(self, events: DataFrame, through: str) -> None:
+        """Recount the days on which events loaded after ``last_load`` and up to ``through`` fall.
 
-        A late view can make an earlier cart count, so a day cannot just be added to. Each day is
-        derived afresh from ``events``, which makes it safe to repeat a load or resume after a stop.
+        ``events`` must include the earlier loads: a late view can make an earlier cart count, so
+        a day is derived afresh from all its events. That also makes it safe to resume after a
+        stop. The first call builds the table, and a load that was applied before changes nothing.
         """
-        day = "date(event_ts_dt)"
-        touched = distinct_dates(events.where(f"load_date = DATE {literal(load)}"), day)
-        recounted = self._days(events.where(on_dates(day, touched)), literal(load))
-        overwrite_partitions(recounted, self._path, "event_date")
+        after = self.last_load()
+        if after is not None and through <= after:
+            return
+        known = loaded_between(events, None, through)
+        if after is None:
+            overwrite_all(self._days(known, through), self.path, "event_date")
+        else:
+            touched = distinct_dates(loaded_between(events, after, through), _EVENT_DAY)
+            recounted = self._days(known.where(on_dates(_EVENT_DAY, touched)), through)
+            overwrite_partitions(recounted, self.path, "event_date")
+        Location(self._spark, f"{self._folder}/loads/{through}.done").create_text("")
+
+    def catch_up(self, events: DataFrame) -> None:
+        """Apply all outstanding loads at once, so that no day is recounted twice."""
+        for load in load_dates(loaded_between(events, self.last_load(), None))[-1:]:
+            self.apply(events, load)
 
     def _days(self, events: DataFrame, load: str) -> DataFrame:
         funnel = strict_funnel(events, *self._dimensions)
-        writers = self._spark.sparkContext.defaultParallelism
-        return funnel.selectExpr("*", f"date({load}) AS rebuilt_by").repartition(
-            writers, "event_date"
-        )
+        marked = funnel.selectExpr("*", f"{literal(load)} AS written_by")
+        return marked.repartition(self._spark.sparkContext.defaultParallelism, "event_date")

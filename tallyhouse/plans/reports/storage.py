@@ -144,11 +144,12 @@ def fulfillment_incremental_upsert(
     return table.read()
 
 
-def funnel_late_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def funnel_late_backfill(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the funnel as of the previous load, then replace the days that the newest touches."""
     events, *dimensions = Layers(spark, data_dir).tables(*GOLD_MODELS["funnel_daily"].inputs)
     table = IncrementalFunnel(spark, folder or scratch_folder(spark, "funnel"), *dimensions)
-    newest = max(load_dates(events), default=_BEFORE_ANY_LOAD)
-    table.build(events.where(f"load_date < DATE '{newest}'"))
-    table.apply(events, newest)
-    return table.read_marking(newest)
+    for load in [_BEFORE_ANY_LOAD, *load_dates(events)][-2:]:
+        table.apply(events, load)
+    return table.read()

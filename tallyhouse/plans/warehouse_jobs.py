@@ -13,7 +13,7 @@ from tallyhouse.models.funnel import event_funnel
 from tallyhouse.models.silver import clean_table
 from tallyhouse.plans import controls
 from tallyhouse.plans.layers import GOLD_MODELS, MARTS, layer_of
-from tallyhouse.runtime import for_each
+from tallyhouse.runtime import COMPILABLE_STAGES, for_each, session_settings
 from tallyhouse.sources.csv import NULL_TOKENS, locate_sources, read_csv, read_source, write_csv
 from tallyhouse.sources.inference import InferredTable, read_inferred_csv
 from tallyhouse.sources.schemas import MANIFEST
@@ -26,9 +26,8 @@ EXPORTED_MARTS = ("sales_mix", "shipping_sla", "forecast_accuracy", "data_health
 
 
 def _replace_all(warehouse: Warehouse, layer: str, tables: Tables) -> Tables:
-    return for_each(
-        warehouse.spark, tables, lambda table: warehouse.replace(layer, table, tables[table])
-    )
+    with session_settings(warehouse.spark, COMPILABLE_STAGES):
+        return for_each(warehouse.spark, tables, lambda t: warehouse.replace(layer, t, tables[t]))
 
 
 def load_raw(

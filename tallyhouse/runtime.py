@@ -16,6 +16,10 @@ from tallyhouse.sources.files import Location
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Cleaning a whole table generates a method of more than the 8,000 bytes that HotSpot will compile.
+# With this limit Spark splits such a stage into small methods, which run about twice as fast.
+COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": 8_000}
+
 _CONCURRENT_JOBS = 8
 
 
@@ -52,10 +56,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and restore the earlier ones afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    current = {key: spark.conf.get(key, None) for key in settings}
+    earlier = {key: value for key, value in current.items() if value != str(settings[key])}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, str(value))
+        for key in earlier:
+            spark.conf.set(key, str(settings[key]))
         yield
     finally:
         for key, value in earlier.items():

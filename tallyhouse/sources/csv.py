@@ -133,6 +133,6 @@ def read_source(
     return with_declared_types(present, column_types(table), table)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path``, one file per task. Null becomes an empty field."""
-    rows.write.options(**_DIALECT).mode("overwrite").csv(path)
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a CSV folder with one file per task. Null becomes an empty field."""
+    rows.write.options(**_DIALECT).mode(mode).csv(path)

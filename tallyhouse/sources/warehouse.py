@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import identifier, literal
-from tallyhouse.runtime import scratch_folder
+from tallyhouse.runtime import COMPILABLE_STAGES, scratch_folder, session_settings
 from tallyhouse.sources.files import Location
 
 LAYERS = ("raw", "silver", "gold", "mart")
@@ -66,11 +66,19 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {files}")
         return self.spark.table(name)
 
+    def attach_stored_tables(self) -> None:
+        """Make every table in the location known to SQL in this session."""
+        for layer in LAYERS:
+            for table in Location(self.spark, self.path(layer, "")).names():
+                if self.holds(layer, table):
+                    self.table(layer, table)
+
     def replace(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's data and schema, and return the stored table."""
         self.create_namespaces(layer)
         name = self.name(layer, table)
-        rows.write.saveAsTable(name, "parquet", "overwrite", path=self.path(layer, table))
+        with session_settings(self.spark, COMPILABLE_STAGES):
+            rows.write.saveAsTable(name, "parquet", "overwrite", path=self.path(layer, table))
         return self.spark.table(name)
 
     def refill(self, layer: str, table: str, rows: DataFrame) -> DataFrame:

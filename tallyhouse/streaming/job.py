@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.runtime import session_settings
+from tallyhouse.runtime import COMPILABLE_STAGES, session_settings
 from tallyhouse.sources.partitions import overwrite_all
 from tallyhouse.sources.schemas import SCHEMAS
 
@@ -58,7 +58,7 @@ class StreamJob(ABC):
         """Fold a batch into the table. After a stop Spark passes the same batch again."""
 
     def _run(self, rows: DataFrame, mode: str = "append", large_state: bool = False) -> StreamingQuery:
-        settings = dict(_STATE_ON_DISK) if large_state else {}
+        settings = COMPILABLE_STAGES | (_STATE_ON_DISK if large_state else {})
         if self.partitions is not None:
             settings["spark.sql.shuffle.partitions"] = self.partitions
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
