@@ -41,9 +41,10 @@ def parse_timestamp(text: str) -> str:
     length and a few bytes show that, and the cast itself checks the rest.
     """
     marks = f"concat({byte_at(text, 5)}, {byte_at(text, -6)}, {byte_at(text, -3)})"
-    iso_marks = f"CASE octet_length({text}) WHEN 19 THEN binary('-::') WHEN 10 THEN binary('---') END"
     already_iso = (
-        f"{marks} = {iso_marks} AND contains(binary('123456789'), {byte_at(text, 1)}) "
+        f"{marks} = CASE octet_length({text}) "
+        "WHEN 19 THEN binary('-::') WHEN 10 THEN binary('---') END "
+        f"AND contains(binary('123456789'), {byte_at(text, 1)}) "
         f"AND contains(binary('0123456789'), {byte_at(text, -1)})"
     )
     rewritten = f"replace(regexp_replace({text}, {_ANY_LAYOUT}, '{_YEAR_FIRST}'), '/', '-')"

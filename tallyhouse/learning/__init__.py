@@ -1,6 +1,6 @@
 """Models that act on what the marts reveal: predictions, root causes, anomalies and plans.
 
 Spark reduces the facts to sufficient statistics, such as counts per lane or per combination of
-features, and the fitting works on those. Predictive models learn before a cutoff and are judged
+features, and the fitting works on those. Predictive models learn before a cutoff and are tested
 on what came after it.
 """

@@ -77,7 +77,7 @@ def _deviations(device_days: DataFrame, norms: DataFrame) -> DataFrame:
     surprise = "IF(observed > 0, observed * ln(observed / expected), 0) - observed + expected"
     of_count = f"sign(observed - expected) * sqrt(2 * greatest({surprise}, 0))"
     of_temperature = "(observed - expected) / sqrt(variance)"
-    return units.join(norms, group).select(
+    return units.join(norms, ["type", "signal"]).select(
         "*", *named(deviation=f"IF(signal = 'temperature', {of_temperature}, {of_count})")
     )
 

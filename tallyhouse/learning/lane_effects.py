@@ -103,7 +103,7 @@ def with_effects(lanes: DataFrame, direct_limit: int = 2_000) -> DataFrame:
 
 def lane_root_cause(fulfillment: DataFrame, direct_limit: int = 2_000) -> DataFrame:
     """Each lane's late rate beside the part that its carrier and its warehouse explain."""
-    lanes = materialize(lane_deliveries(fulfillment).drop("mean_cost"))
+    lanes = materialize(lane_deliveries(fulfillment))
     return with_effects(lanes, direct_limit).selectExpr(
         *LANE,
         "delivered",

@@ -39,7 +39,8 @@ class Goal:
 
 def _lanes(fulfillment: DataFrame) -> DataFrame:
     """Deliveries per lane, with the spellings of a carrier merged under the commonest."""
-    spelled = materialize(lane_deliveries(fulfillment)).select("*", *named(key=CARRIER_ANY_SPELLING))
+    lanes = lane_deliveries(fulfillment, mean_cost=f"avg({bounded('shipping_cost_num', 0, 1e9)})")
+    spelled = materialize(lanes).select("*", *named(key=CARRIER_ANY_SPELLING))
     mean_cost = "try_divide(sum(delivered * mean_cost), sum(IF(mean_cost IS NULL, 0, delivered)))"
     carriers = spelled.groupBy("key").agg(
         *named(carrier="max(struct(delivered, carrier)).carrier", carrier_cost=mean_cost)
@@ -57,12 +58,13 @@ def lane_options(fulfillment: DataFrame, goal: Goal) -> DataFrame:
     without a known carrier, warehouse or cost stay as they are.
     """
     own = f"delivered / (delivered + {_PRIOR_DELIVERIES})"
+    modelled = bounded("expected_late_rate", 0, 1)
     estimated = with_effects(_lanes(fulfillment)).select(
         "warehouse_id",
         "carrier",
         "delivered",
         *named(
-            late_rate=f"{own} * late / delivered + (1 - {own}) * {bounded('expected_late_rate', 0, 1)}",
+            late_rate=f"{own} * late / delivered + (1 - {own}) * {modelled}",
             cost=f"{own} * coalesce(mean_cost, carrier_cost) + (1 - {own}) * carrier_cost",
         ),
     )
@@ -88,7 +90,8 @@ def _shifts(options: DataFrame, angles: Sequence[float], unit_price: float) -> D
         f"sum(may_give + may_take) OVER ({here} ORDER BY {merit}, may_take, carrier "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    received = f"least(greatest({pool} - coalesce({room_in_better_lanes}, 0), 0), may_give + may_take)"
+    left_over = f"greatest({pool} - coalesce({room_in_better_lanes}, 0), 0)"
+    received = f"least({left_over}, may_give + may_take)"
     trials = options.selectExpr("*", f"posexplode(array({listed})) AS (trial, angle)")
     return trials.select("*", *named(shift=f"{received} - may_give"))
 

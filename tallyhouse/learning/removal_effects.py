@@ -28,7 +28,9 @@ def _touches(events: DataFrame) -> DataFrame:
         events.where("customer_id_clean IS NOT NULL")
         .where("campaign_id_clean IS NOT NULL OR event_type = 'purchase'")
         .groupBy(
-            *named(customer="customer_id_clean", time="event_ts_dt", campaign_id="campaign_id_clean")
+            *named(
+                customer="customer_id_clean", time="event_ts_dt", campaign_id="campaign_id_clean"
+            )
         )
         .agg(*named(bought="bool_or(event_type = 'purchase')"))
     ).where("time IS NOT NULL")

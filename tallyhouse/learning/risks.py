@@ -1,6 +1,7 @@
 """The risk that a parcel is late, that an order is returned and that a device is claimed."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -19,15 +20,24 @@ from tallyhouse.models.dimensions import device_types, with_product_type
 from tallyhouse.models.fulfillment import IS_RETURNED
 from tallyhouse.runtime import materialize
 
-# How many readings it takes before a device's own mean counts as much as its product type's.
-_READINGS_FOR_TRUST = {"crash_rate": 20, "avg_disconnects": 3, "avg_temp_c": 3}
-_READINGS_BEHIND = {
-    "crash_rate": "crash_readings",
-    "avg_disconnects": "disconnect_readings",
-    "avg_temp_c": "degree_readings",
+
+class _Signal(NamedTuple):
+    """How a device's mean enters the claim model.
+
+    With ``trusted_from`` readings in column ``readings`` the mean counts as much as that of the
+    product type. ``unit`` is a typical difference between devices and puts signals on one scale.
+    """
+
+    readings: str
+    trusted_from: int
+    unit: float
+
+
+_SIGNALS = {
+    "crash_rate": _Signal("crash_readings", 20, 0.05),
+    "avg_disconnects": _Signal("disconnect_readings", 3, 0.5),
+    "avg_temp_c": _Signal("degree_readings", 3, 2.0),
 }
-# A typical difference between two devices, which puts the three signals on one scale.
-_SIGNAL_UNITS = {"crash_rate": 0.05, "avg_disconnects": 0.5, "avg_temp_c": 2.0}
 
 
 def _log_band(amount: str) -> str:
@@ -121,7 +131,7 @@ def _device_snapshots(
         .select(
             DEVICE,
             "snapshot",
-            *_READINGS_BEHIND.values(),
+            *(signal.readings for signal in _SIGNALS.values()),
             *named(
                 **MEANS,
                 product_type="coalesce(product_type, '')",
@@ -154,11 +164,11 @@ def warranty_claim(
     )
     compared = snapshots.join(usual, ["snapshot", "product_type"])
 
-    def excess(mean: str) -> str:
-        trust = f"{_READINGS_BEHIND[mean]} / ({_READINGS_BEHIND[mean]} + {_READINGS_FOR_TRUST[mean]})"
-        return bounded(f"{trust} * ({mean} - usual_{mean}) / {_SIGNAL_UNITS[mean]}", -5, 5)
+    def excess(mean: str, signal: _Signal) -> str:
+        trust = f"{signal.readings} / ({signal.readings} + {signal.trusted_from})"
+        return bounded(f"{trust} * ({mean} - usual_{mean}) / {signal.unit}", -5, 5)
 
-    features = {mean: excess(mean) for mean in MEANS}
+    features = {mean: excess(mean, signal) for mean, signal in _SIGNALS.items()}
     features |= {"product_type": "product_type", "claims": bounded("earlier_claims", 0, 3)}
     return fit_and_score(
         compared.where("snapshot = 0"),

@@ -1,6 +1,6 @@
 """Punctuality of carriers and of lanes, which are pairs of a carrier and a warehouse."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import rounded_ratio, rounded_share
@@ -52,12 +52,12 @@ def late_rate_by_carrier(sla: DataFrame) -> DataFrame:
     )
 
 
-def lane_deliveries(fulfillment: DataFrame, **periods: str) -> DataFrame:
-    """``delivered`` lines, ``late`` lines and their ``mean_cost`` per lane and optional period."""
+def lane_deliveries(fulfillment: DataFrame, *keys: Column, **extra: str) -> DataFrame:
+    """``delivered`` and ``late`` lines and ``extra`` SQL aggregates per lane and further keys."""
     return (
         fulfillment.where("days_late IS NOT NULL")
-        .groupBy(*named(**LANE, **periods))
-        .agg(*named(delivered="count(*)", late="sum(is_late)", mean_cost="avg(shipping_cost_num)"))
+        .groupBy(*named(**LANE), *keys)
+        .agg(*named(delivered="count(*)", late="sum(is_late)", **extra))
     )
 
 
@@ -97,7 +97,7 @@ def repeat_offenders(fulfillment: DataFrame, least_months: int = 2) -> DataFrame
     # Stepping back one month per offence gives the same date throughout an unbroken run.
     offence = "row_number() OVER (PARTITION BY carrier, warehouse_id ORDER BY month)"
     return (
-        lane_deliveries(fulfillment, month=month_start("promised_dt"))
+        lane_deliveries(fulfillment, *named(month=month_start("promised_dt")))
         .selectExpr("*", f"{offends} AS offends")
         .where("offends")
         .selectExpr("*", f"add_months(month, -{offence}) AS run")

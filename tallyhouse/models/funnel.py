@@ -198,7 +198,10 @@ def ordered_steps(events: DataFrame) -> DataFrame:
     # No clean id is empty, so the empty text can stand for a missing channel in the joins.
     journey = ["session_id_clean", "product_id_clean", "channel"]
     identified = events.dropna(subset=journey[:2]).select(
-        *journey[:2], *named(channel="coalesce(sales_channel_id_clean, '')"), "event_type", "event_ts_dt"
+        *journey[:2],
+        *named(channel="coalesce(sales_channel_id_clean, '')"),
+        "event_type",
+        "event_ts_dt",
     )
     view, cart, purchase = STAGES
     later_events = materialize(identified.where(_is_one_of([cart, purchase])))
@@ -221,7 +224,9 @@ def ordered_steps(events: DataFrame) -> DataFrame:
     carted = materialize(step_after(viewed, cart))
     steps = {"viewed": viewed, "carted": carted, "purchased": step_after(carted, purchase)}
     waits = union_all(
-        reached.select(*named(sales_channel_id="nullif(channel, '')", step=literal(step)), "seconds")
+        reached.select(
+            *named(sales_channel_id="nullif(channel, '')", step=literal(step)), "seconds"
+        )
         for step, reached in steps.items()
     )
     return (

@@ -178,7 +178,8 @@ def relationship_audit(
             for number, link in enumerate(relationships)
             if link.child_table == table
         ]
-        return raw_tables[table].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (link, id)")
+        stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (link, id)"
+        return raw_tables[table].selectExpr(stacked)
 
     def keys(table: str) -> DataFrame:
         parent, key = parent_tables.index(table), _clean_key(KEY_COLUMNS[table])

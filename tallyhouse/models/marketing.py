@@ -52,7 +52,7 @@ def top_roas(performance: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def best_campaigns(performance: DataFrame, spend_above: float = 500, limit: int = 15) -> DataFrame:
-    """Like ``top_roas``, among the campaigns and regions that spent enough to be judged."""
+    """Like ``top_roas``, among the campaigns and regions that spent enough to compare."""
     best = top_roas(performance.where(performance["spend"] > spend_above), limit)
     return best.select(
         "campaign_name", "objective", "region", "spend", "attributed_revenue", "roas"

@@ -110,5 +110,9 @@ def identity_groups(events: DataFrame) -> DataFrame:
         )
     )
     return lookup(named_sessions, sizes, ["visitor_id"]).select(
-        "session_id_clean", "visitor_id", "visitor_sessions", "visitor_customers", "anonymous_events"
+        "session_id_clean",
+        "visitor_id",
+        "visitor_sessions",
+        "visitor_customers",
+        "anonymous_events",
     )

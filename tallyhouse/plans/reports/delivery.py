@@ -28,7 +28,7 @@ def late_rate_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late rate, size of delays and cost per carrier, judged on delivered orders only."""
+    """Late rate, size of delays and cost per carrier, measured on delivered orders only."""
     return delivery.carrier_scorecard(Layers(spark, data_dir).table("order_fulfillment"))
 
 

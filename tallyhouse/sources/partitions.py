@@ -13,6 +13,7 @@ from tallyhouse.runtime import session_settings
 
 Dates = set[str | None]
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -34,8 +35,7 @@ def on_dates(column: str, dates: Iterable[str | None]) -> str:
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a partitioned folder, listing it with one task per core instead of one per partition."""
-    cores = spark.sparkContext.defaultParallelism
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+    with session_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
         return spark.read.schema(schema).parquet(path)
 
 

@@ -27,7 +27,9 @@ class DeviceHealth(StreamJob):
     instead send all of a batch's readings of one busy device to a single task.
     """
 
-    def start(self, telemetry: DataFrame, devices: DataFrame, products: DataFrame) -> StreamingQuery:
+    def start(
+        self, telemetry: DataFrame, devices: DataFrame, products: DataFrame
+    ) -> StreamingQuery:
         """Start on a stream of raw telemetry and static silver device and product tables."""
         self._types = materialize(device_types(devices, products))
         return self._run(clean_table(_TABLE, telemetry))

@@ -23,8 +23,12 @@ _STATE_ON_DISK = {
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in ``folder``, with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """Stream the Parquet files that arrive in ``folder``, with the table's declared schema.
+
+    By default Spark would skip a file that was last modified a week before the newest one, as a
+    late file that is moved into the folder can be.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -57,7 +61,9 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Fold a batch into the table. After a stop Spark passes the same batch again."""
 
-    def _run(self, rows: DataFrame, mode: str = "append", large_state: bool = False) -> StreamingQuery:
+    def _run(
+        self, rows: DataFrame, mode: str = "append", large_state: bool = False
+    ) -> StreamingQuery:
         settings = COMPILABLE_STAGES | (_STATE_ON_DISK if large_state else {})
         if self.partitions is not None:
             settings["spark.sql.shuffle.partitions"] = self.partitions

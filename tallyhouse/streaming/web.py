@@ -96,7 +96,9 @@ class DailyFunnel(StreamJob):
             .groupBy(*funnel.VISIT)
             .agg(
                 *named(**{name: f"max({name})" for name in seen}),
-                *named(**{old: f"max({name} * is_earlier)" for old, name in zip(seen_before, seen)}),
+                *named(
+                    **{old: f"max({name} * is_earlier)" for old, name in zip(seen_before, seen)}
+                ),
             )
             .select("*", *named(**{stage: f"{now[stage]} - {before[stage]}" for stage in now}))
         )
