@@ -90,8 +90,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the Parquet files that arrive in <feeds>/<table>."""
     kind, streamed, static = _STREAMS[args.name]
     feeds = [read_feed(spark, f"{args.feeds}/{t}", t, args.files_per_batch) for t in streamed]
-    job = kind(spark, args.folder, args.every)
-    job.start(*feeds, *Layers(spark, args.data or args.feeds).tables(*static)).awaitTermination()
+    tables = Layers(spark, args.data or args.feeds).tables(*static)
+    job = kind(spark, args.folder, *tables, every=args.every)
+    job.start(*feeds).awaitTermination()
     return job.read()
 
 

@@ -49,8 +49,3 @@ def rounded_share(condition: str) -> str:
 def flag(condition: str) -> str:
     """1 where a condition holds, and 0 where it does not or is null."""
     return f"IF({condition}, 1, 0)"
-
-
-def last_known(value: str, order: str) -> str:
-    """Aggregate to the non-null value with the greatest ``order``."""
-    return f"max_by({value}, IF({value} IS NULL, NULL, {order}))"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.arithmetic import flag, last_known
+from tallyhouse.functions.arithmetic import flag
 from tallyhouse.functions.sql import named
 from tallyhouse.functions.timestamps import days_between
 from tallyhouse.operators.cleaning import require_columns
@@ -14,33 +14,42 @@ DAYS_LATE = days_between("promised_dt", "actual_dt")
 REVENUE = "coalesce(units_sold_num, 0) * coalesce(net_unit_price_num, 0)"
 IS_RETURNED = "return_flag = 1"
 
-# The shipment columns that fulfillment depends on, and how an order's parcels are summed up.
-SHIPMENT_COLUMNS = (
-    "order_id_clean",
-    "source_row",
-    "ship_dt",
-    "promised_dt",
-    "actual_dt",
-    "shipping_cost_num",
-    "carrier",
-    "warehouse_id_clean",
-)
+_TIMES = ("ship_dt", "promised_dt", "actual_dt")
+
+# A parcel report in a form that merges with other reports, or with their merged summary, in any
+# order. Carrier and warehouse are paired with their position, so the greatest is the last reported.
+_PARCEL = {
+    **{time: time for time in _TIMES},
+    "cost": "shipping_cost_num",
+    "costs": "bigint(shipping_cost_num IS NOT NULL)",
+    "last_carrier": "nvl2(carrier, struct(source_row, carrier), NULL)",
+    "last_warehouse": "nvl2(warehouse_id_clean, struct(source_row, warehouse_id_clean), NULL)",
+}
+MERGED_PARCELS = {
+    name: f"sum({name})" if name in ("cost", "costs") else f"max({name})" for name in _PARCEL
+}
 SHIPMENT_SUMMARY = {
-    **{time: f"max({time})" for time in ("ship_dt", "promised_dt", "actual_dt")},
-    "shipping_cost_num": "avg(shipping_cost_num)",
-    "carrier": last_known("carrier", "source_row"),
-    "warehouse_id": last_known("warehouse_id_clean", "source_row"),
+    **{time: time for time in _TIMES},
+    "shipping_cost_num": "try_divide(cost, costs)",
+    "carrier": "last_carrier.carrier",
+    "warehouse_id": "last_warehouse.warehouse_id_clean",
 }
 
 
-def shipment_rollup(shipments: DataFrame, **extra: str) -> DataFrame:
-    """Reduce parcel reports to one row per order id, with any ``extra`` SQL aggregates.
+def parcels(shipments: DataFrame, **extra: str) -> DataFrame:
+    """Parcel reports in the form that ``MERGED_PARCELS`` takes, with any ``extra`` SQL columns."""
+    require_columns(shipments, ["source_row", "carrier"], "fact_shipments")
+    return shipments.select("order_id_clean", *named(**_PARCEL, **extra))
+
 
-    Each date is the latest of its own, so the three may come from different parcels. Carrier and
-    warehouse are the last ones reported.
+def shipment_rollup(shipments: DataFrame) -> DataFrame:
+    """Reduce parcel reports to one row per order id.
+
+    Each date is the latest of its own, so the three may come from different parcels. The cost is
+    the mean. Carrier and warehouse are the last ones reported.
     """
-    require_columns(shipments, SHIPMENT_COLUMNS, "fact_shipments")
-    return shipments.groupBy("order_id_clean").agg(*named(**SHIPMENT_SUMMARY, **extra))
+    merged = parcels(shipments).groupBy("order_id_clean").agg(*named(**MERGED_PARCELS))
+    return merged.select("order_id_clean", *named(**SHIPMENT_SUMMARY))
 
 
 def with_lateness(deliveries: DataFrame) -> DataFrame:
@@ -53,10 +62,7 @@ def with_revenue(orders: DataFrame) -> DataFrame:
     return orders.select("*", *named(revenue=REVENUE))
 
 
-def order_fulfillment(orders: DataFrame, shipments: DataFrame, **extra: str) -> DataFrame:
-    """Give every order line its shipment summary, lateness and revenue. No line is lost or doubled.
-
-    ``extra`` names further SQL aggregates over each order's shipments.
-    """
-    shipped = lookup(orders, shipment_rollup(shipments, **extra), ["order_id_clean"])
+def order_fulfillment(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Give every order line its shipment summary, lateness and revenue. None is lost or doubled."""
+    shipped = lookup(orders, shipment_rollup(shipments), ["order_id_clean"])
     return with_revenue(with_lateness(shipped))

@@ -81,6 +81,12 @@ def countable_visits(events: DataFrame) -> DataFrame:
     return visits(events.selectExpr("* EXCEPT (session_id_clean)", session))
 
 
+def merge_visits(parts: DataFrame, **extra: str) -> DataFrame:
+    """Merge the parts of visits that arrived separately, adding any ``extra`` SQL aggregates."""
+    seen = {column: f"max({column})" for column in STAGES.values()}
+    return parts.groupBy(*VISIT).agg(*named(**seen, **extra))
+
+
 def reached_stages(seen: Sequence[str] = tuple(STAGES.values())) -> dict[str, str]:
     """For each stage, SQL that is 1 if it and all earlier stages are flagged in ``seen``."""
     return {stage: " * ".join(seen[: step + 1]) for step, stage in enumerate(STAGES)}
@@ -115,9 +121,14 @@ def with_rates(counts: DataFrame, channels: DataFrame) -> DataFrame:
     )
 
 
+def count_visits(flagged_visits: DataFrame, products: DataFrame, channels: DataFrame) -> DataFrame:
+    """The strict daily funnel of the given visits."""
+    return with_rates(segment_counts(gate_stages(flagged_visits), products), channels)
+
+
 def strict_funnel(events: DataFrame, products: DataFrame, channels: DataFrame) -> DataFrame:
     """Viewed, carted and purchased visits per day, channel and product type, nulls included."""
-    return with_rates(segment_counts(gate_stages(countable_visits(events)), products), channels)
+    return count_visits(countable_visits(events), products, channels)
 
 
 @SqlModel

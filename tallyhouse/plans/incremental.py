@@ -1,27 +1,31 @@
 """Gold tables that are kept current from daily loads instead of being rebuilt.
 
-A load is the rows that share a ``load_date``, given here as ISO text.
+A load is the silver rows that share a ``load_date``, given here as ISO text. Both tables remember
+what they need of the past, so applying a load reads only that load from the silver layer.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.arithmetic import flag
-from tallyhouse.functions.sql import literal
-from tallyhouse.models.fulfillment import SHIPMENT_COLUMNS, order_fulfillment
-from tallyhouse.models.funnel import FUNNEL_SCHEMA, strict_funnel
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.models import fulfillment, funnel
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.profile import union_all
 from tallyhouse.runtime import materialize
+from tallyhouse.sources.dated_log import DatedLog
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.monthly_table import MonthlyTable
 from tallyhouse.sources.partitions import (
     distinct_dates,
-    on_dates,
     overwrite_all,
     overwrite_partitions,
     read_partitioned,
 )
 
-_EVENT_DAY = "date(event_ts_dt)"
+_ORDER = "order_id_clean"
+_MERGED_PARCELS = {**fulfillment.MERGED_PARCELS, "reported": "max(reported)"}
 
 
 def load_dates(*tables: DataFrame) -> list[str]:
@@ -30,132 +34,135 @@ def load_dates(*tables: DataFrame) -> list[str]:
     return sorted(loads - {None})
 
 
-def loaded_between(rows: DataFrame, after: str | None, through: str | None) -> DataFrame:
-    """The rows of the loads later than ``after`` and up to ``through``; None leaves an end open."""
-    if after is not None:
-        rows = rows.where(f"load_date > DATE {literal(after)}")
-    if through is not None:
-        rows = rows.where(f"load_date <= DATE {literal(through)}")
-    return rows
+class IncrementalTable(ABC):
+    """A stored table that knows up to which load it is complete."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as stored."""
+
+    @abstractmethod
+    def last_load(self) -> str | None:
+        """The load up to which the table is complete, or None if it was never built."""
+
+    @abstractmethod
+    def _fold_in(self, through: str, *new_rows: DataFrame) -> None:
+        """Add the rows loaded since ``last_load`` and record ``through`` as the last load."""
+
+    def apply(self, through: str, *sources: DataFrame) -> None:
+        """Apply, as one change, the rows loaded after ``last_load`` and up to ``through``.
+
+        The first call builds the table. A load that was applied before changes nothing.
+        """
+        after = self.last_load()
+        if after is None or after < through:
+            period = f"{self._later_than(after)} AND load_date <= DATE {literal(through)}"
+            self._fold_in(through, *(rows.where(period) for rows in sources))
+
+    def catch_up(self, *sources: DataFrame) -> None:
+        """Apply the outstanding loads one by one, starting with the first unfinished one.
 
+        A table that does not exist yet is built from all loads at once.
+        """
+        after = self.last_load()
+        loads = load_dates(*(rows.where(self._later_than(after)) for rows in sources))
+        for load in loads if after else loads[-1:]:
+            self.apply(load, *sources)
 
-def _fulfillment_with_last_load(orders: DataFrame, shipments: DataFrame) -> DataFrame:
-    return (
-        order_fulfillment(orders, shipments, last_report="max(load_date)")
-        .selectExpr("*", "greatest(load_date, last_report) AS last_load_date")
-        .drop("last_report")
-    )
+    @staticmethod
+    def _later_than(load: str | None) -> str:
+        return f"load_date > DATE {literal(load)}" if load else "true"
 
 
-class IncrementalFulfillment:
-    """Order fulfillment, with ``last_load_date``, stored by the month each line was loaded in.
+class IncrementalFulfillment(IncrementalTable):
+    """Order fulfillment, with ``last_load_date``, from loads of orders and shipments.
 
-    Shipments mostly name recent orders, so a load rewrites only the last few months. The columns
-    needed from all shipments are kept beside the table, because an order may still be to come.
+    Each line carries the mergeable summary of its order's parcels, so a new report is added to
+    that summary and no old report is read again. Parcels whose order is still to come wait in a
+    row that has a summary and no line. Rows are filed under the month they were loaded in, and as
+    shipments mostly name recent orders, a load rewrites only the last few months.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._table = MonthlyTable(spark, folder, "load_date")
-        self._shipments_path = f"{folder}/shipments"
+        self._table = MonthlyTable(spark, folder, "coalesce(load_date, last_load_date)")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where("load_date IS NOT NULL").drop("parcels")
 
     def last_load(self) -> str | None:
-        """The load up to which the table is complete."""
         return max(self._table.changes(), default=None)
 
-    def apply(self, orders: DataFrame, shipments: DataFrame, through: str) -> None:
-        """Apply, as one change, the silver rows loaded after ``last_load`` and up to ``through``.
-
-        The first call builds the table. A load that was applied before changes nothing.
-        """
-        after = self.last_load()
-        if after is not None and through <= after:
+    def _fold_in(self, through: str, lines: DataFrame, reports: DataFrame) -> None:
+        parcels = fulfillment.parcels(reports, reported="load_date")
+        if not self._table.exists():
+            self._table.create(through, self._rows(lines, parcels))
             return
-        new_lines = loaded_between(orders, after, through)
-        new_reports = loaded_between(shipments, after, through).select(
-            *SHIPMENT_COLUMNS, "load_date"
-        )
-        # The folder is named for where the change starts, so that any retry overwrites it.
-        overwrite_all(new_reports, f"{self._shipments_path}/after={after or 'start'}")
-        reports = read_partitioned(self._spark, self._shipments_path, new_reports.schema)
-        if after is None:
-            self._table.create(through, _fulfillment_with_last_load(new_lines, reports))
-            return
-
-        named_orders = materialize(
-            union_all(rows.select("order_id_clean") for rows in (new_lines, new_reports)).distinct()
-        )
 
-        def recomputed(stored: DataFrame) -> DataFrame:
-            lines = stored.select(*new_lines.columns).unionByName(new_lines)
-            their_reports = reports.join(named_orders, "order_id_clean", "left_semi")
-            return _fulfillment_with_last_load(lines, their_reports)
+        def updated(stored: DataFrame) -> DataFrame:
+            known_lines = stored.where("load_date IS NOT NULL").selectExpr(*lines.columns)
+            summaries = stored.where("parcels IS NOT NULL").select(_ORDER, "parcels.*").distinct()
+            return self._rows(lines.union(known_lines), parcels.unionByName(summaries))
 
-        self._table.merge(through, named_orders, "order_id_clean", recomputed)
+        named_orders = materialize(lines.select(_ORDER).union(reports.select(_ORDER)).distinct())
+        self._table.merge(through, named_orders, _ORDER, updated)
 
-    def catch_up(self, orders: DataFrame, shipments: DataFrame) -> None:
-        """Apply the outstanding loads one by one, starting with the first unfinished one.
+    @staticmethod
+    def _rows(lines: DataFrame, parcels: DataFrame) -> DataFrame:
+        summaries = (
+            parcels.where(f"{_ORDER} IS NOT NULL").groupBy(_ORDER).agg(*named(**_MERGED_PARCELS))
+        )
+        summary = f"struct({', '.join(_MERGED_PARCELS)})"
+        rollup = summaries.select(_ORDER, *named(**fulfillment.SHIPMENT_SUMMARY, parcels=summary))
+        waiting = rollup.join(lines.select(_ORDER).distinct(), _ORDER, "left_anti")
+        rows = lookup(lines, rollup, [_ORDER]).unionByName(waiting, allowMissingColumns=True)
+        return fulfillment.with_revenue(fulfillment.with_lateness(rows)).selectExpr(
+            "*", "greatest(load_date, parcels.reported) AS last_load_date"
+        )
 
-        A table that does not exist yet is built from all loads at once.
-        """
-        after = self.last_load()
-        loads = load_dates(*(loaded_between(rows, after, None) for rows in (orders, shipments)))
-        for load in loads if after else loads[-1:]:
-            self.apply(orders, shipments, load)
 
+class IncrementalFunnel(IncrementalTable):
+    """The strict daily funnel from loads of web events, with one partition per day.
 
-class IncrementalFunnel:
-    """The strict daily funnel with one partition per day, so that a load replaces only its days."""
+    A late view can make an earlier cart count, so the days that a load touches are recounted from
+    a log of all their visits. The files of other days stay as they are. Nothing is derived from
+    the table itself, which makes it safe to resume after a stop.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, products: DataFrame, channels: DataFrame
     ) -> None:
         self._spark = spark
-        self._folder = folder
-        self._dimensions = (products, channels)
+        self._products, self._channels = products, channels
+        self._visits = DatedLog(spark, f"{folder}/visits")
+        self._marks = f"{folder}/loads"
         self.path = f"{folder}/rows"
 
     def read(self) -> DataFrame:
         """The funnel, with ``was_rebuilt`` 1 on the days that the last load replaced."""
-        stored = read_partitioned(self._spark, self.path, f"{FUNNEL_SCHEMA}, written_by string")
+        schema = f"{funnel.FUNNEL_SCHEMA}, written_by string"
         was_rebuilt = flag(f"written_by = {literal(self.last_load() or '')}")
-        return stored.selectExpr(
+        return read_partitioned(self._spark, self.path, schema).selectExpr(
             "event_date", "* EXCEPT (event_date, written_by)", f"{was_rebuilt} AS was_rebuilt"
         )
 
     def last_load(self) -> str | None:
-        """The load up to which the table is complete."""
-        marks = Location(self._spark, f"{self._folder}/loads").names()
-        return max((m.removesuffix(".done") for m in marks if m.endswith(".done")), default=None)
-
-    def apply(self, events: DataFrame, through: str) -> None:
-        """Recount the days on which events loaded after ``last_load`` and up to ``through`` fall.
-
-        ``events`` must include the earlier loads: a late view can make an earlier cart count, so
-        a day is derived afresh from all its events. That also makes it safe to resume after a
-        stop. The first call builds the table, and a load that was applied before changes nothing.
-        """
-        after = self.last_load()
-        if after is not None and through <= after:
-            return
-        known = loaded_between(events, None, through)
-        if after is None:
-            overwrite_all(self._days(known, through), self.path, "event_date")
-        else:
-            touched = distinct_dates(loaded_between(events, after, through), _EVENT_DAY)
-            recounted = self._days(known.where(on_dates(_EVENT_DAY, touched)), through)
-            overwrite_partitions(recounted, self.path, "event_date")
-        Location(self._spark, f"{self._folder}/loads/{through}.done").create_text("")
-
-    def catch_up(self, events: DataFrame) -> None:
-        """Apply all outstanding loads at once, so that no day is recounted twice."""
-        for load in load_dates(loaded_between(events, self.last_load(), None))[-1:]:
-            self.apply(events, load)
-
-    def _days(self, events: DataFrame, load: str) -> DataFrame:
-        funnel = strict_funnel(events, *self._dimensions)
-        marked = funnel.selectExpr("*", f"{literal(load)} AS written_by")
-        return marked.repartition(self._spark.sparkContext.defaultParallelism, "event_date")
+        return max(self._loads(), default=None)
+
+    def _loads(self) -> list[str]:
+        marks = Location(self._spark, self._marks).names()
+        return [mark.removesuffix(".done") for mark in marks if mark.endswith(".done")]
+
+    def _fold_in(self, through: str, events: DataFrame) -> None:
+        change = len(self._loads())
+        arrived = materialize(funnel.countable_visits(events))
+        known = self._visits.earlier_on_the_days_of(arrived, change)
+        visits = funnel.merge_visits(arrived.unionByName(known)) if change else arrived
+        days = (
+            funnel.count_visits(visits, self._products, self._channels)
+            .selectExpr("*", f"{literal(through)} AS written_by")
+            .repartition(self._spark.sparkContext.defaultParallelism, "event_date")
+        )
+        overwrite = overwrite_partitions if change else overwrite_all
+        overwrite(days, self.path, "event_date")
+        self._visits.append(arrived, change)
+        Location(self._spark, f"{self._marks}/{through}.done").create_text("")

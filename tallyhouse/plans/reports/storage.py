@@ -140,7 +140,7 @@ def fulfillment_incremental_upsert(
     table = IncrementalFulfillment(spark, folder or scratch_folder(spark, "fulfillment"))
     loads = [_BEFORE_ANY_LOAD, *load_dates(orders, shipments)][-single_loads - 1 :]
     for load in (*loads, loads[-1]):
-        table.apply(orders, shipments, load)
+        table.apply(load, orders, shipments)
     return table.read()
 
 
@@ -151,5 +151,5 @@ def funnel_late_backfill(
     events, *dimensions = Layers(spark, data_dir).tables(*GOLD_MODELS["funnel_daily"].inputs)
     table = IncrementalFunnel(spark, folder or scratch_folder(spark, "funnel"), *dimensions)
     for load in [_BEFORE_ANY_LOAD, *load_dates(events)][-2:]:
-        table.apply(events, load)
+        table.apply(load, events)
     return table.read()

@@ -22,7 +22,7 @@ _MONTH = "month"
 
 
 class MonthlyTable:
-    """The rows under ``<folder>/rows``, partitioned by the month of the column ``dated_by``.
+    """The rows under ``<folder>/rows``, partitioned by the month of the SQL date ``dated_by``.
 
     Each change has a name and takes effect exactly once. Replacing a partition is not atomic, so
     the new contents are staged in full before the table is touched. A stop during staging leaves

@@ -3,7 +3,7 @@
 Dates are handled as ISO text, with ``None`` for the undated rows.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,10 +33,21 @@ def on_dates(column: str, dates: Iterable[str | None]) -> str:
     return f"({' OR '.join(conditions) or 'false'})"
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a partitioned folder, listing it with one task per core instead of one per partition."""
+def partition_name(column: str, date: str | None) -> str:
+    """The name of the folder in which Spark keeps a partition."""
+    return f"{column}={date or _NULL_PARTITION}"
+
+
+def read_partitioned(
+    spark: SparkSession, path: str, schema: StructType | str, only: Sequence[str] = ()
+) -> DataFrame:
+    """Read a partitioned folder, or ``only`` the partitions of these names.
+
+    The files are listed with one task per core instead of Spark's one per partition.
+    """
+    folders = [f"{path}/{name}" for name in only] or [path]
     with session_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
@@ -51,6 +62,12 @@ def overwrite_all(rows: DataFrame, path: str, *columns: str) -> None:
     writer.mode("overwrite").parquet(path)
 
 
+def overwrite_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a whole folder and return the stored rows."""
+    overwrite_all(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def empty_partition(table: DataFrame, path: str, column: str, date: str | None) -> None:
     """Leave a partition of ``table`` without rows, which ``overwrite_partitions`` cannot do."""
-    overwrite_all(table.drop(column).limit(0), f"{path}/{column}={date or _NULL_PARTITION}")
+    overwrite_all(table.drop(column).limit(0), f"{path}/{partition_name(column, date)}")

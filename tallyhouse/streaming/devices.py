@@ -1,6 +1,8 @@
 """Streams of telemetry: daily device health and bursts of crashes."""
 
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,26 +14,32 @@ from tallyhouse.models.dimensions import device_types
 from tallyhouse.models.silver import clean_table
 from tallyhouse.operators.runs import merge_runs
 from tallyhouse.runtime import materialize
+from tallyhouse.sources.dated_log import DatedLog
 from tallyhouse.sources.monthly_table import MonthlyTable
 from tallyhouse.sources.partitions import overwrite_all
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.stores import running_totals
+from tallyhouse.streaming.totals import running_totals
 
 _TABLE = "fact_device_telemetry"
+_CRASH = (DEVICE, "telemetry_ts_dt")
 
 
+@dataclass
 class DeviceHealth(StreamJob):
     """Keeps daily device health current from running sums, so means are over readings.
 
-    A batch is summed per device before it meets the device register. A stream-static join would
+    A batch is summed per device before it meets the static ``devices``. A stream-static join would
     instead send all of a batch's readings of one busy device to a single task.
     """
 
-    def start(
-        self, telemetry: DataFrame, devices: DataFrame, products: DataFrame
-    ) -> StreamingQuery:
-        """Start on a stream of raw telemetry and static silver device and product tables."""
-        self._types = materialize(device_types(devices, products))
+    devices: DataFrame
+    products: DataFrame
+
+    @cached_property
+    def _types(self) -> DataFrame:
+        return materialize(device_types(self.devices, self.products))
+
+    def start(self, telemetry: DataFrame) -> StreamingQuery:
         return self._run(clean_table(_TABLE, telemetry))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -40,41 +48,42 @@ class DeviceHealth(StreamJob):
         overwrite_all(daily_means(totals), self.path)
 
 
+@dataclass
 class CrashBursts(StreamJob):
     """Keeps the bursts in which a device crashed again and again within a short time.
 
     Each distinct crash reaches the table once, and is merged with the stored runs that it lies
     close to. A late crash can so extend a burst or join two. Lone crashes are stored as well,
-    because a late one may still turn them into a burst.
+    because a late one may still turn them into a burst. ``gap`` is the longest pause within a
+    burst, and must be the same on every restart.
     """
 
-    def start(self, telemetry: DataFrame, gap: timedelta = timedelta(minutes=30)) -> StreamingQuery:
-        """Start on a stream of raw telemetry. ``gap`` must be the same on every restart."""
-        self._gap = gap
-        crashes = (
-            clean_table(_TABLE, telemetry.where("crash_flag = 1"))
-            .select(DEVICE, "telemetry_ts_dt")
-            .dropna()
-        )
-        return self._run(crashes.dropDuplicates(), large_state=True)
+    gap: timedelta = timedelta(minutes=30)
+
+    def start(self, telemetry: DataFrame) -> StreamingQuery:
+        return self._run(clean_table(_TABLE, telemetry.where("crash_flag = 1")).select(*_CRASH))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        spans = self._land(batch).select(
+        log = DatedLog(self.spark, f"{self.folder}/crashes")
+        dated = batch.dropna().distinct().selectExpr("*", "date(telemetry_ts_dt) AS event_date")
+        crashes = log.unseen(self._land(dated), _CRASH, batch_id)
+        log.append(crashes, batch_id)
+        spans = crashes.select(
             DEVICE, *named(first_dt="telemetry_ts_dt", last_dt="telemetry_ts_dt", events="1L")
         )
         table = self._table()
         if not table.exists():
-            table.create(str(batch_id), merge_runs(spans, DEVICE, self._gap))
+            table.create(str(batch_id), merge_runs(spans, DEVICE, self.gap))
             return
         reach = spans.groupBy(F.col(DEVICE).alias("device")).agg(
-            (F.min("first_dt") - self._gap).alias("earliest"),
-            (F.max("last_dt") + self._gap).alias("latest"),
+            (F.min("first_dt") - self.gap).alias("earliest"),
+            (F.max("last_dt") + self.gap).alias("latest"),
         )
         table.merge(
             str(batch_id),
             reach,
             F.expr(f"{DEVICE} = device AND last_dt >= earliest AND first_dt <= latest"),
-            lambda nearby: merge_runs(nearby.unionByName(spans), DEVICE, self._gap),
+            lambda nearby: merge_runs(nearby.unionByName(spans), DEVICE, self.gap),
         )
 
     def read(self, least_crashes: int = 2) -> DataFrame:

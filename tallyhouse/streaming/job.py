@@ -1,7 +1,7 @@
 """What the streaming jobs share: the file source, the checkpoint and the way they are started."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +10,7 @@ from tallyhouse.runtime import COMPILABLE_STAGES, session_settings
 from tallyhouse.sources.partitions import overwrite_all
 from tallyhouse.sources.schemas import SCHEMAS
 
-# State that is kept per order or crash outgrows the heap, so it goes to disk, and a batch uploads
+# State that is kept per order outgrows the heap, so it goes to disk, and a batch uploads
 # only its changes to the checkpoint.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,6 +45,7 @@ class StreamJob(ABC):
 
     spark: SparkSession
     folder: str
+    _: KW_ONLY
     every: str | None = None
     partitions: int | None = None
 
@@ -57,6 +58,10 @@ class StreamJob(ABC):
         """The table as of the last finished batch."""
         return self.spark.read.parquet(self.path)
 
+    @abstractmethod
+    def start(self, *feeds: DataFrame) -> StreamingQuery:
+        """Start or resume the job on streams of raw rows."""
+
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Fold a batch into the table. After a stop Spark passes the same batch again."""
@@ -73,7 +78,7 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def _land(self, batch: DataFrame) -> DataFrame:
-        """Write a batch down, so that reading it again does not run the stream's state again."""
+        """Write down what a batch gave, so that using it twice does not compute it twice."""
         path = f"{self.folder}/incoming"
         overwrite_all(batch, path)
         return self.spark.read.schema(batch.schema).parquet(path)

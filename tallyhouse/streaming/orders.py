@@ -5,8 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.sql import named
 from tallyhouse.models.fulfillment import (
-    SHIPMENT_COLUMNS,
+    MERGED_PARCELS,
     SHIPMENT_SUMMARY,
+    parcels,
     with_lateness,
     with_revenue,
 )
@@ -27,15 +28,15 @@ class LateOrders(StreamJob):
     """
 
     def start(self, orders: DataFrame, shipments: DataFrame) -> StreamingQuery:
-        """Start on streams of raw orders and raw shipments."""
         lines = with_revenue(clean_table("fact_orders", orders)).select(_KEY, "revenue")
-        reports = clean_table("fact_shipments", shipments).select(*SHIPMENT_COLUMNS)
+        reports = parcels(clean_table("fact_shipments", shipments))
         delivery = {name: SHIPMENT_SUMMARY[name] for name in _DELIVERY}
         per_order = (
             lines.unionByName(reports, allowMissingColumns=True)
             .where(f"{_KEY} IS NOT NULL")
             .groupBy(_KEY)
-            .agg(*named(**delivery, order_rows="count(revenue)", revenue="sum(revenue)"))
+            .agg(*named(**MERGED_PARCELS, order_rows="count(revenue)", revenue="sum(revenue)"))
+            .select(_KEY, *named(**delivery), "order_rows", "revenue")
         )
         return self._run(per_order, "update", large_state=True)
 

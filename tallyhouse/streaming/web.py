@@ -1,6 +1,9 @@
 """Streams of web events: ingest without copies, the daily funnel and tracking gaps."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.sql import named
@@ -8,10 +11,11 @@ from tallyhouse.functions.text import fingerprint
 from tallyhouse.models import funnel
 from tallyhouse.models.integrity import tracking_gaps
 from tallyhouse.models.silver import clean_table
-from tallyhouse.sources.partitions import distinct_dates, overwrite_all
+from tallyhouse.sources.dated_log import DatedLog
+from tallyhouse.sources.partitions import overwrite_all
 from tallyhouse.sources.schemas import empty_table
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.stores import EventLog, running_totals
+from tallyhouse.streaming.totals import running_totals
 
 _TABLE = "fact_web_events"
 _FINGERPRINT = ["fingerprint_high", "fingerprint_low"]
@@ -26,30 +30,24 @@ class EventIngest(StreamJob):
     """
 
     def start(self, events: DataFrame) -> StreamingQuery:
-        """Start on a stream of raw web events."""
         return self._run(events)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._distinct_events(batch)
-        log = EventLog(self.spark, self.path, fresh.schema)
-        if batch_id > 0:
-            days = distinct_dates(clean_table(_TABLE, batch), "date(event_ts_dt)")
-            fresh = fresh.join(log.before(batch_id, days), _FINGERPRINT, "left_anti")
-        log.append(fresh, batch_id)
+        log = DatedLog(self.spark, self.path)
+        log.append(log.unseen(self._distinct_events(batch), _FINGERPRINT, batch_id), batch_id)
 
     def read(self) -> DataFrame:
         schema = self._distinct_events(empty_table(self.spark, _TABLE)).schema
-        return EventLog(self.spark, self.path, schema).read().drop(*_FINGERPRINT)
+        return DatedLog(self.spark, self.path).read(schema).drop(*_FINGERPRINT)
 
     def daily_counts(self) -> DataFrame:
         """Stored events, purchases and flagged events per day."""
-        return self.read().groupBy("event_date").agg(
-            *named(
-                events="count(*)",
-                purchases="count_if(event_type = 'purchase')",
-                flagged_events="count_if(is_event_ts_bad = 1 OR is_customer_id_prefix_bad = 1)",
-            )
+        counts = named(
+            events="count(*)",
+            purchases="count_if(event_type = 'purchase')",
+            flagged_events="count_if(is_event_ts_bad = 1 OR is_customer_id_prefix_bad = 1)",
         )
+        return self.read().groupBy("event_date").agg(*counts)
 
     @staticmethod
     def _distinct_events(raw: DataFrame) -> DataFrame:
@@ -59,60 +57,57 @@ class EventIngest(StreamJob):
         return funnel.with_event_date(clean_table(_TABLE, once)).select("*", *named(**hashes))
 
 
+@dataclass
 class DailyFunnel(StreamJob):
-    """Keeps the strict daily funnel current.
+    """Keeps the strict daily funnel current, with static ``products`` and ``channels``.
 
     The stages of a visit can arrive in any order, so each batch's visits are logged. A batch looks
     up what was known about its own visits, and adds to the funnel only the stages that count now
     and did not count before.
     """
 
-    def start(self, events: DataFrame, products: DataFrame, channels: DataFrame) -> StreamingQuery:
-        """Start on a stream of raw web events and static product and channel tables."""
-        self._products, self._channels = products, channels
+    products: DataFrame
+    channels: DataFrame
+
+    def start(self, events: DataFrame) -> StreamingQuery:
         cleaned = clean_table(_TABLE, events)
         return self._run(cleaned.select("event_ts_dt", "event_type", *funnel.VISIT[1:]))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        log = DatedLog(self.spark, f"{self.folder}/visits")
         arrived = self._land(funnel.countable_visits(batch))
-        log = EventLog(self.spark, f"{self.folder}/visits", arrived.schema)
-        known = log.before(batch_id, distinct_dates(arrived, "event_date"))
-        gains = funnel.segment_counts(self._newly_counted(known, arrived), self._products)
+        counted = self._newly_counted(log.earlier_on_the_days_of(arrived, batch_id), arrived)
+        gains = funnel.segment_counts(counted, self.products)
 
         sums = {stage: f"sum({stage})" for stage in funnel.STAGES}
         totals = running_totals(gains, f"{self.folder}/totals", batch_id, funnel.SEGMENT, sums)
         log.append(arrived.where(f"{' + '.join(funnel.STAGES.values())} > 0"), batch_id)
-        overwrite_all(funnel.with_rates(totals, self._channels), self.path)
+        overwrite_all(funnel.with_rates(totals, self.channels), self.path)
 
     @staticmethod
     def _newly_counted(known: DataFrame, arrived: DataFrame) -> DataFrame:
-        seen = list(funnel.STAGES.values())
-        seen_before = [f"{name}_before" for name in seen]
-        same_visit = [known[key].eqNullSafe(arrived[key]) for key in funnel.VISIT]
-        earlier = known.join(arrived, same_visit, "left_semi").selectExpr("*", "1 AS is_earlier")
-        now, before = funnel.reached_stages(seen), funnel.reached_stages(seen_before)
-        return (
-            earlier.unionByName(arrived.selectExpr("*", "0 AS is_earlier"))
-            .groupBy(*funnel.VISIT)
-            .agg(
-                *named(**{name: f"max({name})" for name in seen}),
-                *named(
-                    **{old: f"max({name} * is_earlier)" for old, name in zip(seen_before, seen)}
-                ),
-            )
-            .select("*", *named(**{stage: f"{now[stage]} - {before[stage]}" for stage in now}))
+        same_visit = F.expr(" AND ".join(f"known.{key} <=> arrived.{key}" for key in funnel.VISIT))
+        earlier = known.alias("known").join(arrived.alias("arrived"), same_visit, "left_semi")
+        parts = arrived.selectExpr("*", "0 AS is_earlier").union(earlier.selectExpr("*", "1"))
+        seen_before = {f"{c}_before": f"max({c} * is_earlier)" for c in funnel.STAGES.values()}
+        now, before = funnel.reached_stages(), funnel.reached_stages(list(seen_before))
+        return funnel.merge_visits(parts, **seen_before).select(
+            "*", *named(**{stage: f"{now[stage]} - {before[stage]}" for stage in funnel.STAGES})
         )
 
 
+@dataclass
 class TrackingGaps(StreamJob):
     """Keeps the daily shares of anonymous events and unlinked purchases current.
 
     The state is one row per day, so the whole table is written after each batch.
     """
 
-    def start(self, events: DataFrame, target_percent: int = 10) -> StreamingQuery:
-        """Start on a stream of raw web events."""
-        return self._run(tracking_gaps(clean_table(_TABLE, events), target_percent), "complete")
+    target_percent: int = 10
+
+    def start(self, events: DataFrame) -> StreamingQuery:
+        gaps = tracking_gaps(clean_table(_TABLE, events), self.target_percent)
+        return self._run(gaps, "complete")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         overwrite_all(batch, self.path)

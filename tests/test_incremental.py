@@ -55,19 +55,19 @@ def test_fulfillment_survives_a_stop_and_equals_a_rebuild(spark, tmp_path, monke
         spark,
         "fact_shipments",
         *(
-            {"source_row": -n, "order_id": o, "load_date": d, "carrier": f"C{n}", "shipping_cost": f"{n}"}
+            dict(source_row=-n, order_id=o, load_date=d, carrier=f"C{n}", shipping_cost=str(n))
             for n, (o, d) in enumerate(reports)
         ),
     )
     table = IncrementalFulfillment(spark, str(tmp_path))
-    table.apply(orders, shipments, str(FEBRUARY))
+    table.apply(str(FEBRUARY), orders, shipments)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(monthly_table, "overwrite_partitions", lose_a_partition)
         table.catch_up(orders, shipments)
 
     restarted = IncrementalFulfillment(spark, str(tmp_path))
     restarted.catch_up(orders, shipments)
-    restarted.apply(orders, shipments, str(APRIL))
+    restarted.apply(str(APRIL), orders, shipments)
     assert restarted.last_load() == str(APRIL)
     assert_same_rows(restarted.read().drop("last_load_date"), order_fulfillment(orders, shipments))
     updated = restarted.read().where("order_id = 'updated'")
@@ -86,11 +86,11 @@ def test_a_late_view_recounts_its_day_and_no_other(spark, tmp_path):
     events = silver(spark, "fact_web_events", *(dict(zip(columns, row)) for row in arrivals))
     dimensions = (silver(spark, "dim_product"), silver(spark, "dim_sales_channel"))
     table = IncrementalFunnel(spark, str(tmp_path), *dimensions)
-    table.apply(events, str(FEBRUARY))
+    table.apply(str(FEBRUARY), events)
     untouched = files_in(f"{table.path}/event_date=2025-01-02")
 
     table.catch_up(events)
-    table.apply(events, str(MARCH))
+    table.apply(str(MARCH), events)
     assert files_in(f"{table.path}/event_date=2025-01-02") == untouched
     assert_same_rows(
         table.read().select("event_date", "product_view", "add_to_cart", "was_rebuilt"),

@@ -216,10 +216,12 @@ def test_planted_anomalies_are_found_and_a_busy_device_is_not_one(spark):
         for _ in range(100 if device == 3 else 3)
     ]
     readings.append({"device_id": "d4", "telemetry_ts": "2025-01-01", "temp_c": "127"})
+    register = ({"device_id": f"d{n}", "product_id": f"p{n % 2}"} for n in range(60))
+    products = ({"product_id": f"p{n}", "product_type": f"t{n}"} for n in (0, 1))
     flagged = device_anomalies(
         silver(spark, "fact_device_telemetry", *readings),
-        silver(spark, "dim_device", *({"device_id": f"d{n}", "product_id": f"p{n % 2}"} for n in range(60))),
-        silver(spark, "dim_product", *({"product_id": f"p{n}", "product_type": f"t{n}"} for n in (0, 1))),
+        silver(spark, "dim_device", *register),
+        silver(spark, "dim_product", *products),
     ).where("scope != 'device_day'")
     assert set(tuples(flagged, "device_id_clean", "telemetry_date", "signal")) == {
         ("d1", None, "crashes"),

@@ -138,7 +138,7 @@ def test_a_second_registration_multiplies_neither_readings_nor_claims(spark, pro
     telemetry = silver(
         spark,
         "fact_device_telemetry",
-        *({"telemetry_id": "T", "device_id": "Dev-1", "telemetry_ts": t, "temp_c": c} for t, c in readings),
+        *(dict(telemetry_id="T", device_id="Dev-1", telemetry_ts=t, temp_c=c) for t, c in readings),
     )
     claims = silver(spark, "fact_warranty_claims", *[{"device_id": "dev-1"}] * 2)
     orders = silver(spark, "fact_orders", *({"order_id": o, "product_id": "P"} for o in "abcdd"))

@@ -45,7 +45,13 @@ def test_report_equals_its_sql(spark, messy_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["duplicate_key_audit", "funnel_ordered_steps", "orphan_rows", "pre_claim_telemetry", "sales_mix"],
+    [
+        "duplicate_key_audit",
+        "funnel_ordered_steps",
+        "orphan_rows",
+        "pre_claim_telemetry",
+        "sales_mix",
+    ],
 )
 def test_salted_joins_give_the_same_rows(spark, messy_dir, name):
     with without_broadcasts(spark):

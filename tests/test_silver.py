@@ -16,7 +16,12 @@ def test_blank_text_is_bad_but_a_missing_value_is_not(spark):
 @pytest.mark.parametrize(
     ("table", "column", "flag", "cases"),
     [
-        ("fact_shipments", "order_id", "is_order_id_format_bad", {"ORD1": 1, "ORD-1": 0, "ord1": 0}),
+        (
+            "fact_shipments",
+            "order_id",
+            "is_order_id_format_bad",
+            {"ORD1": 1, "ORD-1": 0, "ord1": 0},
+        ),
         ("fact_warranty_claims", "order_id", "is_order_prefix_bad", {" OR-1": 1, "ORD-1": 0}),
         ("fact_web_events", "customer_id", "is_customer_id_prefix_bad", {"\tCST-1": 1, "cst-1": 0}),
     ],

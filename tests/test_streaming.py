@@ -36,9 +36,9 @@ class Feeds:
                 super().store(batch, batch_id)
                 assert batch_id != fail_after, "stopped before the checkpoint was written"
 
-        job = Job(self.spark, str(self.folder / "job"), partitions=2)
+        job = Job(self.spark, str(self.folder / "job"), *static, partitions=2)
         feeds = (read_feed(self.spark, str(self.folder / table), table, 1) for table in tables)
-        job.start(*feeds, *static).awaitTermination()
+        job.start(*feeds).awaitTermination()
         return job
 
     def run_with_a_replay(self, kind, table: str, rows: list[dict], *static) -> StreamJob:
