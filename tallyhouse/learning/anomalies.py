@@ -9,8 +9,8 @@ not. So neither a single bad reading nor a device that merely reports a lot rais
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import named
-from tallyhouse.models.devices import DEVICE, READING_DAY, without_sensor_faults
-from tallyhouse.models.dimensions import device_types
+from tallyhouse.models.devices import READING_DAY, without_sensor_faults
+from tallyhouse.models.dimensions import DEVICE, with_device_type
 from tallyhouse.runtime import materialize
 
 # Each signal's value in a reading. Values that a device cannot really have sent are left out.
@@ -25,19 +25,17 @@ _FULL_WEIGHT_READINGS = 30
 _LEAST_UNIT_VARIANCE = 0.01
 
 
-def _device_days(telemetry: DataFrame, types: DataFrame) -> DataFrame:
+def _device_days(telemetry: DataFrame, devices: DataFrame, products: DataFrame) -> DataFrame:
     """The count, sum and sum of squares of each signal per device and day."""
     moments = {}
     for signal, value in _SIGNALS.items():
         moments[f"{signal}_readings"] = f"count({value})"
         moments[f"{signal}_total"] = f"sum({value})"
         moments[f"{signal}_squares"] = f"sum({value} * {value})"
-    return (
-        without_sensor_faults(telemetry)
-        .groupBy(DEVICE, *named(**READING_DAY))
-        .agg(*named(**moments))
-        .join(types, DEVICE, "left")
-        .select(*named(type="coalesce(product_type, '')"), DEVICE, "telemetry_date", *moments)
+    readings = without_sensor_faults(telemetry)
+    days = readings.groupBy(DEVICE, *named(**READING_DAY)).agg(*named(**moments))
+    return with_device_type(days, devices, products).select(
+        *named(type="coalesce(product_type, '')"), DEVICE, "telemetry_date", *moments
     )
 
 
@@ -91,7 +89,7 @@ def device_anomalies(
     product type on one ``day``. Crashes and disconnects are flagged when high, and temperature
     when high or low. ``observed`` and ``expected`` are means per reading.
     """
-    device_days = materialize(_device_days(telemetry, device_types(devices, products)))
+    device_days = materialize(_device_days(telemetry, devices, products))
     deviations = _deviations(device_days, materialize(_norms(device_days)))
 
     weight = f"pow(least(readings, {_FULL_WEIGHT_READINGS}), 2)"

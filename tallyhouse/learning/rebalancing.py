@@ -134,6 +134,7 @@ def rebalancing_plan(fulfillment: DataFrame, goal: Goal = Goal()) -> DataFrame:
     shifts = cheapest_shifts(materialize(lane_options(fulfillment, goal)), goal)
     all_orders = shifts.selectExpr("sum(delivered)").scalar()
     warehouse_orders = "sum(delivered) OVER (PARTITION BY warehouse_id)"
+    usual = f"sum(delivered * late_rate) OVER (PARTITION BY warehouse_id) / {warehouse_orders}"
     return shifts.withColumn("all_orders", all_orders).select(
         "warehouse_id",
         "carrier",
@@ -144,7 +145,7 @@ def rebalancing_plan(fulfillment: DataFrame, goal: Goal = Goal()) -> DataFrame:
             planned_orders="delivered + shift",
             current_share=f"delivered / {warehouse_orders}",
             planned_share=f"(delivered + shift) / {warehouse_orders}",
-            on_time_points="0 - 100 * shift * late_rate / all_orders",
+            on_time_points=f"100 * shift * ({usual} - late_rate) / all_orders",
             extra_cost="coalesce(shift * cost, 0)",
         ),
     )

@@ -9,14 +9,8 @@ from tallyhouse.functions.arithmetic import flag
 from tallyhouse.functions.sql import named
 from tallyhouse.learning.classifier import Prediction, bounded, fit_and_score, midnight
 from tallyhouse.models.delivery import CARRIER_ANY_SPELLING
-from tallyhouse.models.devices import (
-    DEVICE,
-    MEANS,
-    MERGED_TOTALS,
-    totals_per_device,
-    without_sensor_faults,
-)
-from tallyhouse.models.dimensions import device_types, with_product_type
+from tallyhouse.models.devices import MEANS, MERGED_TOTALS, totals_per_device, without_sensor_faults
+from tallyhouse.models.dimensions import DEVICE, with_device_type, with_product_type
 from tallyhouse.models.fulfillment import IS_RETURNED
 from tallyhouse.runtime import materialize
 
@@ -98,7 +92,7 @@ def return_risk(fulfillment: DataFrame, products: DataFrame, cutoff: date) -> Pr
 
 
 def _device_snapshots(
-    telemetry: DataFrame, claims: DataFrame, types: DataFrame, cutoff: date, months: int
+    telemetry: DataFrame, claims: DataFrame, cutoff: date, months: int
 ) -> DataFrame:
     """Each device's record ``months`` before the cutoff (snapshot 0) and at it (snapshot 1).
 
@@ -125,20 +119,11 @@ def _device_snapshots(
         .groupBy(DEVICE, "snapshot")
         .agg(*named(earlier="count_if(period <= snapshot)", later="bool_or(period = snapshot + 1)"))
     )
-    return (
-        behaviour.join(history, [DEVICE, "snapshot"], "left")
-        .join(types, DEVICE, "left")
-        .select(
-            DEVICE,
-            "snapshot",
-            *(signal.readings for signal in _SIGNALS.values()),
-            *named(
-                **MEANS,
-                product_type="coalesce(product_type, '')",
-                earlier_claims="coalesce(earlier, 0)",
-                was_claimed=flag("later"),
-            ),
-        )
+    return behaviour.join(history, [DEVICE, "snapshot"], "left").select(
+        DEVICE,
+        "snapshot",
+        *(signal.readings for signal in _SIGNALS.values()),
+        *named(**MEANS, earlier_claims="coalesce(earlier, 0)", was_claimed=flag("later")),
     )
 
 
@@ -156,13 +141,13 @@ def warranty_claim(
     the cutoff. Its signals are a device's earlier claims, and how far its crashes, disconnects
     and temperature lie from those of its product type.
     """
-    snapshots = materialize(
-        _device_snapshots(telemetry, claims, device_types(devices, products), cutoff, months)
-    )
+    records = _device_snapshots(telemetry, claims, cutoff, months)
+    typed = with_device_type(records, devices, products)
+    snapshots = materialize(typed.fillna({"product_type": ""}))
     usual = snapshots.groupBy("snapshot", "product_type").agg(
         *named(**{f"usual_{mean}": f"avg({mean})" for mean in MEANS})
     )
-    compared = snapshots.join(usual, ["snapshot", "product_type"])
+    compared = snapshots.join(materialize(usual), ["snapshot", "product_type"])
 
     def excess(mean: str, signal: _Signal) -> str:
         trust = f"{signal.readings} / ({signal.readings} + {signal.trusted_from})"

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.arithmetic import exact_sum
 from tallyhouse.functions.sql import named
-from tallyhouse.models.dimensions import device_types
+from tallyhouse.models.dimensions import DEVICE, with_device_type
 from tallyhouse.operators.asof import join_latest
-from tallyhouse.operators.lookup import lookup
 
-DEVICE = "device_id_clean"
 READING_DAY = {"telemetry_date": "date(telemetry_ts_dt)"}
 
 # Totals over readings, how to add such totals up further, and the means that they give.
@@ -46,39 +44,27 @@ def without_sensor_faults(telemetry: DataFrame) -> DataFrame:
     return telemetry.selectExpr("* EXCEPT (temp_c_num)", f"{plausible} AS temp_c_num")
 
 
-def with_device_type(facts: DataFrame, devices: DataFrame, products: DataFrame) -> DataFrame:
-    """Append to every reading, claim or update the ``product_type`` of its device."""
-    return lookup(facts, device_types(devices, products), [DEVICE])
-
-
 def totals_per_device(telemetry: DataFrame, **keys: str) -> DataFrame:
     """``READING_TOTALS`` per device and any further ``keys``, given as SQL."""
     return telemetry.groupBy(DEVICE, *named(**keys)).agg(*named(**READING_TOTALS))
 
 
-def totals_per_type(telemetry: DataFrame, types: DataFrame, **keys: str) -> DataFrame:
-    """``READING_TOTALS`` per product type of ``device_types`` and any further SQL ``keys``."""
-    return (
-        totals_per_device(telemetry, **keys)
-        .join(types, DEVICE, "left")
-        .groupBy(*keys, "product_type")
-        .agg(*named(**MERGED_TOTALS))
-    )
-
-
-def daily_totals(telemetry: DataFrame, types: DataFrame) -> DataFrame:
-    """``READING_TOTALS`` per ``telemetry_date`` and product type."""
-    return totals_per_type(telemetry, types, **READING_DAY)
+def totals_per_type(
+    telemetry: DataFrame, devices: DataFrame, products: DataFrame, **keys: str
+) -> DataFrame:
+    """``READING_TOTALS`` per product type and any further ``keys``, given as SQL."""
+    typed = with_device_type(totals_per_device(telemetry, **keys), devices, products)
+    return typed.groupBy(*keys, "product_type").agg(*named(**MERGED_TOTALS))
 
 
 def daily_means(totals: DataFrame) -> DataFrame:
-    """Turn ``daily_totals`` into the rows of the daily device health table."""
+    """Turn totals per day and product type into the rows of the daily device health table."""
     return totals.select("telemetry_date", "product_type", *named(**MEANS), "rows")
 
 
 def health_daily(telemetry: DataFrame, devices: DataFrame, products: DataFrame) -> DataFrame:
     """Mean disconnects, crash rate and temperature per day and product type, nulls included."""
-    return daily_means(daily_totals(telemetry, device_types(devices, products)))
+    return daily_means(totals_per_type(telemetry, devices, products, **READING_DAY))
 
 
 def update_success(updates: DataFrame, devices: DataFrame, products: DataFrame) -> DataFrame:
@@ -86,10 +72,11 @@ def update_success(updates: DataFrame, devices: DataFrame, products: DataFrame)
 
     ``stuck_devices`` tried a version and never succeeded with it.
     """
+    per_device = updates.groupBy(DEVICE, "firmware_version").agg(
+        *named(tries="count(*)", installs="count_if(success_flag = 1)")
+    )
     return (
-        updates.groupBy(DEVICE, "firmware_version")
-        .agg(*named(tries="count(*)", installs="count_if(success_flag = 1)"))
-        .join(device_types(devices, products), DEVICE, "left")
+        with_device_type(per_device, devices, products)
         .groupBy("firmware_version", "product_type")
         .agg(
             *named(
@@ -116,11 +103,13 @@ def crash_rate_by_firmware(
         .agg(*named(firmware_version="max(firmware_version)"))
     )
     instants = totals_per_device(telemetry, time="telemetry_ts_dt")
-    return (
+    per_device = (
         join_latest(instants, installs, [DEVICE], "time", "firmware_version")
         .groupBy(DEVICE, "firmware_version")
         .agg(*named(**MERGED_TOTALS))
-        .join(device_types(devices, products), DEVICE, "left")
+    )
+    return (
+        with_device_type(per_device, devices, products)
         .groupBy("firmware_version", "product_type")
         .agg(*named(**MERGED_TOTALS, devices=f"count({DEVICE})"))
         .select(

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import SqlModel
+from tallyhouse.operators.lookup import lookup
+
+DEVICE = "device_id_clean"
 
 
 def with_product_type(facts: DataFrame, products: DataFrame) -> DataFrame:
@@ -20,19 +23,27 @@ def with_channel_name(
 
 
 @SqlModel
-def device_types(dim_device: str, dim_product: str) -> str:
-    """One row per registered ``device_id_clean`` with its ``product_type``.
+def device_products(dim_device: str) -> str:
+    """One row per registered ``device_id_clean`` with its ``product_id_clean``.
 
     A device that was registered twice takes the smaller product id, so a join with this table
     never multiplies readings or claims.
     """
     return f"""
-        SELECT device.device_id_clean, product.product_type
-        FROM (
-            SELECT device_id_clean, min(product_id_clean) AS product_id
-            FROM {dim_device}
-            WHERE device_id_clean IS NOT NULL
-            GROUP BY device_id_clean
-        ) device
-        LEFT JOIN {dim_product} product USING (product_id)
+        SELECT {DEVICE}, min(product_id_clean) AS product_id_clean
+        FROM {dim_device}
+        WHERE {DEVICE} IS NOT NULL
+        GROUP BY {DEVICE}
     """
+
+
+def with_device_type(totals: DataFrame, devices: DataFrame, products: DataFrame) -> DataFrame:
+    """Append the device's ``product_type`` to an aggregate that has few rows per device."""
+    registered = totals.join(device_products(devices), DEVICE, "left")
+    return with_product_type(registered, products).drop("product_id_clean")
+
+
+def enrich_device_facts(facts: DataFrame, devices: DataFrame, products: DataFrame) -> DataFrame:
+    """Append the device's ``product_type`` to readings or claims, however many a device has."""
+    registered = lookup(facts, device_products(devices), [DEVICE])
+    return with_product_type(registered, products).drop("product_id_clean")

@@ -198,6 +198,32 @@ def by_segment(funnel: DataFrame) -> DataFrame:
     )
 
 
+def channel_gaps(funnel: DataFrame) -> DataFrame:
+    """Each channel's view-to-cart rate against the rate that its product mix would lead to expect.
+
+    The expected rate applies each product type's rate over all channels to the channel's own
+    views, so a channel is not blamed for showing types that convert badly everywhere.
+    ``carts_missed`` is negative where a channel does better than expected.
+    """
+    of_type = "OVER (PARTITION BY product_type)"
+    return (
+        funnel.groupBy("sales_channel_id", "channel_name", "product_type")
+        .agg(*named(views="sum(product_view)", carts="sum(add_to_cart)"))
+        .where("views > 0")
+        .selectExpr("*", f"views * (sum(carts) {of_type} / sum(views) {of_type}) AS expected")
+        .groupBy("sales_channel_id", "channel_name")
+        .agg(
+            *named(
+                product_view="sum(views)",
+                add_to_cart="sum(carts)",
+                pv_to_atc_rate="sum(carts) / sum(views)",
+                expected_rate="sum(expected) / sum(views)",
+                carts_missed="sum(expected - carts)",
+            )
+        )
+    )
+
+
 def ordered_steps(events: DataFrame) -> DataFrame:
     """Journeys that view, then cart, then buy, and the median seconds per step, by channel.
 

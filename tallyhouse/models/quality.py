@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.arithmetic import flag, rounded, rounded_ratio
 from tallyhouse.functions.sql import SqlModel, named
-from tallyhouse.models.devices import DEVICE, MEANS, totals_per_type
-from tallyhouse.models.dimensions import device_types
+from tallyhouse.models.devices import MEANS, totals_per_type
+from tallyhouse.models.dimensions import DEVICE, device_products
 from tallyhouse.operators.lookback import lookback_totals
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ranking import top_rows
@@ -29,7 +29,8 @@ def claim_rate(
                 FROM {fact_warranty_claims}
                 GROUP BY {DEVICE}
             )
-            LEFT JOIN ({device_types.sql(dim_device, dim_product)}) USING ({DEVICE})
+            LEFT JOIN ({device_products.sql(dim_device)}) device USING ({DEVICE})
+            LEFT JOIN {dim_product} product ON product.product_id = device.product_id_clean
             GROUP BY product_type
         )
         LEFT JOIN (
@@ -90,7 +91,7 @@ def by_product_type(
     orders: DataFrame,
 ) -> DataFrame:
     """Whole-period crashes, disconnects and claims per product type; each claim counts once."""
-    health = totals_per_type(telemetry, device_types(devices, products))
+    health = totals_per_type(telemetry, devices, products)
     return (
         health.unionByName(claim_rate(claims, devices, products, orders), allowMissingColumns=True)
         .groupBy("product_type")

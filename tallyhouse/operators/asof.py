@@ -1,9 +1,9 @@
 """As-of joins: match points in time to the neighbouring entries of a history.
 
 Points and entries are merged into one timeline, so no pair of them is ever formed. A window over
-a whole key would put a hot key into one task. The timeline is therefore cut into hours. One
-window looks inside each hour, and a second, over one row per key and hour, carries matches
-across hours. Both are bounded by the calendar and not by the number of rows.
+a whole key would put a hot key into one task, so the timeline is cut into hours. A first window,
+over one row per key and hour, finds the entries that neighbour each hour with points. These are
+copied into that hour, and a second window then looks no further than the hour.
 
 Both inputs have the key columns and the time column. The history has at most one row per key and
 time, and the points only a few: aggregate repeats first. Null keys and times match nothing.
@@ -11,6 +11,7 @@ time, and the points only a few: aggregate repeats first. Null keys and times ma
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -20,60 +21,65 @@ from tallyhouse.functions.timestamps import micros_between, seconds_between
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+class _Side(NamedTuple):
+    """Where a neighbour is looked for, the order that leads from there, and an hour's closest."""
+
+    column: str
+    order: str
+    closest: str
+
+
+_BEFORE = _Side("_before", "ASC", "max")
+_AFTER = _Side("_after", "DESC", "min")
+
+
 def _last_seen(value: str, partition: str, order: str) -> str:
-    return (
-        f"last({value}, true) OVER (PARTITION BY {partition} ORDER BY {order} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    frame = "ROWS UNBOUNDED PRECEDING"
+    return f"last({value}, true) OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
 
 
 def _with_neighbours(
-    points: DataFrame, history: DataFrame, keys: Sequence[str], time: str, value: str
+    points: DataFrame, history: DataFrame, keys: Sequence[str], time: str, value: str, *sides: _Side
 ) -> DataFrame:
-    """Append ``_before`` and ``_after``: the closest entry at or before, and strictly after."""
+    """Append per side the ``at`` and ``value`` of the closest entry, one at the same time first."""
     key_list, when = ", ".join(map(identifier, keys)), identifier(time)
-    hour = f"({when} - {_EPOCH}) DIV INTERVAL '1' HOUR AS _hour"
-    usable = " AND ".join(f"{identifier(name)} IS NOT NULL" for name in (*keys, time))
-    entry = f"IF({usable}, struct({when} AS at, {identifier(value)} AS value), NULL) AS _entry"
-    entries = history.selectExpr(*map(identifier, keys), when, hour, entry, "0 AS _is_point")
-    probes = points.selectExpr("*", hour, "1 AS _is_point")
+    hour = f"({when} - {_EPOCH}) DIV INTERVAL '1' HOUR"
+    entry = f"nvl2({when}, struct({when} AS at, {identifier(value)} AS value), NULL)"
+    entries = history.dropna(subset=list(keys)).select(*keys, *named(_hour=hour, _entry=entry))
+    probes = points.select("*", *named(_hour=hour, _is_point="true"))
 
-    probed_hours = probes.select(*keys, "_hour").distinct().selectExpr("*", "1 AS _is_point")
+    probed_hours = probes.dropna(subset=list(keys)).select(*keys, "_hour", "_is_point").distinct()
     hour_ends = entries.groupBy(*keys, "_hour").agg(
-        *named(_first="min(_entry)", _last="max(_entry)", _is_point="0")
+        *named(_is_point="false", **{side.column: f"{side.closest}(_entry)" for side in sides})
+    )
+    from_other_hours = ", ".join(
+        _last_seen(side.column, key_list, f"_hour {side.order}, _is_point DESC") for side in sides
     )
-    across_hours = (
+    copied = (
         probed_hours.unionByName(hour_ends, allowMissingColumns=True)
-        .selectExpr(
-            "*",
-            f"{_last_seen('_last', key_list, '_hour, _is_point DESC')} AS _earlier",
-            f"{_last_seen('_first', key_list, '_hour DESC, _is_point DESC')} AS _later",
-        )
-        .where("_is_point = 1")
-        .select(*keys, "_hour", "_earlier", "_later")
+        .selectExpr("*", f"array({from_other_hours}) AS _neighbours")
+        .where("_is_point AND _hour IS NOT NULL")
+        .select(*keys, "_hour", *named(_entry="explode(_neighbours)"))
+        .where("_entry IS NOT NULL")
     )
 
-    same_hour = f"{key_list}, _hour"
-    within_hours = (
-        probes.unionByName(entries, allowMissingColumns=True)
-        .selectExpr(
-            "*",
-            f"{_last_seen('_entry', same_hour, f'{when}, _is_point')} AS _before",
-            f"{_last_seen('_entry', same_hour, f'{when} DESC, _is_point DESC')} AS _after",
-        )
-        .where("_is_point = 1")
-    )
-    return within_hours.join(across_hours, [*keys, "_hour"], "left").selectExpr(
-        *map(identifier, points.columns),
-        "coalesce(_before, _earlier) AS _before",
-        "coalesce(_after, _later) AS _after",
+    in_reach = entries.union(copied).select("*", *named(_is_point="false", **{time: "_entry.at"}))
+    closest = {
+        side.column: _last_seen("_entry", f"{key_list}, _hour", f"{when} {side.order}, _is_point")
+        for side in sides
+    }
+    return (
+        probes.unionByName(in_reach, allowMissingColumns=True)
+        .select("*", *named(**closest))
+        .where("_is_point")
     )
 
 
-def _within(start: str, end: str, tolerance: timedelta | None) -> str:
+def _is_match(side: _Side, time: str, tolerance: timedelta | None) -> str:
     if tolerance is None:
-        return "true"
-    return f"abs({micros_between(start, end)}) <= {tolerance // timedelta(microseconds=1)}"
+        return f"{side.column} IS NOT NULL"
+    distance = f"abs({micros_between(f'{side.column}.at', identifier(time))})"
+    return f"{distance} <= {tolerance // timedelta(microseconds=1)}"
 
 
 def join_latest(
@@ -85,10 +91,9 @@ def join_latest(
     tolerance: timedelta | None = None,
 ) -> DataFrame:
     """Append ``value`` of the latest entry at or before each point, at most ``tolerance`` old."""
-    recent = _within("_before.at", identifier(time), tolerance)
-    return _with_neighbours(points, history, keys, time, value).selectExpr(
+    return _with_neighbours(points, history, keys, time, value, _BEFORE).selectExpr(
         *map(identifier, points.columns),
-        f"IF({recent}, _before.value, NULL) AS {identifier(value)}",
+        f"IF({_is_match(_BEFORE, time, tolerance)}, _before.value, NULL) AS {identifier(value)}",
     )
 
 
@@ -104,16 +109,15 @@ def join_nearest(
 
     Of two entries equally far away, the one with the smaller value wins.
     """
-    when = identifier(time)
 
-    def candidate(side: str) -> str:
-        gap = f"abs({seconds_between(f'{side}.at', when)})"
-        in_reach = f"{side} IS NOT NULL AND {_within(f'{side}.at', when, tolerance)}"
-        return f"IF({in_reach}, struct({gap} AS gap, {side}.value AS value), NULL)"
+    def candidate(side: _Side) -> str:
+        gap = f"abs({seconds_between(f'{side.column}.at', identifier(time))})"
+        found = f"struct({gap} AS gap, {side.column}.value AS value)"
+        return f"IF({_is_match(side, time, tolerance)}, {found}, NULL)"
 
     return (
-        _with_neighbours(points, history, keys, time, value)
-        .selectExpr("*", f"least({candidate('_before')}, {candidate('_after')}) AS _best")
+        _with_neighbours(points, history, keys, time, value, _BEFORE, _AFTER)
+        .selectExpr("*", f"least({candidate(_BEFORE)}, {candidate(_AFTER)}) AS _best")
         .selectExpr(
             *map(identifier, points.columns),
             f"_best.value AS {identifier(value)}",

@@ -7,7 +7,7 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.arithmetic import flag
-from tallyhouse.functions.sql import identifier, literal
+from tallyhouse.functions.sql import identifier, literal, named
 
 Reader = Callable[[str], str]
 
@@ -121,3 +121,18 @@ def value_census(rows: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
             "count AS row_count",
         )
     )
+
+
+def flagged_values(cleaned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Count the rows per ``flag_name`` and the ``raw_value`` that raised the flag."""
+    flags = [rule for rule in rules if isinstance(rule, Flag) and rule.target in cleaned.columns]
+    cells = ", ".join(
+        f"{literal(rule.target)}, string({identifier(rule.source)}), {identifier(rule.target)}"
+        for rule in flags
+    )
+    return (
+        cleaned.selectExpr(f"stack({len(flags)}, {cells}) AS (flag_name, raw_value, is_set)")
+        .where("is_set = 1")
+        .groupBy("flag_name", "raw_value")
+        .agg(*named(row_count="count(*)"))
+    )

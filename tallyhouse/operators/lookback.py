@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import identifier, named
+from tallyhouse.runtime import materialize
 
 
 def lookback_totals(
@@ -25,8 +26,8 @@ def lookback_totals(
     """Aggregate the events of each point's key from ``days`` before it up to, not at, the point.
 
     Both inputs have the columns ``key`` and ``time``. ``sums`` and ``maxima`` map output names to
-    SQL expressions over an event. The result has one row per distinct non-null key and time of
-    ``points``, with nulls where there was nothing to aggregate.
+    SQL expressions over an event. The result has one row per distinct key and time of ``points``
+    for which there was something to aggregate.
     """
     if days < 1:
         raise ValueError("days must be at least 1")
@@ -48,7 +49,7 @@ def lookback_totals(
             f"IF(_age = {days}, {when} - INTERVAL '{days}' DAY, {when}) AS {when}",
         )
     )
-    instants = (
+    instants = materialize(
         events.groupBy(key, time)
         .agg(*named(**per_instant))
         .selectExpr("*", f"date({when}) AS _day")
@@ -64,9 +65,11 @@ def lookback_totals(
         for name, sql in merged.items()
     }
     return (
-        pieces.unionByName(instants, allowMissingColumns=True)
+        pieces.join(instants.select(key, "_day").distinct(), [key, "_day"], "left_semi")
+        .unionByName(instants, allowMissingColumns=True)
         .select(key, "_point", *named(**per_piece))
         .where("_point IS NOT NULL")
         .groupBy(key, *named(**{time: "_point"}))
         .agg(*named(**merged))
+        .dropna("all", subset=list(merged))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import identifier, named
+from tallyhouse.runtime import materialize
 
 _BANDS_PER_E_FOLD = 512
 
@@ -26,7 +27,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     counted in narrow bands on a logarithmic scale. The band counts tell which band holds the
     middle, and only the distinct values of that band are sorted.
     """
-    counts = (
+    counts = materialize(
         rows.selectExpr(
             f"struct({', '.join(map(identifier, keys))}) AS grouped",
             f"double({identifier(value)}) AS value",

@@ -13,7 +13,7 @@ from tallyhouse.functions.sql import literal, named
 from tallyhouse.models import fulfillment, funnel
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.profile import union_all
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, side_by_side
 from tallyhouse.sources.dated_log import DatedLog
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.monthly_table import MonthlyTable
@@ -163,6 +163,9 @@ class IncrementalFunnel(IncrementalTable):
             .repartition(self._spark.sparkContext.defaultParallelism, "event_date")
         )
         overwrite = overwrite_partitions if change else overwrite_all
-        overwrite(days, self.path, "event_date")
-        self._visits.append(arrived, change)
+        side_by_side(
+            self._spark,
+            lambda: overwrite(days, self.path, "event_date"),
+            lambda: self._visits.append(arrived, change),
+        )
         Location(self._spark, f"{self._marks}/{through}.done").create_text("")

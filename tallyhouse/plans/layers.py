@@ -18,6 +18,7 @@ from tallyhouse.models import (
     sales,
 )
 from tallyhouse.models.silver import clean_table
+from tallyhouse.runtime import for_each
 from tallyhouse.sources.csv import read_source
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import MANIFEST
@@ -115,7 +116,9 @@ class Layers:
         return self._known[table]
 
     def tables(self, *tables: str) -> list[DataFrame]:
-        return [self.table(table) for table in tables]
+        """Several silver or gold tables, whose files are listed side by side."""
+        found = for_each(self._spark, set(tables), self.table)
+        return [found[table] for table in tables]
 
     def mart(self, name: str) -> DataFrame:
         model = MARTS[name]

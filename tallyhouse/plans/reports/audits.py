@@ -8,8 +8,9 @@ from tallyhouse.functions.numbers import parse_currency, parse_number, parse_tem
 from tallyhouse.functions.text import clean_device_id, clean_id
 from tallyhouse.functions.timestamps import parse_timestamp
 from tallyhouse.models import integrity
-from tallyhouse.operators.cleaning import Reader, value_census
-from tallyhouse.operators.profile import union_all
+from tallyhouse.models.silver import RULES
+from tallyhouse.operators import cleaning
+from tallyhouse.operators.profile import per_table, union_all
 from tallyhouse.plans.layers import Layers
 from tallyhouse.runtime import for_each
 
@@ -20,9 +21,11 @@ def _raw_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> di
     return for_each(spark, tables, Layers(spark, data_dir).raw)
 
 
-def _census(spark: SparkSession, data_dir: str, **readers: Mapping[str, Reader]) -> DataFrame:
+def _census(
+    spark: SparkSession, data_dir: str, **readers: Mapping[str, cleaning.Reader]
+) -> DataFrame:
     tables = _raw_tables(spark, data_dir, readers)
-    return union_all(value_census(rows, readers[table]) for table, rows in tables.items())
+    return union_all(cleaning.value_census(rows, readers[table]) for table, rows in tables.items())
 
 
 def clean_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +64,18 @@ def parse_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return census.withColumnRenamed("value", "parsed_num")
 
 
+def flagged_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw values behind every quality flag, which tell a source's owner what to fix."""
+    layers = Layers(spark, data_dir)
+    tables = [
+        table
+        for table in layers.source_tables()
+        if any(isinstance(rule, cleaning.Flag) for rule in RULES.get(table, ()))
+    ]
+    cleaned = dict(zip(tables, layers.tables(*tables)))
+    return per_table(cleaned, lambda table, rows: cleaning.flagged_values(rows, RULES[table]))
+
+
 def data_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of anonymous events, unlinked purchases, and orphaned shipments and claims."""
     return Layers(spark, data_dir).mart("data_health")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.learning.anomalies import device_anomalies
 from tallyhouse.models import devices, quality
+from tallyhouse.models.dimensions import enrich_device_facts
 from tallyhouse.plans.layers import Layers
 
 _TELEMETRY, _CLAIMS = "fact_device_telemetry", "fact_warranty_claims"
@@ -12,12 +13,12 @@ _REGISTER = ("dim_device", "dim_product")
 
 def enrich_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned telemetry reading with the product type of its device."""
-    return devices.with_device_type(*Layers(spark, data_dir).tables(_TELEMETRY, *_REGISTER))
+    return enrich_device_facts(*Layers(spark, data_dir).tables(_TELEMETRY, *_REGISTER))
 
 
 def enrich_warranty_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned warranty claim with the product type of its device."""
-    return devices.with_device_type(*Layers(spark, data_dir).tables(_CLAIMS, *_REGISTER))
+    return enrich_device_facts(*Layers(spark, data_dir).tables(_CLAIMS, *_REGISTER))
 
 
 def product_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.by_segment(Layers(spark, data_dir).table("funnel_daily"))
 
 
+def funnel_channel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channels that turn fewer views into carts than their product mix explains."""
+    return funnel.channel_gaps(Layers(spark, data_dir).table("funnel_daily"))
+
+
 def funnel_ordered_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """View, cart and purchase in time order, and the median time each step takes, per channel."""
     return funnel.ordered_steps(Layers(spark, data_dir).table("fact_web_events"))

@@ -46,12 +46,13 @@ def infer_types(text: DataFrame) -> InferredTable:
     cells = ", ".join(map(identifier, text.columns))
     counted = (
         text.selectExpr(f"posexplode(array({cells})) AS (position, value)")
+        .selectExpr("*", f"{parse_number('value')} IS NOT NULL AS is_number")
         .groupBy("position")
         .agg(
             *named(
                 non_null="count(value)",
-                numbers=f"count({parse_number('value')})",
-                integers=f"count({parse_integer('value')})",
+                numbers="count_if(is_number)",
+                integers=f"count(IF(is_number, {parse_integer('value')}, NULL))",
             )
         )
     )

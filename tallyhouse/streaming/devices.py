@@ -2,18 +2,17 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.sql import named
-from tallyhouse.models.devices import DEVICE, MERGED_TOTALS, READING_DAY, daily_means, daily_totals
-from tallyhouse.models.dimensions import device_types
+from tallyhouse.models.devices import MERGED_TOTALS, READING_DAY, daily_means, totals_per_type
+from tallyhouse.models.dimensions import DEVICE
 from tallyhouse.models.silver import clean_table
 from tallyhouse.operators.runs import merge_runs
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import side_by_side
 from tallyhouse.sources.dated_log import DatedLog
 from tallyhouse.sources.monthly_table import MonthlyTable
 from tallyhouse.sources.partitions import overwrite_all
@@ -35,15 +34,12 @@ class DeviceHealth(StreamJob):
     devices: DataFrame
     products: DataFrame
 
-    @cached_property
-    def _types(self) -> DataFrame:
-        return materialize(device_types(self.devices, self.products))
-
     def start(self, telemetry: DataFrame) -> StreamingQuery:
         return self._run(clean_table(_TABLE, telemetry))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        additions, keys = daily_totals(batch, self._types), [*READING_DAY, "product_type"]
+        additions = totals_per_type(batch, self.devices, self.products, **READING_DAY)
+        keys = [*READING_DAY, "product_type"]
         totals = running_totals(additions, f"{self.folder}/totals", batch_id, keys, MERGED_TOTALS)
         overwrite_all(daily_means(totals), self.path)
 
@@ -67,7 +63,13 @@ class CrashBursts(StreamJob):
         log = DatedLog(self.spark, f"{self.folder}/crashes")
         dated = batch.dropna().distinct().selectExpr("*", "date(telemetry_ts_dt) AS event_date")
         crashes = log.unseen(self._land(dated), _CRASH, batch_id)
-        log.append(crashes, batch_id)
+        side_by_side(
+            self.spark,
+            lambda: log.append(crashes, batch_id),
+            lambda: self._extend_runs(crashes, batch_id),
+        )
+
+    def _extend_runs(self, crashes: DataFrame, batch_id: int) -> None:
         spans = crashes.select(
             DEVICE, *named(first_dt="telemetry_ts_dt", last_dt="telemetry_ts_dt", events="1L")
         )

@@ -15,6 +15,7 @@ from tallyhouse.learning.classifier import classification_quality, fit_and_score
 from tallyhouse.learning.lane_effects import lane_root_cause
 from tallyhouse.learning.rebalancing import Goal, cheapest_shifts, rebalancing_plan
 from tallyhouse.learning.removal_effects import removal_effects
+from tallyhouse.models.delivery import carrier_scorecard
 from tallyhouse.models.forecasts import MONTH_START
 from tallyhouse.plans.layers import Layers
 from tests.support import assert_same_rows, at, frame, silver, tuples
@@ -201,6 +202,15 @@ def test_the_rebalancing_plan_meets_its_goal_within_the_limits(layers):
     assert (plan.planned_orders / plan.current_orders).round(9).between(0.5, 1.5).all()
 
 
+def test_the_rebalancing_plan_also_gains_on_later_deliveries(layers):
+    lines = layers.table("order_fulfillment")
+    plan = rebalancing_plan(lines.where(f"promised_dt < '{CUTOFF}'")).toPandas()
+    later = carrier_scorecard(lines.where(f"promised_dt >= '{CUTOFF}'")).toPandas()
+    rates = plan.carrier.map(later.set_index("carrier").late_rate).fillna(plan.expected_late_rate)
+    avoided = ((plan.current_orders - plan.planned_orders) * rates).sum()
+    assert 100 * avoided / plan.current_orders.sum() >= 2
+
+
 def test_planted_anomalies_are_found_and_a_busy_device_is_not_one(spark):
     chance = np.random.default_rng(6)
     readings = [

@@ -94,7 +94,7 @@ def test_lookback_totals(spark, days):
     expected = []
     for key, time in known(points):
         values = [v for k, t, v in known(events) if k == key and time - timedelta(days) <= t < time]
-        expected.append((key, time, sum(values) if values else None, max(values, default=None)))
+        expected += [(key, time, sum(values), max(values))] if values else []
 
     inputs = (frame(spark, MOMENTS, points * 2), frame(spark, f"{MOMENTS}, value int", events))
     totals = lookback_totals(*inputs, "key", "time", days, {"total": "value"}, {"most": "value"})
