@@ -16,6 +16,8 @@ from tallyhouse.functions.sql import identifier
 _SAMPLE_BYTES = 1 << 20
 _LEAST_FRACTION = 1e-4
 _MOST_HOT_KEYS = 1_000
+# Salts land on tasks at random, so it takes several per task to even out the load.
+_SALTS_PER_TASK = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -58,15 +60,15 @@ def salted_join(
 
 def _balanced_join(facts: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     settings = facts.sparkSession._jsparkSession.sessionState().conf()
-    small = settings.autoBroadcastJoinThreshold()
-    key_bytes = estimated_bytes(facts.select(*keys))
-    if key_bytes > min(small, _SAMPLE_BYTES) and estimated_bytes(table) > small:
+    if estimated_bytes(table) > settings.autoBroadcastJoinThreshold():
         tasks = settings.numShufflePartitions()
+        # More tasks make smaller keys hot, and finding those takes a larger sample.
         sample_bytes = _SAMPLE_BYTES * math.ceil(tasks / 200)
-        fraction = max(_LEAST_FRACTION, sample_bytes / max(key_bytes, sample_bytes))
+        key_bytes = max(estimated_bytes(facts.select(*keys)), sample_bytes)
+        fraction = max(sample_bytes / key_bytes, _LEAST_FRACTION)
         shares = hot_key_shares(facts, keys, 0.5 / tasks, fraction)
         if shares:
-            salts = math.ceil(8 * tasks * max(shares.values()))
+            salts = math.ceil(_SALTS_PER_TASK * tasks * max(shares.values()))
             return salted_join(facts, table, keys, list(shares), salts)
     return facts.join(table, keys, "left")
 
@@ -74,9 +76,9 @@ def _balanced_join(facts: DataFrame, table: DataFrame, keys: list[str]) -> DataF
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Append to every fact the columns of the ``table`` row with its keys; nulls match nothing.
 
-    If the table is under Spark's broadcast threshold, or there are few facts, this is a plain
-    join. Otherwise the facts' keys are sampled at once, and keys that would fill half a shuffle
-    partition by themselves are salted. So ``facts`` should be cheap to read, like a stored table.
+    If the table is under Spark's broadcast threshold, this is a plain join. Otherwise the facts'
+    keys are sampled at once, and keys that would fill half a shuffle partition by themselves are
+    salted. So ``facts`` should be cheap to read, like a stored table.
     """
     appended = [name for name in table.columns if name not in keys]
     joined = _balanced_join(facts, table, list(keys))

@@ -34,8 +34,7 @@ class DatedLog:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch's rows, replacing those of an earlier attempt at the same batch."""
         placed = rows.select("*", *named(month=month_start("event_date"), batch=f"{batch}L"))
-        clustered = placed.hint("rebalance", "month")
-        in_order = clustered.sortWithinPartitions("month", "batch", "event_date")
+        in_order = placed.sortWithinPartitions("month", "batch", "event_date")
         overwrite_partitions(in_order, self._path, "month", "batch")
 
     def earlier_on_the_days_of(self, rows: DataFrame, batch: int) -> DataFrame:
