@@ -44,7 +44,8 @@ def clean_id(text: str) -> str:
         f"AND {last} >= binary('!') AND {last} <= binary('~')"
     )
     stripped = strip_space(text)
-    present = f"lower({stripped}) NOT IN ({', '.join(map(literal, MISSING_IDS))})"
+    missing = f"array({', '.join(map(literal, MISSING_IDS))})"
+    present = f"NOT array_contains({missing}, lower({stripped}))"
     return f"CASE WHEN {already_clean} THEN {text} WHEN {present} THEN {stripped} END"
 
 

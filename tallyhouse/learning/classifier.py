@@ -1,8 +1,6 @@
 """Logistic regression with a held-out evaluation, shared by the risk models."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
-from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -10,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import named
+from tallyhouse.learning.evaluation import Prediction, classification_quality
 from tallyhouse.runtime import materialize
 
 _HASHED_FEATURES = 1 << 14
@@ -18,49 +17,6 @@ _MOST_ITERATIONS = 30
 _PRIOR_PRECISION = 4.0
 
 
-class Prediction(NamedTuple):
-    """Scored rows, and figures on how well the scores fit the outcomes that are known."""
-
-    rows: DataFrame
-    quality: dict[str, float | None]
-
-
-def midnight(day: date) -> str:
-    """The start of a day as a SQL literal."""
-    return f"TIMESTAMP_NTZ '{day.isoformat()}'"
-
-
-def bounded(value: str, low: float, high: float) -> str:
-    """Pull a number into a range, so that one wild value cannot steer a fit. Null stays null."""
-    return f"IF({value} IS NULL, NULL, least(greatest({value}, {low}D), {high}D))"
-
-
-def classification_quality(
-    scored: DataFrame, outcome: str, probability: str
-) -> dict[str, float | None]:
-    """Area under the ROC curve, and the observed and predicted rate, where the outcome is known.
-
-    Probabilities are grouped at four places, so at most 10,001 rows are collected.
-    """
-    levels = (
-        scored.where(f"{outcome} IS NOT NULL")
-        .groupBy(*named(level=f"rint({probability} * 1e4) / 1e4"))
-        .agg(*named(hits=f"count_if({outcome} = 1)", misses=f"count_if({outcome} = 0)"))
-    )
-    positives = negatives = ordered_pairs = expected = 0
-    for level, hits, misses in sorted(levels.collect()):
-        ordered_pairs += hits * (negatives + misses / 2)
-        positives, negatives = positives + hits, negatives + misses
-        expected += level * (hits + misses)
-    rows = positives + negatives
-    return {
-        "rows": rows,
-        "auc": ordered_pairs / (positives * negatives) if positives and negatives else None,
-        "observed_rate": positives / rows if rows else None,
-        "predicted_rate": expected / rows if rows else None,
-    }
-
-
 def fit_and_score(
     training: DataFrame,
     scoring: DataFrame,

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.arithmetic import bounded
 from tallyhouse.functions.sql import named
-from tallyhouse.learning.classifier import Prediction, bounded
+from tallyhouse.learning.evaluation import Prediction
 from tallyhouse.models.forecasts import MONTH_START, with_actual
 from tallyhouse.runtime import materialize
 
@@ -41,14 +42,13 @@ def corrected_forecasts(lines: DataFrame, cutoff: date) -> Prediction:
 
     The quality compares the mean absolute percentage error of the model and of the planners.
     """
-    dated = (
-        with_actual(lines)
-        .where("forecast_units IS NOT NULL")
-        .select("*", *named(month_start=MONTH_START, type="struct(product_type)"))
-        .select("*", *named(season="month(month_start)"))
+    planned = with_actual(lines).where("forecast_units IS NOT NULL")
+    read = ["forecast_id", "product_type", "forecast_units", "actual"]
+    dated = materialize(planned.select(*read, *named(month_start=MONTH_START))).select(
+        "*", *named(type="struct(product_type)", season="month(month_start)")
     )
-    factors = correction_factors(dated.where(dated["month_start"] < cutoff))
-    predicted = materialize(
+    factors = materialize(correction_factors(dated.where(dated["month_start"] < cutoff)))
+    predicted = (
         dated.where(dated["month_start"] >= cutoff)
         .join(factors, ["type", "season"], "left")
         .selectExpr(

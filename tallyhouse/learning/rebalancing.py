@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.arithmetic import bounded
 from tallyhouse.functions.sql import named
-from tallyhouse.learning.classifier import bounded
 from tallyhouse.learning.lane_effects import with_effects
 from tallyhouse.models.delivery import CARRIER_ANY_SPELLING, UNKNOWN, lane_deliveries
 from tallyhouse.runtime import materialize

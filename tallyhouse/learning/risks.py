@@ -5,9 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.arithmetic import flag
+from tallyhouse.functions.arithmetic import bounded, flag
 from tallyhouse.functions.sql import named
-from tallyhouse.learning.classifier import Prediction, bounded, fit_and_score, midnight
+from tallyhouse.functions.timestamps import midnight
+from tallyhouse.learning.classifier import fit_and_score
+from tallyhouse.learning.evaluation import Prediction
 from tallyhouse.models.delivery import CARRIER_ANY_SPELLING
 from tallyhouse.models.devices import MEANS, MERGED_TOTALS, totals_per_device, without_sensor_faults
 from tallyhouse.models.dimensions import DEVICE, with_device_type, with_product_type

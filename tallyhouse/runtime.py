@@ -4,7 +4,6 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -13,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Location
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 # Cleaning a whole table generates a method of more than the 8,000 bytes that HotSpot will compile.
 # With this limit Spark splits such a stage into small methods, which run about twice as fast.
 COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": 8_000}
@@ -70,7 +66,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
-def for_each(
+def for_each[Item, Result](
     spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]
 ) -> dict[Item, Result]:
     """Run one independent Spark job per item side by side, so small tables leave no core idle.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import literal
-from tallyhouse.runtime import session_settings
+from tallyhouse.runtime import COMPILABLE_STAGES, session_settings
 
 Dates = set[str | None]
 
@@ -50,16 +50,20 @@ def read_partitioned(
         return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
+def _overwrite(rows: DataFrame, path: str, columns: Sequence[str], mode: str) -> None:
+    with session_settings(rows.sparkSession, COMPILABLE_STAGES):
+        writer = rows.write.option("partitionOverwriteMode", mode).partitionBy(*columns)
+        writer.mode("overwrite").parquet(path)
+
+
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace the partitions that ``rows`` fall in, and leave the files of all others alone."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
-    writer.mode("overwrite").parquet(path)
+    _overwrite(rows, path, columns, "dynamic")
 
 
 def overwrite_all(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace a whole folder, whatever overwrite mode the session has."""
-    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*columns)
-    writer.mode("overwrite").parquet(path)
+    _overwrite(rows, path, columns, "static")
 
 
 def overwrite_and_read(rows: DataFrame, path: str) -> DataFrame:

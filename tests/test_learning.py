@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.learning import demand, risks
 from tallyhouse.learning.anomalies import device_anomalies
-from tallyhouse.learning.classifier import classification_quality, fit_and_score
+from tallyhouse.learning.classifier import fit_and_score
+from tallyhouse.learning.evaluation import classification_quality
 from tallyhouse.learning.lane_effects import lane_root_cause
 from tallyhouse.learning.rebalancing import Goal, cheapest_shifts, rebalancing_plan
 from tallyhouse.learning.removal_effects import removal_effects
