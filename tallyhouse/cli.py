@@ -9,6 +9,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.cleaning import MissingColumnError
 from tallyhouse.plans import controls, reports, warehouse_jobs
 from tallyhouse.plans.incremental import IncrementalFulfillment, IncrementalFunnel
 from tallyhouse.plans.layers import GOLD_MODELS, MARTS, Layers
@@ -152,7 +153,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    result = args.run(SparkSession.builder.appName("tallyhouse").getOrCreate(), args)
+    try:
+        result = args.run(SparkSession.builder.appName("tallyhouse").getOrCreate(), args)
+    except (FileNotFoundError, MissingColumnError) as problem:
+        raise SystemExit(f"tallyhouse: {problem}") from None
     if args.output is None:
         result.show(args.show, truncate=False)
     elif args.format == "csv":

@@ -12,6 +12,8 @@ from tallyhouse.runtime import materialize
 
 _ID_KINDS = ("session", "customer", "product", "campaign")
 _SKETCH_BITS = 14
+# The sketches of all input splits are merged in this many groups first, not by a single task.
+_SKETCH_MERGERS = 256
 
 
 def reach(events: DataFrame) -> DataFrame:
@@ -60,8 +62,12 @@ def heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
     return (
         events.selectExpr(f"stack({len(_ID_KINDS)}, {ids}) AS (id_kind, id_value)")
         .where("id_value IS NOT NULL")
+        .selectExpr("*", f"spark_partition_id() % {_SKETCH_MERGERS} AS merger")
+        .groupBy("id_kind", "merger")
+        .agg(*named(total="count(*)", sketch=f"approx_top_k_accumulate(id_value, {counters})"))
         .groupBy("id_kind")
-        .agg(*named(total="count(*)", top=f"approx_top_k(id_value, {candidates}, {counters})"))
+        .agg(*named(total="sum(total)", sketch=f"approx_top_k_combine(sketch, {counters})"))
+        .selectExpr("*", f"approx_top_k_estimate(sketch, {candidates}) AS top")
         .selectExpr("id_kind", "inline(top) AS (id_value, estimated_events)", "total")
         .where(f"estimated_events >= {0.75 * share} * total")
         .withColumnRenamed("total", "total_events")

@@ -63,11 +63,12 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with the given schema, or as text with the header's column names.
 
-    Every file's header must agree. A file whose fields may hold line breaks cannot be split, so
-    deliver large tables as many files, or pass ``multiline=False`` if no field holds one.
+    Every file's header must agree, and a row with the wrong number of fields stops the job. A file
+    whose fields may hold line breaks cannot be split, so deliver large tables as many files, or
+    pass ``multiline=False`` if no field holds one.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    return reader.csv(path, schema=schema)
+    return reader.csv(path, schema=schema, mode="FAILFAST")
 
 
 def with_position(rows: DataFrame, column: str) -> DataFrame:

@@ -59,6 +59,11 @@ def test_a_value_that_breaks_its_declared_type_is_named(spark, csv_file):
         suppliers.collect()
 
 
+def test_surplus_fields_are_not_lost_silently(spark, csv_file):
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, csv_file("id,price\nA,1,200\n")).collect()
+
+
 def test_all_missing_sources_are_named(spark, tmp_path):
     (tmp_path / "dim_page.csv").write_text("page_id\n")
     with pytest.raises(FileNotFoundError, match="for: fact_orders, fact_support"):
