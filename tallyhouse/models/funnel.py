@@ -17,7 +17,7 @@ from tallyhouse.operators.cleaning import MissingColumnError
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.profile import union_all
 from tallyhouse.operators.ranking import exact_median, top_rows
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import materialize, materialize_all
 
 # Each stage's event type, in funnel order, and the column that says whether a visit had one.
 STAGES = {"product_view": "has_view", "add_to_cart": "has_cart", "purchase": "has_purchase"}
@@ -241,7 +241,13 @@ def ordered_steps(events: DataFrame) -> DataFrame:
         "event_ts_dt",
     )
     view, cart, purchase = STAGES
-    later_events = materialize(identified.where(_is_one_of([cart, purchase])))
+    viewed, later_events = materialize_all(
+        identified.where(_is_one_of([view]))
+        .groupBy(*journey)
+        .agg(*named(seconds="0D", reached_dt="min(event_ts_dt)"))
+        .where("reached_dt IS NOT NULL"),
+        identified.where(_is_one_of([cart, purchase])).distinct(),
+    )
 
     def step_after(earlier: DataFrame, stage: str) -> DataFrame:
         wait = seconds_between("reached_dt", "event_ts_dt")
@@ -252,12 +258,6 @@ def ordered_steps(events: DataFrame) -> DataFrame:
             .agg(*named(seconds=f"min({wait})", reached_dt="min(event_ts_dt)"))
         )
 
-    viewed = materialize(
-        identified.where(_is_one_of([view]))
-        .groupBy(*journey)
-        .agg(*named(seconds="0D", reached_dt="min(event_ts_dt)"))
-        .where("reached_dt IS NOT NULL")
-    )
     carted = materialize(step_after(viewed, cart))
     steps = {"viewed": viewed, "carted": carted, "purchased": step_after(carted, purchase)}
     waits = union_all(

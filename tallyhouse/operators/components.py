@@ -45,6 +45,6 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     ordered = links.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
     edges = materialize(ordered.where("high > low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(edges).distinct())
+        edges = materialize(_small_star(edges))
         edges = materialize(_large_star(edges).distinct())
     return edges.selectExpr("high AS node", "low AS root")

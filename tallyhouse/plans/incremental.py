@@ -13,7 +13,7 @@ from tallyhouse.functions.sql import literal, named
 from tallyhouse.models import fulfillment, funnel
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.profile import union_all
-from tallyhouse.runtime import materialize, side_by_side
+from tallyhouse.runtime import materialize, materialize_all, side_by_side
 from tallyhouse.sources.dated_log import DatedLog
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.monthly_table import MonthlyTable
@@ -98,13 +98,15 @@ class IncrementalFulfillment(IncrementalTable):
             self._table.create(through, self._rows(lines, parcels))
             return
 
+        ids = lines.select(_ORDER).union(parcels.select(_ORDER)).distinct()
+        lines, parcels, ids = materialize_all(lines, parcels, ids)
+
         def updated(stored: DataFrame) -> DataFrame:
             known_lines = stored.where("load_date IS NOT NULL").selectExpr(*lines.columns)
             summaries = stored.where("parcels IS NOT NULL").select(_ORDER, "parcels.*").distinct()
             return self._rows(lines.union(known_lines), parcels.unionByName(summaries))
 
-        named_orders = materialize(lines.select(_ORDER).union(reports.select(_ORDER)).distinct())
-        self._table.merge(through, named_orders, _ORDER, updated)
+        self._table.merge(through, ids, _ORDER, updated)
 
     @staticmethod
     def _rows(lines: DataFrame, parcels: DataFrame) -> DataFrame:

@@ -45,10 +45,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    with session_settings(spark, COMPILABLE_STAGES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several DataFrames side by side."""
+    spark, positions = frames[0].sparkSession, range(len(frames))
+    return list(for_each(spark, positions, lambda position: materialize(frames[position])).values())
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and restore the earlier ones afterwards."""
