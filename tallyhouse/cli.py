@@ -45,6 +45,15 @@ def available_reports() -> dict[str, Report]:
     return dict(sorted(found.items()))
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load CSV sources into the raw layer only, and profile their columns."""
+    warehouse = Warehouse(spark, args.warehouse, args.prefix)
+    if args.infer_types:
+        inferred = warehouse_jobs.load_inferred(warehouse, args.sources, args.tables)
+        return controls.inferred_columns(spark, inferred)
+    return controls.raw_columns(warehouse_jobs.load_raw(warehouse, args.sources, args.tables))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the raw, silver and gold layers from CSV sources."""
     warehouse = Warehouse(spark, args.warehouse, args.prefix)
@@ -123,14 +132,17 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--format", choices=("parquet", "csv"), default="parquet")
         return sub
 
+    load = command("load", _load, "sources", "warehouse")
+    load.add_argument("--infer-types", action="store_true", help="ignore the declared schemas")
     refresh = command("refresh", _refresh, "sources", "warehouse")
-    refresh.add_argument("--tables", nargs="+", default=MANIFEST, help="the sources to expect")
+    for sub in (load, refresh):
+        sub.add_argument("--tables", nargs="+", default=MANIFEST, help="the sources to expect")
     refresh.add_argument("--null-token", action="append", default=[], help="also load as null")
     refresh.add_argument("--splittable", action="store_true", help="no field holds a line break")
     publish = command("publish", _publish, "warehouse")
     publish.add_argument("--marts", nargs="+", choices=MARTS, default=list(MARTS))
     publish.add_argument("--sql", help="statement to run once the views exist")
-    for sub in (refresh, publish):
+    for sub in (load, refresh, publish):
         sub.add_argument("--prefix", default="", help="prefix of the catalog namespaces")
     export = command("export", _export, "data", "folder")
     export.add_argument("--marts", nargs="+", choices=MARTS, default=warehouse_jobs.EXPORTED_MARTS)

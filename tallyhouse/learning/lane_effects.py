@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import named
 from tallyhouse.models.delivery import LANE, lane_deliveries
-from tallyhouse.runtime import collect_if_small, materialize
+from tallyhouse.runtime import collect_if_small, materialize, rolling_store
 
 _RELATIVE_TOLERANCE = 1e-13
 
@@ -55,7 +55,8 @@ def _solve_by_conjugate_gradients(lanes: DataFrame) -> DataFrame:
     def total(rows: DataFrame, product: str) -> float:
         return rows.selectExpr(f"coalesce(sum(rows * {product}), 0)").first()[0]
 
-    state = materialize(
+    keep = rolling_store(lanes.sparkSession)
+    state = keep(
         _less_carrier_means(lanes, "late / delivered").selectExpr(
             "warehouse_id", "rows", "0D AS warehouse_effect", "mean AS residual", "mean AS heading"
         )
@@ -65,7 +66,7 @@ def _solve_by_conjugate_gradients(lanes: DataFrame) -> DataFrame:
     while error > small_enough:
         along = lanes.join(state.select("warehouse_id", "heading"), "warehouse_id")
         response = _less_carrier_means(along, "heading").drop("rows")
-        state = materialize(state.join(response, "warehouse_id"))
+        state = keep(state.join(response, "warehouse_id"))
         step = error / total(state, "heading * mean")
         residual = f"(residual - {step!r}D * mean)"
         earlier_error, error = error, total(state, f"{residual} * {residual}")

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import named
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.sequences import with_next
-from tallyhouse.runtime import collect_if_small, materialize
+from tallyhouse.runtime import collect_if_small, materialize, rolling_store
 
+_MOST_COLLECTED_STEPS = 3_000_000
 _NEGLIGIBLE_SHARE = 1e-12
 
 
@@ -42,8 +43,9 @@ def _touches(events: DataFrame) -> DataFrame:
     )
 
 
-def _wins_directly(steps: pa.Table, campaigns: pa.Array) -> pa.Table:
+def _wins_directly(steps: pa.Table) -> pa.Table:
     """Winning walks through each campaign, from one inverse of the chain's count matrix."""
+    campaigns = steps["campaign_id"].unique()
     size = len(campaigns)
     source = pc.index_in(steps["campaign_id"], campaigns).to_numpy()
     target = pc.index_in(steps["next"], campaigns).fill_null(size).to_numpy()
@@ -64,10 +66,11 @@ def _wins_by_walking(steps: DataFrame, won_paths: int) -> DataFrame:
         )
     )
     # Walks that have ended, by winning, losing or coming back, are kept at the null campaign.
-    state = materialize(touches.selectExpr("*", "campaign_id AS at", "0D AS wins_through"))
+    keep = rolling_store(steps.sparkSession)
+    state = keep(touches.selectExpr("*", "campaign_id AS at", "0D AS wins_through"))
     under_way = "coalesce(sum(walks) FILTER (WHERE at IS NOT NULL), 0)"
     while won_paths and state.selectExpr(under_way).first()[0] > _NEGLIGIBLE_SHARE * won_paths:
-        state = materialize(
+        state = keep(
             lookup(state, chances, ["at"])
             .groupBy("campaign_id", *named(at="nullif(next, campaign_id)"))
             .agg(
@@ -80,25 +83,26 @@ def _wins_by_walking(steps: DataFrame, won_paths: int) -> DataFrame:
     return state.groupBy("campaign_id").agg(*named(wins_through="sum(wins_through)"))
 
 
-def removal_effects(events: DataFrame, direct_limit: int = 2_000) -> DataFrame:
+def removal_effects(events: DataFrame, direct_limit: int = 5_000) -> DataFrame:
     """Per campaign: its ``customers``, ``removal_effect`` and share of the purchases.
 
-    Spark reduces the paths to counts of steps between campaigns. Those of up to ``direct_limit``
+    Spark reduces the paths to counts of steps between campaigns. Steps from a campaign to itself
+    are left out, since they change no walk's outcome. The counts of up to ``direct_limit``
     campaigns are solved directly, and more than that on the cluster.
     """
     touches = _touches(events)
     steps = materialize(
         with_next(touches, "customer", "time", "campaign_id")
+        .where("next IS DISTINCT FROM campaign_id")
         .groupBy("campaign_id", "next")
         .agg(*named(steps="count(*)", wins="count_if(won AND next IS NULL)"))
     )
     won_paths = steps.selectExpr("coalesce(sum(wins), 0)").first()[0]
-    few = collect_if_small(steps.select("campaign_id").distinct(), direct_limit)
-    if few is None:
-        wins = _wins_by_walking(steps, won_paths)
+    few = collect_if_small(steps, _MOST_COLLECTED_STEPS)
+    if few is not None and len(few["campaign_id"].unique()) <= direct_limit:
+        wins = events.sparkSession.createDataFrame(_wins_directly(few))
     else:
-        solved = _wins_directly(steps.toArrow(), few["campaign_id"].combine_chunks())
-        wins = events.sparkSession.createDataFrame(solved)
+        wins = _wins_by_walking(steps, won_paths)
 
     return (
         touches.groupBy("campaign_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import identifier, named
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import rolling_store
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
@@ -43,8 +43,9 @@ def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     """
     ends = f"{identifier(one)}, {identifier(other)}"
     ordered = links.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low")
-    edges = materialize(ordered.where("high > low").distinct())
+    keep = rolling_store(links.sparkSession)
+    edges = keep(ordered.where("high > low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(edges))
-        edges = materialize(_large_star(edges).distinct())
+        edges = keep(_small_star(edges))
+        edges = keep(_large_star(edges).distinct())
     return edges.selectExpr("high AS node", "low AS root")

@@ -47,12 +47,15 @@ def load_raw(
     return _replace_all(warehouse, "raw", sources)
 
 
-def infer_sources(
-    spark: SparkSession, source_dir: str, manifest: Iterable[str] = MANIFEST
+def load_inferred(
+    warehouse: Warehouse, source_dir: str, manifest: Iterable[str] = MANIFEST
 ) -> dict[str, InferredTable]:
-    """Read the manifest's CSV sources with column types chosen from their contents."""
+    """Like ``load_raw``, but with each column's type chosen from its contents."""
+    spark = warehouse.spark
     paths = locate_sources(spark, source_dir, manifest)
-    return for_each(spark, paths, lambda table: read_inferred_csv(spark, paths[table]))
+    inferred = for_each(spark, paths, lambda table: read_inferred_csv(spark, paths[table]))
+    stored = _replace_all(warehouse, "raw", {name: table.rows for name, table in inferred.items()})
+    return {name: table._replace(rows=stored[name]) for name, table in inferred.items()}
 
 
 def build_silver(

@@ -1,5 +1,6 @@
 """Session services: shared scratch space, lineage cuts, scoped settings and concurrent jobs."""
 
+import itertools
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -37,17 +38,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    with session_settings(rows.sparkSession, COMPILABLE_STAGES):
+        rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and return the stored copy.
 
     The copy survives the loss of any executor, has no lineage, and tells the optimizer its true
     size, so later joins are planned from a measurement instead of an estimate.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    with session_settings(spark, COMPILABLE_STAGES):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+
+
+def rolling_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """``materialize`` for a loop: each result takes the place of the one before the last."""
+    folder = scratch_folder(spark, "loop")
+    paths = itertools.cycle([f"{folder}/even", f"{folder}/odd"])
+    return lambda rows: _stored(rows, next(paths))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

@@ -28,6 +28,14 @@ def test_a_missing_source_ends_with_a_plain_message(spark, tmp_path):
         main(["refresh", str(tmp_path), f"{tmp_path}/warehouse", "--tables", "fact_orders"])
 
 
+@pytest.mark.parametrize(("options", "year"), [([], "2024"), (["--infer-types"], 2024)])
+def test_a_load_stores_declared_or_inferred_types(spark, tmp_path, options, year):
+    (tmp_path / "dim_page.csv").write_text("page_id,year\nPG-1,2024\n")
+    warehouse = [f"{tmp_path}/warehouse", "--prefix", "loaded_"]
+    main(["load", str(tmp_path), *warehouse, "--tables", "dim_page", *options])
+    assert tuples(spark.table("loaded_raw.dim_page")) == [("PG-1", year)]
+
+
 def test_loads_and_feeds_are_picked_up_run_by_run(spark, tmp_path):
     for table in ("dim_product", "dim_sales_channel"):
         write_raw(tmp_path / f"{table}.parquet", table, [])

@@ -8,6 +8,7 @@ from tallyhouse.runtime import (
     collect_if_small,
     for_each,
     materialize,
+    rolling_store,
     scratch_folder,
     session_settings,
 )
@@ -20,6 +21,15 @@ def test_lineage_is_cut_in_the_checkpoint_folder(spark):
     assert all(root.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_loop_reuses_two_folders(spark):
+    keep, rows, folders = rolling_store(spark), spark.range(3), set()
+    for _ in range(5):
+        rows = keep(rows.selectExpr("2 * id AS id"))
+        folders |= {path.rpartition("/")[0] for path in rows.inputFiles()}
+    assert sorted(row.id for row in rows.collect()) == [0, 32, 64]
+    assert len(folders) == 2
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
