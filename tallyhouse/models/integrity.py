@@ -1,60 +1,12 @@
-"""Missing links, broken references and repeated keys.
-
-Rows are counted per key before tables meet, so null and hot keys cost one row each.
-"""
-
-from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
+"""Missing links: anonymous events, unlinked purchases, and shipments and claims without orders."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import flag, rounded_ratio
-from tallyhouse.functions.sql import SqlModel, identifier, literal, named
-from tallyhouse.functions.text import clean_device_id, clean_id, fingerprint
+from tallyhouse.functions.sql import SqlModel, literal, named
 from tallyhouse.models.funnel import with_event_date
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.profile import union_all
-from tallyhouse.runtime import materialize
-
-
-class Relationship(NamedTuple):
-    """A column that refers to the key of another table."""
-
-    child_table: str
-    child_column: str
-    parent_table: str
-
-
-RELATIONSHIPS = (
-    Relationship("dim_device", "product_id", "dim_product"),
-    Relationship("fact_campaign_performance", "campaign_id", "dim_campaign"),
-    Relationship("fact_device_telemetry", "device_id", "dim_device"),
-    Relationship("fact_firmware_updates", "device_id", "dim_device"),
-    Relationship("fact_orders", "attributed_campaign_id", "dim_campaign"),
-    Relationship("fact_orders", "product_id", "dim_product"),
-    Relationship("fact_orders", "sales_channel_id", "dim_sales_channel"),
-    Relationship("fact_shipments", "order_id", "fact_orders"),
-    Relationship("fact_warranty_claims", "device_id", "dim_device"),
-    Relationship("fact_warranty_claims", "order_id", "fact_orders"),
-    Relationship("fact_web_events", "campaign_id", "dim_campaign"),
-    Relationship("fact_web_events", "order_id", "fact_orders"),
-    Relationship("fact_web_events", "product_id", "dim_product"),
-    Relationship("fact_web_events", "sales_channel_id", "dim_sales_channel"),
-)
-KEY_COLUMNS = {
-    "dim_campaign": "campaign_id",
-    "dim_device": "device_id",
-    "dim_product": "product_id",
-    "dim_sales_channel": "sales_channel_id",
-    "fact_device_telemetry": "telemetry_id",
-    "fact_orders": "order_id",
-    "fact_shipments": "shipment_id",
-    "fact_warranty_claims": "claim_id",
-    "fact_web_events": "event_id",
-}
-# Columns that say how a row arrived and not what it holds.
-ARRIVAL_COLUMNS = ("load_date", "source_row")
 
 # These look at the raw ids: they measure what the tracker failed to send at all.
 _TRACKING_COUNTS = {
@@ -66,11 +18,6 @@ _TRACKING_COUNTS = {
 _MISSPELLED_ORDER_ID = r"r'(?i)^ORD?-?(\d+)\z'"
 
 
-def _clean_key(column: str) -> str:
-    clean = clean_device_id if column == "device_id" else clean_id
-    return clean(f"string({identifier(column)})")
-
-
 @SqlModel
 def data_health(
     fact_web_events: str, fact_shipments: str, fact_warranty_claims: str, fact_orders: str
@@ -133,17 +80,16 @@ def tracking_gaps(events: DataFrame, target_percent: int = 10) -> DataFrame:
 def orphan_rows(shipments: DataFrame, claims: DataFrame, orders: DataFrame) -> DataFrame:
     """The shipments and claims that belong to no order, including those without an order id."""
 
-    def listed(rows: DataFrame, table: str, malformed: str) -> DataFrame:
-        return rows.selectExpr(
-            f"{literal(table)} AS table_name",
-            f"{KEY_COLUMNS[table]} AS record_id",
+    def listed(rows: DataFrame, table: str, record_id: str, is_malformed: str) -> DataFrame:
+        return rows.select(
+            *named(table_name=literal(table), record_id=record_id),
             "order_id",
             "order_id_clean",
-            f"{malformed} AS is_malformed",
+            *named(is_malformed=is_malformed),
         )
 
-    children = listed(shipments, "fact_shipments", "is_order_id_format_bad").unionByName(
-        listed(claims, "fact_warranty_claims", "is_order_prefix_bad")
+    children = listed(shipments, "fact_shipments", "shipment_id", "is_order_id_format_bad").union(
+        listed(claims, "fact_warranty_claims", "claim_id", "is_order_prefix_bad")
     )
     known = orders.select("order_id_clean").distinct().selectExpr("*", "true AS found")
     return lookup(children, known, ["order_id_clean"]).where("found IS NULL").drop("found")
@@ -163,95 +109,3 @@ def order_id_repair(orphans: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(*named(row_count="count(*)"))
     )
     return ids.join(known, F.expr(f"{candidate} = repaired_order_id"), "left")
-
-
-def relationship_audit(
-    raw_tables: Mapping[str, DataFrame], relationships: Sequence[Relationship] = RELATIONSHIPS
-) -> DataFrame:
-    """Null and unmatched references for every relationship. Each child table is scanned once."""
-    parent_tables = sorted({link.parent_table for link in relationships})
-    parent_numbers = [parent_tables.index(link.parent_table) for link in relationships]
-
-    def references(table: str) -> DataFrame:
-        cells = [
-            f"{number}, string({identifier(link.child_column)})"
-            for number, link in enumerate(relationships)
-            if link.child_table == table
-        ]
-        stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (link, id)"
-        return raw_tables[table].selectExpr(stacked)
-
-    def keys(table: str) -> DataFrame:
-        parent, key = parent_tables.index(table), _clean_key(KEY_COLUMNS[table])
-        return raw_tables[table].select(*named(parent=str(parent), key=key, found="true"))
-
-    def of_link(values: Iterable[str]) -> str:
-        return f"array({', '.join(values)})[link]"
-
-    is_device = of_link(str(link.child_column == "device_id") for link in relationships)
-    matched = (
-        union_all(map(references, sorted({link.child_table for link in relationships})))
-        .groupBy("link", "id")
-        .count()
-        .select(
-            "link",
-            "count",
-            *named(
-                parent=of_link(map(str, parent_numbers)),
-                key=f"IF({is_device}, {clean_device_id('id')}, {clean_id('id')})",
-            ),
-        )
-        .join(union_all(map(keys, parent_tables)).distinct(), ["key", "parent"], "left")
-    )
-    even_if_empty = matched.sparkSession.range(0, len(relationships), numPartitions=1).selectExpr(
-        "int(id) AS link", "0L AS count"
-    )
-    labels = {
-        field: of_link(literal(getattr(link, field)) for link in relationships)
-        for field in Relationship._fields
-    }
-    return (
-        matched.unionByName(even_if_empty, allowMissingColumns=True)
-        .groupBy("link")
-        .agg(
-            *named(
-                **labels,
-                child_rows="sum(count)",
-                null_keys="sum(IF(key IS NULL, count, 0))",
-                unmatched_rows="sum(IF(key IS NULL OR found, 0, count))",
-                orphan_rate="try_divide(sum(IF(found, 0, count)), sum(count))",
-            )
-        )
-        .drop("link")
-    )
-
-
-def duplicate_key_audit(
-    raw_tables: Mapping[str, DataFrame], key_columns: Mapping[str, str] = KEY_COLUMNS
-) -> DataFrame:
-    """The clean ids that several rows hold, and in how many ``variants``; 1 means plain copies.
-
-    A first pass over the ids alone finds the few that repeat. Their rows are then compared by a
-    128-bit fingerprint, so no text is shuffled.
-    """
-
-    def fingerprints(table: str, key: str) -> DataFrame:
-        rows = raw_tables[table]
-        high, low = fingerprint(c for c in rows.columns if c not in (key, *ARRIVAL_COLUMNS))
-        return rows.select(
-            *named(table_name=literal(table), key_value=_clean_key(key), high=high, low=low)
-        )
-
-    identified = (
-        union_all(fingerprints(table, key) for table, key in key_columns.items())
-        .where("key_value IS NOT NULL")
-        .selectExpr("*", "xxhash64(table_name, key_value) AS key_hash")
-    )
-    repeated = materialize(identified.groupBy("key_hash").count().where("count > 1"))
-    return (
-        lookup(identified, repeated, ["key_hash"])
-        .where("count IS NOT NULL")
-        .groupBy("table_name", "key_value")
-        .agg(*named(row_count="count(*)", variants="count(DISTINCT high, low)"))
-        .where("row_count > 1")
-    )

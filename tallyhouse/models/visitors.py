@@ -100,10 +100,11 @@ def identity_groups(events: DataFrame) -> DataFrame:
     edges = lookup(links.where("customer IS NOT NULL"), shared, ["session_id_clean"])
     roots = component_roots(edges, "customer", "node")
 
-    named_sessions = lookup(sessions, roots, ["node"]).selectExpr(
-        "session_id_clean", "coalesce(root, node) AS visitor_id", "anonymous_events"
+    named_sessions = materialize(
+        lookup(sessions, roots, ["node"]).selectExpr(
+            "session_id_clean", "coalesce(root, node) AS visitor_id", "anonymous_events"
+        )
     )
-    named_sessions = materialize(named_sessions)
     sizes = (
         named_sessions.selectExpr("visitor_id", "true AS is_session")
         .unionByName(roots.selectExpr("root AS visitor_id", "false AS is_session"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.numbers import parse_currency, parse_number, parse_temperature
 from tallyhouse.functions.text import clean_device_id, clean_id
 from tallyhouse.functions.timestamps import parse_timestamp
-from tallyhouse.models import integrity
+from tallyhouse.models import integrity, key_audits
 from tallyhouse.models.silver import RULES
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.profile import per_table, union_all
@@ -94,10 +94,10 @@ def order_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relationship_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and broken references for every relationship between the tables."""
-    tables = {t for link in integrity.RELATIONSHIPS for t in (link.child_table, link.parent_table)}
-    return integrity.relationship_audit(_raw_tables(spark, data_dir, tables))
+    tables = {t for link in key_audits.RELATIONSHIPS for t in (link.child_table, link.parent_table)}
+    return key_audits.relationship_audit(_raw_tables(spark, data_dir, tables))
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur more than once after cleaning, as plain copies or conflicting rows."""
-    return integrity.duplicate_key_audit(_raw_tables(spark, data_dir, integrity.KEY_COLUMNS))
+    return key_audits.duplicate_key_audit(_raw_tables(spark, data_dir, key_audits.KEY_COLUMNS))

@@ -1,4 +1,4 @@
-"""CSV sources: faithful text, null tokens, declared and inferred types, and row order."""
+"""Made-up CSV sources: faithful text, null tokens, declared and inferred types, and row order."""
 
 import random
 

@@ -1,4 +1,4 @@
-"""The business rules on rows small enough to work out by hand."""
+"""The business rules on made-up rows small enough to work out by hand."""
 
 from datetime import date, datetime
 from decimal import Decimal

@@ -1,4 +1,4 @@
-"""Cleaning rules: flags, optional columns and required columns."""
+"""Cleaning rules on made-up dirty rows: flags, optional columns and required columns."""
 
 import pytest
 
