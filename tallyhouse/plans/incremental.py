@@ -13,7 +13,7 @@ from tallyhouse.functions.sql import literal, named
 from tallyhouse.models import fulfillment, funnel
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.profile import union_all
-from tallyhouse.runtime import materialize, materialize_all, side_by_side
+from tallyhouse.runtime import materialize_all
 from tallyhouse.sources.dated_log import DatedLog
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.monthly_table import MonthlyTable
@@ -156,18 +156,15 @@ class IncrementalFunnel(IncrementalTable):
 
     def _fold_in(self, through: str, events: DataFrame) -> None:
         change = len(self._loads())
-        arrived = materialize(funnel.countable_visits(events))
-        known = self._visits.earlier_on_the_days_of(arrived, change)
-        visits = funnel.merge_visits(arrived.unionByName(known)) if change else arrived
+        visits = self._visits.append_and_read(funnel.countable_visits(events), change)
+        if change:
+            known = self._visits.earlier_on_the_days_of(visits, change)
+            visits = funnel.merge_visits(visits.unionByName(known))
         days = (
             funnel.count_visits(visits, self._products, self._channels)
             .selectExpr("*", f"{literal(through)} AS written_by")
             .repartition(self._spark.sparkContext.defaultParallelism, "event_date")
         )
         overwrite = overwrite_partitions if change else overwrite_all
-        side_by_side(
-            self._spark,
-            lambda: overwrite(days, self.path, "event_date"),
-            lambda: self._visits.append(arrived, change),
-        )
+        overwrite(days, self.path, "event_date")
         Location(self._spark, f"{self._marks}/{through}.done").create_text("")

@@ -98,11 +98,6 @@ def for_each[Item, Result](
     return {item: future.result() for item, future in running.items()}
 
 
-def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> None:
-    """Run Spark jobs that do not depend on each other at the same time."""
-    for_each(spark, jobs, lambda job: job())
-
-
 def collect_if_small(rows: DataFrame, most_rows: int) -> pa.Table | None:
     """Collect an aggregate that has at most ``most_rows`` rows; give None if it has more."""
     table = rows.limit(most_rows + 1).toArrow()

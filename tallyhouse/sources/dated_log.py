@@ -37,6 +37,15 @@ class DatedLog:
         in_order = placed.sortWithinPartitions("month", "batch", "event_date")
         overwrite_partitions(in_order, self._path, "month", "batch")
 
+    def append_and_read(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Append a batch and return it as stored, so that using it does not compute it again."""
+        self.append(rows, batch)
+        folders = Location(self._spark, f"{self._path}/month=*/batch={batch}").matches()
+        if not folders:
+            return rows.limit(0)
+        stored = read_partitioned(self._spark, self._path, rows.schema, folders)
+        return stored.drop("month", "batch")
+
     def earlier_on_the_days_of(self, rows: DataFrame, batch: int) -> DataFrame:
         """What the batches before ``batch`` logged on the dates that ``rows`` have."""
         stored = set(Location(self._spark, self._path).names())
@@ -44,7 +53,8 @@ class DatedLog:
         months = stored & {partition_name("month", day and f"{day[:7]}-01") for day in days}
         if not months:
             return rows.limit(0)
-        logged = read_partitioned(self._spark, self._path, rows.schema, sorted(months))
+        folders = [f"{self._path}/{month}" for month in sorted(months)]
+        logged = read_partitioned(self._spark, self._path, rows.schema, folders)
         wanted = f"batch < {batch} AND {on_dates('event_date', days)}"
         return logged.where(wanted).drop("month", "batch")
 

@@ -23,6 +23,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def matches(self) -> list[str]:
+        """The URIs that match the path, taken as a glob pattern."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._path) or ()]
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

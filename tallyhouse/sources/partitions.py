@@ -41,13 +41,12 @@ def partition_name(column: str, date: str | None) -> str:
 def read_partitioned(
     spark: SparkSession, path: str, schema: StructType | str, only: Sequence[str] = ()
 ) -> DataFrame:
-    """Read a partitioned folder, or ``only`` the partitions of these names.
+    """Read a partitioned folder, or ``only`` these folders within it.
 
     The files are listed with one task per core instead of Spark's one per partition.
     """
-    folders = [f"{path}/{name}" for name in only] or [path]
     with session_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
-        return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+        return spark.read.schema(schema).option("basePath", path).parquet(*(only or [path]))
 
 
 def _overwrite(rows: DataFrame, path: str, columns: Sequence[str], mode: str) -> None:

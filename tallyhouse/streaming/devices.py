@@ -12,7 +12,6 @@ from tallyhouse.models.devices import MERGED_TOTALS, READING_DAY, daily_means, t
 from tallyhouse.models.dimensions import DEVICE
 from tallyhouse.models.silver import clean_table
 from tallyhouse.operators.runs import merge_runs
-from tallyhouse.runtime import side_by_side
 from tallyhouse.sources.dated_log import DatedLog
 from tallyhouse.sources.monthly_table import MonthlyTable
 from tallyhouse.sources.partitions import overwrite_all
@@ -62,15 +61,11 @@ class CrashBursts(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         log = DatedLog(self.spark, f"{self.folder}/crashes")
         dated = batch.dropna().distinct().selectExpr("*", "date(telemetry_ts_dt) AS event_date")
-        crashes = log.unseen(self._land(dated), _CRASH, batch_id)
-        side_by_side(
-            self.spark,
-            lambda: log.append(crashes, batch_id),
-            lambda: self._extend_runs(crashes, batch_id),
-        )
+        arrived = log.append_and_read(dated, batch_id)
+        self._extend_runs(log.unseen(arrived, _CRASH, batch_id), batch_id)
 
     def _extend_runs(self, crashes: DataFrame, batch_id: int) -> None:
-        spans = crashes.select(
+        spans = self._land(crashes).select(
             DEVICE, *named(first_dt="telemetry_ts_dt", last_dt="telemetry_ts_dt", events="1L")
         )
         table = self._table()

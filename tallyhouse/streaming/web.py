@@ -11,7 +11,6 @@ from tallyhouse.functions.text import fingerprint
 from tallyhouse.models import funnel
 from tallyhouse.models.integrity import tracking_gaps
 from tallyhouse.models.silver import clean_table
-from tallyhouse.runtime import side_by_side
 from tallyhouse.sources.dated_log import DatedLog
 from tallyhouse.sources.partitions import overwrite_all
 from tallyhouse.sources.schemas import empty_table
@@ -76,17 +75,9 @@ class DailyFunnel(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         log = DatedLog(self.spark, f"{self.folder}/visits")
-        arrived = self._land(funnel.countable_visits(batch))
+        arrived = log.append_and_read(funnel.countable_visits(batch), batch_id)
         known = log.earlier_on_the_days_of(arrived, batch_id)
-        in_funnel = arrived.where(f"{' + '.join(funnel.STAGES.values())} > 0")
-        side_by_side(
-            self.spark,
-            lambda: log.append(in_funnel, batch_id),
-            lambda: self._add_to_funnel(self._newly_counted(known, arrived), batch_id),
-        )
-
-    def _add_to_funnel(self, counted: DataFrame, batch_id: int) -> None:
-        gains = funnel.segment_counts(counted, self.products)
+        gains = funnel.segment_counts(self._newly_counted(known, arrived), self.products)
         sums = {stage: f"sum({stage})" for stage in funnel.STAGES}
         totals = running_totals(gains, f"{self.folder}/totals", batch_id, funnel.SEGMENT, sums)
         overwrite_all(funnel.with_rates(totals, self.channels), self.path)

@@ -80,6 +80,13 @@ def test_device_health_equals_the_batch_table(spark, feeds, messy_dir):
     assert_same_rows(job.read(), devices.health_daily(telemetry, *static))
 
 
+def test_an_empty_batch_changes_nothing(spark, feeds, messy_dir):
+    static = Layers(spark, messy_dir).tables("dim_product", "dim_sales_channel")
+    for rows in ([], [{"event_type": "product_view"}], []):
+        feeds.deliver(EVENTS, rows)
+    assert tuples(feeds.run(DailyFunnel, [EVENTS], *static).read(), "product_view") == [(1,)]
+
+
 def test_a_file_that_keeps_an_old_modification_time_is_not_ignored(feeds):
     for days_old in (0, 0, 30):
         feeds.deliver(EVENTS, [{"event_type": "purchase"}], days_old)
