@@ -59,6 +59,7 @@ def with_lateness(deliveries: DataFrame) -> DataFrame:
 
 def with_revenue(orders: DataFrame) -> DataFrame:
     """Append ``revenue``: units times net price, where an unreadable amount counts as 0."""
+    require_columns(orders, ["units_sold_num", "net_unit_price_num"], "fact_orders")
     return orders.select("*", *named(revenue=REVENUE))
 
 

@@ -15,7 +15,7 @@ from tallyhouse.plans import controls
 from tallyhouse.plans.layers import GOLD_MODELS, MARTS, layer_of
 from tallyhouse.runtime import COMPILABLE_STAGES, for_each, session_settings
 from tallyhouse.sources.csv import NULL_TOKENS, locate_sources, read_csv, read_source, write_csv
-from tallyhouse.sources.inference import InferredTable, read_inferred_csv
+from tallyhouse.sources.inference import InferredTable, read_inferred_source
 from tallyhouse.sources.schemas import MANIFEST
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -53,7 +53,7 @@ def load_inferred(
     """Like ``load_raw``, but with each column's type chosen from its contents."""
     spark = warehouse.spark
     paths = locate_sources(spark, source_dir, manifest)
-    inferred = for_each(spark, paths, lambda table: read_inferred_csv(spark, paths[table]))
+    inferred = for_each(spark, paths, lambda t: read_inferred_source(spark, paths[t], t))
     stored = _replace_all(warehouse, "raw", {name: table.rows for name, table in inferred.items()})
     return {name: table._replace(rows=stored[name]) for name, table in inferred.items()}
 

@@ -119,19 +119,30 @@ def with_declared_types(rows: DataFrame, types: Mapping[str, str], table: str) -
     return rows.selectExpr(*map(typed, rows.columns))
 
 
-def read_source(
+def read_source_text(
     spark: SparkSession,
     path: str,
     table: str,
     null_tokens: Sequence[str] = NULL_TOKENS,
     multiline: bool = True,
 ) -> DataFrame:
-    """Read the CSV source of a table with its declared schema. Text is otherwise left as it is."""
+    """Read the CSV source of a table as text, with row positions where their order matters."""
     text = read_csv(spark, path, multiline=multiline)
     if table in POSITION_COLUMNS:
         text = with_position(text, POSITION_COLUMNS[table])
-    present = without_null_tokens(text, null_tokens)
-    return with_declared_types(present, column_types(table), table)
+    return without_null_tokens(text, null_tokens)
+
+
+def read_source(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    multiline: bool = True,
+) -> DataFrame:
+    """Read the CSV source of a table with its declared schema. Text is otherwise left as it is."""
+    text = read_source_text(spark, path, table, null_tokens, multiline)
+    return with_declared_types(text, column_types(table), table)
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -4,14 +4,13 @@ Spark's ``inferSchema`` is no substitute: it knows one null token and reads the
 ``2025-09`` as a timestamp.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.numbers import parse_integer, parse_number
 from tallyhouse.functions.sql import identifier, named
-from tallyhouse.sources.csv import NULL_TOKENS, read_csv, without_null_tokens
+from tallyhouse.sources.csv import read_source_text
 
 _READERS = {"integer": parse_integer, "float": parse_number, "text": str}
 
@@ -39,11 +38,12 @@ class InferredTable(NamedTuple):
 
 
 def infer_types(text: DataFrame) -> InferredTable:
-    """Type each column of an all-text table from all of its values; one dirty cell makes it text.
+    """Type each text column from all of its values; one dirty cell leaves it text.
 
     The table is scanned once, and one row of counts per column is collected.
     """
-    cells = ", ".join(map(identifier, text.columns))
+    names = [name for name, kind in text.dtypes if kind == "string"]
+    cells = ", ".join(map(identifier, names))
     counted = (
         text.selectExpr(f"posexplode(array({cells})) AS (position, value)")
         .selectExpr("*", f"{parse_number('value')} IS NOT NULL AS is_number")
@@ -57,13 +57,12 @@ def infer_types(text: DataFrame) -> InferredTable:
         )
     )
     counts = {position: rest for position, *rest in counted.collect()}
-    evidence = [ColumnEvidence(name, *counts.get(i, ())) for i, name in enumerate(text.columns)]
-    typed = {c.column_name: _READERS[c.inferred_type](identifier(c.column_name)) for c in evidence}
+    evidence = [ColumnEvidence(name, *counts.get(i, ())) for i, name in enumerate(names)]
+    readers = {column.column_name: _READERS[column.inferred_type] for column in evidence}
+    typed = {name: readers.get(name, str)(identifier(name)) for name in text.columns}
     return InferredTable(text.select(*named(**typed)), evidence)
 
 
-def read_inferred_csv(
-    spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS, multiline: bool = True
-) -> InferredTable:
-    """Read a CSV source that has no declared schema."""
-    return infer_types(without_null_tokens(read_csv(spark, path, multiline=multiline), null_tokens))
+def read_inferred_source(spark: SparkSession, path: str, table: str) -> InferredTable:
+    """Read the CSV source of a table without using its declared schema."""
+    return infer_types(read_source_text(spark, path, table))

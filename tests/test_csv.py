@@ -9,7 +9,7 @@ from tallyhouse.models.fulfillment import shipment_rollup
 from tallyhouse.models.silver import clean_table
 from tallyhouse.runtime import session_settings
 from tallyhouse.sources.csv import NULL_TOKENS, locate_sources, read_csv, read_source, write_csv
-from tallyhouse.sources.inference import read_inferred_csv
+from tallyhouse.sources.inference import read_inferred_source
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -83,8 +83,14 @@ def test_shipments_without_a_position_column_keep_their_file_order(spark, csv_fi
 def test_types_are_inferred_from_every_value(spark, csv_file):
     lines = ["whole,gappy,real,huge,dirty,month,empty", *["1,NULL,2,3,4,2025-09,"] * 2_000]
     lines.append(f" -7 ,5,2.0,{2**63},four,2025-10,N/A")
-    table = read_inferred_csv(spark, csv_file("\n".join(lines)))
+    table = read_inferred_source(spark, csv_file("\n".join(lines)), "fact_support")
     assert [column.inferred_type for column in table.evidence] == (
         "integer integer float float text text float".split()
     )
     assert tuples(table.rows)[-1] == (-7, 5, 2.0, 2.0**63, "four", "2025-10", None)
+
+
+def test_inferred_shipments_keep_their_file_order_too(spark, csv_file):
+    table = read_inferred_source(spark, csv_file("weight\n9\n3\n"), "fact_shipments")
+    assert [column.column_name for column in table.evidence] == ["weight"]
+    assert tuples(table.rows.orderBy("source_row", ascending=False), "weight") == [(3,), (9,)]
