@@ -1,45 +1,52 @@
 """Session services: shared scratch space, lineage cuts, scoped settings and concurrent jobs."""
 
+import functools
 import itertools
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import Location
+from tallyhouse.sources.files import TemporaryFolder
 
 # Cleaning a whole table generates a method of more than the 8,000 bytes that HotSpot will compile.
 # With this limit Spark splits such a stage into small methods, which run about twice as fast.
 COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": 8_000}
 
+# Once a result is stored its shuffles are of no more use, but Spark would keep their files until
+# the next garbage collection.
+_NO_SHUFFLE_LEFTOVERS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _CONCURRENT_JOBS = 8
 
+type Store = Callable[[DataFrame], DataFrame]
+
+
+@functools.cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="tallyhouse-")
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = f"{_checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
-    return path
+    return TemporaryFolder(spark, _checkpoint_root(spark), purpose).path
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
-    with session_settings(rows.sparkSession, COMPILABLE_STAGES):
+    with session_settings(rows.sparkSession, COMPILABLE_STAGES | _NO_SHUFFLE_LEFTOVERS):
         rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -53,7 +60,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
-def rolling_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """``materialize`` for the steps inside a ``with`` block, whose end frees their space."""
+    folder = TemporaryFolder(spark, _checkpoint_root(spark), "steps")
+    numbers = itertools.count()
+    try:
+        yield lambda rows: _stored(rows, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder.remove()
+
+
+def rolling_store(spark: SparkSession) -> Store:
     """``materialize`` for a loop: each result takes the place of the one before the last."""
     folder = scratch_folder(spark, "loop")
     paths = itertools.cycle([f"{folder}/even", f"{folder}/odd"])

@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -45,9 +47,18 @@ class Location:
         if not self._files.rename(draft, self._path):
             raise OSError(f"Could not create {self._path.toString()}")
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that is removed again when the Spark application ends."""
+
+class TemporaryFolder(Location):
+    """A new folder that is removed on request, or else when the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid4().hex}"
+        super().__init__(spark, self.path)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

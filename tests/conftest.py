@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
+        .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -10,15 +10,24 @@ from tallyhouse.runtime import (
     materialize,
     rolling_store,
     scratch_folder,
+    scratch_tables,
     session_settings,
 )
+from tallyhouse.sources.files import Location
 
 
 def test_lineage_is_cut_in_the_checkpoint_folder(spark):
     stored = materialize(spark.range(5))
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert stored.count() == 5
-    assert all(root.removeprefix("file:") in path for path in stored.inputFiles())
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+
+
+def test_scratch_tables_are_freed_when_their_block_ends(spark):
+    with scratch_tables(spark) as store:
+        step = store(spark.range(5))
+        result = materialize(step.where("id > 2"))
+    assert not any(Location(spark, path).exists() for path in step.inputFiles())
+    assert result.count() == 2
 
 
 def test_a_loop_reuses_two_folders(spark):
