@@ -128,6 +128,17 @@ def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def dense_ids(keys: np.ndarray) -> np.ndarray:
-    """Number the distinct keys from zero, in the order of their first appearance."""
-    return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+def doublings(width: int) -> Iterator[int]:
+    """The steps that widen a window from one element to ``width``, at most doubling it each."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        covered += step
+        yield step
+
+
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """Hash every run of ``width`` unsigned 64-bit numbers."""
+    for step in doublings(width):
+        values = pair_hashes(values[:-step], values[step:])
+    return values

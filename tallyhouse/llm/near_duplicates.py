@@ -46,9 +46,7 @@ def _shingle_sets(texts: pa.Array, width: int, share: float) -> pa.StructArray:
     hashes = np.zeros(len(words.ids) + width * len(texts), np.uint64)
     places = np.arange(len(words.ids)) + width * arrays.owners(words.offsets)
     hashes[places] = arrays.string_hashes(words.vocabulary)[words.ids]
-    windows = hashes
-    for step in range(1, width):
-        windows = arrays.pair_hashes(windows[:-1], hashes[step:])
+    windows = arrays.window_hashes(hashes, width)
     firsts = words.offsets[:-1] + width * np.arange(len(texts))
     counts = np.clip(counts - width + 1, np.sign(counts), None)
     tokens = np.concatenate([np.sort(windows[at : at + n]) for at, n in zip(firsts, counts)])

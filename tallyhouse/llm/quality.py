@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,13 +62,18 @@ def _line_counts(
 
 
 def _repeated_words(words: arrays.Words) -> np.ndarray:
-    """Per text, the words inside a window that occurs twice. Windows get exact ids by doubling."""
-    total, owner = len(words.ids), arrays.owners(words.offsets)
-    # No two texts share a word id, so a window that spans two texts equals no other.
-    ids, width = arrays.dense_ids(owner * total + words.ids), 1
-    while width < _REPEAT_WINDOW:
-        ids, width = arrays.dense_ids(ids[:-width] * total + ids[width:]), 2 * width
-    firsts = np.flatnonzero(np.bincount(ids)[ids] > 1)
+    """Per text, the words in a window that occurs twice. Hashes suggest, and word ids decide."""
+    total = len(words.ids)
+    # No two texts share an id, so a window that spans two texts equals no other.
+    ids = (arrays.owners(words.offsets) * total + words.ids).view(np.uint64)
+    hashes = arrays.window_hashes(ids, _REPEAT_WINDOW)
+    ordered = np.sort(hashes)
+    suspects = pc.is_in(hashes, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
+    firsts = np.flatnonzero(suspects.to_numpy(zero_copy_only=False))
+    windows = ids[firsts[:, None] + np.arange(_REPEAT_WINDOW)].ravel()
+    spelled = arrays.binaries(windows, np.arange(len(firsts) + 1) * _REPEAT_WINDOW * ids.itemsize)
+    exact = spelled.dictionary_encode().indices.to_numpy()
+    firsts = firsts[np.bincount(exact)[exact] > 1]
     covered = np.zeros(total, bool)
     for step in range(_REPEAT_WINDOW):
         covered[firsts + step] = True
@@ -117,9 +123,9 @@ def _tightenings(
         if not moves:
             return
         _, limit, rule = max(moves)
-        limits = limits.copy()
-        limits[rule] = limit
-        yield limits
+        while limits[rule] > limit:
+            limits = limits - (np.arange(len(limits)) == rule)
+            yield limits
 
 
 def _certify(cells: pa.Table, rules: Mapping[str, Rule], risk: float, error: float) -> pa.Table:

@@ -30,25 +30,15 @@ _STRIP_BYTES = 1 << 15
 _POSITION_MASK = np.uint64((1 << 24) - 1)
 
 
-def _doublings(width: int) -> Iterator[int]:
-    """The steps that widen a window from one element to ``width``, at most doubling it each."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        covered += step
-        yield step
-
-
 def _anchor_changes(data: np.ndarray, length: int, width: int) -> np.ndarray:
     """Rows of (first suffix, anchor position, anchor hash), wherever the anchor moves on."""
     changes, last = [np.empty((0, 3), np.int64)], -1
     for base in range(0, len(data) - length + 1, _STRIP_BYTES):
-        hashes = data[base : base + _STRIP_BYTES + length - 1].astype(np.uint64)
-        for step in _doublings(width):
-            hashes = arrays.pair_hashes(hashes[:-step], hashes[step:])
+        strip = data[base : base + _STRIP_BYTES + length - 1]
+        hashes = arrays.window_hashes(strip.astype(np.uint64), width)
         # With the position in the low bits, a minimum tells where it is, and ties go to the left.
         least = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
-        for step in _doublings(length - width + 1):
+        for step in arrays.doublings(length - width + 1):
             least = np.minimum(least[:-step], least[step:])
         chosen = (least & _POSITION_MASK).view(np.int64)
         moves = np.flatnonzero(np.diff(chosen, prepend=last - base))
