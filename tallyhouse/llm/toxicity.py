@@ -21,11 +21,11 @@ from tallyhouse.runtime import scratch_tables
 _WORD_BYTES = arrays.byte_set(b"abcdefghijklmnopqrstuvwxyz0123456789" + bytes(range(0x80, 0x100)))
 _STOPS = arrays.byte_set(b".!?\n")
 _LONGEST_SENTENCE = 64
-_STEM_CHARS = (4, 5, 6)
+_STEM_CHARS = np.arange(3, 9)
 
 # The logit of a sentence without evidence. Its score is shifted to exactly zero, or else any text
 # would become toxic by being long enough.
-_NEUTRAL_LOGIT = -4.0
+_NEUTRAL_LOGIT = -2.0
 # The likelihood-ratio statistic that a feature needs to be fitted at all: one in a hundred by luck.
 _LEAST_EVIDENCE = 6.6
 _MOST_FEATURES = 20_000
@@ -56,25 +56,32 @@ class _Sentences(NamedTuple):
         return starts - base, ends - base
 
 
+def _word_features(vocabulary: pa.Array) -> np.ndarray:
+    """Per word, the hashes of itself and of its stems. A stem that leaves no ending is zero."""
+    data, offsets = arrays.flat_bytes(vocabulary)
+    places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    placed = (places << 8 | data).view(np.uint64)
+    totals = np.cumsum(np.append(np.uint64(0), arrays.pair_hashes(placed, placed)))
+    chars = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    stem_ends = chars.take(np.searchsorted(chars, offsets[:-1, None]) + _STEM_CHARS, mode="clip")
+    stem_ends = np.where(stem_ends < offsets[1:, None], stem_ends, offsets[:-1, None])
+    stems = totals[stem_ends] - totals[offsets[:-1, None]]
+    return np.column_stack([~np.diff(totals[offsets]), stems])
+
+
 def _sentences(texts: pa.Array) -> _Sentences:
     # Each step maps one character to one character, so offsets in code points stay valid.
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), "[。！？…]", ".")
     texts = pc.replace_substring_regex(texts, r"[^\x00-\x7F\p{L}\p{M}\p{N}]", " ")
     data, offsets = arrays.flat_bytes(texts)
     words = arrays.split_words(data, offsets, _WORD_BYTES[data])
-    spelled = words.vocabulary.cast(pa.string())
-    forms = [spelled, *(pc.utf8_slice_codeunits(spelled, 0, chars) for chars in _STEM_CHARS)]
-    features = [
-        arrays.string_hashes(form.dictionary)[form.indices.to_numpy()] + np.uint64(number)
-        for number, form in enumerate(map(pc.dictionary_encode, forms))
-    ]
     stops = np.searchsorted(words.starts, np.flatnonzero(_STOPS[data]))
-    edges = np.union1d(stops, words.offsets)
+    edges = np.sort(np.concatenate([stops, words.offsets]))
     place = np.arange(len(words.ids)) - np.repeat(edges[:-1], np.diff(edges))
     firsts = np.flatnonzero(place % _LONGEST_SENTENCE == 0)
     owner = np.searchsorted(words.offsets, firsts, side="right") - 1
     word_offsets = np.append(firsts, len(words.ids))
-    return _Sentences(data, offsets, words, np.column_stack(features), word_offsets, owner)
+    return _Sentences(data, offsets, words, _word_features(words.vocabulary), word_offsets, owner)
 
 
 def _positions(features: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -116,9 +123,12 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
 
     def per_text(chunk: pa.Array) -> np.ndarray:
         sentences = _sentences(chunk)
+        words = sentences.words
         distinct, ids = np.unique(sentences.features, return_inverse=True)
-        keys = arrays.owners(sentences.words.offsets)[:, None] << 32 | ids[sentences.words.ids]
-        return distinct[pc.unique(keys.ravel()).to_numpy() & 0xFFFFFFFF]
+        uses = pc.unique(arrays.owners(words.offsets) << 32 | words.ids).to_numpy()
+        keys = np.sort((uses >> 32 << 32)[:, None] | ids[uses & 0xFFFFFFFF], axis=None)
+        found = distinct[keys[np.diff(keys, prepend=-1) > 0] & 0xFFFFFFFF]
+        return found[found != 0]
 
     def log_likelihood(hits: np.ndarray, total: int) -> np.ndarray:
         return sum(n * np.log(np.maximum(n, 1) / total) for n in (hits, total - hits))
