@@ -9,30 +9,30 @@ not. So neither a single bad reading nor a device that merely reports a lot rais
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import named
-from tallyhouse.models.devices import READING_DAY, without_sensor_faults
+from tallyhouse.learning.limits import Limits
+from tallyhouse.models.devices import READING_DAY, with_implausible_heat_apart
 from tallyhouse.models.dimensions import DEVICE, with_device_type
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import keeps_only_its_result, materialize
 
-# Each signal's value in a reading. Values that a device cannot really have sent are left out.
+# Each signal's value in a reading. What the first three leave out, the last two count.
 _SIGNALS = {
     "crashes": "IF(crash_flag IN (0, 1), double(crash_flag), NULL)",
     "disconnects": "IF(bt_disconnects >= 0, double(bt_disconnects), NULL)",
     "temperature": "temp_c_num",
+    "implausible_temperature": "double(is_temp_implausible)",
+    "impossible_counts": "double(greatest(crash_flag NOT IN (0, 1), bt_disconnects < 0))",
 }
-# Beyond this many readings a unit gains no more say in what is normal.
-_FULL_WEIGHT_READINGS = 30
 # Differences under a tenth of a reading's standard deviation never matter, however certain.
 _LEAST_UNIT_VARIANCE = 0.01
 
 
-def _device_days(telemetry: DataFrame, devices: DataFrame, products: DataFrame) -> DataFrame:
+def _device_days(readings: DataFrame, devices: DataFrame, products: DataFrame) -> DataFrame:
     """The count, sum and sum of squares of each signal per device and day."""
     moments = {}
     for signal, value in _SIGNALS.items():
         moments[f"{signal}_readings"] = f"count({value})"
         moments[f"{signal}_total"] = f"sum({value})"
         moments[f"{signal}_squares"] = f"sum({value} * {value})"
-    readings = without_sensor_faults(telemetry)
     days = readings.groupBy(DEVICE, *named(**READING_DAY)).agg(*named(**moments))
     return with_device_type(days, devices, products).select(
         *named(type="coalesce(product_type, '')"), DEVICE, "telemetry_date", *moments
@@ -46,16 +46,17 @@ def _by_signal(units: DataFrame, *keys: str) -> DataFrame:
     return units.selectExpr("type", *keys, stacked).where("readings > 0")
 
 
-def _norms(device_days: DataFrame) -> DataFrame:
+def _norms(device_days: DataFrame, limits: Limits) -> DataFrame:
     """The ``expected`` value of a reading and its ``variance``, per product type and signal."""
-    weight = f"least(readings, {_FULL_WEIGHT_READINGS})"
+    weight = f"least(readings, {limits.full_weight_readings})"
     mean, mean_square = (
         f"sum({weight} * {moment} / readings) / sum({weight})" for moment in ("total", "squares")
     )
+    variance = f"greatest({mean_square} - pow({mean}, 2), {limits.least_variance}D)"
     return (
         _by_signal(device_days)
         .groupBy("type", "signal")
-        .agg(*named(expected=mean, variance=f"greatest({mean_square} - pow({mean}, 2), 1e-6)"))
+        .agg(*named(expected=mean, variance=variance))
     )
 
 
@@ -80,20 +81,27 @@ def _deviations(device_days: DataFrame, norms: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_its_result
 def device_anomalies(
-    telemetry: DataFrame, devices: DataFrame, products: DataFrame, threshold: float = 3.0
+    telemetry: DataFrame,
+    devices: DataFrame,
+    products: DataFrame,
+    threshold: float = 3.0,
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """One row per unusual unit and signal, with its ``score`` in standard deviations.
 
     ``scope`` says what the unit is: a ``device`` over all time, a ``device_day``, or a whole
     product type on one ``day``. Crashes and disconnects are flagged when high, and temperature
-    when high or low. ``observed`` and ``expected`` are means per reading.
+    when high or low. Implausible temperatures and impossible counts do not shape those norms, but
+    are flagged where they are frequent. ``observed`` and ``expected`` are means per reading.
     """
-    device_days = materialize(_device_days(telemetry, devices, products))
-    deviations = _deviations(device_days, materialize(_norms(device_days)))
+    readings = with_implausible_heat_apart(telemetry, *limits.plausible_degrees)
+    device_days = materialize(_device_days(readings, devices, products))
+    deviations = _deviations(device_days, materialize(_norms(device_days, limits)))
 
-    weight = f"pow(least(readings, {_FULL_WEIGHT_READINGS}), 2)"
-    beyond_chance = "least(deviation * deviation, 9) - 1 / readings"
+    weight = f"pow(least(readings, {limits.full_weight_readings}), 2)"
+    beyond_chance = f"pow(least(abs(deviation), {limits.ordinary_deviations}D), 2) - 1 / readings"
     spread = deviations.groupBy("type", "signal", "scope").agg(
         *named(between_units=f"sum({weight} * ({beyond_chance})) / sum({weight})")
     )

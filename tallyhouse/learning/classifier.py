@@ -12,7 +12,6 @@ from tallyhouse.learning.evaluation import Prediction, classification_quality
 from tallyhouse.runtime import materialize
 
 _HASHED_FEATURES = 1 << 14
-_MOST_ITERATIONS = 30
 # The weight of the prior that a coefficient is 0, which keeps rare categories near the average.
 _PRIOR_PRECISION = 4.0
 
@@ -24,17 +23,20 @@ def fit_and_score(
     outcome: str,
     probability: str,
     keep: Sequence[str],
+    most_iterations: int = 500,
 ) -> Prediction:
     """Learn the 0/1 ``outcome`` from ``training``; return ``keep`` and a probability per row.
 
     ``features`` are SQL expressions: text for a category, a number otherwise. A null or unseen
     value adds nothing to the score. Training rows with equal features are merged into one weighted
-    row first, so with coarse features the iterations run on a table that does not grow.
+    row first, so with coarse features the iterations run on a table that does not grow. The quality
+    says whether the fit ``converged`` before ``most_iterations``.
     """
     inputs = {f"feature_{name}": sql for name, sql in features.items()}
     cells = materialize(training.groupBy(*named(**inputs), outcome).count())
     rows, positives = cells.selectExpr("sum(count)", f"sum(count * {outcome})").first()
 
+    iterations = 0
     if not positives or positives == rows:
         base_rate = ((positives or 0) + 1) / ((rows or 0) + 2)
         scored = scoring.select(*keep, *named(**{probability: f"{base_rate}D"}))
@@ -47,12 +49,14 @@ def fit_and_score(
             weightCol="count",
             regParam=_PRIOR_PRECISION / rows,
             standardization=False,
-            maxIter=_MOST_ITERATIONS,
+            maxIter=most_iterations,
             tol=1e-5,
         )
         model = regression.fit(hasher.transform(cells))
+        iterations = model.summary.totalIterations
         scored = model.transform(hasher.transform(scoring.select(*keep, *named(**inputs))))
         scored = scored.select(*keep, vector_to_array("probability")[1].alias(probability))
 
     scored = materialize(scored)
-    return Prediction(scored, classification_quality(scored, outcome, probability))
+    fit = {"iterations": iterations, "converged": iterations < most_iterations}
+    return Prediction(scored, classification_quality(scored, outcome, probability) | fit)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.arithmetic import bounded
 from tallyhouse.functions.sql import named
 from tallyhouse.learning.evaluation import Prediction
+from tallyhouse.learning.limits import Limits
 from tallyhouse.models.forecasts import MONTH_START, with_actual
 from tallyhouse.runtime import materialize
 
@@ -15,13 +16,13 @@ _PRIOR_LINES = 1
 _NEIGHBOUR_WEIGHT = 0.5
 
 
-def correction_factors(history: DataFrame) -> DataFrame:
+def correction_factors(history: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The ``factor`` by which to multiply a forecast, per product ``type`` and ``season`` 1 to 12.
 
     The logarithm of actual over forecast is modelled as a lean per type plus a seasonal swing.
     A month's swing also draws on its two neighbours, since seasons change gradually.
     """
-    miss = bounded("ln(actual / forecast_units)", -1.5, 1.5)
+    miss = bounded("ln(actual / forecast_units)", *limits.log_forecast_miss)
     of_type = "OVER (PARTITION BY type)"
     distance = "least(pmod(season - seen_in, 12), pmod(seen_in - season, 12))"
     weight = f"CASE {distance} WHEN 0 THEN 1D WHEN 1 THEN {_NEIGHBOUR_WEIGHT}D ELSE 0D END"
@@ -37,7 +38,7 @@ def correction_factors(history: DataFrame) -> DataFrame:
     )
 
 
-def corrected_forecasts(lines: DataFrame, cutoff: date) -> Prediction:
+def corrected_forecasts(lines: DataFrame, cutoff: date, limits: Limits = Limits()) -> Prediction:
     """Predict the units of every planning line from the month of ``cutoff`` on.
 
     The quality compares the mean absolute percentage error of the model and of the planners.
@@ -47,7 +48,7 @@ def corrected_forecasts(lines: DataFrame, cutoff: date) -> Prediction:
     dated = materialize(planned.select(*read, *named(month_start=MONTH_START))).select(
         "*", *named(type="struct(product_type)", season="month(month_start)")
     )
-    factors = materialize(correction_factors(dated.where(dated["month_start"] < cutoff)))
+    factors = materialize(correction_factors(dated.where(dated["month_start"] < cutoff), limits))
     predicted = (
         dated.where(dated["month_start"] >= cutoff)
         .join(factors, ["type", "season"], "left")

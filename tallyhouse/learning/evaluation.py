@@ -19,18 +19,27 @@ def classification_quality(
 ) -> dict[str, float | None]:
     """Area under the ROC curve, and the observed and predicted rate, where the outcome is known.
 
-    Probabilities are grouped at four places, so at most 10,001 rows are collected.
+    The area is exact. Pairs are counted within narrow bands of the odds, and only one row per band
+    is collected. The range of a double bounds how many bands there are.
     """
-    levels = (
+    band = "floor(100 * (ln(level + 1e-300) - ln(1 - level + 1e-300))) AS band"
+    beaten = "sum(misses) OVER (PARTITION BY band ORDER BY level) - misses / 2 AS beaten"
+    bands = (
         scored.where(f"{outcome} IS NOT NULL")
-        .groupBy(*named(level=f"rint({probability} * 1e4) / 1e4"))
+        .groupBy(*named(level=probability))
         .agg(*named(hits=f"count_if({outcome} = 1)", misses=f"count_if({outcome} = 0)"))
+        .selectExpr("*", band)
+        .selectExpr("*", beaten)
+        .groupBy("band")
+        .agg(
+            *named(hits="sum(hits)", misses="sum(misses)"),
+            *named(pairs="sum(hits * beaten)", total="sum(level * (hits + misses))"),
+        )
     )
     positives = negatives = ordered_pairs = expected = 0
-    for level, hits, misses in sorted(levels.collect()):
-        ordered_pairs += hits * (negatives + misses / 2)
-        positives, negatives = positives + hits, negatives + misses
-        expected += level * (hits + misses)
+    for _, hits, misses, pairs, total in sorted(bands.collect()):
+        ordered_pairs += pairs + hits * negatives
+        positives, negatives, expected = positives + hits, negatives + misses, expected + total
     rows = positives + negatives
     return {
         "rows": rows,

@@ -2,38 +2,23 @@
 
 The model is ``is_late = carrier_rate + warehouse_effect`` by least squares, for which the counts
 per lane are sufficient. Given the warehouse effects, a carrier's rate is a plain mean, so only the
-effects are solved for. Both solvers return the solution of least row-weighted norm. That is the
-one whose effects average 0 within every connected set of lanes.
+effects are solved for. Conjugate gradients find the solution of least row-weighted norm. That is
+the one whose effects average 0 within every connected set of lanes.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import named
 from tallyhouse.models.delivery import LANE, lane_deliveries
-from tallyhouse.runtime import collect_if_small, materialize, rolling_store
+from tallyhouse.runtime import keeps_only_its_result, materialize, rolling_store
 
-_RELATIVE_TOLERANCE = 1e-13
+_TOLERANCE = 1e-13
+# Without rounding there is at most one step per warehouse. This many more without progress is none.
+_SPARE_STEPS = 10
 
 
-def _solve_directly(lanes: pa.Table) -> pa.Table:
-    """Solve the normal equations, whose size is the number of warehouses, in one step."""
-    carriers, warehouses = (lanes[key].combine_chunks().dictionary_encode() for key in LANE)
-    shape = (len(carriers.dictionary), len(warehouses.dictionary))
-    cells = (carriers.indices.to_numpy(), warehouses.indices.to_numpy())
-    delivered, late = np.zeros(shape), np.zeros(shape)
-    delivered[cells], late[cells] = lanes["delivered"].to_numpy(), lanes["late"].to_numpy()
-
-    shares = delivered / delivered.sum(axis=1, keepdims=True)
-    scale = np.sqrt(delivered.sum(axis=0))
-    normal = np.eye(shape[1]) - delivered.T @ shares / np.outer(scale, scale)
-    unexplained = (late.sum(axis=0) - late.sum(axis=1) @ shares) / scale
-    values, vectors = np.linalg.eigh(normal)
-    determined = values > _RELATIVE_TOLERANCE
-    basis = vectors[:, determined]
-    effects = basis @ (basis.T @ unexplained / values[determined]) / scale
-    return pa.table({"warehouse_id": warehouses.dictionary, "warehouse_effect": effects})
+class ConvergenceError(ArithmeticError):
+    """An iteration stopped getting closer before it reached its tolerance."""
 
 
 def _less_carrier_means(lanes: DataFrame, value: str) -> DataFrame:
@@ -49,8 +34,8 @@ def _less_carrier_means(lanes: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _solve_by_conjugate_gradients(lanes: DataFrame) -> DataFrame:
-    """Solve the same equations with every vector kept as a table, for any number of lanes."""
+def _warehouse_effects(lanes: DataFrame, tolerance: float) -> DataFrame:
+    """Solve the normal equations with every vector kept as a table, for any number of lanes."""
 
     def total(rows: DataFrame, product: str) -> float:
         return rows.selectExpr(f"coalesce(sum(rows * {product}), 0)").first()[0]
@@ -61,13 +46,19 @@ def _solve_by_conjugate_gradients(lanes: DataFrame) -> DataFrame:
             "warehouse_id", "rows", "0D AS warehouse_effect", "mean AS residual", "mean AS heading"
         )
     )
-    error = total(state, "residual * residual")
-    small_enough = _RELATIVE_TOLERANCE**2 * total(state, "1D")
-    while error > small_enough:
+    error, rows, unknowns = state.selectExpr(
+        "coalesce(sum(rows * residual * residual), 0)", "coalesce(sum(rows), 0)", "count(*)"
+    ).first()
+    mark, idle_steps = error, 0
+    while error > tolerance**2 * rows:
         along = lanes.join(state.select("warehouse_id", "heading"), "warehouse_id")
         response = _less_carrier_means(along, "heading").drop("rows")
         state = keep(state.join(response, "warehouse_id"))
-        step = error / total(state, "heading * mean")
+        curvature = total(state, "heading * mean")
+        mark, idle_steps = (error, 0) if error < mark / 2 else (mark, idle_steps + 1)
+        if not curvature > 0 or idle_steps > unknowns + _SPARE_STEPS:
+            raise ConvergenceError(f"The lane effects are stuck at a squared error of {error:g}")
+        step = error / curvature
         residual = f"(residual - {step!r}D * mean)"
         earlier_error, error = error, total(state, f"{residual} * {residual}")
         state = state.selectExpr(
@@ -80,17 +71,12 @@ def _solve_by_conjugate_gradients(lanes: DataFrame) -> DataFrame:
     return state.select("warehouse_id", "warehouse_effect")
 
 
-def with_effects(lanes: DataFrame, direct_limit: int = 2_000) -> DataFrame:
+def with_effects(lanes: DataFrame, tolerance: float = _TOLERANCE) -> DataFrame:
     """Append ``carrier_rate``, ``warehouse_effect`` and their sum to stored ``lane_deliveries``.
 
-    Up to ``direct_limit`` lanes are solved directly, and more than that on the cluster.
+    Raises ``ConvergenceError`` if the warehouses' mean residuals do not get within ``tolerance``.
     """
-    few = collect_if_small(lanes, direct_limit)
-    if few is None:
-        effects = _solve_by_conjugate_gradients(lanes)
-    else:
-        effects = lanes.sparkSession.createDataFrame(_solve_directly(few))
-    fitted = lanes.join(effects, "warehouse_id")
+    fitted = lanes.join(_warehouse_effects(lanes, tolerance), "warehouse_id")
     rates = fitted.groupBy("carrier").agg(
         *named(carrier_rate="sum(late - delivered * warehouse_effect) / sum(delivered)")
     )
@@ -102,10 +88,11 @@ def with_effects(lanes: DataFrame, direct_limit: int = 2_000) -> DataFrame:
     )
 
 
-def lane_root_cause(fulfillment: DataFrame, direct_limit: int = 2_000) -> DataFrame:
+@keeps_only_its_result
+def lane_root_cause(fulfillment: DataFrame) -> DataFrame:
     """Each lane's late rate beside the part that its carrier and its warehouse explain."""
     lanes = materialize(lane_deliveries(fulfillment))
-    return with_effects(lanes, direct_limit).selectExpr(
+    return with_effects(lanes).selectExpr(
         *LANE,
         "delivered",
         "late / delivered AS late_rate",

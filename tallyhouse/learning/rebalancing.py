@@ -6,6 +6,7 @@ plus priced lateness. Spark tries many prices at once, and the plan is the blend
 neighbouring prices between which the target lies.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,16 +17,20 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.arithmetic import bounded
 from tallyhouse.functions.sql import named
 from tallyhouse.learning.lane_effects import with_effects
+from tallyhouse.learning.limits import Limits
 from tallyhouse.models.delivery import CARRIER_ANY_SPELLING, UNKNOWN, lane_deliveries
-from tallyhouse.runtime import materialize
+from tallyhouse.runtime import keeps_only_its_result, materialize
 
 # A lane's own rate and cost count as much as the modelled ones once it has this many deliveries.
 _PRIOR_DELIVERIES = 30
 _PRICES_PER_PASS = 129
-_PASSES = 3
+# The search ends once the plan is provably this close to the cheapest, as a share of all costs.
+_COST_TOLERANCE = 1e-9
 # The plan keeps this many points inside the target band, so that rounding cannot push it out.
 _MARGIN_POINTS = 0.01
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Goal:
@@ -37,9 +42,10 @@ class Goal:
     most_growth: float = 0.5
 
 
-def _lanes(fulfillment: DataFrame) -> DataFrame:
+def _lanes(fulfillment: DataFrame, limits: Limits) -> DataFrame:
     """Deliveries per lane, with the spellings of a carrier merged under the commonest."""
-    lanes = lane_deliveries(fulfillment, mean_cost=f"avg({bounded('shipping_cost_num', 0, 1e9)})")
+    cost = bounded("shipping_cost_num", *limits.shipping_cost)
+    lanes = lane_deliveries(fulfillment, mean_cost=f"avg({cost})")
     spelled = materialize(lanes).select("*", *named(key=CARRIER_ANY_SPELLING))
     mean_cost = "try_divide(sum(delivered * mean_cost), sum(IF(mean_cost IS NULL, 0, delivered)))"
     carriers = spelled.groupBy("key").agg(
@@ -51,7 +57,7 @@ def _lanes(fulfillment: DataFrame) -> DataFrame:
     return materialize(merged.join(carriers, "key").drop("key"))
 
 
-def lane_options(fulfillment: DataFrame, goal: Goal) -> DataFrame:
+def lane_options(fulfillment: DataFrame, goal: Goal, limits: Limits = Limits()) -> DataFrame:
     """Each lane's expected ``late_rate`` and ``cost``, and what it ``may_give`` or ``may_take``.
 
     Lanes later than their warehouse's average may only give, and the others may only take. Lanes
@@ -59,7 +65,7 @@ def lane_options(fulfillment: DataFrame, goal: Goal) -> DataFrame:
     """
     own = f"delivered / (delivered + {_PRIOR_DELIVERIES})"
     modelled = bounded("expected_late_rate", 0, 1)
-    estimated = with_effects(_lanes(fulfillment)).select(
+    estimated = with_effects(_lanes(fulfillment, limits)).select(
         "warehouse_id",
         "carrier",
         "delivered",
@@ -99,7 +105,8 @@ def _shifts(options: DataFrame, angles: Sequence[float], unit_price: float) -> D
 def cheapest_shifts(options: DataFrame, goal: Goal) -> DataFrame:
     """Append to ``lane_options`` the ``shift`` in orders that meets the goal at the least cost.
 
-    If the limits on the lanes put the goal out of reach, the shifts gain as much as they allow.
+    If the limits on the lanes put the goal out of reach, the shifts gain as much as they allow,
+    ``goal_met`` is false and a warning is logged.
     """
     delivered, mean_cost = options.selectExpr("sum(delivered)", "avg(abs(cost))").first()
     unit_price = mean_cost or 1.0
@@ -110,8 +117,8 @@ def cheapest_shifts(options: DataFrame, goal: Goal) -> DataFrame:
         points = [100 * avoided.get(trial, 0) / (delivered or 1) for trial in range(len(angles))]
         return np.maximum.accumulate(points)
 
-    bracket, target = (-math.pi / 2, math.pi / 2), None
-    for _ in range(_PASSES):
+    bracket, target, excess_cost = (-math.pi / 2, math.pi / 2), None, math.inf
+    while excess_cost > _COST_TOLERANCE:
         angles = np.linspace(*bracket, _PRICES_PER_PASS)
         points = points_gained(angles)
         if target is None:
@@ -120,18 +127,27 @@ def cheapest_shifts(options: DataFrame, goal: Goal) -> DataFrame:
             target = min(np.clip(when_only_cost_counts, *band), points[-1])
         above = int(np.clip(np.searchsorted(points, target), 1, _PRICES_PER_PASS - 1))
         bracket, reached = angles[above - 1 : above + 1], points[above - 1 : above + 1]
+        excess_cost = np.ptp(bracket) * np.ptp(reached) / 100
 
     upper_part = float(np.interp(target, reached, (0, 1)))
     blend = f"sum(shift * IF(trial = 1, {upper_part!r}D, 1 - {upper_part!r}D))"
-    return _shifts(options, bracket, unit_price).groupBy(*options.columns).agg(*named(shift=blend))
+    goal_met = target >= goal.least_points
+    if not goal_met:
+        _log.warning("The lanes allow only %.2f of %g on-time points", target, goal.least_points)
+    lanes = _shifts(options, bracket, unit_price).groupBy(*options.columns)
+    return lanes.agg(*named(shift=blend, goal_met=str(goal_met)))
 
 
-def rebalancing_plan(fulfillment: DataFrame, goal: Goal = Goal()) -> DataFrame:
+@keeps_only_its_result
+def rebalancing_plan(
+    fulfillment: DataFrame, goal: Goal = Goal(), limits: Limits = Limits()
+) -> DataFrame:
     """One row per lane with its current and planned volume; each warehouse keeps its total.
 
-    ``on_time_points`` and ``extra_cost`` add up over the rows to the effect of the whole plan.
+    ``on_time_points`` and ``extra_cost`` add up over the rows to the effect of the whole plan,
+    and ``goal_met`` says whether that is enough.
     """
-    shifts = cheapest_shifts(materialize(lane_options(fulfillment, goal)), goal)
+    shifts = cheapest_shifts(materialize(lane_options(fulfillment, goal, limits)), goal)
     all_orders = shifts.selectExpr("sum(delivered)").scalar()
     warehouse_orders = "sum(delivered) OVER (PARTITION BY warehouse_id)"
     usual = f"sum(delivered * late_rate) OVER (PARTITION BY warehouse_id) / {warehouse_orders}"
@@ -148,4 +164,5 @@ def rebalancing_plan(fulfillment: DataFrame, goal: Goal = Goal()) -> DataFrame:
             on_time_points=f"100 * shift * ({usual} - late_rate) / all_orders",
             extra_cost="coalesce(shift * cost, 0)",
         ),
+        "goal_met",
     )

@@ -9,18 +9,13 @@ paths did. So the effect is
 and the chain does not have to be solved once per removed campaign.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import named
+from tallyhouse.operators.elimination import solve
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.sequences import with_next
-from tallyhouse.runtime import collect_if_small, materialize, rolling_store
-
-_MOST_COLLECTED_STEPS = 3_000_000
-_NEGLIGIBLE_SHARE = 1e-12
+from tallyhouse.runtime import keeps_only_its_result, materialize
 
 
 def _touches(events: DataFrame) -> DataFrame:
@@ -43,52 +38,24 @@ def _touches(events: DataFrame) -> DataFrame:
     )
 
 
-def _wins_directly(steps: pa.Table) -> pa.Table:
+def _wins_through(steps: DataFrame, tile_size: int) -> DataFrame:
     """Winning walks through each campaign, from one inverse of the chain's count matrix."""
-    campaigns = steps["campaign_id"].unique()
-    size = len(campaigns)
-    source = pc.index_in(steps["campaign_id"], campaigns).to_numpy()
-    target = pc.index_in(steps["next"], campaigns).fill_null(size).to_numpy()
-    counts = np.zeros((size, size + 1))
-    counts[source, target] = steps["steps"].to_numpy()
-    wins = np.bincount(source, steps["wins"].to_numpy(), size)
-
-    inverse = np.linalg.inv(np.diag(counts.sum(axis=1)) - counts[:, :size])
-    return pa.table({"campaign_id": campaigns, "wins_through": inverse @ wins / np.diag(inverse)})
-
-
-def _wins_by_walking(steps: DataFrame, won_paths: int) -> DataFrame:
-    """The same figures for any number of campaigns, by following all walks step by step."""
-    touches = steps.groupBy("campaign_id").agg(*named(walks="double(sum(steps))"))
-    chances = materialize(
-        steps.join(touches, "campaign_id").selectExpr(
-            "campaign_id AS at", "next", "steps / walks AS to_next", "wins / walks AS to_win"
-        )
+    entries = steps.selectExpr(
+        "campaign_id AS equation",
+        "stack(2, campaign_id, steps, next, IF(next IS NULL, wins, -steps)) AS (unknown, value)",
+    )
+    return solve(entries, tile_size).select(
+        *named(campaign_id="unknown", wins_through="solution / inverse_diagonal")
     )
-    # Walks that have ended, by winning, losing or coming back, are kept at the null campaign.
-    keep = rolling_store(steps.sparkSession)
-    state = keep(touches.selectExpr("*", "campaign_id AS at", "0D AS wins_through"))
-    under_way = "coalesce(sum(walks) FILTER (WHERE at IS NOT NULL), 0)"
-    while won_paths and state.selectExpr(under_way).first()[0] > _NEGLIGIBLE_SHARE * won_paths:
-        state = keep(
-            lookup(state, chances, ["at"])
-            .groupBy("campaign_id", *named(at="nullif(next, campaign_id)"))
-            .agg(
-                *named(
-                    walks="sum(walks * to_next)",
-                    wins_through="sum(coalesce(walks * to_win, wins_through))",
-                )
-            )
-        )
-    return state.groupBy("campaign_id").agg(*named(wins_through="sum(wins_through)"))
 
 
-def removal_effects(events: DataFrame, direct_limit: int = 5_000) -> DataFrame:
+@keeps_only_its_result
+def removal_effects(events: DataFrame, tile_size: int = 1_024) -> DataFrame:
     """Per campaign: its ``customers``, ``removal_effect`` and share of the purchases.
 
     Spark reduces the paths to counts of steps between campaigns. Steps from a campaign to itself
-    are left out, since they change no walk's outcome. The counts of up to ``direct_limit``
-    campaigns are solved directly, and more than that on the cluster.
+    are left out, since they change no walk's outcome. Solving takes one pass per ``tile_size``
+    campaigns, however long the paths are.
     """
     touches = _touches(events)
     steps = materialize(
@@ -98,12 +65,7 @@ def removal_effects(events: DataFrame, direct_limit: int = 5_000) -> DataFrame:
         .agg(*named(steps="count(*)", wins="count_if(won AND next IS NULL)"))
     )
     won_paths = steps.selectExpr("coalesce(sum(wins), 0)").first()[0]
-    few = collect_if_small(steps, _MOST_COLLECTED_STEPS)
-    if few is not None and len(few["campaign_id"].unique()) <= direct_limit:
-        wins = events.sparkSession.createDataFrame(_wins_directly(few))
-    else:
-        wins = _wins_by_walking(steps, won_paths)
-
+    wins = materialize(_wins_through(steps, tile_size))
     return (
         touches.groupBy("campaign_id")
         .agg(*named(customers="count(DISTINCT customer)"))

@@ -10,8 +10,14 @@ from tallyhouse.functions.sql import named
 from tallyhouse.functions.timestamps import midnight
 from tallyhouse.learning.classifier import fit_and_score
 from tallyhouse.learning.evaluation import Prediction
+from tallyhouse.learning.limits import Limits
 from tallyhouse.models.delivery import CARRIER_ANY_SPELLING
-from tallyhouse.models.devices import MEANS, MERGED_TOTALS, totals_per_device, without_sensor_faults
+from tallyhouse.models.devices import (
+    MEANS,
+    MERGED_TOTALS,
+    totals_per_device,
+    with_implausible_heat_apart,
+)
 from tallyhouse.models.dimensions import DEVICE, with_device_type, with_product_type
 from tallyhouse.models.fulfillment import IS_RETURNED
 from tallyhouse.runtime import materialize
@@ -33,14 +39,16 @@ _SIGNALS = {
     "crash_rate": _Signal("crash_readings", 20, 0.05),
     "avg_disconnects": _Signal("disconnect_readings", 3, 0.5),
     "avg_temp_c": _Signal("degree_readings", 3, 2.0),
+    "implausible_rate": _Signal("readings", 20, 0.05),
 }
+_MEANS = MEANS | {"implausible_rate": "implausible / readings"}
 
 
-def _log_band(amount: str) -> str:
-    return f"rint(2 * log1p({bounded(amount, 0, 1e6)})) / 2"
+def _log_band(amount: str, limits: Limits) -> str:
+    return f"rint(2 * log1p({bounded(amount, *limits.price)})) / 2"
 
 
-def late_delivery(shipments: DataFrame, cutoff: date) -> Prediction:
+def late_delivery(shipments: DataFrame, cutoff: date, limits: Limits = Limits()) -> Prediction:
     """Score each parcel shipped from ``cutoff`` on, using only what is known at dispatch.
 
     The model learns from the parcels that had arrived before the cutoff.
@@ -51,13 +59,14 @@ def late_delivery(shipments: DataFrame, cutoff: date) -> Prediction:
     parcels = materialize(
         shipments.select(*known, *times, *named(was_late="int(actual_dt > promised_dt)"))
     ).where("promised_dt IS NOT NULL")
+    days_allowed = bounded("datediff(date(promised_dt), date(ship_dt))", *limits.days_allowed)
     features = {
         "carrier": CARRIER_ANY_SPELLING,
         "warehouse": "warehouse_id_clean",
-        "days_allowed": f"string({bounded('datediff(date(promised_dt), date(ship_dt))', -1, 15)})",
+        "days_allowed": f"string({days_allowed})",
         "weekday": "string(weekday(date(ship_dt)))",
         "month": "string(month(date(ship_dt)))",
-        "cost": f"string({_log_band('shipping_cost_num')})",
+        "cost": f"string({_log_band('shipping_cost_num', limits)})",
     }
     return fit_and_score(
         parcels.where(f"ship_dt < {start} AND actual_dt < {start}"),
@@ -69,15 +78,17 @@ def late_delivery(shipments: DataFrame, cutoff: date) -> Prediction:
     )
 
 
-def return_risk(fulfillment: DataFrame, products: DataFrame, cutoff: date) -> Prediction:
+def return_risk(
+    fulfillment: DataFrame, products: DataFrame, cutoff: date, limits: Limits = Limits()
+) -> Prediction:
     """Score each order line placed from ``cutoff`` on, having learned from the earlier ones."""
     keep = ["order_id_clean", "product_id_clean", "order_dt", "is_late", "was_returned"]
     features = {
         "product_type": "product_type",
         "channel": "sales_channel_id_clean",
         "late": "double(is_late)",
-        "discount_tenths": f"rint(20 * {bounded('discount_pct_num', 0, 1)}) / 2",
-        "price": f"string({_log_band('net_unit_price_num')})",
+        "discount_tenths": f"rint(20 * {bounded('discount_pct_num', *limits.discount)}) / 2",
+        "price": f"string({_log_band('net_unit_price_num', limits)})",
     }
     lines = with_product_type(fulfillment, products).select(
         "*", *named(was_returned=flag(IS_RETURNED))
@@ -109,11 +120,11 @@ def _device_snapshots(
 
     snapshots = "explode(array(0, 1)) AS snapshot"
     behaviour = (
-        totals_per_device(without_sensor_faults(telemetry), period=period("telemetry_ts_dt"))
+        totals_per_device(telemetry, period=period("telemetry_ts_dt"), apart="is_temp_implausible")
         .selectExpr("*", snapshots)
         .where(f"period <= snapshot AND {DEVICE} IS NOT NULL")
         .groupBy(DEVICE, "snapshot")
-        .agg(*named(**MERGED_TOTALS))
+        .agg(*named(**MERGED_TOTALS, implausible="sum(IF(apart = 1, readings, 0))"))
     )
     history = (
         claims.selectExpr(DEVICE, f"{period('claim_dt')} AS period")
@@ -125,7 +136,7 @@ def _device_snapshots(
         DEVICE,
         "snapshot",
         *(signal.readings for signal in _SIGNALS.values()),
-        *named(**MEANS, earlier_claims="coalesce(earlier, 0)", was_claimed=flag("later")),
+        *named(**_MEANS, earlier_claims="coalesce(earlier, 0)", was_claimed=flag("later")),
     )
 
 
@@ -136,27 +147,31 @@ def warranty_claim(
     products: DataFrame,
     cutoff: date,
     months: int = 6,
+    limits: Limits = Limits(),
 ) -> Prediction:
     """Score each device that reported before ``cutoff`` for a claim in the ``months`` after it.
 
     The model learns the same question one period earlier, so all that it sees is dated before
-    the cutoff. Its signals are a device's earlier claims, and how far its crashes, disconnects
-    and temperature lie from those of its product type.
+    the cutoff. Its signals are a device's earlier claims, and how far its crashes, disconnects,
+    temperature and share of implausible temperatures lie from those of its product type.
     """
-    records = _device_snapshots(telemetry, claims, cutoff, months)
+    readings = with_implausible_heat_apart(telemetry, *limits.plausible_degrees)
+    records = _device_snapshots(readings, claims, cutoff, months)
     typed = with_device_type(records, devices, products)
     snapshots = materialize(typed.fillna({"product_type": ""}))
     usual = snapshots.groupBy("snapshot", "product_type").agg(
-        *named(**{f"usual_{mean}": f"avg({mean})" for mean in MEANS})
+        *named(**{f"usual_{mean}": f"avg({mean})" for mean in _MEANS})
     )
     compared = snapshots.join(materialize(usual), ["snapshot", "product_type"])
 
     def excess(mean: str, signal: _Signal) -> str:
         trust = f"{signal.readings} / ({signal.readings} + {signal.trusted_from})"
-        return bounded(f"{trust} * ({mean} - usual_{mean}) / {signal.unit}", -5, 5)
+        scaled = f"{trust} * ({mean} - usual_{mean}) / {signal.unit}"
+        return bounded(scaled, *limits.device_excess)
 
     features = {mean: excess(mean, signal) for mean, signal in _SIGNALS.items()}
-    features |= {"product_type": "product_type", "claims": bounded("earlier_claims", 0, 3)}
+    features["product_type"] = "product_type"
+    features["claims"] = bounded("earlier_claims", *limits.earlier_claims)
     return fit_and_score(
         compared.where("snapshot = 0"),
         compared.where("snapshot = 1"),

@@ -33,15 +33,19 @@ MEANS = {
     "avg_temp_c": "try_divide(degrees, degree_readings)",
 }
 
-# Degrees Celsius that a working device can report. Faulty sensors give values far outside.
-_PLAUSIBLE_DEGREES = (-20, 100)
 
+def with_implausible_heat_apart(telemetry: DataFrame, low: float, high: float) -> DataFrame:
+    """Move temperatures outside a range from ``temp_c_num`` to the flag ``is_temp_implausible``.
 
-def without_sensor_faults(telemetry: DataFrame) -> DataFrame:
-    """Blank out impossible temperatures for the models. The marts report them as they came."""
-    low, high = _PLAUSIBLE_DEGREES
-    plausible = f"IF(temp_c_num >= {low} AND temp_c_num <= {high}, temp_c_num, NULL)"
-    return telemetry.selectExpr("* EXCEPT (temp_c_num)", f"{plausible} AS temp_c_num")
+    Whether they are fault codes or real heat, they would swamp a mean. The flag is null without a
+    temperature. The marts report all values as they came.
+    """
+    outside = f"temp_c_num NOT BETWEEN {low} AND {high}"
+    return telemetry.selectExpr(
+        "* EXCEPT (temp_c_num)",
+        f"IF({outside}, NULL, temp_c_num) AS temp_c_num",
+        f"int({outside}) AS is_temp_implausible",
+    )
 
 
 def totals_per_device(telemetry: DataFrame, **keys: str) -> DataFrame:

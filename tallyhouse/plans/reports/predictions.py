@@ -1,9 +1,10 @@
 """Reports that learn from the rows before a cutoff and score the rows after it.
 
-Each logs its quality on the later rows whose outcome is known.
+Each prints its quality on the later rows whose outcome is known to standard error. The functions in
+``tallyhouse.learning`` return the same figures.
 """
 
-import logging
+import sys
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,9 @@ from tallyhouse.plans.layers import Layers
 
 CUTOFF = date(2026, 7, 1)
 
-_log = logging.getLogger(__name__)
-
 
 def _reported(model: str, prediction: Prediction) -> DataFrame:
-    _log.info("Quality of the %s model after the cutoff: %s", model, prediction.quality)
+    print(f"Quality of the {model} model after the cutoff: {prediction.quality}", file=sys.stderr)
     return prediction.rows
 
 

@@ -6,8 +6,8 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Concatenate
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,7 @@ COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": 8_000}
 # the next garbage collection.
 _NO_SHUFFLE_LEFTOVERS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _CONCURRENT_JOBS = 8
+_SCOPE = "tallyhouse.scratch.scope"
 
 type Store = Callable[[DataFrame], DataFrame]
 
@@ -32,7 +33,11 @@ def _local_root() -> str:
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = (
+        context.getLocalProperty(_SCOPE)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+    )
     if root:
         return root
     if context.master.partition("[")[0] != "local":
@@ -41,10 +46,29 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
     return TemporaryFolder(spark, _checkpoint_root(spark), purpose).path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch space that is taken inside a ``with`` block when the block ends.
+
+    Results may read from that space, so write or collect them inside the block.
+    """
+    context, folder = spark.sparkContext, TemporaryFolder(spark, _checkpoint_root(spark), "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.remove()
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     with session_settings(rows.sparkSession, COMPILABLE_STAGES | _NO_SHUFFLE_LEFTOVERS):
         rows.write.mode("overwrite").parquet(path)
@@ -60,6 +84,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
+def keeps_only_its_result[**Rest](
+    job: Callable[Concatenate[DataFrame, Rest], DataFrame],
+) -> Callable[Concatenate[DataFrame, Rest], DataFrame]:
+    """Make a job of several stored steps ``materialize`` its result and free the steps."""
+
+    @functools.wraps(job)
+    def tidy(rows: DataFrame, *args: Rest.args, **options: Rest.kwargs) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "result")
+        with scratch_scope(rows.sparkSession):
+            return _stored(job(rows, *args, **options), f"{folder}/rows")
+
+    return tidy
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """``materialize`` for the steps inside a ``with`` block, whose end frees their space."""
@@ -114,9 +152,3 @@ def for_each[Item, Result](
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
     return {item: future.result() for item, future in running.items()}
-
-
-def collect_if_small(rows: DataFrame, most_rows: int) -> pa.Table | None:
-    """Collect an aggregate that has at most ``most_rows`` rows; give None if it has more."""
-    table = rows.limit(most_rows + 1).toArrow()
-    return table if table.num_rows <= most_rows else None

@@ -13,16 +13,16 @@ from tallyhouse.learning import demand, risks
 from tallyhouse.learning.anomalies import device_anomalies
 from tallyhouse.learning.classifier import fit_and_score
 from tallyhouse.learning.evaluation import classification_quality
-from tallyhouse.learning.lane_effects import lane_root_cause
+from tallyhouse.learning.lane_effects import ConvergenceError, lane_root_cause, with_effects
 from tallyhouse.learning.rebalancing import Goal, cheapest_shifts, rebalancing_plan
 from tallyhouse.learning.removal_effects import removal_effects
 from tallyhouse.models.delivery import carrier_scorecard
 from tallyhouse.models.forecasts import MONTH_START
 from tallyhouse.plans.layers import Layers
+from tallyhouse.plans.reports import predictions
 from tests.support import assert_same_rows, at, frame, silver, tuples
 
 CUTOFF = date(2026, 7, 1)
-BOTH_SOLVERS = pytest.mark.parametrize("direct_limit", [2_000, 0], ids=["direct", "on the cluster"])
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,7 @@ def changed_unless(rows, condition: str, column: str, value: str):
 def assert_sound(honest, tampered, probability: str, least_auc: float) -> None:
     """The model predicts well, and changing what it must not see changes no probability."""
     scores = [sorted(p for (p,) in tuples(run.rows, probability)) for run in (honest, tampered)]
-    assert honest.quality["auc"] >= least_auc
+    assert honest.quality["auc"] >= least_auc and honest.quality["converged"]
     assert 0 < scores[0][0] and scores[0][-1] < 1
     assert scores[1] == pytest.approx(scores[0], abs=1e-7)
 
@@ -106,8 +106,29 @@ def test_the_area_under_the_curve_counts_ordered_pairs(spark):
     assert quality["auc"] == pytest.approx(np.mean(pairs))
 
 
-@BOTH_SOLVERS
-def test_lane_effects_equal_constrained_least_squares(spark, direct_limit):
+def test_the_area_is_exact_for_very_rare_outcomes(spark):
+    rows = [(0, 0.0), (0, 1e-9), (1, 1.001e-9), (0, 1.002e-9), (1, 3e-7)]
+    assert classification_quality(frame(spark, "y int, p double", rows), "y", "p")["auc"] == 5 / 6
+
+
+def test_a_fit_that_is_cut_short_says_so(spark):
+    rows = frame(spark, "x double, y int", [(float(x), int(x % 7 < x / 9)) for x in range(60)])
+    assert not fit_and_score(rows, rows, {"x": "x"}, "y", "p", ["y"], 1).quality["converged"]
+
+
+def test_a_report_shows_its_quality_without_any_logging_setup(spark, sample_dir, capsys):
+    predictions.demand_forecast_correction(spark, sample_dir)
+    assert "model_mape" in capsys.readouterr().err
+
+
+def test_lane_effects_raise_if_they_cannot_converge(spark):
+    lanes = [("A", "1", 7, 2), ("A", "2", 11, 9), ("B", "1", 13, 1), ("B", "2", 3, 2)]
+    schema = "carrier string, warehouse_id string, delivered long, late long"
+    with pytest.raises(ConvergenceError):
+        with_effects(frame(spark, schema, lanes).coalesce(1), tolerance=1e-100)
+
+
+def test_lane_effects_equal_constrained_least_squares(spark):
     chance = random.Random(4)
     islands = [["A1", "A2", "B2", "B3", "C1", "C3"], ["D4", "D5", "E5"], ["F6"]]
     lines = [
@@ -127,7 +148,7 @@ def test_lane_effects_equal_constrained_least_squares(spark, direct_limit):
     schema = "carrier string, warehouse_id string, is_late int, days_late int"
     fulfillment = frame(spark, schema, [*((*line, 0) for line in lines), ("G", "7", 0, None)])
     assert_same_rows(
-        lane_root_cause(fulfillment, direct_limit).drop("delivered", "late_rate"),
+        lane_root_cause(fulfillment).drop("delivered", "late_rate"),
         [(c, w, value[c], value[w], value[c] + value[w]) for c, w in itertools.chain(*islands)],
     )
 
@@ -145,8 +166,8 @@ def chance_to_win(paths: list[list[str]], removed: str | None) -> float:
     return chances["start"]
 
 
-@BOTH_SOLVERS
-def test_removal_effects_equal_removing_each_campaign(spark, direct_limit):
+@pytest.mark.parametrize("tile_size", [1_024, 2, 1])
+def test_removal_effects_equal_removing_each_campaign(spark, tile_size):
     journeys = ["abw", "ab", "bacw", "aaaw", "cw", "c", "bc", "dw", "e", "baw"]
     events = [{"customer_id": "no touch", "event_ts": str(at()), "event_type": "purchase"}]
     for customer, journey in enumerate(journeys):
@@ -158,7 +179,7 @@ def test_removal_effects_equal_removing_each_campaign(spark, direct_limit):
     effects = {c: 1 - chance_to_win(paths, c) / chance_to_win(paths, None) for c in "abcde"}
     won = sum(path[-1] == "won" for path in paths)
     assert_same_rows(
-        removal_effects(silver(spark, "fact_web_events", *events), direct_limit),
+        removal_effects(silver(spark, "fact_web_events", *events), tile_size),
         [
             (c, sum(c in path for path in paths), effect, won * effect / sum(effects.values()))
             for c, effect in effects.items()
@@ -166,6 +187,15 @@ def test_removal_effects_equal_removing_each_campaign(spark, direct_limit):
     )
 
 
+def test_a_path_of_thousands_of_touches_is_solved_like_any_other(spark):
+    steps = [{"campaign_id": name} for name in "A" + "BC" * 1_000] + [{"event_type": "purchase"}]
+    events = [
+        step | {"customer_id": "busy", "event_ts": str(at(minutes=n))} for n, step in enumerate(steps)
+    ]
+    effects = removal_effects(silver(spark, "fact_web_events", *events))
+    assert_same_rows(effects, [(name, 1, 1.0, 1 / 3) for name in "ABC"])
+
+
 def test_removal_effects_are_null_without_purchases(spark):
     touch = {"customer_id": "c", "campaign_id": "a", "event_ts": "2025-01-01"}
     effects = removal_effects(silver(spark, "fact_web_events", touch))
@@ -192,6 +222,7 @@ def test_no_other_shifts_gain_as_much_for_less(spark, least_points):
         if fair + best <= 50
     ]
     assert points == pytest.approx(min(least_points, max(outcomes)[0]), abs=0.02)
+    assert set(tuples(plan, "goal_met")) == {(least_points <= max(outcomes)[0],)}
     assert cost <= min(other for gain, other in outcomes if gain >= points - 1e-9) + 1e-6
 
 
@@ -227,6 +258,11 @@ def test_planted_anomalies_are_found_and_a_busy_device_is_not_one(spark):
         for _ in range(100 if device == 3 else 3)
     ]
     readings.append({"device_id": "d4", "telemetry_ts": "2025-01-01", "temp_c": "127"})
+    for reading in readings:
+        if reading["device_id"] == "d5":
+            reading["temp_c"] = "110"
+        if reading["device_id"] == "d6":
+            reading["bt_disconnects"] = -1
     register = ({"device_id": f"d{n}", "product_id": f"p{n % 2}"} for n in range(60))
     products = ({"product_id": f"p{n}", "product_type": f"t{n}"} for n in (0, 1))
     flagged = device_anomalies(
@@ -237,5 +273,7 @@ def test_planted_anomalies_are_found_and_a_busy_device_is_not_one(spark):
     assert set(tuples(flagged, "device_id_clean", "telemetry_date", "signal")) == {
         ("d1", None, "crashes"),
         ("d2", None, "temperature"),
+        ("d5", None, "implausible_temperature"),
+        ("d6", None, "impossible_counts"),
         (None, date(2025, 1, 9), "disconnects"),
     }

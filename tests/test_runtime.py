@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.runtime import (
-    collect_if_small,
     for_each,
+    keeps_only_its_result,
     materialize,
+    materialize_all,
     rolling_store,
     scratch_folder,
     scratch_tables,
@@ -30,6 +31,18 @@ def test_scratch_tables_are_freed_when_their_block_ends(spark):
     assert result.count() == 2
 
 
+def test_a_job_frees_all_its_steps_but_not_its_result(spark):
+    steps = []
+
+    @keeps_only_its_result
+    def doubled(rows):
+        steps.extend(materialize_all(rows, rows))
+        return steps[0].union(steps[1])
+
+    assert doubled(spark.range(3)).count() == 6
+    assert not any(Location(spark, path).exists() for step in steps for path in step.inputFiles())
+
+
 def test_a_loop_reuses_two_folders(spark):
     keep, rows, folders = rolling_store(spark), spark.range(3), set()
     for _ in range(5):
@@ -40,7 +53,7 @@ def test_a_loop_reuses_two_folders(spark):
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty={}.get)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
 
@@ -58,8 +71,3 @@ def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         for_each(spark, range(4), lambda n: ended.append(spark.range(6 // n).count()))
     assert sorted(ended) == [2, 3, 6]
-
-
-def test_only_small_results_are_collected(spark):
-    assert collect_if_small(spark.range(3), 3).num_rows == 3
-    assert collect_if_small(spark.range(4), 3) is None
