@@ -1,39 +1,63 @@
 """Gold tables that are kept current from daily loads instead of being rebuilt.
 
 A load is the silver rows that share a ``load_date``, given here as ISO text. Both tables remember
-what they need of the past, so applying a load reads only that load from the silver layer.
+what they need of the past, so applying a load reads only that load from the silver layer. They also
+record a count and a checksum of each load, so that one that changes afterwards is noticed.
 """
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.arithmetic import flag
 from tallyhouse.functions.sql import literal, named
+from tallyhouse.functions.text import fingerprint
 from tallyhouse.models import fulfillment, funnel
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.profile import union_all
-from tallyhouse.runtime import materialize_all
 from tallyhouse.sources.dated_log import DatedLog
-from tallyhouse.sources.files import Location
-from tallyhouse.sources.monthly_table import MonthlyTable
+from tallyhouse.sources.files import VersionLog
 from tallyhouse.sources.partitions import (
     distinct_dates,
     overwrite_all,
     overwrite_partitions,
     read_partitioned,
 )
+from tallyhouse.sources.segmented_table import SegmentedTable
 
+type Ledger = dict[str, list[int]]
+
+_DERIVED = ("_clean", "_dt", "_num", "_bad")
 _ORDER = "order_id_clean"
 _MERGED_PARCELS = {**fulfillment.MERGED_PARCELS, "reported": "max(reported)"}
 
 
+class ChangedLoadError(RuntimeError):
+    """The sources hold other rows for a load than the table was given."""
+
+
 def load_dates(*tables: DataFrame) -> list[str]:
     """The loads that the tables hold, oldest first."""
     loads = distinct_dates(union_all(table.select("load_date") for table in tables), "load_date")
     return sorted(loads - {None})
 
 
+def _ledger(*tables: DataFrame, checksums: bool = True) -> Ledger:
+    """Per load, the number of rows and a checksum of their raw columns that ignores their order."""
+
+    def hashed(table: DataFrame) -> DataFrame:
+        raw = sorted(name for name in table.columns if not name.endswith(_DERIVED))
+        return table.select("load_date", *named(hash=fingerprint(raw)[0] if checksums else "0L"))
+
+    totals = named(rows="count(*)", checksum="sum(shiftright(hash, 40))")
+    loads = union_all(map(hashed, tables)).groupBy(*named(load="string(load_date)")).agg(*totals)
+    ledger = {load: figures for load, *figures in loads.collect()}
+    if None in ledger:
+        raise ValueError(f"{ledger[None][0]} row(s) have no load_date")
+    return ledger
+
+
 class IncrementalTable(ABC):
     """A stored table that knows up to which load it is complete."""
 
@@ -46,8 +70,12 @@ class IncrementalTable(ABC):
         """The load up to which the table is complete, or None if it was never built."""
 
     @abstractmethod
-    def _fold_in(self, through: str, *new_rows: DataFrame) -> None:
-        """Add the rows loaded since ``last_load`` and record ``through`` as the last load."""
+    def ledger(self) -> Ledger:
+        """The count and checksum of every load that has been applied."""
+
+    @abstractmethod
+    def _fold_in(self, through: str, loads: Ledger, *new_rows: DataFrame) -> None:
+        """Add the rows of ``loads``, and record those and ``through`` as the last load."""
 
     def apply(self, through: str, *sources: DataFrame) -> None:
         """Apply, as one change, the rows loaded after ``last_load`` and up to ``through``.
@@ -56,14 +84,34 @@ class IncrementalTable(ABC):
         """
         after = self.last_load()
         if after is None or after < through:
-            period = f"{self._later_than(after)} AND load_date <= DATE {literal(through)}"
-            self._fold_in(through, *(rows.where(period) for rows in sources))
+            period = f"{self._later_than(after)} AND NOT ({self._later_than(through)})"
+            new_rows = [rows.where(f"{period} OR load_date IS NULL") for rows in sources]
+            self._fold_in(through, _ledger(*new_rows), *new_rows)
 
-    def catch_up(self, *sources: DataFrame) -> None:
-        """Apply the outstanding loads one by one, starting with the first unfinished one.
+    def verify(self, *sources: DataFrame, checksums: bool = True) -> None:
+        """Raise ``ChangedLoadError`` for the loads up to the last that are not as they were applied.
+
+        Loads that have left the sources altogether count as archived. Checksums take a scan of the
+        sources. Without them only ``load_date`` is read, which still shows added or removed rows.
+        """
+        if (last := self.last_load()) is None:
+            return
+        old_rows = (rows.where(f"NOT ({self._later_than(last)})") for rows in sources)
+        found, applied = _ledger(*old_rows, checksums=checksums), self.ledger()
+        figures = slice(None if checksums else 1)
+        changed = [load for load in found if found[load][figures] != applied.get(load, [])[figures]]
+        if changed:
+            raise ChangedLoadError(
+                f"Load(s) {', '.join(sorted(changed))} changed after being applied. "
+                "Deliver the rows under a new load_date, or rebuild into a new folder."
+            )
+
+    def catch_up(self, *sources: DataFrame, checksums: bool = True) -> None:
+        """``verify`` the applied loads, then apply the others one by one, oldest first.
 
         A table that does not exist yet is built from all loads at once.
         """
+        self.verify(*sources, checksums=checksums)
         after = self.last_load()
         loads = load_dates(*(rows.where(self._later_than(after)) for rows in sources))
         for load in loads if after else loads[-1:]:
@@ -77,49 +125,35 @@ class IncrementalTable(ABC):
 class IncrementalFulfillment(IncrementalTable):
     """Order fulfillment, with ``last_load_date``, from loads of orders and shipments.
 
-    Each line carries the mergeable summary of its order's parcels, so a new report is added to
-    that summary and no old report is read again. Parcels whose order is still to come wait in a
-    row that has a summary and no line. Rows are filed under the month they were loaded in, and as
-    shipments mostly name recent orders, a load rewrites only the last few months.
+    A load appends its order lines, and a mergeable summary of its parcels per order. It reads and
+    rewrites nothing older, however many lines its orders have. Reading gives each line the merged
+    summary of its order, so parcels that came first count once the order arrives.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = MonthlyTable(spark, folder, "coalesce(load_date, last_load_date)")
+        self._table = SegmentedTable(spark, folder, {"lines": None, "parcels": self._merged})
 
     def read(self) -> DataFrame:
-        return self._table.read().where("load_date IS NOT NULL").drop("parcels")
+        summary = named(**fulfillment.SHIPMENT_SUMMARY)
+        rollup = self._table.read("parcels").select(_ORDER, *summary, "reported")
+        rows = fulfillment.with_lateness(lookup(self._table.read("lines"), rollup, [_ORDER]))
+        return fulfillment.with_revenue(rows).selectExpr(
+            "* EXCEPT (reported)", "greatest(load_date, reported) AS last_load_date"
+        )
 
     def last_load(self) -> str | None:
-        return max(self._table.changes(), default=None)
-
-    def _fold_in(self, through: str, lines: DataFrame, reports: DataFrame) -> None:
-        parcels = fulfillment.parcels(reports, reported="load_date")
-        if not self._table.exists():
-            self._table.create(through, self._rows(lines, parcels))
-            return
+        return self._table.last_change()
 
-        ids = lines.select(_ORDER).union(parcels.select(_ORDER)).distinct()
-        lines, parcels, ids = materialize_all(lines, parcels, ids)
+    def ledger(self) -> Ledger:
+        return self._table.notes()
 
-        def updated(stored: DataFrame) -> DataFrame:
-            known_lines = stored.where("load_date IS NOT NULL").selectExpr(*lines.columns)
-            summaries = stored.where("parcels IS NOT NULL").select(_ORDER, "parcels.*").distinct()
-            return self._rows(lines.union(known_lines), parcels.unionByName(summaries))
-
-        self._table.merge(through, ids, _ORDER, updated)
+    def _fold_in(self, through: str, loads: Ledger, lines: DataFrame, reports: DataFrame) -> None:
+        parcels = fulfillment.parcels(reports, reported="load_date").dropna(subset=_ORDER)
+        self._table.commit(through, loads, lines=lines, parcels=parcels)
 
     @staticmethod
-    def _rows(lines: DataFrame, parcels: DataFrame) -> DataFrame:
-        summaries = (
-            parcels.where(f"{_ORDER} IS NOT NULL").groupBy(_ORDER).agg(*named(**_MERGED_PARCELS))
-        )
-        summary = f"struct({', '.join(_MERGED_PARCELS)})"
-        rollup = summaries.select(_ORDER, *named(**fulfillment.SHIPMENT_SUMMARY, parcels=summary))
-        waiting = rollup.join(lines.select(_ORDER).distinct(), _ORDER, "left_anti")
-        rows = lookup(lines, rollup, [_ORDER]).unionByName(waiting, allowMissingColumns=True)
-        return fulfillment.with_revenue(fulfillment.with_lateness(rows)).selectExpr(
-            "*", "greatest(load_date, parcels.reported) AS last_load_date"
-        )
+    def _merged(parcels: DataFrame) -> DataFrame:
+        return parcels.groupBy(_ORDER).agg(*named(**_MERGED_PARCELS))
 
 
 class IncrementalFunnel(IncrementalTable):
@@ -136,7 +170,7 @@ class IncrementalFunnel(IncrementalTable):
         self._spark = spark
         self._products, self._channels = products, channels
         self._visits = DatedLog(spark, f"{folder}/visits")
-        self._marks = f"{folder}/loads"
+        self._changes = VersionLog(spark, f"{folder}/loads")
         self.path = f"{folder}/rows"
 
     def read(self) -> DataFrame:
@@ -148,14 +182,17 @@ class IncrementalFunnel(IncrementalTable):
         )
 
     def last_load(self) -> str | None:
-        return max(self._loads(), default=None)
+        return self._state()["through"]
+
+    def ledger(self) -> Ledger:
+        return self._state()["loads"]
 
-    def _loads(self) -> list[str]:
-        marks = Location(self._spark, self._marks).names()
-        return [mark.removesuffix(".done") for mark in marks if mark.endswith(".done")]
+    def _state(self) -> dict:
+        latest = self._changes.latest()
+        return json.loads(self._changes.text(latest)) if latest else {"through": None, "loads": {}}
 
-    def _fold_in(self, through: str, events: DataFrame) -> None:
-        change = len(self._loads())
+    def _fold_in(self, through: str, loads: Ledger, events: DataFrame) -> None:
+        change = self._changes.latest()
         visits = self._visits.append_and_read(funnel.countable_visits(events), change)
         if change:
             known = self._visits.earlier_on_the_days_of(visits, change)
@@ -167,4 +204,4 @@ class IncrementalFunnel(IncrementalTable):
         )
         overwrite = overwrite_partitions if change else overwrite_all
         overwrite(days, self.path, "event_date")
-        Location(self._spark, f"{self._marks}/{through}.done").create_text("")
+        self._changes.append(json.dumps({"through": through, "loads": self.ledger() | loads}))

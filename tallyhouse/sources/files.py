@@ -9,7 +9,7 @@ class Location:
     """A path or URI, resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -29,6 +29,10 @@ class Location:
         """The URIs that match the path, taken as a glob pattern."""
         return [entry.getPath().toString() for entry in self._files.globStatus(self._path) or ()]
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -48,6 +52,27 @@ class Location:
             raise OSError(f"Could not create {self._path.toString()}")
 
 
+class VersionLog:
+    """Numbered small files in a folder, of which the latest says what a table consists of."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+
+    def latest(self) -> int:
+        """The number of the latest version, counted from one, or zero if there is none."""
+        names = Location(self._spark, self._folder).names()
+        return max((int(name) for name in names if name.isdecimal()), default=0)
+
+    def text(self, version: int) -> str:
+        return Location(self._spark, f"{self._folder}/{version}").read_text()
+
+    def append(self, text: str) -> int:
+        version = self.latest() + 1
+        Location(self._spark, f"{self._folder}/{version}").create_text(text)
+        return version
+
+
 class TemporaryFolder(Location):
     """A new folder that is removed on request, or else when the Spark application ends."""
 

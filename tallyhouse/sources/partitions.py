@@ -69,8 +69,3 @@ def overwrite_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Replace a whole folder and return the stored rows."""
     overwrite_all(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def empty_partition(table: DataFrame, path: str, column: str, date: str | None) -> None:
-    """Leave a partition of ``table`` without rows, which ``overwrite_partitions`` cannot do."""
-    overwrite_all(table.drop(column).limit(0), f"{path}/{partition_name(column, date)}")

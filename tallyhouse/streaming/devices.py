@@ -2,9 +2,9 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.sql import named
@@ -13,8 +13,8 @@ from tallyhouse.models.dimensions import DEVICE
 from tallyhouse.models.silver import clean_table
 from tallyhouse.operators.runs import merge_runs
 from tallyhouse.sources.dated_log import DatedLog
-from tallyhouse.sources.monthly_table import MonthlyTable
 from tallyhouse.sources.partitions import overwrite_all
+from tallyhouse.sources.segmented_table import SegmentedTable
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.totals import running_totals
 
@@ -47,10 +47,10 @@ class DeviceHealth(StreamJob):
 class CrashBursts(StreamJob):
     """Keeps the bursts in which a device crashed again and again within a short time.
 
-    Each distinct crash reaches the table once, and is merged with the stored runs that it lies
-    close to. A late crash can so extend a burst or join two. Lone crashes are stored as well,
-    because a late one may still turn them into a burst. ``gap`` is the longest pause within a
-    burst, and must be the same on every restart.
+    Each distinct crash reaches the table once, in the runs that its batch appends. Runs that lie
+    close together are merged on reading and in compaction, so a late crash can extend a burst or
+    join two. Lone crashes are stored as well, because a late one may still turn them into a burst.
+    ``gap`` is the longest pause within a burst, and must be the same on every restart.
     """
 
     gap: timedelta = timedelta(minutes=30)
@@ -62,26 +62,10 @@ class CrashBursts(StreamJob):
         log = DatedLog(self.spark, f"{self.folder}/crashes")
         dated = batch.dropna().distinct().selectExpr("*", "date(telemetry_ts_dt) AS event_date")
         arrived = log.append_and_read(dated, batch_id)
-        self._extend_runs(log.unseen(arrived, _CRASH, batch_id), batch_id)
-
-    def _extend_runs(self, crashes: DataFrame, batch_id: int) -> None:
-        spans = self._land(crashes).select(
+        spans = log.unseen(arrived, _CRASH, batch_id).select(
             DEVICE, *named(first_dt="telemetry_ts_dt", last_dt="telemetry_ts_dt", events="1L")
         )
-        table = self._table()
-        if not table.exists():
-            table.create(str(batch_id), merge_runs(spans, DEVICE, self.gap))
-            return
-        reach = spans.groupBy(F.col(DEVICE).alias("device")).agg(
-            (F.min("first_dt") - self.gap).alias("earliest"),
-            (F.max("last_dt") + self.gap).alias("latest"),
-        )
-        table.merge(
-            str(batch_id),
-            reach,
-            F.expr(f"{DEVICE} = device AND last_dt >= earliest AND first_dt <= latest"),
-            lambda nearby: merge_runs(nearby.unionByName(spans), DEVICE, self.gap),
-        )
+        self._table().commit(batch_id, rows=spans)
 
     def read(self, least_crashes: int = 2) -> DataFrame:
         runs = self._table().read().where(f"events >= {least_crashes}")
@@ -89,5 +73,6 @@ class CrashBursts(StreamJob):
             DEVICE, *named(first_crash_dt="first_dt", last_crash_dt="last_dt", crashes="events")
         )
 
-    def _table(self) -> MonthlyTable:
-        return MonthlyTable(self.spark, self.folder, "first_dt")
+    def _table(self) -> SegmentedTable:
+        merged = partial(merge_runs, key=DEVICE, gap=self.gap)
+        return SegmentedTable(self.spark, self.folder, {"rows": merged})

@@ -78,7 +78,7 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def _land(self, batch: DataFrame) -> DataFrame:
-        """Write down what a batch gave, so that using it twice does not compute it twice."""
+        """Write down what a batch gave. Even a replayed batch must run, to update the state."""
         path = f"{self.folder}/incoming"
         overwrite_all(batch, path)
         return self.spark.read.schema(batch.schema).parquet(path)

@@ -12,47 +12,51 @@ from tallyhouse.models.fulfillment import (
     with_revenue,
 )
 from tallyhouse.models.silver import clean_table
-from tallyhouse.sources.monthly_table import MonthlyTable
+from tallyhouse.sources.segmented_table import SegmentedTable
 from tallyhouse.streaming.job import StreamJob
 
 _KEY = "order_id_clean"
 _DELIVERY = ("carrier", "warehouse_id", "promised_dt", "actual_dt")
 
 
+def _latest(versions: DataFrame) -> DataFrame:
+    newest = named(row=f"max_by(struct(* EXCEPT ({_KEY})), batch)")
+    return versions.groupBy(_KEY).agg(*newest).select(_KEY, "row.*")
+
+
 class LateOrders(StreamJob):
     """Keeps one row per late order for customer care.
 
     The two streams are stacked and aggregated per order instead of joined. That keeps one state
     row per order, lets either side arrive first, and combines a hot order id before the shuffle.
-    Each batch passes on the orders that changed; those that are no longer late leave the list.
+    Each batch appends a new version of the changed orders that may ever have been late. The list
+    is the latest versions that are late, so a batch neither reads nor rewrites it.
     """
 
     def start(self, orders: DataFrame, shipments: DataFrame) -> StreamingQuery:
         lines = with_revenue(clean_table("fact_orders", orders)).select(_KEY, "revenue")
         reports = parcels(clean_table("fact_shipments", shipments))
         delivery = {name: SHIPMENT_SUMMARY[name] for name in _DELIVERY}
+        totals = named(
+            order_rows="count(revenue)", revenue="sum(revenue)", first_promise="min(promised_dt)"
+        )
         per_order = (
             lines.unionByName(reports, allowMissingColumns=True)
             .where(f"{_KEY} IS NOT NULL")
             .groupBy(_KEY)
-            .agg(*named(**MERGED_PARCELS, order_rows="count(revenue)", revenue="sum(revenue)"))
-            .select(_KEY, *named(**delivery), "order_rows", "revenue")
+            .agg(*named(**MERGED_PARCELS), *totals)
+            .select(_KEY, *named(**delivery), "order_rows", "revenue", "first_promise")
         )
         return self._run(per_order, "update", large_state=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self._land(with_lateness(batch).where("order_rows > 0 AND days_late IS NOT NULL"))
-        late = changed.where("is_late = 1").select(
-            _KEY, *_DELIVERY, "days_late", "order_rows", "revenue"
-        )
-        table = self._table()
-        if table.exists():
-            table.merge(str(batch_id), changed.select(_KEY), _KEY, lambda _: late)
-        else:
-            table.create(str(batch_id), late)
+        listable = batch.where("order_rows > 0 AND actual_dt > first_promise").drop("first_promise")
+        versions = self._land(listable.selectExpr("*", f"{batch_id}L AS batch"))
+        self._table().commit(batch_id, rows=versions)
 
     def read(self) -> DataFrame:
-        return self._table().read()
+        late = with_lateness(self._table().read()).where("is_late = 1")
+        return late.select(_KEY, *_DELIVERY, "days_late", "order_rows", "revenue")
 
-    def _table(self) -> MonthlyTable:
-        return MonthlyTable(self.spark, self.folder, "promised_dt")
+    def _table(self) -> SegmentedTable:
+        return SegmentedTable(self.spark, self.folder, {"rows": _latest})

@@ -3,14 +3,14 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.models.fulfillment import order_fulfillment
-from tallyhouse.plans.incremental import IncrementalFulfillment, IncrementalFunnel
-from tallyhouse.sources import monthly_table
-from tallyhouse.sources.monthly_table import MonthlyTable
-from tallyhouse.sources.partitions import empty_partition
-from tests.support import assert_same_rows, frame, silver, tuples
+from tallyhouse.plans.incremental import ChangedLoadError, IncrementalFulfillment, IncrementalFunnel
+from tallyhouse.sources.files import VersionLog
+from tallyhouse.sources.segmented_table import SegmentedTable
+from tests.support import assert_same_rows, silver, tuples
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2025, month, 1) for month in (1, 2, 3, 4))
 
@@ -21,27 +21,54 @@ def files_in(folder: str) -> set[Path]:
     return found
 
 
-def lose_a_partition(rows, path, column):
-    """Stand in for a stop between the removal of a partition and the arrival of its new files."""
-    empty_partition(rows, path, column, str(FEBRUARY))
+def stop_before_the_manifest(log, text):
     raise InterruptedError
 
 
-def test_a_merge_moves_deletes_and_leaves_other_months_alone(spark, tmp_path):
-    table = MonthlyTable(spark, str(tmp_path), "day")
-    rows = [("stays", JANUARY), ("moves", FEBRUARY), ("neighbour", MARCH), ("goes", None)]
-    table.create("first", frame(spark, "key string, day date", rows))
-    january = files_in(f"{table.path}/month={JANUARY}")
+def test_compaction_keeps_the_rows_and_bounds_the_segments(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("id").sum("amount").toDF("id", "amount").coalesce(1)
 
-    def a_month_later(matched):
-        return matched.dropna().selectExpr("key", "add_months(day, 1) AS day")
+    table = SegmentedTable(spark, str(tmp_path), {"rows": summed}, fan_in=3)
+    table.commit(0, rows=spark.range(20_000).selectExpr("id", "1L AS amount"))
+    first = files_in(f"{tmp_path}/rows/0")
+    for change in (1, 2, 2, 3, 1, 4, 5, 6, 7):
+        table.commit(change, rows=spark.range(2).selectExpr("id", "10L AS amount"))
+    assert dict(tuples(table.read().groupBy("amount").count())) == {1: 19_998, 71: 2}
+    assert files_in(f"{tmp_path}/rows/0") == first
+    assert len(list(tmp_path.glob("rows/*"))) <= 5
 
-    for _ in range(2):
-        table.merge(
-            "second", frame(spark, "key string", [("moves",), ("goes",)]), "key", a_month_later
-        )
-    assert_same_rows(table.read(), [("stays", JANUARY), ("moves", MARCH), ("neighbour", MARCH)])
-    assert files_in(f"{table.path}/month={JANUARY}") == january
+
+def test_a_load_for_a_hot_order_writes_only_its_own_rows(spark, tmp_path):
+    days = [JANUARY] * 50 + [FEBRUARY] * 50 + [MARCH]
+    orders = silver(spark, "fact_orders", *({"order_id": "hot", "load_date": d} for d in days))
+    report = {"source_row": 1, "order_id": "hot", "carrier": "C", "load_date": MARCH}
+    shipments = silver(spark, "fact_shipments", report)
+    table = IncrementalFulfillment(spark, str(tmp_path))
+    table.apply(str(FEBRUARY), orders, shipments)
+    before = files_in(str(tmp_path))
+    table.catch_up(orders, shipments)
+    after = files_in(str(tmp_path))
+    assert before < after and sum(pq.read_metadata(f).num_rows for f in after - before) == 2
+    assert tuples(table.read().groupBy("carrier").count()) == [("C", 101)]
+
+
+def test_a_load_that_changes_after_it_was_applied_is_named(spark, tmp_path):
+    def orders(*lines):
+        return silver(spark, "fact_orders", *({"order_id": o, "load_date": d} for o, d in lines))
+
+    table, shipments = IncrementalFulfillment(spark, str(tmp_path)), silver(spark, "fact_shipments")
+    first = ("A", FEBRUARY)
+    table.catch_up(orders(first), shipments)
+    for lines, checksums in [
+        ([first, ("same day", FEBRUARY)], False),
+        ([first, ("earlier day", JANUARY)], False),
+        ([("replaced", FEBRUARY)], True),
+    ]:
+        with pytest.raises(ChangedLoadError, match=str(lines[-1][1])):
+            table.catch_up(orders(*lines, ("C", MARCH)), shipments, checksums=checksums)
+    table.catch_up(orders(("C", MARCH)), shipments)
+    assert sorted(tuples(table.read(), "order_id")) == [("A",), ("C",)]
 
 
 def test_fulfillment_survives_a_stop_and_equals_a_rebuild(spark, tmp_path, monkeypatch):
@@ -62,7 +89,7 @@ def test_fulfillment_survives_a_stop_and_equals_a_rebuild(spark, tmp_path, monke
     table = IncrementalFulfillment(spark, str(tmp_path))
     table.apply(str(FEBRUARY), orders, shipments)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(monthly_table, "overwrite_partitions", lose_a_partition)
+        patch.setattr(VersionLog, "append", stop_before_the_manifest)
         table.catch_up(orders, shipments)
 
     restarted = IncrementalFulfillment(spark, str(tmp_path))
