@@ -4,13 +4,13 @@
 def exact_sum(value: str) -> str:
     """Sum doubles at their decimal value, so that ten times 0.1 is 1 in any order.
 
-    Whole millionths are summed apart from what is left over. Doubles add whole numbers without
-    error, so amounts of up to six places give an exact total up to nine billion. Finer or larger
-    amounts keep ordinary double precision. Unlike a decimal sum this cannot overflow, and it
-    costs no conversion per row.
+    Whole millionths are summed as decimals, so amounts of up to six places give an exact total,
+    however large it gets, which is then rounded once. Only what does not fit a 64-bit number of
+    millionths is summed as doubles. That way no value overflows, not even an infinite one.
     """
-    millionths = f"IF(abs({value}) >= 1e9, 0, rint({value} * 1e6))"
-    return f"(sum({millionths}) / 1e6 + sum({value} - {millionths} / 1e6))"
+    millionths = f"IF(abs({value}) < 9e12, rint({value} * 1e6), 0)"
+    whole = f"sum(CAST(bigint({millionths}) AS DECIMAL(19, 0))) * 0.000001BD"
+    return f"(double({whole}) + sum({value} - {millionths} / 1e6))"
 
 
 def _significant_digits(value: str) -> str:

@@ -3,6 +3,8 @@
 All times are ``timestamp_ntz``, so no result depends on the session's time zone.
 """
 
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from tallyhouse.functions.text import byte_at, padded_pattern
@@ -30,13 +32,55 @@ _ANY_LAYOUT = padded_pattern("|".join(_LAYOUTS))
 # One piece per layout. The groups of the layouts that did not match are empty.
 _YEAR_FIRST = "".join(("$1", "$2", "$6$4$3$4$5$7", "$11$9$10$9$8$12"))
 
-
-def parse_timestamp(text: str) -> str:
+_MONTH_NAMES = (
+    "january february march april may june july august september october november december"
+).split()
+# The fields that a further layout may use.
+_FIELDS = {
+    "yyyy": _YEAR,
+    "MMMM": "|".join(_MONTH_NAMES),
+    "MMM": "|".join(name[:3] for name in _MONTH_NAMES),
+    **dict.fromkeys(("M", "d", "H"), r"\d\d?"),
+    **dict.fromkeys(("MM", "dd", "HH"), r"\d\d"),
+    **dict.fromkeys(("mm", "ss"), r"[0-5]\d"),
+}
+
+
+def _in_layout(text: str, layout: str) -> str:
+    """Read text that has exactly this layout. Spark's own parser would raise on near misses."""
+    pattern, tokens = "", {}
+    for match in re.finditer(r"([A-Za-z])\1*|.", layout, re.DOTALL):
+        if match[0] in _FIELDS:
+            tokens[match[1]] = (match[0], len(tokens) + 1)
+            pattern += f"({_FIELDS[match[0]]})"
+        elif match[1]:
+            raise ValueError(f"The date layout {layout!r} may use only: {', '.join(_FIELDS)}")
+        else:
+            pattern += rf"\x{{{ord(match[0]):x}}}"
+    if not set("yMd") <= set(tokens):
+        raise ValueError(f"The date layout {layout!r} needs a year, a month and a day")
+    pattern = padded_pattern(f"(?i){pattern}")
+
+    def number(letter: str) -> str:
+        if letter not in tokens:
+            return "0"
+        token, group = tokens[letter]
+        found = f"regexp_extract({text}, {pattern}, {group})"
+        if token.startswith("MMM"):
+            return f"find_in_set(lower({found}), '{_FIELDS[token].replace('|', ',')}')"
+        return f"int({found})"
+
+    fields = ", ".join(map(number, "yMdHms"))
+    return f"IF({text} RLIKE {pattern}, try_make_timestamp_ntz({fields}), NULL)"
+
+
+def parse_timestamp(text: str, layouts: Sequence[str] = ()) -> str:
     """Read a date or time whose layout varies from row to row; give null if it is unreadable.
 
     Accepted dates are ``yyyy-M-d``, ``yyyy/M/d``, ``M/d/yyyy`` and ``M-d-yyyy`` (day first where
     month first is impossible), with an optional ``H:mm[:ss]``. ISO text may also have a ``T``, a
-    fraction and a zone. ``yyyy-M`` and ``yyyy/M`` mean the first of the month.
+    fraction and a zone. ``yyyy-M`` and ``yyyy/M`` mean the first of the month. Other text is
+    tried against ``layouts`` such as ``d MMM yyyy``, with English months in any case.
 
     The text is rewritten to ISO and cast once. Trying one format after another would make the
     JVM throw an exception for each miss. Most text is ``yyyy-MM-dd[ HH:mm:ss]`` already. Its
@@ -50,10 +94,12 @@ def parse_timestamp(text: str) -> str:
         f"AND contains(binary('0123456789'), {byte_at(text, -1)})"
     )
     rewritten = f"replace(regexp_replace({text}, {_ANY_LAYOUT}, '{_YEAR_FIRST}'), '/', '-')"
-    return (
+    usual = (
         f"try_cast(CASE WHEN {already_iso} THEN {text} "
         f"WHEN {text} RLIKE {_ANY_LAYOUT} THEN {rewritten} END AS TIMESTAMP_NTZ)"
     )
+    further = ", ".join(_in_layout(text, layout) for layout in layouts)
+    return f"coalesce({usual}, {further})" if further else usual
 
 
 def micros_between(start: str, end: str) -> str:

@@ -4,6 +4,10 @@ Cleaning keeps every row and every raw column. It appends ids as ``*_clean``, ti
 amounts as ``*_num`` and quality flags as ``is_*_bad``. Flagged values are not repaired.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.numbers import parse_currency, parse_number, parse_temperature
@@ -122,6 +126,15 @@ RULES: dict[str, tuple[Rule, ...]] = {
 }
 
 
-def clean_table(table: str, raw: DataFrame) -> DataFrame:
-    """The silver form of a raw table. A table without rules passes through, whatever its schema."""
-    return apply_rules(raw, RULES.get(table, ()), table)
+def clean_table(table: str, raw: DataFrame, date_layouts: Sequence[str] = ()) -> DataFrame:
+    """The silver form of a raw table. A table without rules passes through, whatever its schema.
+
+    Every date column also accepts the ``date_layouts``; see ``parse_timestamp``.
+    """
+
+    def adapted(rule: Rule) -> Rule:
+        if isinstance(rule, Read) and rule.reader is parse_timestamp:
+            return replace(rule, reader=partial(parse_timestamp, layouts=date_layouts))
+        return rule
+
+    return apply_rules(raw, [adapted(rule) for rule in RULES.get(table, ())], table)

@@ -187,6 +187,27 @@ def test_exact_sums_ignore_partitioning_and_keep_extreme_values(spark):
     assert dict(tuples(totals)) == {name: total for name, (_, total) in groups.items()}
 
 
+@pytest.mark.parametrize("partitions", [1, 7, 64])
+def test_equal_totals_of_trillions_tie(spark, partitions):
+    price = "IF(id % 4 = 0, 29999999.97D, 9999999.99D) AS value"
+    amounts = spark.range(0, 400_000, numPartitions=partitions).selectExpr("id % 4 = 0 AS k", price)
+    totals = amounts.groupBy("k").agg(*named(total=exact_sum("value")))
+    assert tuples(totals, "total") == [(2_999_999_997_000.0,)] * 2
+
+
+def test_further_date_layouts_are_read_only_on_request(spark):
+    day, layouts = datetime(2025, 3, 9), ["d MMM yyyy", "MMMM d, yyyy", "yyyy.MM.dd HH:mm"]
+    readable = {" 9 mAR 2025\u00a0": day, "MARCH 09, 2025": day}
+    readable["2025.03.09 02:30"] = day + timedelta(hours=2.5)
+    unreadable = ["30 Feb 2025", "9 March 2025", "9 Mar 2025 noon", "2025x03x09 02:30", None]
+    texts = frame(spark, "text string", zip([*readable, *unreadable]))
+    read = texts.selectExpr("text", parse_timestamp("text", layouts), parse_timestamp("text"))
+    assert tuples(read) == [(text, readable.get(text), None) for text in [*readable, *unreadable]]
+    for layout in ("MMM yyyy", "EEE d MMM yyyy"):
+        with pytest.raises(ValueError, match=layout):
+            parse_timestamp("text", [layout])
+
+
 def test_fingerprints_tell_apart_where_a_null_is(spark):
     rows = [("a", None), (None, "a"), ("", "a"), ("a", ""), (None, None), ("a", None)]
     hashes = frame(spark, "x string, y string", rows).selectExpr(*fingerprint(["x", "y"]))
