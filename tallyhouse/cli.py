@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import MissingColumnError
 from tallyhouse.plans import controls, reports, warehouse_jobs
-from tallyhouse.plans.incremental import IncrementalFulfillment, IncrementalFunnel
+from tallyhouse.plans.incremental import ChangedLoadError, IncrementalFulfillment, IncrementalFunnel
 from tallyhouse.plans.layers import GOLD_MODELS, MARTS, Layers
+from tallyhouse.runtime import scratch_scope
 from tallyhouse.sources.csv import NULL_TOKENS, write_csv
 from tallyhouse.sources.schemas import MANIFEST
 from tallyhouse.sources.warehouse import Warehouse
@@ -45,25 +46,55 @@ def available_reports() -> dict[str, Report]:
     return dict(sorted(found.items()))
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.prefix)
+
+
+def _delivery(spark: SparkSession, args: argparse.Namespace) -> tuple:
+    """The arguments that all loading jobs begin with."""
+    return _warehouse(spark, args), args.sources, args.tables, (*NULL_TOKENS, *args.null_token)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load CSV sources into the raw layer only, and profile their columns."""
-    warehouse = Warehouse(spark, args.warehouse, args.prefix)
+    delivery = _delivery(spark, args)
     if args.infer_types:
-        inferred = warehouse_jobs.load_inferred(warehouse, args.sources, args.tables)
-        return controls.inferred_columns(spark, inferred)
-    return controls.raw_columns(warehouse_jobs.load_raw(warehouse, args.sources, args.tables))
+        return controls.inferred_columns(spark, warehouse_jobs.load_inferred(*delivery))
+    return controls.raw_columns(warehouse_jobs.load_raw(*delivery, args.strict))
+
+
+def _silver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Clean a warehouse's raw tables into its silver layer, and count the flagged rows."""
+    warehouse = _warehouse(spark, args)
+    tables = args.tables or warehouse.tables("raw") or MANIFEST
+    stored = warehouse_jobs.build_silver(warehouse, tables, date_layouts=args.date_layout)
+    return controls.silver_flags(stored)
+
+
+def _gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build a warehouse's gold tables from its silver layer."""
+    return controls.gold_totals(warehouse_jobs.build_gold(_warehouse(spark, args), args.tables))
+
+
+def _refill_funnel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Refill a warehouse's gold funnel with plain event counts."""
+    return warehouse_jobs.refill_funnel_with_events(_warehouse(spark, args))
+
+
+def _totals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the control totals of all tables in a warehouse."""
+    return warehouse_jobs.stored_totals(_warehouse(spark, args))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the raw, silver and gold layers from CSV sources."""
-    warehouse = Warehouse(spark, args.warehouse, args.prefix)
-    tokens = (*NULL_TOKENS, *args.null_token)
-    return warehouse_jobs.refresh(warehouse, args.sources, args.tables, tokens, not args.splittable)
+    options = (args.strict, args.infer_types, args.date_layout)
+    return warehouse_jobs.refresh(*_delivery(spark, args), *options)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the mart views and check them, or run a SQL statement over them."""
-    warehouse = Warehouse(spark, args.warehouse, args.prefix)
+    warehouse = _warehouse(spark, args)
     warehouse.attach_stored_tables()
     views = warehouse_jobs.publish_marts(warehouse, args.marts)
     return spark.sql(args.sql) if args.sql else controls.view_totals(views)
@@ -77,14 +108,15 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a named report."""
+    """Run a named report. It changes nothing in the data folder."""
     return available_reports()[args.name](spark, args.data)
 
 
 def _update_fulfillment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply the outstanding loads to an incremental order fulfillment table."""
     table = IncrementalFulfillment(spark, args.folder)
-    table.catch_up(*Layers(spark, args.data).tables(*GOLD_MODELS["order_fulfillment"].inputs))
+    sources = Layers(spark, args.data).tables(*GOLD_MODELS["order_fulfillment"].inputs)
+    table.catch_up(*sources, checksums=not args.counts_only)
     return table.read()
 
 
@@ -92,7 +124,7 @@ def _update_funnel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the days of an incremental funnel table that the outstanding loads touch."""
     events, *dimensions = Layers(spark, args.data).tables(*GOLD_MODELS["funnel_daily"].inputs)
     table = IncrementalFunnel(spark, args.folder, *dimensions)
-    table.catch_up(events)
+    table.catch_up(events, checksums=not args.counts_only)
     return table.read()
 
 
@@ -133,22 +165,31 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     load = command("load", _load, "sources", "warehouse")
-    load.add_argument("--infer-types", action="store_true", help="ignore the declared schemas")
     refresh = command("refresh", _refresh, "sources", "warehouse")
     for sub in (load, refresh):
         sub.add_argument("--tables", nargs="+", default=MANIFEST, help="the sources to expect")
-    refresh.add_argument("--null-token", action="append", default=[], help="also load as null")
-    refresh.add_argument("--splittable", action="store_true", help="no field holds a line break")
+        sub.add_argument("--null-token", action="append", default=[], help="also load as null")
+        sub.add_argument("--infer-types", action="store_true", help="ignore the declared types")
+        sub.add_argument("--strict", action="store_true", help="fail on a value of the wrong type")
+    silver = command("silver", _silver, "warehouse")
+    silver.add_argument("--tables", nargs="+", help="default: all raw tables")
+    for sub in (refresh, silver):
+        sub.add_argument("--date-layout", action="append", default=[], help='e.g. "d MMM yyyy"')
+    gold = command("gold", _gold, "warehouse")
+    gold.add_argument("--tables", nargs="+", choices=GOLD_MODELS, default=list(GOLD_MODELS))
+    refill = command("refill-funnel", _refill_funnel, "warehouse")
+    totals = command("totals", _totals, "warehouse")
     publish = command("publish", _publish, "warehouse")
     publish.add_argument("--marts", nargs="+", choices=MARTS, default=list(MARTS))
     publish.add_argument("--sql", help="statement to run once the views exist")
-    for sub in (load, refresh, publish):
+    for sub in (load, refresh, silver, gold, refill, totals, publish):
         sub.add_argument("--prefix", default="", help="prefix of the catalog namespaces")
     export = command("export", _export, "data", "folder")
     export.add_argument("--marts", nargs="+", choices=MARTS, default=warehouse_jobs.EXPORTED_MARTS)
     command("report", _report, "data", names=list(available_reports()))
-    command("update-fulfillment", _update_fulfillment, "data", "folder")
-    command("update-funnel", _update_funnel, "data", "folder")
+    for name, run in (("fulfillment", _update_fulfillment), ("funnel", _update_funnel)):
+        update = command(f"update-{name}", run, "data", "folder")
+        update.add_argument("--counts-only", action="store_true", help="no checksums of old loads")
     stream = command("stream", _stream, "feeds", "folder", names=list(_STREAMS))
     stream.add_argument("--data", help=f"for the static tables: {places['data']}")
     stream.add_argument("--every", help='keep running at an interval such as "5 minutes"')
@@ -165,13 +206,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    try:
-        result = args.run(SparkSession.builder.appName("tallyhouse").getOrCreate(), args)
-    except (FileNotFoundError, MissingColumnError) as problem:
-        raise SystemExit(f"tallyhouse: {problem}") from None
-    if args.output is None:
-        result.show(args.show, truncate=False)
-    elif args.format == "csv":
-        write_csv(result, args.output, mode="errorifexists")
-    else:
-        result.write.parquet(args.output)
+    spark = SparkSession.builder.appName("tallyhouse").getOrCreate()
+    with scratch_scope(spark):
+        try:
+            result = args.run(spark, args)
+        except (ChangedLoadError, FileNotFoundError, MissingColumnError) as problem:
+            raise SystemExit(f"tallyhouse: {problem}") from None
+        if args.output is None:
+            result.show(args.show, truncate=False)
+        elif args.format == "csv":
+            write_csv(result, args.output, mode="errorifexists")
+        else:
+            result.write.parquet(args.output)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import identifier, literal, named
+from tallyhouse.models.silver import RULES
 from tallyhouse.operators.cleaning import flag_columns
 from tallyhouse.operators.profile import (
     column_profile,
@@ -84,6 +85,34 @@ def added_columns(raw: Tables, silver: Tables) -> DataFrame:
     return per_table(silver, filled)
 
 
+def source_columns(silver: Tables) -> DataFrame:
+    """The stored type and nulls of every source column, to sign off a new source.
+
+    A date column also gets the number of rows whose date was read, and the sum of their days since
+    1970, which changes if day and month are mixed up.
+    """
+
+    def described(table: str, rows: DataFrame) -> DataFrame:
+        rules = RULES.get(table, ())
+        times = {rule.source: rule.target for rule in rules if rule.target.endswith("_dt")}
+
+        def summary(name: str, kind: str) -> dict[str, str]:
+            day = f"unix_date(date({times[name]}))" if name in times else None
+            return {
+                "column_name": literal(name),
+                "stored_type": literal(kind),
+                "row_count": "count(*)",
+                "null_count": f"count_if({identifier(name)} IS NULL)",
+                "dated_rows": f"count({day})" if day else "bigint(NULL)",
+                "day_total": f"coalesce(sum({day}), 0)" if day else "bigint(NULL)",
+            }
+
+        sourced = rows.drop(*(rule.target for rule in rules)) if rules else rows
+        return summary_rows(rows, [summary(*column) for column in sourced.dtypes])
+
+    return per_table(silver, described)
+
+
 def gold_totals(tables: Tables) -> DataFrame:
     """Rows, undated rows and the control total of each gold table."""
 
@@ -105,10 +134,11 @@ def refresh_totals(raw: Tables, silver: Tables, gold: Tables) -> DataFrame:
         any_flag = " OR ".join(f"{identifier(name)} = 1" for name in flag_columns(rows))
         return _totals(rows, control_total=f"count_if({any_flag})" if any_flag else "0L")
 
-    layers = {
-        "raw": per_table(raw, lambda _, rows: _totals(rows, control_total=null_cells(rows))),
-        "silver": per_table(silver, flagged_rows),
-    }
+    layers = {}
+    if raw:
+        layers["raw"] = per_table(raw, lambda _, t: _totals(t, control_total=null_cells(t)))
+    if silver:
+        layers["silver"] = per_table(silver, flagged_rows)
     if gold:
         layers["gold"] = gold_totals(gold).drop("undated_rows")
     return union_all(rows.selectExpr(f"'{name}' AS layer", "*") for name, rows in layers.items())

@@ -21,7 +21,7 @@ from tallyhouse.models.silver import clean_table
 from tallyhouse.runtime import for_each
 from tallyhouse.sources.csv import read_source
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.schemas import MANIFEST
+from tallyhouse.sources.schemas import MANIFEST, SIDE_TABLES
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -44,6 +44,9 @@ GOLD_MODELS = {
     ),
 }
 
+# The note on a gold funnel that has been refilled, and no longer holds what its model builds.
+EVENT_COUNTS = "plain event counts"
+
 # A mart's parameters are named after the silver and gold tables that it reads.
 MARTS: dict[str, SqlModel] = {
     "kpi_daily": sales.kpi_daily,
@@ -67,7 +70,8 @@ class Layers:
 
     The folder is either a warehouse location or holds raw tables as ``<table>.parquet`` or
     ``<table>.csv``. A stored table is read. Any other is derived from the layer below within the
-    same query, so Spark scans and cleans only the columns that the result needs.
+    same query, so Spark scans and cleans only the columns that the result needs. The strict funnel
+    is also derived while gold holds plain event counts in its place.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -78,9 +82,10 @@ class Layers:
         self._known: dict[str, DataFrame] = {}
 
     def _stored_path(self, layer: str, table: str) -> str | None:
-        if layer in self._entries and self._warehouse.holds(layer, table):
-            return self._warehouse.path(layer, table)
-        return None
+        if layer not in self._entries or not self._warehouse.holds(layer, table):
+            return None
+        refilled = self._warehouse.note(layer, table) == EVENT_COUNTS
+        return None if refilled else self._warehouse.path(layer, table)
 
     def raw_path(self, table: str) -> str | None:
         """Where a raw table lies, or None if the folder does not have it."""
@@ -90,8 +95,8 @@ class Layers:
         return self._stored_path("raw", table)
 
     def source_tables(self) -> list[str]:
-        """The tables of the manifest that the folder has."""
-        return [table for table in MANIFEST if self.raw_path(table)]
+        """The tables that the folder must have, and the side tables that it does have."""
+        return [table for table in MANIFEST if table not in SIDE_TABLES or self.raw_path(table)]
 
     def raw(self, table: str) -> DataFrame:
         path = self.raw_path(table)

@@ -3,6 +3,8 @@
 Each writes to the given warehouse, or to a temporary one if none is given.
 """
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import controls, warehouse_jobs
@@ -16,17 +18,13 @@ Target = Warehouse | None
 _BEFORE_ANY_LOAD = "0000-01-01"
 
 
-def _store(spark: SparkSession, data_dir: str, table: str, warehouse: Target) -> DataFrame:
-    rows = Layers(spark, data_dir).derive(table)
-    return (warehouse or Warehouse.temporary(spark)).replace(layer_of(table), table, rows)
+def _target(spark: SparkSession, warehouse: Target) -> AbstractContextManager[Warehouse]:
+    return nullcontext(warehouse) if warehouse else Warehouse.temporary(spark)
 
 
-def _with_silver(
-    spark: SparkSession, data_dir: str, tables: set[str], warehouse: Target
-) -> Warehouse:
-    warehouse = warehouse or Warehouse.temporary(spark)
-    warehouse_jobs.build_silver(warehouse, sorted(tables), Layers(spark, data_dir).raw)
-    return warehouse
+def _store(spark: SparkSession, data_dir: str, table: str, warehouse: Target) -> DataFrame:
+    with _target(spark, warehouse) as target:
+        return target.replace(layer_of(table), table, Layers(spark, data_dir).derive(table))
 
 
 def silver_product(spark: SparkSession, data_dir: str, warehouse: Target = None) -> DataFrame:
@@ -91,34 +89,37 @@ def device_health_daily(spark: SparkSession, data_dir: str, warehouse: Target =
 
 def funnel_daily_rebuild(spark: SparkSession, data_dir: str, warehouse: Target = None) -> DataFrame:
     """Refill the gold funnel with plain event counts, building the strict one first if absent."""
-    warehouse = warehouse or Warehouse.temporary(spark)
     layers = Layers(spark, data_dir)
-    if not warehouse.holds("gold", "funnel_daily"):
-        warehouse.replace("gold", "funnel_daily", layers.derive("funnel_daily"))
-    return warehouse_jobs.refill_funnel_with_events(warehouse, layers.table)
+    with _target(spark, warehouse) as target:
+        if not target.holds("gold", "funnel_daily"):
+            target.replace("gold", "funnel_daily", layers.derive("funnel_daily"))
+        return warehouse_jobs.refill_funnel_with_events(target, layers.table)
 
 
 def silver_layer_build(spark: SparkSession, data_dir: str, warehouse: Target = None) -> DataFrame:
     """Store the silver form of every source table and count the rows that each flag marks."""
     layers = Layers(spark, data_dir)
-    warehouse = warehouse or Warehouse.temporary(spark)
-    stored = warehouse_jobs.build_silver(warehouse, layers.source_tables(), layers.raw)
+    with _target(spark, warehouse) as target:
+        stored = warehouse_jobs.build_silver(target, layers.source_tables(), layers.raw)
     return controls.silver_flags(stored)
 
 
 def gold_layer_build(spark: SparkSession, data_dir: str, warehouse: Target = None) -> DataFrame:
     """Store the gold tables and the silver tables behind them, and report control totals."""
     inputs = {table for model in GOLD_MODELS.values() for table in model.inputs}
-    warehouse = _with_silver(spark, data_dir, inputs, warehouse)
-    return controls.gold_totals(warehouse_jobs.build_gold(warehouse))
+    with _target(spark, warehouse) as target:
+        warehouse_jobs.build_silver(target, sorted(inputs), Layers(spark, data_dir).raw)
+        return controls.gold_totals(warehouse_jobs.build_gold(target))
 
 
 def mart_views_publish(spark: SparkSession, data_dir: str, warehouse: Target = None) -> DataFrame:
     """Store what the dashboard views read, publish them, and check each by querying it."""
     inputs = {t for model in (*GOLD_MODELS.values(), *MARTS.values()) for t in model.inputs}
-    warehouse = _with_silver(spark, data_dir, inputs - set(GOLD_MODELS), warehouse)
-    warehouse_jobs.build_gold(warehouse)
-    return controls.view_totals(warehouse_jobs.publish_marts(warehouse))
+    silver = sorted(inputs - set(GOLD_MODELS))
+    with _target(spark, warehouse) as target:
+        warehouse_jobs.build_silver(target, silver, Layers(spark, data_dir).raw)
+        warehouse_jobs.build_gold(target)
+        return controls.view_totals(warehouse_jobs.publish_marts(target))
 
 
 def mart_csv_export(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:

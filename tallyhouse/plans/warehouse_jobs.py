@@ -1,9 +1,11 @@
 """The batch jobs that fill the warehouse: CSV to raw to silver to gold, then views and exports.
 
-Every job replaces its tables outright, so running it again, or after a stop, is always safe. It
-returns the tables as stored; ``controls`` turns them into control totals.
+Every job can run alone on a standing warehouse. It replaces its own tables outright, and leaves them
+as they were if it fails, so running it again is always safe. It returns the tables as stored;
+``controls`` turns them into control totals.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
@@ -12,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.models.funnel import event_funnel
 from tallyhouse.models.silver import clean_table
 from tallyhouse.plans import controls
-from tallyhouse.plans.layers import GOLD_MODELS, MARTS, layer_of
-from tallyhouse.runtime import COMPILABLE_STAGES, for_each, session_settings
+from tallyhouse.plans.layers import EVENT_COUNTS, GOLD_MODELS, MARTS, layer_of
+from tallyhouse.runtime import for_each, scratch_scope
 from tallyhouse.sources.csv import NULL_TOKENS, locate_sources, read_csv, read_source, write_csv
 from tallyhouse.sources.inference import InferredTable, read_inferred_source
-from tallyhouse.sources.schemas import MANIFEST
+from tallyhouse.sources.schemas import MANIFEST, SCHEMAS
 from tallyhouse.sources.warehouse import Warehouse
 
 Tables = dict[str, DataFrame]
@@ -24,10 +26,7 @@ TableReader = Callable[[str], DataFrame]
 
 EXPORTED_MARTS = ("sales_mix", "shipping_sla", "forecast_accuracy", "data_health")
 
-
-def _replace_all(warehouse: Warehouse, layer: str, tables: Tables) -> Tables:
-    with session_settings(warehouse.spark, COMPILABLE_STAGES):
-        return for_each(warehouse.spark, tables, lambda t: warehouse.replace(layer, t, tables[t]))
+_log = logging.getLogger(__name__)
 
 
 def load_raw(
@@ -35,39 +34,58 @@ def load_raw(
     source_dir: str,
     manifest: Iterable[str] = MANIFEST,
     null_tokens: Sequence[str] = NULL_TOKENS,
-    multiline: bool = True,
+    strict: bool = False,
 ) -> Tables:
-    """Load the manifest's CSV sources as raw tables. Nothing is written if one is missing."""
+    """Load the manifest's CSV sources as raw tables, in inferred types where none are declared.
+
+    Nothing is written if a source is missing or its header lacks a required column. A value that
+    breaks its declared type is loaded as missing, or with ``strict`` fails the whole load.
+    """
     spark = warehouse.spark
     paths = locate_sources(spark, source_dir, manifest)
-    sources = for_each(
-        spark, paths, lambda table: read_source(spark, paths[table], table, null_tokens, multiline)
-    )
-    warehouse.create_namespaces()
-    return _replace_all(warehouse, "raw", sources)
+
+    def read(table: str) -> DataFrame:
+        if table in SCHEMAS:
+            return read_source(spark, paths[table], table, null_tokens, strict)
+        return read_inferred_source(spark, paths[table], table, null_tokens).rows
+
+    with scratch_scope(spark):
+        sources = for_each(spark, paths, read)
+        warehouse.create_namespaces()
+        return warehouse.replace_all("raw", sources)
 
 
 def load_inferred(
-    warehouse: Warehouse, source_dir: str, manifest: Iterable[str] = MANIFEST
+    warehouse: Warehouse,
+    source_dir: str,
+    manifest: Iterable[str] = MANIFEST,
+    null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> dict[str, InferredTable]:
-    """Like ``load_raw``, but with each column's type chosen from its contents."""
+    """Like ``load_raw``, but with every column's type chosen from its contents."""
     spark = warehouse.spark
     paths = locate_sources(spark, source_dir, manifest)
-    inferred = for_each(spark, paths, lambda t: read_inferred_source(spark, paths[t], t))
-    stored = _replace_all(warehouse, "raw", {name: table.rows for name, table in inferred.items()})
+    with scratch_scope(spark):
+        inferred = for_each(
+            spark, paths, lambda name: read_inferred_source(spark, paths[name], name, null_tokens)
+        )
+        stored = warehouse.replace_all("raw", {name: t.rows for name, t in inferred.items()})
     return {name: table._replace(rows=stored[name]) for name, table in inferred.items()}
 
 
 def build_silver(
-    warehouse: Warehouse, tables: Iterable[str] = MANIFEST, read_raw: TableReader | None = None
+    warehouse: Warehouse,
+    tables: Iterable[str] = MANIFEST,
+    read_raw: TableReader | None = None,
+    date_layouts: Sequence[str] = (),
 ) -> Tables:
     """Clean raw tables into the silver layer. Nothing is written if a required column is absent.
 
     ``read_raw`` gives a raw table by name, by default from the warehouse's own raw layer.
+    ``date_layouts``, such as ``d MMM yyyy``, are accepted beside the usual ones.
     """
     read_raw = read_raw or partial(warehouse.table, "raw")
-    cleaned = for_each(warehouse.spark, tables, lambda table: clean_table(table, read_raw(table)))
-    return _replace_all(warehouse, "silver", cleaned)
+    cleaned = for_each(warehouse.spark, tables, lambda t: clean_table(t, read_raw(t), date_layouts))
+    return warehouse.replace_all("silver", cleaned)
 
 
 def build_gold(warehouse: Warehouse, tables: Iterable[str] = tuple(GOLD_MODELS)) -> Tables:
@@ -77,7 +95,7 @@ def build_gold(warehouse: Warehouse, tables: Iterable[str] = tuple(GOLD_MODELS))
         model = GOLD_MODELS[table]
         return model.build(*(warehouse.table("silver", name) for name in model.inputs))
 
-    return _replace_all(warehouse, "gold", for_each(warehouse.spark, tables, plan))
+    return warehouse.replace_all("gold", for_each(warehouse.spark, tables, plan))
 
 
 def refresh(
@@ -85,15 +103,40 @@ def refresh(
     source_dir: str,
     manifest: Iterable[str] = MANIFEST,
     null_tokens: Sequence[str] = NULL_TOKENS,
-    multiline: bool = True,
+    strict: bool = False,
+    infer_types: bool = False,
+    date_layouts: Sequence[str] = (),
 ) -> DataFrame:
-    """Rebuild the raw, silver and gold layers from CSV sources and return their control totals."""
-    raw = load_raw(warehouse, source_dir, manifest, null_tokens, multiline)
-    silver = build_silver(warehouse, raw)
-    gold = build_gold(
-        warehouse, [name for name, model in GOLD_MODELS.items() if set(model.inputs) <= set(raw)]
-    )
-    return controls.refresh_totals(raw, silver, gold)
+    """Rebuild the raw, silver and gold layers from CSV sources and return their control totals.
+
+    Every gold table that reads a source of the manifest is rebuilt, with its other inputs as they
+    are stored. A warning names one that lacks an input.
+    """
+    if infer_types:
+        inferred = load_inferred(warehouse, source_dir, manifest, null_tokens)
+        raw = {name: table.rows for name, table in inferred.items()}
+    else:
+        raw = load_raw(warehouse, source_dir, manifest, null_tokens, strict)
+    silver = build_silver(warehouse, raw, raw.get, date_layouts)
+    affected = []
+    for name, model in GOLD_MODELS.items():
+        lacking = [t for t in model.inputs if t not in raw and not warehouse.holds("silver", t)]
+        if lacking:
+            _log.warning("gold.%s is not built without %s", name, ", ".join(lacking))
+        elif raw.keys() & model.inputs:
+            affected.append(name)
+    return controls.refresh_totals(raw, silver, build_gold(warehouse, affected))
+
+
+def stored_totals(warehouse: Warehouse) -> DataFrame:
+    """The control totals of all raw, silver and gold tables that a warehouse holds."""
+    layers = [
+        for_each(warehouse.spark, warehouse.tables(layer), partial(warehouse.table, layer))
+        for layer in ("raw", "silver", "gold")
+    ]
+    if not any(layers):
+        raise FileNotFoundError(f"No table has been built in {warehouse.location}")
+    return controls.refresh_totals(*layers)
 
 
 def refill_funnel_with_events(
@@ -105,7 +148,7 @@ def refill_funnel_with_events(
     """
     read_silver = read_silver or partial(warehouse.table, "silver")
     inputs = map(read_silver, GOLD_MODELS["funnel_daily"].inputs)
-    return warehouse.refill("gold", "funnel_daily", event_funnel(*inputs))
+    return warehouse.refill("gold", "funnel_daily", event_funnel(*inputs), EVENT_COUNTS)
 
 
 def publish_marts(warehouse: Warehouse, marts: Iterable[str] = tuple(MARTS)) -> Tables:

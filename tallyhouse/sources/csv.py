@@ -1,13 +1,17 @@
 """CSV extracts in and out: UTF-8, comma-separated, with a header and doubled quotes."""
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import identifier, literal
+from tallyhouse.operators.cleaning import require_columns
+from tallyhouse.sources.csv_records import split_records
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.schemas import POSITION_COLUMNS, column_types
+from tallyhouse.sources.schemas import POSITION_COLUMNS, REQUIRED_COLUMNS, column_types
 
 # The usual spellings of a missing value in exported data, matched exactly. "NA" is not among
 # them, because it is the code of a sales region.
@@ -44,6 +48,8 @@ _POSITION = (
     "monotonically_increasing_id() AS row)"
 )
 
+_log = logging.getLogger(__name__)
+
 
 def locate_sources(spark: SparkSession, folder: str, manifest: Iterable[str]) -> dict[str, str]:
     """Find each table's source, a file or folder named ``<table>.csv`` or ``<table>``.
@@ -58,27 +64,38 @@ def locate_sources(spark: SparkSession, folder: str, manifest: Iterable[str]) ->
     return {table: f"{folder}/{entry}" for table, entry in entries.items()}
 
 
+def _has_large_files(spark: SparkSession, path: str) -> bool:
+    """Whether any file is more than one task should read."""
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if Location(spark, path).size() <= limit:
+        return False
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where(F.col("length") > limit).select("length").isEmpty()
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    position_column: str | None = None,
 ) -> DataFrame:
     """Read CSV files with the given schema, or as text with the header's column names.
 
-    Every file's header must agree, and a row with the wrong number of fields stops the job. A file
-    whose fields may hold line breaks cannot be split, so deliver large tables as many files, or
-    pass ``multiline=False`` if no field holds one.
+    Every file's header must agree, and a row with the wrong number of fields stops the job. Any
+    field may hold line breaks, and large files are still read by many tasks. If the files have no
+    ``position_column``, one is added that sorts the rows in file order.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    return reader.csv(path, schema=schema, mode="FAILFAST")
-
-
-def with_position(rows: DataFrame, column: str) -> DataFrame:
-    """Give rows fresh from a file source a ``column`` that sorts them in file order.
-
-    A source that already has the column keeps its own.
-    """
-    if column in rows.columns:
-        return rows
-    return rows.selectExpr("*", f"{_POSITION} AS {identifier(column)}")
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    rows = reader.csv(path, schema=schema, mode="FAILFAST")
+    added = [name for name in [position_column] if name and name not in rows.columns]
+    if _has_large_files(spark, path):
+        if (records := split_records(spark, path)) is not None:
+            options = {key: str(value) for key, value in _DIALECT.items() if key != "header"}
+            fields = F.from_csv("record", rows.schema.toDDL(), options | {"mode": "FAILFAST"})
+            parsed = records.select(fields.alias("fields"), "position")
+            return parsed.select("fields.*", *(parsed["position"].alias(name) for name in added))
+        _log.warning("%s has stray quotes or unusual headers, so each file gets one task", path)
+    return rows.select("*", *(F.expr(_POSITION).alias(name) for name in added))
 
 
 def without_null_tokens(rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
@@ -95,12 +112,14 @@ def without_null_tokens(rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS) ->
     )
 
 
-def with_declared_types(rows: DataFrame, types: Mapping[str, str], table: str) -> DataFrame:
+def with_declared_types(
+    rows: DataFrame, types: Mapping[str, str], table: str, strict: bool = False
+) -> DataFrame:
     """Cast text columns to their declared types.
 
-    A value that does not fit stops the job, naming the table, the column and the value, instead
-    of being lost as a null. ``12.0`` passes as an integer, since exporters write whole numbers
-    that way in columns with gaps.
+    A value that does not fit is missing. With ``strict`` it stops the job instead, naming the
+    table, the column and the value. ``12.0`` passes as an integer, since exporters write whole
+    numbers that way in columns with gaps.
     """
     text_columns = {name for name, kind in rows.dtypes if kind == "string"}
 
@@ -112,7 +131,7 @@ def with_declared_types(rows: DataFrame, types: Mapping[str, str], table: str) -
         attempts = (
             f"try_cast({text} AS {types[name]})",
             rf"try_cast(regexp_replace({text}, r'(?<=\d)\.0*$', '') AS {types[name]})",
-            f"raise_error({complaint} || {text})",
+            f"raise_error({complaint} || {text})" if strict else "NULL",
         )
         return f"IF({text} IS NULL, NULL, coalesce({', '.join(attempts)})) AS {text}"
 
@@ -120,16 +139,14 @@ def with_declared_types(rows: DataFrame, types: Mapping[str, str], table: str) -
 
 
 def read_source_text(
-    spark: SparkSession,
-    path: str,
-    table: str,
-    null_tokens: Sequence[str] = NULL_TOKENS,
-    multiline: bool = True,
+    spark: SparkSession, path: str, table: str, null_tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
-    """Read the CSV source of a table as text, with row positions where their order matters."""
-    text = read_csv(spark, path, multiline=multiline)
-    if table in POSITION_COLUMNS:
-        text = with_position(text, POSITION_COLUMNS[table])
+    """Read the CSV source of a table as text, with row positions where their order matters.
+
+    Raises ``MissingColumnError`` if the header lacks a required column.
+    """
+    text = read_csv(spark, path, position_column=POSITION_COLUMNS.get(table))
+    require_columns(text, REQUIRED_COLUMNS.get(table, "").split(), f"The source of {table}")
     return without_null_tokens(text, null_tokens)
 
 
@@ -138,13 +155,13 @@ def read_source(
     path: str,
     table: str,
     null_tokens: Sequence[str] = NULL_TOKENS,
-    multiline: bool = True,
+    strict: bool = False,
 ) -> DataFrame:
     """Read the CSV source of a table with its declared schema. Text is otherwise left as it is."""
-    text = read_source_text(spark, path, table, null_tokens, multiline)
-    return with_declared_types(text, column_types(table), table)
+    text = read_source_text(spark, path, table, null_tokens)
+    return with_declared_types(text, column_types(table), table, strict)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a CSV folder with one file per task. Null becomes an empty field."""
-    rows.write.options(**_DIALECT).mode(mode).csv(path)
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 0) -> None:
+    """Write a CSV folder, by default with one file per task. Null becomes an empty field."""
+    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).mode(mode).csv(path)

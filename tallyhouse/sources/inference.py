@@ -4,13 +4,15 @@ Spark's ``inferSchema`` is no substitute: it knows one null token and reads the
 ``2025-09`` as a timestamp.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.numbers import parse_integer, parse_number
 from tallyhouse.functions.sql import identifier, named
-from tallyhouse.sources.csv import read_source_text
+from tallyhouse.runtime import materialize
+from tallyhouse.sources.csv import NULL_TOKENS, read_source_text
 
 _READERS = {"integer": parse_integer, "float": parse_number, "text": str}
 
@@ -63,6 +65,8 @@ def infer_types(text: DataFrame) -> InferredTable:
     return InferredTable(text.select(*named(**typed)), evidence)
 
 
-def read_inferred_source(spark: SparkSession, path: str, table: str) -> InferredTable:
-    """Read the CSV source of a table without using its declared schema."""
-    return infer_types(read_source_text(spark, path, table))
+def read_inferred_source(
+    spark: SparkSession, path: str, table: str, null_tokens: Sequence[str] = NULL_TOKENS
+) -> InferredTable:
+    """Read the CSV source of a table without using its declared types. It is parsed only once."""
+    return infer_types(materialize(read_source_text(spark, path, table, null_tokens)))

@@ -75,6 +75,40 @@ SCHEMAS = {
         page_path string, event_value string, load_date date""",
 }
 
+# The columns without which a source cannot be cleaned or reported on. The others may be absent.
+REQUIRED_COLUMNS = {
+    "dim_campaign": "campaign_id campaign_name objective",
+    "dim_customer": "customer_id signup_date",
+    "dim_device": "device_id product_id activated_date",
+    "dim_page": "page_id",
+    "dim_product": "product_id product_type launch_date msrp primary_supplier_id",
+    "dim_sales_channel": "sales_channel_id channel_name launch_date",
+    "dim_supplier": "supplier_id",
+    "dim_warehouse": "warehouse_id",
+    "fact_campaign_performance": (
+        "campaign_id region impressions clicks conversions spend attributed_revenue"
+    ),
+    "fact_demand_forecast_vs_actual": "month region product_type forecast_units actual_units",
+    "fact_device_telemetry": "telemetry_id device_id telemetry_ts bt_disconnects crash_flag",
+    "fact_firmware_updates": "update_ts",
+    "fact_orders": "order_id order_date delivery_date",
+    "fact_shipments": "order_id carrier ship_date promised_delivery_date actual_delivery_date",
+    "fact_warranty_claims": "order_id claim_date",
+    "fact_web_events": "event_ts event_type customer_id",
+}
+
+# The sources that no model reads. A data folder may do without them.
+SIDE_TABLES = (
+    "dim_customer",
+    "dim_page",
+    "dim_supplier",
+    "dim_warehouse",
+    "fact_inventory_snapshot",
+    "fact_manufacturing_throughput",
+    "fact_product_reviews",
+    "fact_support",
+)
+
 # Tables in which a later row overrides an earlier one, and the column that holds that order.
 POSITION_COLUMNS = {"fact_shipments": "source_row"}
 

@@ -1,14 +1,18 @@
 """The warehouse: Parquet tables and views in one catalog namespace per layer."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import identifier, literal
-from tallyhouse.runtime import COMPILABLE_STAGES, scratch_folder, session_settings
-from tallyhouse.sources.files import Location
+from tallyhouse.runtime import COMPILABLE_STAGES, for_each, scratch_folder, session_settings
+from tallyhouse.sources.files import Location, VersionLog
+from tallyhouse.sources.partitions import overwrite_all
 
 LAYERS = ("raw", "silver", "gold", "mart")
 
@@ -17,6 +21,8 @@ LAYERS = ("raw", "silver", "gold", "mart")
 class Warehouse:
     """Tables under ``<location>/<layer>/<table>``, known to SQL as ``<prefix><layer>.<table>``.
 
+    The versions of a table alternate between its folders ``odd`` and ``even``. A version counts
+    once it is logged, which happens after it is complete, so a failed write loses nothing.
     Warehouses that share a catalog need different prefixes.
     """
 
@@ -25,9 +31,18 @@ class Warehouse:
     prefix: str = ""
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Self:
-        """An empty warehouse in shared scratch space, for trial runs."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"trial_{uuid4().hex[:12]}_")
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[Self]:
+        """An empty warehouse in shared scratch space, for a trial run in a ``with`` block.
+
+        Its namespaces leave the catalog afterwards. DataFrames read from it stay usable.
+        """
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), f"trial_{uuid4().hex[:12]}_")
+        try:
+            yield warehouse
+        finally:
+            for layer in LAYERS:
+                spark.sql(f"DROP SCHEMA IF EXISTS {warehouse.namespace(layer)} CASCADE")
 
     def namespace(self, layer: str) -> str:
         if layer not in LAYERS:
@@ -39,49 +54,76 @@ class Warehouse:
         return f"{self.namespace(layer)}.{identifier(table)}"
 
     def path(self, layer: str, table: str) -> str:
-        return f"{Location(self.spark, self.location).uri()}/{layer}/{table}"
+        """The Parquet folder with a table's current version."""
+        return self._version_path(layer, table, self._log(layer, table).latest())
 
     def create_namespaces(self, *layers: str) -> None:
-        """Create the namespaces of the given layers, or of all, where they are absent."""
+        """Create the namespaces of the given layers, or of all, where they are absent.
+
+        Their own folders hold no tables, so dropping one removes no data.
+        """
         for layer in layers or LAYERS:
-            folder = literal(self.path(layer, ""))
+            folder = literal(self._folder("namespaces", self.prefix + layer))
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(layer)} LOCATION {folder}")
 
     def holds(self, layer: str, table: str) -> bool:
         """Whether the table was stored in full. A write that was cut short does not count."""
-        return Location(self.spark, f"{self.path(layer, table)}/_SUCCESS").exists()
+        return self._log(layer, table).latest() > 0
+
+    def tables(self, layer: str) -> list[str]:
+        """The names of the tables that a layer holds."""
+        names = Location(self.spark, self._folder(layer)).names()
+        return [name for name in names if self.holds(layer, name)]
+
+    def note(self, layer: str, table: str) -> str:
+        """What the job that stored the table's current version had to say about it."""
+        log = self._log(layer, table)
+        return log.text(log.latest())
 
     def table(self, layer: str, table: str) -> DataFrame:
         """Read a table or view by name.
 
-        A table that an earlier session stored is entered in this session's catalog first, so the
+        A version that another session stored is entered in this session's catalog first, so the
         warehouse also works without a metastore.
         """
-        name = self.name(layer, table)
-        if not self.spark.catalog.tableExists(name):
-            if not self.holds(layer, table):
-                raise FileNotFoundError(f"{layer}.{table} has not been built in {self.location}")
+        name, catalog = self.name(layer, table), self.spark.catalog
+        version, known = self._log(layer, table).latest(), catalog.tableExists(name)
+        if not version and not known:
+            raise FileNotFoundError(f"{layer}.{table} has not been built in {self.location}")
+        if version and not (known and catalog.getTable(name).description == f"version {version}"):
             self.create_namespaces(layer)
-            files = literal(self.path(layer, table))
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {files}")
+            self._register(layer, table, version)
         return self.spark.table(name)
 
     def attach_stored_tables(self) -> None:
         """Make every table in the location known to SQL in this session."""
         for layer in LAYERS:
-            for table in Location(self.spark, self.path(layer, "")).names():
-                if self.holds(layer, table):
-                    self.table(layer, table)
+            for table in self.tables(layer):
+                self.table(layer, table)
 
-    def replace(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table's data and schema, and return the stored table."""
+    def replace_all(
+        self, layer: str, tables: Mapping[str, DataFrame], note: str = ""
+    ) -> dict[str, DataFrame]:
+        """Replace data and schema of some tables, and return them. If one fails, none changes."""
         self.create_namespaces(layer)
-        name = self.name(layer, table)
+
+        def write(table: str) -> None:
+            following = self._log(layer, table).latest() + 1
+            overwrite_all(tables[table], self._version_path(layer, table, following))
+
+        def publish(table: str) -> DataFrame:
+            self._register(layer, table, self._log(layer, table).append(note), tables[table].schema)
+            return self.spark.table(self.name(layer, table))
+
         with session_settings(self.spark, COMPILABLE_STAGES):
-            rows.write.saveAsTable(name, "parquet", "overwrite", path=self.path(layer, table))
-        return self.spark.table(name)
+            for_each(self.spark, tables, write)
+        return for_each(self.spark, tables, publish)
 
-    def refill(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, layer: str, table: str, rows: DataFrame, note: str = "") -> DataFrame:
+        """Replace a table's data and schema, and return the stored table."""
+        return self.replace_all(layer, {table: rows}, note)[table]
+
+    def refill(self, layer: str, table: str, rows: DataFrame, note: str = "") -> DataFrame:
         """Replace an existing table's rows but keep its schema, and return the stored table.
 
         Columns are matched by name, and those that ``rows`` lacks become null.
@@ -90,9 +132,7 @@ class Warehouse:
         unknown = sorted(set(rows.columns) - set(schema.names))
         if unknown:
             raise ValueError(f"{layer}.{table} has no column(s): {', '.join(unknown)}")
-        name = self.name(layer, table)
-        rows.to(schema).write.insertInto(name, overwrite=True)
-        return self.spark.table(name)
+        return self.replace(layer, table, rows.to(schema), note)
 
     def publish_view(self, view: str, select: str) -> DataFrame:
         """Create or replace a view in the mart layer, and return it."""
@@ -100,3 +140,20 @@ class Warehouse:
         name = self.name("mart", view)
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
         return self.spark.table(name)
+
+    def _register(
+        self, layer: str, table: str, version: int, schema: StructType | None = None
+    ) -> None:
+        """Point the catalog at a version. The table is external, so its files are not touched."""
+        name, path = self.name(layer, table), self._version_path(layer, table, version)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.catalog.createTable(name, path, "parquet", schema, f"version {version}")
+
+    def _folder(self, *names: str) -> str:
+        return "/".join([Location(self.spark, self.location).uri(), *names])
+
+    def _version_path(self, layer: str, table: str, version: int) -> str:
+        return self._folder(layer, table, "odd" if version % 2 else "even")
+
+    def _log(self, layer: str, table: str) -> VersionLog:
+        return VersionLog(self.spark, f"{self.location}/{layer}/{table}/versions")

@@ -36,6 +36,24 @@ def test_a_load_stores_declared_or_inferred_types(spark, tmp_path, options, year
     assert tuples(spark.table("loaded_raw.dim_page")) == [("PG-1", year)]
 
 
+def test_each_stage_changes_only_its_own_layer(spark, tmp_path):
+    source = tmp_path / "dim_customer.csv"
+    warehouse = [f"{tmp_path}/warehouse", "--prefix", "staged_"]
+    delivery = [str(tmp_path), *warehouse, "--tables", "dim_customer"]
+
+    def customers() -> list[tuple]:
+        stored = spark.table("staged_silver.dim_customer")
+        return tuples(stored.selectExpr("customer_id", "date(signup_dt)"))
+
+    source.write_text("customer_id,signup_date\n7,5 Mar 2025\n")
+    main(["refresh", *delivery, "--infer-types"])
+    source.write_text("customer_id,signup_date\nTBD,5 Mar 2025\n")
+    main(["load", *delivery, "--null-token", "TBD"])
+    assert customers() == [(7, None)]
+    main(["silver", *warehouse, "--date-layout", "d MMM yyyy"])
+    assert customers() == [(None, date(2025, 3, 5))]
+
+
 def test_loads_and_feeds_are_picked_up_run_by_run(spark, tmp_path):
     for table in ("dim_product", "dim_sales_channel"):
         write_raw(tmp_path / f"{table}.parquet", table, [])

@@ -12,6 +12,14 @@ from tallyhouse.sources.csv import NULL_TOKENS, locate_sources, read_csv, read_s
 from tallyhouse.sources.inference import read_inferred_source
 from tests.support import assert_same_rows, frame, tuples
 
+SHIPMENT_HEADER = "order_id,carrier,ship_date,promised_delivery_date,actual_delivery_date\n"
+
+
+@pytest.fixture(params=[1 << 27, 1_000], ids=["one task per file", "split files"])
+def any_split_size(spark, request):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield request.param
+
 
 @pytest.fixture
 def csv_file(tmp_path):
@@ -22,19 +30,29 @@ def csv_file(tmp_path):
     return write
 
 
-def test_any_text_survives_a_round_trip(spark, tmp_path):
+def test_any_text_survives_a_round_trip(spark, tmp_path, any_split_size):
     # Made-up text, drawn from the characters that CSV writers and readers trip over.
     chance, pieces = random.Random(3), [*'a ,"\\\n\t#é🔇\'', '""', "\r", "\r\n"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(3_000)]
     rows = [*zip(texts, reversed(texts)), (None, None), ("x" * 50_000, None)]
     write_csv(frame(spark, "a string, b string", rows), str(tmp_path / "out"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "out")), rows)
+    read = read_csv(spark, str(tmp_path / "out"))
+    assert_same_rows(read, rows)
+    assert read.rdd.getNumPartitions() >= 80_000 / any_split_size
 
 
-def test_windows_line_ends_and_a_byte_order_mark(spark, csv_file):
-    rows = read_csv(spark, csv_file('﻿"id","note"\r\n1,plain\r\n2,"two\nlines"\r\n3,\r\n'))
+@pytest.mark.parametrize("split_bytes", [1 << 27, 9])
+def test_windows_line_ends_and_a_byte_order_mark(spark, csv_file, split_bytes):
+    path = csv_file('\ufeff"id","note"\r\n1,plain\r\n2,"two\nlines"\r\n3,\r\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = read_csv(spark, path)
     assert rows.columns == ["id", "note"]
-    assert tuples(rows) == [("1", "plain"), ("2", "two\nlines"), ("3", None)]
+    assert sorted(tuples(rows)) == [("1", "plain"), ("2", "two\nlines"), ("3", None)]
+
+
+def test_stray_quotes_do_not_join_rows(spark, csv_file, any_split_size):
+    rows = read_csv(spark, csv_file("id,name\n" + '1,12" speaker\n' * 200))
+    assert tuples(rows) == [("1", '12" speaker')] * 200
 
 
 def test_null_tokens_match_exactly_and_spare_the_region(spark, csv_file):
@@ -53,15 +71,17 @@ def test_declared_types_apply_by_name(spark, csv_file):
     assert tuples(suppliers) == [("01", 10, "007"), ("x", None, "S")]
 
 
-def test_a_value_that_breaks_its_declared_type_is_named(spark, csv_file):
-    suppliers = read_source(spark, csv_file("sla_days\n10.5\n"), "dim_supplier")
+def test_a_value_that_breaks_its_declared_type_is_missing_or_named(spark, csv_file):
+    path = csv_file("supplier_id,sla_days\nS,10.5\n")
+    assert tuples(read_source(spark, path, "dim_supplier")) == [("S", None)]
+    suppliers = read_source(spark, path, "dim_supplier", strict=True)
     with pytest.raises(PySparkException, match=r"dim_supplier\.sla_days .* 10\.5"):
         suppliers.collect()
 
 
-def test_surplus_fields_are_not_lost_silently(spark, csv_file):
+def test_surplus_fields_are_not_lost_silently(spark, csv_file, any_split_size):
     with pytest.raises(Exception, match="MALFORMED"):
-        read_csv(spark, csv_file("id,price\nA,1,200\n")).collect()
+        read_csv(spark, csv_file("id,price\n" + "A,1\n" * 500 + "A,1,200\n")).collect()
 
 
 def test_all_missing_sources_are_named(spark, tmp_path):
@@ -70,14 +90,11 @@ def test_all_missing_sources_are_named(spark, tmp_path):
         locate_sources(spark, str(tmp_path), ["dim_page", "fact_orders", "fact_support"])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_shipments_without_a_position_column_keep_their_file_order(spark, csv_file, multiline):
-    header = "order_id,carrier,ship_date,promised_delivery_date,actual_delivery_date\n"
-    path = csv_file(header + "".join(f"ORD-{row % 3},C{row},,,\n" for row in range(900)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
-        shipments = read_source(spark, path, "fact_shipments", multiline=multiline)
-        rollup = shipment_rollup(clean_table("fact_shipments", shipments.repartition(5)))
-        assert sorted(tuples(rollup, "carrier")) == [("C897",), ("C898",), ("C899",)]
+def test_shipments_without_a_position_column_keep_their_file_order(spark, csv_file, any_split_size):
+    lines = (f'ORD-{row % 3},C{row},,,"{"\n" * (row % 2)}"\n' for row in range(900))
+    shipments = read_source(spark, csv_file(SHIPMENT_HEADER + "".join(lines)), "fact_shipments")
+    rollup = shipment_rollup(clean_table("fact_shipments", shipments.repartition(5)))
+    assert sorted(tuples(rollup, "carrier")) == [("C897",), ("C898",), ("C899",)]
 
 
 def test_types_are_inferred_from_every_value(spark, csv_file):
@@ -91,6 +108,7 @@ def test_types_are_inferred_from_every_value(spark, csv_file):
 
 
 def test_inferred_shipments_keep_their_file_order_too(spark, csv_file):
-    table = read_inferred_source(spark, csv_file("weight\n9\n3\n"), "fact_shipments")
-    assert [column.column_name for column in table.evidence] == ["weight"]
-    assert tuples(table.rows.orderBy("source_row", ascending=False), "weight") == [(3,), (9,)]
+    path = csv_file(f"{SHIPMENT_HEADER}9,,,,\n3,,,,\n")
+    table = read_inferred_source(spark, path, "fact_shipments")
+    assert "source_row" not in [column.column_name for column in table.evidence]
+    assert tuples(table.rows.orderBy("source_row", ascending=False), "order_id") == [(3,), (9,)]

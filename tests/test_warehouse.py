@@ -1,12 +1,14 @@
 """The stored layers from CSV to views: repeat runs, restarts, refills and exports."""
 
+from collections.abc import Iterator
+
 import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.operators.cleaning import MissingColumnError
 from tallyhouse.plans import warehouse_jobs
 from tallyhouse.plans.layers import MARTS, Layers
-from tallyhouse.plans.reports import sales
+from tallyhouse.plans.reports import sales, storage, web
 from tallyhouse.sources.csv import write_csv
 from tallyhouse.sources.schemas import MANIFEST
 from tallyhouse.sources.warehouse import Warehouse
@@ -36,9 +38,15 @@ def sources(spark, messy_dir, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def refreshed(spark, sources) -> tuple[Warehouse, list[tuple]]:
-    warehouse = Warehouse.temporary(spark)
-    return warehouse, tuples(warehouse_jobs.refresh(warehouse, sources))
+def refreshed(spark, sources) -> Iterator[tuple[Warehouse, list[tuple]]]:
+    with Warehouse.temporary(spark) as warehouse:
+        yield warehouse, tuples(warehouse_jobs.refresh(warehouse, sources))
+
+
+@pytest.fixture
+def warehouse(spark) -> Iterator[Warehouse]:
+    with Warehouse.temporary(spark) as empty:
+        yield empty
 
 
 def test_a_refresh_keeps_every_row(refreshed, messy_dir):
@@ -50,6 +58,7 @@ def test_a_refresh_keeps_every_row(refreshed, messy_dir):
     assert totals["gold", "order_fulfillment"][0] == totals["raw", "fact_orders"][0]
     assert totals["raw", "dim_supplier"] == totals["silver", "dim_customer"] == (2, 1)
     assert totals["silver", "fact_manufacturing_throughput"] == (0, 0)
+    assert tuples(refreshed[0].table("silver", "fact_inventory_snapshot")) == [("2025-01-01", 4)]
 
 
 def test_a_refresh_recovers_from_a_write_that_was_cut_short(spark, refreshed, sources):
@@ -58,13 +67,38 @@ def test_a_refresh_recovers_from_a_write_that_was_cut_short(spark, refreshed, so
         warehouse.replace(
             "silver", "fact_orders", spark.sql("SELECT int(raise_error('power cut'))")
         )
-    with pytest.raises(FileNotFoundError, match="silver.fact_orders"):
-        warehouse_jobs.build_gold(warehouse)
+    assert_same_rows(warehouse_jobs.stored_totals(warehouse), totals)
     assert_same_rows(warehouse_jobs.refresh(warehouse, sources), totals)
 
 
-def test_nothing_is_written_if_a_source_or_column_is_missing(spark, sources):
-    warehouse = Warehouse.temporary(spark)
+@pytest.mark.parametrize(
+    ("broken", "complaint"),
+    [
+        ("supplier_id;sla_days\nS;1\n", "dim_supplier lacks .*supplier_id"),
+        ("supplier_id,sla_days\nS,1,surplus\n", "MALFORMED"),
+    ],
+)
+def test_a_failed_load_changes_no_table(warehouse, tmp_path, broken, complaint):
+    def load(pages: str, suppliers: str) -> None:
+        (tmp_path / "dim_page.csv").write_text(pages)
+        (tmp_path / "dim_supplier.csv").write_text(suppliers)
+        warehouse_jobs.load_raw(warehouse, str(tmp_path), ["dim_page", "dim_supplier"])
+
+    load("page_id\ngood\n", "supplier_id\ngood\n")
+    with pytest.raises(Exception, match=complaint):
+        load("page_id\nnew\n", broken)
+    assert [tuples(warehouse.table("raw", t)) for t in warehouse.tables("raw")] == [[("good",)]] * 2
+
+
+def test_a_trial_leaves_no_namespace_and_a_missing_raw_table_is_named(spark, messy_dir, tmp_path):
+    namespaces = spark.catalog.listDatabases()
+    assert storage.silver_product(spark, messy_dir).count() > 0
+    with pytest.raises(FileNotFoundError, match="dim_campaign"):
+        storage.silver_layer_build(spark, str(tmp_path))
+    assert spark.catalog.listDatabases() == namespaces
+
+
+def test_nothing_is_written_if_a_source_or_column_is_missing(spark, sources, warehouse):
     with pytest.raises(FileNotFoundError, match="fact_returns"):
         warehouse_jobs.refresh(warehouse, sources, ["dim_page", "fact_returns"])
     tables = {"dim_page": raw(spark, "dim_page"), "dim_device": raw(spark, "dim_page")}
@@ -90,15 +124,16 @@ def test_views_are_in_the_catalog_and_follow_their_tables(spark, refreshed):
         view = warehouse.name("mart", "funnel_daily")
         return spark.sql(f"SELECT sum(purchase) FROM {view}").first()[0]
 
-    strict = purchases()
-    warehouse_jobs.refill_funnel_with_events(warehouse)
+    strict, segments = purchases(), tuples(web.funnel_by_segment(spark, warehouse.location))
+    named = [warehouse.location, "--prefix", warehouse.prefix]
+    main(["refill-funnel", *named])
     assert strict is not None and purchases() is None
-    warehouse_jobs.build_gold(warehouse, ["funnel_daily"])
+    assert_same_rows(web.funnel_by_segment(spark, warehouse.location), segments)
+    main(["gold", *named, "--tables", "funnel_daily"])
     assert purchases() == strict
 
 
-def test_replace_changes_the_schema_and_refill_keeps_it(spark):
-    warehouse = Warehouse.temporary(spark)
+def test_replace_changes_the_schema_and_refill_keeps_it(spark, warehouse):
     warehouse.replace("gold", "t", frame(spark, "old string", [("x",)]))
     warehouse.replace("gold", "t", frame(spark, "a bigint, b string, c int", [(1, "x", 2)]))
     refilled = warehouse.refill("gold", "t", frame(spark, "c int, a int", [(3, 4)]))
