@@ -119,7 +119,7 @@ class ToxicityModel(NamedTuple):
 
 
 def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """The features that occur in clearly more of the toxic texts than of the others."""
+    """The features that are at least twice as common in toxic texts, and hardly by chance."""
 
     def per_text(chunk: pa.Array) -> np.ndarray:
         sentences = _sentences(chunk)
@@ -143,7 +143,7 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     n_toxic, n_clean = toxic.sum(), (~toxic).sum()
     apart = log_likelihood(in_toxic, n_toxic) + log_likelihood(in_clean, n_clean)
     evidence = 2 * (apart - log_likelihood(in_toxic + in_clean, len(toxic)))
-    evidence[in_toxic * n_clean <= in_clean * n_toxic] = 0
+    evidence[in_toxic * n_clean < 2 * in_clean * n_toxic] = 0
     best = np.argsort(-evidence, kind="stable")[:_MOST_FEATURES]
     return features[best[evidence[best] >= _LEAST_EVIDENCE]]
 
