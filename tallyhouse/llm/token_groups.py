@@ -101,7 +101,8 @@ class TokenGroups:
         # Sets agree on the smallest hash of their common tokens about as often as they are similar.
         label = F.expr("array_min(slice(tokens, prefix, size(tokens)))")
         labelled = store(_without_private_tokens(sets, percent, store).withColumn("label", label))
-        self._sets = store(_blocks(labelled, "label", budget, store).withColumnRenamed("block", "grp"))
+        grouped = _blocks(labelled, "label", budget, store).withColumnRenamed("block", "grp")
+        self._sets = store(grouped)
         members = named(members="collect_list(struct(node, size, tokens))")
         token_union = F.expr("sort_array(array_distinct(flatten(members.tokens)))")
         groups = self._sets.groupBy("grp").agg(*members).withColumn("token_union", token_union)

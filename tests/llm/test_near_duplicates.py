@@ -31,7 +31,7 @@ def all_links(texts: list, similarity: Similarity) -> list[tuple[int, int]]:
 
 
 def drifting_texts(seed: int, vocabulary: int) -> list[str | None]:
-    """Families in which each text is a small edit of an earlier one, so that many pairs are close."""
+    """Families in which each text is a small edit of an earlier one, so many pairs are close."""
     chance, texts = random.Random(seed), []
     spare = words(chance, vocabulary)
     for size in (2, 6, 15, 40, 40, 90):
