@@ -8,23 +8,18 @@ pre-token of a million bytes costs no more than as many bytes of ordinary words.
 
 import base64
 from collections.abc import Mapping
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import arrays
-from tallyhouse.llm.documents import whole_text
+from tallyhouse.llm import arrays, pre_tokens
+from tallyhouse.llm.documents import extend, whole_text
 from tallyhouse.llm.rank_queue import RankQueue
 
-# The pre-token pattern that belongs to the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The more text a chunk has, the more of its pre-tokens repeat and are merged only once.
 _CHUNK_BYTES = 16 << 20
 
@@ -32,10 +27,9 @@ _CHUNK_BYTES = 16 << 20
 class Tokenizer:
     """A vocabulary in which a token's id is also the rank of the merge that makes it."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if not all(bytes([value]) in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self.pattern = pattern
         self.no_token = max(ranks.values()) + 1
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_rank.get(rank) for rank in range(self.no_token)], pa.binary())
@@ -48,12 +42,13 @@ class Tokenizer:
         ]
         pairs, merged = zip(*sorted(merges), (np.iinfo(np.int64).max, self.no_token))
         self._pairs, self._merged = np.array(pairs), np.array(merged, np.int32)
+        self.byte_pair_ranks = self.merge_ranks(self.byte_ids[:, None], self.byte_ids)
 
     @classmethod
-    def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
+    def from_file(cls, path: str | Path) -> "Tokenizer":
         """Read a file with one base64 token and its rank per line. Executors do not need it."""
         entries = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
     def merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair of tokens merges into, or ``no_token``."""
@@ -63,14 +58,8 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A pre-token that is itself a token is not merged at all."""
-        split = regex.compile(self.pattern).findall
-        pieces = pa.concat_arrays(
-            [
-                pa.array(map(split, chunk.to_pylist()), pa.list_(pa.string()))
-                for chunk in arrays.chunks(texts)
-            ]
-        )
-        uses = pieces.flatten().cast(pa.binary()).dictionary_encode()
+        pieces = pa.concat_arrays([pre_tokens.split(chunk) for chunk in arrays.chunks(texts)])
+        uses = pieces.flatten().dictionary_encode()
         whole = pc.index_in(uses.dictionary, self.tokens)
         merged = _Chains(self, uses.dictionary.filter(whole.is_null())).merge_all()
         singles = arrays.lists(np.arange(self.no_token, dtype=np.int32), range(self.no_token + 1))
@@ -98,16 +87,11 @@ class _Chains:
         self.borders = offsets + np.arange(len(offsets))
         nodes = np.arange(len(self.tokens), dtype=np.int32)
         self.previous, self.next = nodes - 1, nodes + 1
-        self.ranks = np.full(len(nodes), self.none, np.int32)
+        first_ranks = tokenizer.byte_pair_ranks[data, np.roll(data, -1)]
+        self.ranks = np.insert(first_ranks, offsets, self.none)
+        self.ranks[self.borders[1:] - 1] = self.none
         self.queue = RankQueue(self.none)
-        for part in np.array_split(nodes[:-1], len(nodes) // 65_536 + 1):
-            self._offer(part, tokenizer.merge_ranks(self.tokens[part], self.tokens[part + 1]))
-
-    def _offer(self, nodes: np.ndarray, ranks: np.ndarray) -> None:
-        """Record the rank of the pair that starts at each node, and queue those that can merge."""
-        self.ranks[nodes] = ranks
-        mergeable = ranks != self.none
-        self.queue.push(ranks[mergeable].tolist(), nodes[mergeable].tolist())
+        self.queue.push(self.ranks, nodes)
 
     def _disjoint(self, sites: np.ndarray) -> np.ndarray:
         """Of pairs that overlap, as in ``aaaa``, every other one from the left."""
@@ -131,20 +115,21 @@ class _Chains:
         # In some vocabularies a merge can open a pair of lower rank, which must be merged next.
         urgent = (np.minimum(left, right) < rank).nonzero()[0]
         if len(urgent):
-            self.queue.push(repeat(rank), waiting[waiting > sites[urgent[0]]].tolist())
+            postponed = waiting[waiting > sites[urgent[0]]]
+            self.queue.push(self.ranks[postponed], postponed)
             sites, before, gone, after, left, right = (
                 values[: urgent[0] + 1] for values in (sites, before, gone, after, left, right)
             )
         self.tokens[sites], self.tokens[gone], self.ranks[gone] = rank, self.none, self.none
         self.next[sites], self.previous[after] = after, sites
-        self._offer(sites, right)
-        self._offer(before, left)
+        # Where two merges touch, the pair between them is the one that the second has seen.
+        self.ranks[sites], self.ranks[before] = right, left
+        self.queue.push(np.concatenate([left, right]), np.concatenate([before, sites]))
 
     def merge_all(self) -> pa.ListArray:
         """The final tokens of each pre-token."""
         while self.queue:
-            rank, bucket = self.queue.pop()
-            nodes = np.frombuffer(bucket, np.int32)
+            rank, nodes = self.queue.pop()
             current = nodes[self.ranks[nodes] == rank]
             if len(current):
                 current.sort()
@@ -177,11 +162,19 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.withColumn("decoded", F.arrow_udf(decoded, "binary")("token_ids"))
 
 
-def pack(encoded: DataFrame) -> DataFrame:
-    """Add ``packed_ids``: the ``token_ids`` as little-endian 32-bit integers, for data loaders."""
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
+    """``encode`` and ``decode`` in one pass. Chained, they would make Spark encode twice.
 
-    def packed(ids: pa.Array) -> pa.Array:
-        offsets = arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        return arrays.binaries(ids.flatten().to_numpy().astype("<u4"), 4 * offsets)
+    With ``packed``, the ids are bytes of little-endian 32-bit integers, as data loaders read them.
+    """
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        ids = tokenizer.encode(texts)
+        decoded = tokenizer.decode(ids)
+        if packed:
+            ids = arrays.binaries(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
+        return arrays.structs(token_ids=ids, decoded=decoded)
 
-    return encoded.withColumn("packed_ids", F.arrow_udf(packed, "binary")("token_ids"))
+    result_type = f"token_ids {'binary' if packed else 'array<int>'}, decoded binary"
+    coded = arrays.per_text(F.make_valid_utf8(whole_text()), both, result_type, _CHUNK_BYTES)
+    return extend(docs, coded, lambda own: {name: own[name] for name in ("token_ids", "decoded")})

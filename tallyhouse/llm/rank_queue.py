@@ -1,7 +1,6 @@
 """A priority queue for small integer ranks, built on a hierarchical bitmap."""
 
-from array import array
-from collections.abc import Iterable
+import numpy as np
 
 _WORD_BITS = 64
 
@@ -15,7 +14,8 @@ class RankQueue:
     """
 
     def __init__(self, ranks: int) -> None:
-        self._buckets: list[array | None] = [None] * ranks
+        self._ranks = ranks
+        self._buckets: dict[int, bytearray] = {}
         self._levels: list[list[int]] = []
         while not self._levels or ranks > 1:
             ranks = -(-ranks // _WORD_BITS)
@@ -24,19 +24,25 @@ class RankQueue:
     def __bool__(self) -> bool:
         return self._levels[-1][0] != 0
 
-    def push(self, ranks: Iterable[int], positions: Iterable[int]) -> None:
-        buckets = self._buckets
-        for rank, position in zip(ranks, positions):
-            (buckets[rank] or self._open(rank)).append(position)
-
-    def _open(self, rank: int) -> array:
-        bucket = self._buckets[rank] = array("i")
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Add positions to their buckets. The rank just past the last one means none."""
+        order = ranks.astype(np.min_scalar_type(self._ranks)).argsort(kind="stable")
+        ranks = np.append(ranks[order], self._ranks)
+        grouped, start = positions[order].astype(np.int32, copy=False).data, 0
+        lasts = (ranks[1:] != ranks[:-1]).nonzero()[0]
+        for rank, last in zip(ranks[lasts].tolist(), lasts.tolist()):
+            if rank not in self._buckets:
+                self._open(rank)
+            self._buckets[rank] += grouped[start : last + 1]
+            start = last + 1
+
+    def _open(self, rank: int) -> None:
+        self._buckets[rank] = bytearray()
         for level in self._levels:
             rank, bit = divmod(rank, _WORD_BITS)
             level[rank] |= 1 << bit
-        return bucket
 
-    def pop(self) -> tuple[int, array]:
+    def pop(self) -> tuple[int, np.ndarray]:
         """Remove and return the lowest rank with all of its positions."""
         rank = 0
         for level in reversed(self._levels):
@@ -48,5 +54,4 @@ class RankQueue:
             level[index] ^= 1 << bit
             if level[index]:
                 break
-        bucket, self._buckets[rank] = self._buckets[rank], None
-        return rank, bucket
+        return rank, np.frombuffer(self._buckets.pop(rank), np.int32)

@@ -99,14 +99,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each text's token ids, and of the bytes that these decode to."""
-    tokenizer = default_tokenizer()
-    encoded = bpe.encode(read_table(spark, folder), tokenizer)
+    coded = bpe.round_trip(read_table(spark, folder), default_tokenizer(), packed=True)
     digests = named(
-        n_tokens="bigint(length(packed_ids) DIV 4)",
-        ids_sha256="sha2(packed_ids, 256)",
+        n_tokens="bigint(length(token_ids) DIV 4)",
+        ids_sha256="sha2(token_ids, 256)",
         decoded_sha256="sha2(decoded, 256)",
     )
-    return bpe.pack(bpe.decode(encoded, tokenizer)).select("doc_id", *digests)
+    return coded.select("doc_id", *digests)
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
