@@ -15,6 +15,9 @@ from tallyhouse.llm.near_duplicates import Similarity, drop_near_duplicates
 from tallyhouse.llm.reports import HELD_OUT, default_tokenizer, read_table
 from tallyhouse.runtime import materialize, scratch_tables
 
+# Encoding takes some twenty times the size of a batch outside the heap, which earlier stages fill.
+TOKENIZER_BATCH_BYTES = 8 << 20
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on ``labels`` rejects. With no labels, none go."""
@@ -33,7 +36,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if n_chars_type := dict(docs.dtypes).get("n_chars"):
         row = row.withField("n_chars", F.length("text").cast(n_chars_type))
     kept = cut.where(untouched | F.col("text").rlike(r"\S"))
-    return kept.select(F.when(untouched, F.col("original")).otherwise(row).alias("row")).select("row.*")
+    row = F.when(untouched, F.col("original")).otherwise(row)
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,10 +51,12 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, their number, and whether they decode to its text."""
-    tokenizer = default_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
-    return decoded.selectExpr(
+    """Each document's ``token_ids``, their number, and whether they decode to its text.
+
+    This lowers the session's Arrow batch size, which Spark reads only when the result is written.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TOKENIZER_BATCH_BYTES)
+    return bpe.round_trip(docs, default_tokenizer()).selectExpr(
         "doc_id",
         "token_ids",
         "bigint(size(token_ids)) AS n_tokens",
