@@ -123,7 +123,8 @@ def stitch_purchases(
     """Match each purchase event without an order id to the nearest order in time.
 
     Candidates are the orders of the same customer and product within ``tolerance``. Such events
-    are a tiny part of the web log, so they are stored once and the log is scanned only once.
+    are a tiny part of the web log, so they are stored once and the log is scanned only once. Orders
+    are only ever shuffled together with their time, which spreads a guest account's.
     """
     keys = ["customer_id_clean", "product_id_clean"]
     moment = [*keys, "event_ts_dt"]
@@ -134,7 +135,6 @@ def stitch_purchases(
     )
     candidates = (
         orders.where("order_id_clean IS NOT NULL")
-        .join(unlinked, keys, "left_semi")
         .groupBy(*keys, *named(event_ts_dt="order_dt"))
         .agg(*named(matched_order_id="min(order_id_clean)"))
     )

@@ -6,7 +6,8 @@ over one row per key and hour, finds the entries that neighbour each hour with p
 copied into that hour, and a second window then looks no further than the hour.
 
 Both inputs have the key columns and the time column. The history has at most one row per key and
-time, and the points only a few: aggregate repeats first. Null keys and times match nothing.
+time, and the points only a few: aggregate repeats first. Null keys and times match nothing. Both
+are stored at once, since the two windows would otherwise each compute them.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import identifier, named
 from tallyhouse.functions.timestamps import micros_between, seconds_between
+from tallyhouse.runtime import materialize_all
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -42,6 +44,7 @@ def _with_neighbours(
     points: DataFrame, history: DataFrame, keys: Sequence[str], time: str, value: str, *sides: _Side
 ) -> DataFrame:
     """Append per side the ``at`` and ``value`` of the closest entry, one at the same time first."""
+    points, history = materialize_all(points, history)
     key_list, when = ", ".join(map(identifier, keys)), identifier(time)
     hour = f"({when} - {_EPOCH}) DIV INTERVAL '1' HOUR"
     entry = f"nvl2({when}, struct({when} AS at, {identifier(value)} AS value), NULL)"

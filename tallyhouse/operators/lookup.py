@@ -15,7 +15,6 @@ from tallyhouse.functions.sql import identifier
 
 _SAMPLE_BYTES = 1 << 20
 _LEAST_FRACTION = 1e-4
-_MOST_HOT_KEYS = 1_000
 # Salts land on tasks at random, so it takes several per task to even out the load.
 _SALTS_PER_TASK = 8
 
@@ -38,8 +37,9 @@ def hot_key_shares(
     where rows are joined and never what they are joined to.
     """
     hashes = facts.select(*keys).sample(fraction, seed=0).selectExpr(f"{_key_hash(keys)} AS key")
-    largest = hashes.rollup("key").count().orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1)
-    counts = dict(largest)
+    # No more keys than this can each hold such a share. One more row has the total.
+    most_keys = math.floor(1 / least_share)
+    counts = dict(hashes.rollup("key").count().orderBy(F.desc("count")).take(most_keys + 1))
     total = counts.pop(None, 0)
     return {key: count / total for key, count in counts.items() if count > least_share * total}
 

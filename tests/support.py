@@ -1,14 +1,16 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -90,8 +92,20 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
-        return rows._jdf.queryExecution().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the plan of every DataFrame that is written inside the block."""
+    plans, begin = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(physical_plan(rows))
+        begin(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", recording):
+        yield plans
 
 
 def without_broadcasts(spark: SparkSession):

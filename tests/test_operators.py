@@ -45,6 +45,11 @@ def test_hot_keys_include_null(skewed_facts):
     assert list(shares.values()) == pytest.approx([1 / 3, 1 / 3])
 
 
+def test_every_key_above_the_share_is_hot(spark):
+    facts = spark.range(3_000).selectExpr("id % 1500 AS key")
+    assert len(hot_key_shares(facts, ["key"], 1 / 2_000)) == 1_500
+
+
 def test_a_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, skewed_facts):
     table = spark.range(20_000).selectExpr("id % 10000 AS key").groupBy("key").count()
     one_task_per_partition = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

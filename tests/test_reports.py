@@ -7,7 +7,14 @@ import pytest
 
 from tallyhouse.cli import available_reports
 from tallyhouse.plans.reports import sql
-from tests.support import assert_same_rows, duckdb_rows, physical_plan, tuples, without_broadcasts
+from tests.support import (
+    assert_same_rows,
+    duckdb_rows,
+    physical_plan,
+    tuples,
+    without_broadcasts,
+    written_plans,
+)
 
 REPORTS = available_reports()
 WITH_SQL = [name for name in REPORTS if files(sql).joinpath(f"{name}.sql").is_file()]
@@ -30,13 +37,14 @@ DOES_NOT_SCALE = re.compile(
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_report_equals_its_sql(spark, messy_dir, name):
-    result = REPORTS[name](spark, messy_dir)
+    with written_plans() as plans:
+        result = REPORTS[name](spark, messy_dir)
     rows = tuples(result)
     columns, expected = duckdb_rows(messy_dir, sql.statement(name))
     assert result.columns == columns
     assert rows
     assert_same_rows(rows, expected)
-    assert not DOES_NOT_SCALE.search(physical_plan(result))
+    assert not any(map(DOES_NOT_SCALE.search, [*plans, physical_plan(result)]))
     if name in RANKED_BY:
         ranks = [row[columns.index(RANKED_BY[name])] for row in rows]
         ranked = sorted((rank for rank in ranks if rank is not None), reverse=True)
@@ -83,8 +91,21 @@ def test_only_the_needed_columns_are_read(spark, messy_dir, name, columns):
 
 
 def test_filters_on_raw_columns_reach_the_scan(spark, messy_dir):
-    plan = physical_plan(REPORTS["crash_rate_by_firmware"](spark, messy_dir))
-    assert "EqualTo(success_flag,1)" in plan
+    with written_plans() as plans:
+        REPORTS["crash_rate_by_firmware"](spark, messy_dir)
+    assert "EqualTo(success_flag,1)" in "".join(plans)
+
+
+@pytest.mark.parametrize(
+    "name", ["crash_rate_by_firmware", "last_touch_attribution", "purchase_order_stitching"]
+)
+def test_as_of_reports_scan_each_fact_once_and_split_busy_keys(spark, messy_dir, name):
+    with without_broadcasts(spark), written_plans() as plans:
+        plans.append(physical_plan(REPORTS[name](spark, messy_dir)))
+    scans = re.findall(r"/(fact_\w+)\.parquet", "".join(plans))
+    assert len(scans) == len(set(scans)) == 2
+    by_key_alone = re.compile(r"hashpartitioning\((\w+_id_clean#\d+, )+\d+\)")
+    assert not any(by_key_alone.search(plan) for plan in plans if "/fact_" in plan)
 
 
 @pytest.mark.parametrize("name", ["approx_visitor_reach", "event_type_pivot", "funnel_hotspots"])

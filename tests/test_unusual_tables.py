@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tallyhouse.sources.schemas import SCHEMAS
-from tests.support import physical_plan, tuples, write_raw
+from tests.support import physical_plan, tuples, write_raw, written_plans
 from tests.test_reports import DOES_NOT_SCALE, REPORTS, WITH_SQL
 
 WITHOUT_SQL = [name for name in REPORTS if name not in WITH_SQL]
@@ -22,11 +22,12 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_messy_tables_give_finite_figures(spark, messy_dir, name):
-    result = REPORTS[name](spark, messy_dir)
+    with written_plans() as plans:
+        result = REPORTS[name](spark, messy_dir)
     rows = tuples(result)
     assert rows
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
-    assert not DOES_NOT_SCALE.search(physical_plan(result))
+    assert not any(map(DOES_NOT_SCALE.search, [*plans, physical_plan(result)]))
 
 
 @pytest.mark.parametrize("name", [*WITHOUT_SQL, *ROWS_EVEN_IF_EMPTY, "funnel_late_backfill"])
