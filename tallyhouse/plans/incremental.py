@@ -89,7 +89,7 @@ class IncrementalTable(ABC):
             self._fold_in(through, _ledger(*new_rows), *new_rows)
 
     def verify(self, *sources: DataFrame, checksums: bool = True) -> None:
-        """Raise ``ChangedLoadError`` for the loads up to the last that are not as they were applied.
+        """Raise ``ChangedLoadError`` if a load up to the last is not as it was applied.
 
         Loads that have left the sources altogether count as archived. Checksums take a scan of the
         sources. Without them only ``load_date`` is read, which still shows added or removed rows.

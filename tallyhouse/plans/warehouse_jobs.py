@@ -1,7 +1,7 @@
 """The batch jobs that fill the warehouse: CSV to raw to silver to gold, then views and exports.
 
-Every job can run alone on a standing warehouse. It replaces its own tables outright, and leaves them
-as they were if it fails, so running it again is always safe. It returns the tables as stored;
+Every job can run alone on a standing warehouse. It replaces its own tables outright, and leaves
+them as they were if it fails, so running it again is always safe. It returns the tables as stored;
 ``controls`` turns them into control totals.
 """
 

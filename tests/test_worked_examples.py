@@ -51,7 +51,7 @@ class Books:
             )
 
     def report(self, name: str, **tables: list[dict]):
-        tables = DIMENSIONS | {"fact_orders": self.orders, "fact_shipments": self.shipments} | tables
+        tables |= DIMENSIONS | {"fact_orders": self.orders, "fact_shipments": self.shipments}
         for source in SCHEMAS:
             write_raw(self.folder / f"{source}.parquet", source, tables.get(source, []))
         return available_reports()[name](self.spark, str(self.folder))
