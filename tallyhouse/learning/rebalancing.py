@@ -57,11 +57,30 @@ def _lanes(fulfillment: DataFrame, limits: Limits) -> DataFrame:
     return materialize(merged.join(carriers, "key").drop("key"))
 
 
-def lane_options(fulfillment: DataFrame, goal: Goal, limits: Limits = Limits()) -> DataFrame:
+def _with_contracts(lanes: DataFrame, contracts: DataFrame | None) -> DataFrame:
+    """Append the ``terms`` of each lane's latest contract, whose price replaces ``cost``."""
+    if contracts is None:
+        return lanes.selectExpr("*", "struct(0 AS min_share_pct, 100 AS max_share_pct) AS terms")
+    latest = contracts.groupBy("warehouse_id", *named(key=CARRIER_ANY_SPELLING)).agg(
+        *named(terms="max(struct(contract_id, price_cents, min_share_pct, max_share_pct))")
+    )
+    keyed = lanes.select("*", *named(key=CARRIER_ANY_SPELLING))
+    return keyed.join(latest, ["warehouse_id", "key"], "left").selectExpr(
+        "* EXCEPT (key, cost)", "coalesce(terms.price_cents / 100, cost) AS cost"
+    )
+
+
+def lane_options(
+    fulfillment: DataFrame,
+    goal: Goal,
+    limits: Limits = Limits(),
+    contracts: DataFrame | None = None,
+) -> DataFrame:
     """Each lane's expected ``late_rate`` and ``cost``, and what it ``may_give`` or ``may_take``.
 
     Lanes later than their warehouse's average may only give, and the others may only take. Lanes
-    without a known carrier, warehouse or cost stay as they are.
+    without a known carrier, warehouse or cost stay as they are. ``contracts`` supply agreed prices,
+    and no shift takes a lane under its committed share of the warehouse or over its capacity.
     """
     own = f"delivered / (delivered + {_PRIOR_DELIVERIES})"
     modelled = bounded("expected_late_rate", 0, 1)
@@ -77,12 +96,13 @@ def lane_options(fulfillment: DataFrame, goal: Goal, limits: Limits = Limits())
     known = f"'{UNKNOWN}' NOT IN (carrier, warehouse_id) AND cost IS NOT NULL"
     here = "OVER (PARTITION BY warehouse_id)"
     average = f"sum(delivered * late_rate) {here} / sum(delivered) {here}"
-    return estimated.select(
-        "*",
-        *named(
-            may_give=f"IF({known} AND late_rate > {average}, {goal.most_cut}D * delivered, 0)",
-            may_take=f"IF({known} AND late_rate < {average}, {goal.most_growth}D * delivered, 0)",
-        ),
+    percent = f"sum(delivered) {here} / 100"
+    spare = f"least({goal.most_cut}D * delivered, delivered - terms.min_share_pct * {percent})"
+    room = f"least({goal.most_growth}D * delivered, terms.max_share_pct * {percent} - delivered)"
+    return _with_contracts(estimated, contracts).selectExpr(
+        "* EXCEPT (terms)",
+        f"IF({known} AND late_rate > {average}, greatest({spare}, 0), 0) AS may_give",
+        f"IF({known} AND late_rate < {average}, greatest({room}, 0), 0) AS may_take",
     )
 
 
@@ -140,14 +160,17 @@ def cheapest_shifts(options: DataFrame, goal: Goal) -> DataFrame:
 
 @keeps_only_its_result
 def rebalancing_plan(
-    fulfillment: DataFrame, goal: Goal = Goal(), limits: Limits = Limits()
+    fulfillment: DataFrame,
+    goal: Goal = Goal(),
+    limits: Limits = Limits(),
+    contracts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per lane with its current and planned volume; each warehouse keeps its total.
 
     ``on_time_points`` and ``extra_cost`` add up over the rows to the effect of the whole plan,
     and ``goal_met`` says whether that is enough.
     """
-    shifts = cheapest_shifts(materialize(lane_options(fulfillment, goal, limits)), goal)
+    shifts = cheapest_shifts(materialize(lane_options(fulfillment, goal, limits, contracts)), goal)
     all_orders = shifts.selectExpr("sum(delivered)").scalar()
     warehouse_orders = "sum(delivered) OVER (PARTITION BY warehouse_id)"
     usual = f"sum(delivered * late_rate) OVER (PARTITION BY warehouse_id) / {warehouse_orders}"

@@ -14,7 +14,7 @@ from tallyhouse.learning.anomalies import device_anomalies
 from tallyhouse.learning.classifier import fit_and_score
 from tallyhouse.learning.evaluation import classification_quality
 from tallyhouse.learning.lane_effects import ConvergenceError, lane_root_cause, with_effects
-from tallyhouse.learning.rebalancing import Goal, cheapest_shifts, rebalancing_plan
+from tallyhouse.learning.rebalancing import Goal, cheapest_shifts, lane_options, rebalancing_plan
 from tallyhouse.learning.removal_effects import removal_effects
 from tallyhouse.models.delivery import carrier_scorecard
 from tallyhouse.models.forecasts import MONTH_START
@@ -190,7 +190,7 @@ def test_removal_effects_equal_removing_each_campaign(spark, tile_size):
 def test_a_path_of_thousands_of_touches_is_solved_like_any_other(spark):
     steps = [{"campaign_id": name} for name in "A" + "BC" * 1_000] + [{"event_type": "purchase"}]
     events = [
-        step | {"customer_id": "busy", "event_ts": str(at(minutes=n))} for n, step in enumerate(steps)
+        step | {"customer_id": "c", "event_ts": str(at(minutes=n))} for n, step in enumerate(steps)
     ]
     effects = removal_effects(silver(spark, "fact_web_events", *events))
     assert_same_rows(effects, [(name, 1, 1.0, 1 / 3) for name in "ABC"])
@@ -226,6 +226,23 @@ def test_no_other_shifts_gain_as_much_for_less(spark, least_points):
     assert cost <= min(other for gain, other in outcomes if gain >= points - 1e-9) + 1e-6
 
 
+def test_the_latest_contract_sets_a_lane_its_price_and_limits(spark):
+    lines = [(carrier, "W", int(carrier == "Slow"), 0, 9.0) for carrier in ("Slow", "Fast", "Free")]
+    schema = "carrier string, warehouse_id string, is_late int, days_late int, "
+    contracts = frame(
+        spark,
+        "contract_id long, carrier string, warehouse_id string, price_cents long, "
+        "min_share_pct int, max_share_pct int",
+        [(1, "Slow", "W", 1, 0, 9), (2, "SLOW", "W", 450, 30, 90), (3, "Fast", "W", None, 0, 40)],
+    )
+    fulfillment = frame(spark, schema + "shipping_cost_num double", lines * 100)
+    options = lane_options(fulfillment, Goal(), contracts=contracts)
+    assert_same_rows(
+        options.select("carrier", "cost", "may_give", "may_take"),
+        [("Slow", 4.5, 10.0, 0.0), ("Fast", 9.0, 0.0, 20.0), ("Free", 9.0, 0.0, 50.0)],
+    )
+
+
 def test_the_rebalancing_plan_meets_its_goal_within_the_limits(layers):
     plan = rebalancing_plan(layers.table("order_fulfillment")).toPandas()
     volumes = plan.groupby("warehouse_id")[["current_orders", "planned_orders"]].sum()
