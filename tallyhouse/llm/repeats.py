@@ -55,13 +55,19 @@ def _anchored_runs(texts: pa.Array, length: int, width: int) -> pa.ListArray:
     owner = np.searchsorted(offsets, positions, side="right") - 1
     stops = np.minimum(np.append(firsts, len(data))[1:], offsets[owner + 1] - length + 1)
     firsts = np.maximum(firsts, offsets[owner])
-    real = stops > firsts
+    firsts, stops = firsts - offsets[owner], stops - offsets[owner]
+    owner, anchors, firsts, stops = np.stack([owner, anchors, firsts, stops])[:, stops > firsts]
+    # In periodic text an anchor returns every few bytes. Such runs are joined up to about the
+    # length, except for the first, so that the anchor still counts as occurring more than once.
+    same = (np.diff(anchors) == 0) & (np.diff(owner) == 0)
+    opens = np.ones(len(owner) + 1, bool)
+    opens[2:-1] = ~(same[1:] & same[:-1]) | (np.diff(firsts[1:] // length) != 0)
     runs = arrays.structs(
-        anchor=anchors[real],
-        first=(firsts - offsets[owner])[real].astype(np.int32),
-        size=(stops - firsts + length - 1)[real].astype(np.int32),
+        anchor=anchors[opens[:-1]],
+        first=firsts[opens[:-1]].astype(np.int32),
+        size=(stops[opens[1:]] - firsts[opens[:-1]] + length - 1).astype(np.int32),
     )
-    return arrays.lists(runs, np.searchsorted(owner[real], np.arange(len(offsets))))
+    return arrays.lists(runs, np.searchsorted(owner[opens[:-1]], np.arange(len(offsets))))
 
 
 def _runs(source: Column, length: int, width: int) -> Column:
@@ -71,10 +77,16 @@ def _runs(source: Column, length: int, width: int) -> Column:
 
 def _pieces(sources: DataFrame) -> DataFrame:
     """Cut the ``runs`` out of each ``source``, which lies at ``base`` in its document."""
-    cut = "struct(run.anchor, base + run.first, substring(source, run.first + 1, run.size))"
-    pieces = sources.selectExpr(
-        "row_key", f"inline(transform(runs, run -> {cut})) AS (anchor, first, piece)"
-    )
+
+    def cut(source: Column) -> Column:
+        def piece(run: Column) -> Column:
+            own = source.substr(run["first"] + 1, run["size"])
+            return F.struct(run["anchor"], run["first"] + F.col("base"), own)
+
+        return F.transform("runs", piece)
+
+    cuts = F.inline(let(F.col("source"), cut)).alias("anchor", "first", "piece")
+    pieces = sources.select("row_key", cuts)
     return pieces.withColumn("piece_key", fingerprint(F.col("piece")))
 
 
@@ -161,7 +173,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_pieces: int = 1_02
     be cut inside a character. All occurrences go, the first one too, whether they lie in one text,
     overlap, or lie in repeated rows. No string crosses from one text into the next, so a text of
     fewer bytes stays whole. No task sorts a bucket of more than ``bucket_pieces`` pieces, each of
-    less than twice the length, and the result does not depend on that number.
+    under three times the length, and the result does not depend on that number.
     """
     if length < 2:
         raise ValueError("A repeat must be at least two bytes long")

@@ -187,7 +187,7 @@ def train(
     bytes_per_label: int = 32 << 20,
     penalty: float = 1.0,
 ) -> ToxicityModel:
-    """Fit a model on the driver, from a bounded sample of the texts with a ``toxic`` label.
+    """Fit a model in this process, from a bounded sample of the texts with a ``toxic`` label.
 
     Each sampled text counts for as many as it stands for. Without examples of both labels there is
     nothing to learn, and the model scores everything zero.

@@ -54,7 +54,7 @@ def test_long_repeats_equal_brute_force(spark):
     texts += [long_text, long_text[32_600:33_100], "ab" * 400, "é" * 101, *ODD_TEXTS, *ODD_TEXTS]
     # Strings one byte too short, just long enough, and only whole across two texts.
     texts += [f"<{long_text[:199]}>", f"<{long_text[500:700]}>", long_text[900:1050]]
-    texts += [long_text[1050:1200]]
+    texts += [long_text[1050:1200], "q" * 200, "r" * 201, "s" * 203]
     result = remove_repeats(documents(spark, texts))
     assert by_id(result, "removed_spans", "kept_bytes") == brute_force(texts, 200)
 
@@ -67,6 +67,17 @@ def test_crowded_buckets_are_split_without_losing_repeats(spark):
     assert by_id(result, "removed_spans", "kept_bytes") == brute_force(texts, 22)
 
 
+def test_texts_of_megabytes(spark):
+    long_text = prose(random.Random(6), 400_000)
+    texts = [f"<{long_text}", f"{long_text}>", "a" * 3_000_000]
+    result = remove_repeats(documents(spark, texts))
+    assert by_id(result, "removed_spans", "kept_bytes") == [
+        ([(1, len(long_text) + 1)], b"<"),
+        ([(0, len(long_text))], b">"),
+        ([(0, 3_000_000)], b""),
+    ]
+
+
 def test_repeated_rows_repeat_each_other(spark):
     rows = [(1, "the same text"), (1, "the same text"), (1, "something else"), (None, "unlike all")]
     kept = tuples(remove_repeats(frame(spark, SCHEMA, rows), length=8), "kept_bytes")
