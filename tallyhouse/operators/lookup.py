@@ -5,8 +5,10 @@ table that is looked up here is usually an aggregate on the join key, which reus
 shuffle, so a hot key would land in one task. This module salts such keys instead.
 """
 
+import functools
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,15 +60,29 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
+@dataclass(frozen=True)
+class _KeyColumns:
+    """The join keys of some facts. Those with one plan and size count as the same."""
+
+    rows: DataFrame = field(compare=False)
+    plan: int
+    size: int
+
+
+@functools.lru_cache(maxsize=32)
+def _sampled_shares(keys: _KeyColumns, tasks: int) -> dict[int, float]:
+    """Sampling scans the keys, so the reports on one stored table share the outcome."""
+    # More tasks make smaller keys hot, and finding those takes a larger sample.
+    sample_bytes = _SAMPLE_BYTES * math.ceil(tasks / 200)
+    fraction = max(sample_bytes / max(keys.size, sample_bytes), _LEAST_FRACTION)
+    return hot_key_shares(keys.rows, keys.rows.columns, 0.5 / tasks, fraction)
+
+
 def _balanced_join(facts: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     settings = facts.sparkSession._jsparkSession.sessionState().conf()
     if estimated_bytes(table) > settings.autoBroadcastJoinThreshold():
-        tasks = settings.numShufflePartitions()
-        # More tasks make smaller keys hot, and finding those takes a larger sample.
-        sample_bytes = _SAMPLE_BYTES * math.ceil(tasks / 200)
-        key_bytes = max(estimated_bytes(facts.select(*keys)), sample_bytes)
-        fraction = max(sample_bytes / key_bytes, _LEAST_FRACTION)
-        shares = hot_key_shares(facts, keys, 0.5 / tasks, fraction)
+        tasks, own = settings.numShufflePartitions(), facts.select(*keys)
+        shares = _sampled_shares(_KeyColumns(own, own.semanticHash(), estimated_bytes(own)), tasks)
         if shares:
             salts = math.ceil(_SALTS_PER_TASK * tasks * max(shares.values()))
             return salted_join(facts, table, keys, list(shares), salts)

@@ -61,6 +61,15 @@ def test_a_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, skewed_facts):
     assert max(Counter(row[3] for row in rows).values()) < len(rows) / 4
 
 
+def test_the_keys_of_a_stored_table_are_sampled_once(spark, skewed_facts, tmp_path, monkeypatch):
+    path, table = str(tmp_path / "facts"), spark.range(9).toDF("key")
+    skewed_facts.coalesce(1).write.parquet(path)
+    with without_broadcasts(spark):
+        lookup(spark.read.parquet(path), table, ["key"])
+        monkeypatch.delattr("tallyhouse.operators.lookup.hot_key_shares")
+        assert "_salt" in physical_plan(lookup(spark.read.parquet(path), table, ["key"]))
+
+
 def test_a_lookup_of_a_small_table_is_not_salted(spark, skewed_facts):
     plan = physical_plan(lookup(skewed_facts, spark.range(10).toDF("key"), ["key"]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
