@@ -90,7 +90,7 @@ class Warehouse:
         version, known = self._log(layer, table).latest(), catalog.tableExists(name)
         if not version and not known:
             raise FileNotFoundError(f"{layer}.{table} has not been built in {self.location}")
-        if version and not (known and catalog.getTable(name).description == f"version {version}"):
+        if version and not (known and catalog.getTable(name).description == self._label(version)):
             self.create_namespaces(layer)
             self._register(layer, table, version)
         return self.spark.table(name)
@@ -147,7 +147,10 @@ class Warehouse:
         """Point the catalog at a version. The table is external, so its files are not touched."""
         name, path = self.name(layer, table), self._version_path(layer, table, version)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path, "parquet", schema, f"version {version}")
+        self.spark.catalog.createTable(name, path, "parquet", schema, self._label(version))
+
+    def _label(self, version: int) -> str:
+        return f"version {version} in {self.location}"
 
     def _folder(self, *names: str) -> str:
         return "/".join([Location(self.spark, self.location).uri(), *names])
