@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import named
-from tallyhouse.llm.documents import attach, row_key, whole_text, without
+from tallyhouse.llm.documents import attach, row_key, sieve, whole_text, without
 from tallyhouse.runtime import materialize, scratch_tables
 
 # ASCII letters and digits, and everything beyond ASCII.
@@ -115,7 +115,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_contamination`` hits no word."""
     keys = _findings(docs, benchmark, width, broadcast_bytes).select("row_key")
-    return docs.join(keys, row_key() == keys["row_key"], "left_anti")
+    suspects, clean = sieve(docs, row_key(), keys)
+    return clean.union(suspects.join(keys, row_key() == keys["row_key"], "left_anti"))
 
 
 def cut_contamination(

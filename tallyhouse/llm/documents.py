@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 type Columns = Callable[[Column], dict[str, Column]]
 
+_SIEVE_WORDS = 1 << 20
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def fingerprint(value: Column) -> Column:
-    """128 bits that stand in for a string or bytes in shuffles."""
-    return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
+def fingerprint(*values: Column) -> Column:
+    """128 bits that stand in for some strings or bytes in shuffles. None of them may be null."""
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in (1, 2))
+    return F.unhex(F.concat(*halves))
 
 
 def row_key() -> Column:
     """Identifies a document even if ids are null or repeat. Copies of a text get different keys."""
     doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    return fingerprint(F.concat_ws(":", doc_id, whole_text())).alias("row_key")
+    return fingerprint(doc_id, whole_text()).alias("row_key")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -52,6 +55,25 @@ def attach(docs: DataFrame, findings: DataFrame, columns: Columns) -> DataFrame:
     return joined.withColumns(columns(F.col(found))).drop(key, found)
 
 
+def sieve(rows: DataFrame, key: Column, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose ``key`` may be in the one column of ``members``, and the rest.
+
+    The broadcast is a bitmap of at most 2^26 bits, however many members there are. It spares the
+    exact join that must follow most of its shuffle, and less as it fills up.
+    """
+
+    def place(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        return F.pmod(hashed, F.lit(_SIEVE_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
+
+    word, bit = place(members[0])
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = F.broadcast(members.groupBy(word.alias("word")).agg(bits.alias("bits")))
+    word, bit = place(key)
+    is_set = (word == bitmap["word"]) & (F.bit_get(bitmap["bits"], bit) == 1)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Inside a lambda Spark would redo it per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

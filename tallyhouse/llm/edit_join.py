@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import named
-from tallyhouse.llm.documents import fingerprint
+from tallyhouse.llm.documents import fingerprint, sieve
 from tallyhouse.llm.edit_distance import banded_distance, may_be_within, sketch
 from tallyhouse.runtime import Store, materialize, scratch_tables
 
+# Up to about this many lines, comparing the sketches of a bucket is cheaper than partitioning it.
+CROWD = 1_024
 # A bucket is not partitioned further once that has multiplied its pairs by more than this.
 _USEFUL_GROWTH = 1.1
 
@@ -58,12 +60,13 @@ def _partition(entries: DataFrame, threshold: int) -> DataFrame:
         "*",
         *named(start=f"{edge('segment')} + shift", end=f"{edge('segment + 1')} + shift"),
     )
+    substring = "substr(rest, start + 1, end - start)"
     return placed.where("start >= 0 AND end <= chars").select(
         "payload",
         *named(
             parent="bucket",
             parent_pairs="pairs",
-            bucket="xxhash64(bucket, chars - surplus, segment, substr(rest, start + 1, end - start))",
+            bucket=f"xxhash64(bucket, chars - surplus, segment, {substring})",
             gap="surplus",
             indexed="indexed AND surplus = 0 AND shift = 0",
             divisible=f"chars - surplus - (end - start) >= {parts}",
@@ -84,7 +87,8 @@ def _candidates(lines: DataFrame, threshold: int, store: Store) -> DataFrame:
         index = step(entries.where("indexed").groupBy("bucket").agg(*ends))
         met = entries.join(index, "bucket").where("shared OR payload != low")
         handles = step(met.selectExpr("explode(array(payload, low)) AS payload").distinct())
-        distinct = handled.join(handles, "payload").groupBy("line").agg(*named(id="min(id)"))
+        likely, _ = sieve(handled, F.col("payload"), handles)
+        distinct = likely.join(handles, "payload").groupBy("line").agg(*named(id="min(id)"))
         keys = fingerprint(F.col("line")).alias("key"), sketch(F.col("line")).alias("sketch")
         return store(distinct.select("id", "line", *keys))
 
@@ -154,7 +158,7 @@ def _verified(pairs: DataFrame, candidates: DataFrame, threshold: int, store: St
     return store(texts.select("id", "earlier_id", distance)).where(F.col("distance") <= threshold)
 
 
-def similar_lines(lines: DataFrame, threshold: int, crowd: int = 64) -> DataFrame:
+def similar_lines(lines: DataFrame, threshold: int, crowd: int = CROWD) -> DataFrame:
     """Every pair of different texts within ``threshold`` edits: ``id, earlier_id, distance``.
 
     ``lines`` has a ``line`` and a unique, sortable ``id``. Equal lines are represented by their
@@ -168,7 +172,7 @@ def similar_lines(lines: DataFrame, threshold: int, crowd: int = 64) -> DataFram
         return materialize(_verified(pairs, candidates, threshold, store))
 
 
-def near_copies(lines: DataFrame, threshold: int, crowd: int = 64) -> DataFrame:
+def near_copies(lines: DataFrame, threshold: int, crowd: int = CROWD) -> DataFrame:
     """The distinct values of ``id`` in ``similar_lines``, without listing all of its pairs."""
     with scratch_tables(lines.sparkSession) as store:
         candidates = _candidates(lines.select("id", "line"), threshold, store)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import named
 from tallyhouse.llm import arrays
-from tallyhouse.llm.documents import fingerprint, row_key, unused_name, whole_text
+from tallyhouse.llm.documents import fingerprint, row_key, sieve, unused_name, whole_text
 from tallyhouse.llm.token_groups import TokenGroups
 from tallyhouse.runtime import Store, materialize, scratch_tables
 
@@ -38,7 +38,7 @@ class Similarity(NamedTuple):
 
 
 def _shingle_sets(texts: pa.Array, width: int, share: float) -> pa.StructArray:
-    """Per text, the ``size`` of its set and its ``tokens`` in the lowest ``share`` of all hashes."""
+    """Per text, the ``size`` of its set and its ``tokens`` in the lowest ``share`` of hashes."""
     data, offsets = arrays.flat_bytes(pc.ascii_lower(texts))
     words = arrays.split_words(data, offsets, arrays.NOT_SPACE[data])
     counts = np.diff(words.offsets)
@@ -102,7 +102,8 @@ def _indexed(
         rows = _screened(docs, similarity, store)
         first = named(first="min(struct(node, row_key))")
         texts = store(rows.where("may_link").groupBy("text_key").agg(*first))
-        chosen = docs.select(row_key(), "text").join(texts.select("first.*"), "row_key")
+        likely, _ = sieve(docs, row_key(), texts.select("first.row_key"))
+        chosen = likely.select(row_key(), "text").join(texts.select("first.*"), "row_key")
         tokens = _shingles(similarity.width)["tokens"].alias("tokens")
         sets = store(chosen.select("node", "text").distinct().select("node", tokens))
         members = rows.join(texts, "text_key", "left").selectExpr(
