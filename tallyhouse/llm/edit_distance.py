@@ -11,6 +11,8 @@ from tallyhouse.llm.documents import let
 # The band of 2 * threshold + 1 cells, and a carry out of it, must fit a signed 64-bit number.
 LARGEST_THRESHOLD = 30
 
+_GRAM_WIDTHS = {"singles": 1, "pairs": 2, "triples": 3}
+
 
 def _long(value: int) -> Column:
     return F.lit(value).cast("long")
@@ -70,18 +72,25 @@ def banded_distance(one: Column, other: Column, threshold: int) -> Column:
 
 
 def sketch(text: Column) -> Column:
-    """64 bits, each the parity of the character pairs that hash to it."""
+    """Per n-gram width 64 bits, each the parity of the n-grams that hash to it."""
+
+    def parities(chars: Column, width: int) -> Column:
+        def flipped(total: Column, at: Column) -> Column:
+            gram = F.hash(*(F.get(chars, at + step) for step in range(width)))
+            return total.bitwiseXOR(F.call_function("shiftleft", _long(1), gram))
 
-    def pair_bits(chars: Column) -> Column:
-        def bit(char: Column, at: Column) -> Column:
-            return F.call_function("shiftleft", _long(1), F.hash(char, F.get(chars, at + 1)))
+        return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1), _long(0), flipped)
 
-        return F.transform(chars, bit)
+    def all_widths(chars: Column) -> Column:
+        return F.struct(*(parities(chars, n).alias(name) for name, n in _GRAM_WIDTHS.items()))
 
-    bits = let(F.split(text, ""), pair_bits)
-    return F.aggregate(bits, _long(0), lambda total, bit: total.bitwiseXOR(bit))
+    return let(F.split(text, ""), all_widths)
 
 
-def may_be_within(one_sketch: Column, other_sketch: Column, threshold: int) -> Column:
-    """False only if two texts are further apart: an edit removes two pairs at most and adds two."""
-    return F.bit_count(one_sketch.bitwiseXOR(other_sketch)) <= 4 * threshold
+def may_be_within(one: Column, other: Column, threshold: int) -> Column:
+    """False only if the sketched texts are further apart. An edit swaps n n-grams at most."""
+    bounds = (
+        F.bit_count(one[name].bitwiseXOR(other[name])) <= 2 * width * threshold
+        for name, width in _GRAM_WIDTHS.items()
+    )
+    return reduce(operator.and_, bounds)
