@@ -36,6 +36,14 @@ def default_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_file(Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, as encoding takes some twenty times that off the heap.
+
+    Spark reads the setting only when a result is computed, so it has to stay in place.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality signals, and whether a document passes the cutoffs certified for its language."""
     docs = read_table(spark, folder).select("doc_id", "lang", "text")
@@ -99,6 +107,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each text's token ids, and of the bytes that these decode to."""
+    use_small_batches(spark)
     coded = bpe.round_trip(read_table(spark, folder), default_tokenizer(), packed=True)
     digests = named(
         n_tokens="bigint(length(token_ids) DIV 4)",
