@@ -12,12 +12,9 @@ from tallyhouse.llm import bpe, toxicity
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.lines import deduplicate_lines
 from tallyhouse.llm.near_duplicates import Similarity, drop_near_duplicates
-from tallyhouse.llm.reports import HELD_OUT, default_tokenizer, read_table
+from tallyhouse.llm.reports import HELD_OUT, default_tokenizer, read_table, use_small_batches
 from tallyhouse.runtime import materialize, scratch_tables
 
-# Encoding takes some twenty times the size of a batch outside the heap, which earlier stages fill.
-TOKENIZER_BATCH_BYTES = 8 << 20
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on ``labels`` rejects. With no labels, none go."""
@@ -51,11 +48,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids``, their number, and whether they decode to its text.
-
-    This lowers the session's Arrow batch size, which Spark reads only when the result is written.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", TOKENIZER_BATCH_BYTES)
+    """Each document's ``token_ids``, their number, and whether they decode to its text."""
+    use_small_batches(spark)
     return bpe.round_trip(docs, default_tokenizer()).selectExpr(
         "doc_id",
         "token_ids",
