@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import named
-from tallyhouse.llm import arrays
 from tallyhouse.operators.components import component_roots
 from tallyhouse.runtime import Store
 

@@ -72,4 +72,5 @@ def test_the_machine_minimises_its_objective():
 def test_accuracy_on_the_held_out_sample_documents(spark, sample_dir):
     truth = reports.read_table(spark, sample_dir).select("doc_id", "lang")
     held_out = reports.predicted_languages(spark, sample_dir).where("held_out")
-    assert held_out.join(truth, "doc_id").selectExpr("avg(int(lang = lang_pred))").first()[0] >= 0.98
+    accuracy = held_out.join(truth, "doc_id").selectExpr("avg(int(lang = lang_pred))")
+    assert accuracy.first()[0] >= 0.98
