@@ -1,5 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or with a few edits."""
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Each ``line`` that is not blank, with an ``id`` that sorts in corpus order."""
     keyed = docs.select("doc_id", row_key(), F.split(whole_text(), "\n").alias("lines"))
     numbered = keyed.selectExpr("doc_id", "row_key", "posexplode_outer(lines) AS (number, line)")
-    filled = numbered.where(F.col("line").rlike(r"\S"))
+    filled = numbered.where(F.btrim("line", F.lit(string.whitespace)) != "")
     return filled.selectExpr("struct(doc_id, row_key, number) AS id", "line")
 
 
