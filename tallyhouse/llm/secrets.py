@@ -17,13 +17,16 @@ from tallyhouse.runtime import materialize, scratch_tables
 
 
 class Part(NamedTuple):
-    """A pattern whose only group is the part itself and ends the match.
+    """A pattern within one line, whose only group is the part itself and ends the match.
 
     Matches are found leftmost without overlap. Those with a group under ``least`` are then dropped.
+    ``cue`` is a cheap SQL condition that holds for every ``line`` with a match. It saves trying the
+    patterns on plain prose and changes no result.
     """
 
     role: str
     pattern: str
+    cue: str = "true"
     least: int = 1
     strong: bool = False
 
@@ -32,22 +35,31 @@ _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
 _LOGIN_NAMES = "user(?:_?name)?|login|uid|(?:account|app|client|key|user)[_ ]?s?id"
 _BASE64 = "[A-Za-z0-9+/]"
+_HOST_NAMES = "host(?:name)?|server|endpoint"
+
+_SIGN = "contains(line, ':') OR contains(line, '=')"
+_ACCESS_PREFIX = "contains(line, 'AKIA')"
+# 32 characters without a space. Hopping from space to space reads each character about once.
+_LONG_RUN = "line RLIKE '(?s)^(?:.{0,31} )*+[^ ]{32}'"
 
 PARTS = {
-    "assign": Part("secret", f"(?i:{_SECRET_NAMES}){_IS}([A-Za-z0-9+/_.=-]+)", 8, strong=True),
-    "access": Part("identifier", "(AKIA[A-Z0-9]{12}[A-Z0-9]*)", strong=True),
-    "hex": Part("secret", "([0-9a-f]{32}[0-9a-f]*)", strong=True),
-    "weak_password": Part("secret", rf"""(?i:{_SECRET_NAMES}|pwd){_IS}([^\s"',;]+)""", 4),
-    "url_password": Part("secret", r"://[^\s:/@]*+:([^\s/@]++)(?=@)"),
+    "assign": Part(
+        "secret", f"(?i:{_SECRET_NAMES}){_IS}([A-Za-z0-9+/_.=-]+)", _SIGN, 8, strong=True
+    ),
+    "access": Part("identifier", "(AKIA[A-Z0-9]{12}[A-Z0-9]*)", _ACCESS_PREFIX, strong=True),
+    "hex": Part("secret", "([0-9a-f]{32}[0-9a-f]*)", _LONG_RUN, strong=True),
+    "weak_password": Part("secret", rf"""(?i:{_SECRET_NAMES}|pwd){_IS}([^\s"',;]+)""", _SIGN, 4),
+    "url_password": Part("secret", r"://[^\s:/@]*+:([^\s/@]++)(?=@)", _SIGN),
     "bare_key": Part(
         "key",
         f"(?<!{_BASE64})(?={_BASE64}{{40}}(?!{_BASE64}))(?=.{{1,39}}[A-Z])(?=.{{0,39}}[a-z])"
         "(.{40})",
+        _LONG_RUN,
     ),
-    "login": Part("identifier", rf"(?<![A-Za-z])(?i:{_LOGIN_NAMES}){_IS}([\w.@+-]+)", 2),
-    "url_login": Part("identifier", r"://([^\s:/@]++)(?=:[^\s/@]++@)"),
-    "host": Part("endpoint", rf"(?i:host(?:name)?|server|endpoint){_IS}([\w.-]++(?::\d+)?)(?!:/)"),
-    "url_host": Part("endpoint", r"://(?:[^\s/@]++@)?([\w.-]*\w(?::\d+)?)"),
+    "login": Part("identifier", rf"(?<![A-Za-z])(?i:{_LOGIN_NAMES}){_IS}([\w.@+-]+)", _SIGN, 2),
+    "url_login": Part("identifier", r"://([^\s:/@]++)(?=:[^\s/@]++@)", _SIGN),
+    "host": Part("endpoint", rf"(?i:{_HOST_NAMES}){_IS}([\w.-]++(?::\d+)?)(?!:/)", _SIGN),
+    "url_host": Part("endpoint", r"://(?:[^\s/@]++@)?([\w.-]*\w(?::\d+)?)", _SIGN),
 }
 # The roles that make a credential together. A bare key beside an address alone is too often an id.
 COMPLEMENTS = (("identifier", "secret"), ("endpoint", "secret"), ("identifier", "key"))
@@ -74,14 +86,27 @@ def _matches(text: Column, rank: int, kind: str, part: Part) -> Column:
             F.when(size >= part.least, size).alias("size"),
         )
 
-    return F.when(text.rlike(part.pattern), F.transform(pieces, described)).otherwise(F.array())
+    return F.transform(pieces, described)
+
+
+def _texts_with_parts(docs: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
+    """Each ``text`` in which some pattern matches, with an ``excerpt`` of its lines with a cue."""
+    cued = " OR ".join(dict.fromkeys(f"({part.cue})" for part in parts.values()))
+    excerpt = rf"array_join(filter(split(text, '\n'), line -> {cued}), '\n')"
+    texts = docs.select(row_key(), whole_text().alias("text")).select("*", *named(excerpt=excerpt))
+    any_part = "|".join(f"(?:{part.pattern})" for part in parts.values())
+    return texts.where(F.col("excerpt").rlike(any_part))
 
 
 def _located_parts(docs: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
     """Every part with its ``start``, ``end`` and ``scope``. No text is shuffled."""
-    kinds = enumerate([*parts.items(), ("scope_end", _SCOPE_END)])
-    texts = docs.select(row_key(), whole_text().alias("text"))
-    found = F.concat(*(_matches(F.col("text"), rank, kind, part) for rank, (kind, part) in kinds))
+    texts, text = _texts_with_parts(docs, parts), F.col("text")
+    per_kind = [
+        F.when(F.col("excerpt").rlike(part.pattern), _matches(text, rank, kind, part))
+        for rank, (kind, part) in enumerate(parts.items())
+    ]
+    scope_ends = _matches(text, len(parts), "scope_end", _SCOPE_END)
+    found = F.flatten(F.array_compact(F.array(*per_kind, scope_ends)))
     matches = texts.select("row_key", F.inline(found)).distinct().repartition("row_key")
     ended = matches.selectExpr(
         "*", "sum(step) OVER (PARTITION BY row_key, rank ORDER BY number) AS end"

@@ -3,7 +3,7 @@
 import random
 import re
 
-from tallyhouse.llm.secrets import COMPLEMENTS, PARTS, find_secrets
+from tallyhouse.llm.secrets import COMPLEMENTS, PARTS, Part, find_secrets
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 ACCESS_ID = "AKIA" + "MADEUP0123456789"
@@ -76,3 +76,16 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
     }
     found = by_id(find_secrets(documents(spark, cases)), "secrets.kind")
     assert found == list(zip(cases.values()))
+
+
+def test_the_shortest_hex_run_is_found_wherever_it_starts(spark):
+    leads = [("wé " * 30)[:size] for size in range(70)]
+    texts = [lead + "0" * size + end for lead in leads for size in (31, 32) for end in ("", " x")]
+    found = by_id(find_secrets(documents(spark, texts)), "secrets")
+    assert found == [(plain_strong_spans(text),) for text in texts]
+
+
+def test_a_part_without_a_cue_is_tried_on_every_line(spark):
+    parts = {**PARTS, "pin": Part("secret", r"pin (\d{4})", strong=True)}
+    found = by_id(find_secrets(documents(spark, ["hello\nmy pin 1234"]), parts=parts), "secrets")
+    assert found == [([("pin", 13, 17, True)],)]
