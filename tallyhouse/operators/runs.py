@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import named
+from tallyhouse.functions.timestamps import micros_between
+
+_MERGED = {"first_dt": "min(first_dt)", "last_dt": "max(last_dt)", "events": "sum(events)"}
+
+
+def _merge_close_starts(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    """Spans that start within one slot of ``gap`` are in one run, so no sort is needed for them."""
+    start = micros_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", "first_dt")
+    slot = f"{start} - pmod({start}, {gap // timedelta(microseconds=1) + 1})"
+    return spans.groupBy(key, *named(_slot=slot)).agg(*named(**_MERGED)).drop("_slot")
 
 
 def _merge_within(spans: DataFrame, group: Sequence[str], gap: timedelta) -> DataFrame:
@@ -16,7 +26,7 @@ def _merge_within(spans: DataFrame, group: Sequence[str], gap: timedelta) -> Dat
         spans.withColumn("_starts_run", F.col("first_dt") > reach)
         .withColumn("_run", F.count_if("_starts_run").over(in_order))
         .groupBy(*group, "_run")
-        .agg(*named(first_dt="min(first_dt)", last_dt="max(last_dt)", events="sum(events)"))
+        .agg(*named(**_MERGED))
         .drop("_run")
     )
 
@@ -25,9 +35,10 @@ def merge_runs(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     """Merge the spans of each key that overlap or lie at most ``gap`` apart.
 
     Input and result have the columns ``key``, ``first_dt``, ``last_dt`` and ``events``; a single
-    event is a span that ends when it starts. Spans are merged within each day first. That leaves
-    a key at most one run per ``gap`` of calendar time, however many events it has, so the second
-    merge across days is small.
+    event is a span that ends when it starts. A burst collapses before the shuffle, which leaves a
+    key at most one span per ``gap`` of calendar time, however many events it has. These are merged
+    within each day, and then across days.
     """
-    daily = _merge_within(spans.selectExpr("*", "date(first_dt) AS _day"), [key, "_day"], gap)
+    slots = _merge_close_starts(spans, key, gap)
+    daily = _merge_within(slots.selectExpr("*", "date(first_dt) AS _day"), [key, "_day"], gap)
     return _merge_within(daily.drop("_day"), [key], gap)

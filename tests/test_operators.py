@@ -3,7 +3,7 @@
 import random
 import statistics
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -130,6 +130,19 @@ def test_runs_merge_across_days_and_inside_longer_spans(spark):
     assert_same_rows(merge_runs(frame(spark, schema, spans), "key", gap), expected)
 
 
+def test_a_burst_is_one_run_that_ends_exactly_at_the_gap(spark):
+    gap, tick = timedelta(seconds=1), timedelta(microseconds=1)
+    start = datetime(1969, 12, 31, 23, 59, 59, 500_000)
+    burst = [start + step * tick for step in range(2_000)]
+    later = burst[-1] + gap + tick
+    spans = [("hot", time, time, 1) for time in [start - gap, *burst, later]]
+    events = frame(
+        spark, "key string, first_dt timestamp_ntz, last_dt timestamp_ntz, events long", spans
+    )
+    expected = [("hot", start - gap, burst[-1], 2_001), ("hot", later, later, 1)]
+    assert_same_rows(merge_runs(events, "key", gap), expected)
+
+
 def test_successors_follow_time_and_then_value(spark):
     rows = [(*moment, value) for value in "ab" for moment in known(random_moments(ord(value), 150))]
     ordered = sorted(rows)
