@@ -101,13 +101,15 @@ def find_contamination(
 
     def columns(found: Column) -> dict[str, Column]:
         return {
-            "n_words": F.regexp_count(whole_text(), F.lit(f"{_WORD_CHAR}+")).cast("long"),
             "hit_words": F.coalesce(found["positions"], F.array()),
             "item_ids": F.coalesce(found["items"], F.array()),
             "contaminated": found.isNotNull(),
         }
 
-    return attach(docs, _findings(docs, benchmark, width, broadcast_bytes), columns)
+    # Counted ahead of the join, so that a caller who does not select the texts never shuffles them.
+    n_words = F.regexp_count(whole_text(), F.lit(f"{_WORD_CHAR}+")).cast("long")
+    findings = _findings(docs, benchmark, width, broadcast_bytes)
+    return attach(docs.withColumn("n_words", n_words), findings, columns)
 
 
 def drop_contaminated(

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
-from tests.support import frame
+from tests.support import frame, physical_plan, without_broadcasts
 
 ITEMS = "item_id long, text string"
 
@@ -48,6 +48,15 @@ def test_hits_equal_a_plain_search(spark, broadcast_bytes):
     ]
 
 
+def test_counts_need_no_shuffle_of_texts(spark):
+    benchmark = frame(spark, ITEMS, [(1, "one two")])
+    with without_broadcasts(spark):
+        found = find_contamination(documents(spark, ["one two three", "four"]), benchmark)
+        plan = physical_plan(found.select("doc_id", "n_words", "contaminated"))
+    after_the_join, join, _ = plan.partition("SortMergeJoin")
+    assert join and "text#" not in after_the_join
+
+
 def test_documents_or_only_their_spans_are_removed(spark):
     benchmark = frame(spark, ITEMS, [(1, "What is the capital of Atlantis?")])
     texts = ["> Quiz: WHAT is  the capital? Nobody knows.", "the capital of", "What is it?", None]
