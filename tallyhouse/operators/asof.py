@@ -1,9 +1,9 @@
 """As-of joins: match points in time to the neighbouring entries of a history.
 
 Points and entries are merged into one timeline, so no pair of them is ever formed. A window over
-a whole key would put a hot key into one task, so the timeline is cut into hours. A first window,
-over one row per key and hour, finds the entries that neighbour each hour with points. These are
-copied into that hour, and a second window then looks no further than the hour.
+a whole key would put a hot key into one task, so the timeline is cut into slices: hours, or parts
+of a crowded hour. A first window, over one row per key and slice, finds the entries that neighbour
+each slice with points. These are copied into that slice, and a second window looks no further.
 
 Both inputs have the key columns and the time column. The history has at most one row per key and
 time, and the points only a few: aggregate repeats first. Null keys and times match nothing. Both
@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import identifier, named
 from tallyhouse.functions.timestamps import micros_between, seconds_between
+from tallyhouse.operators.bursts import EPOCH, burst_cuts, part_number
 from tallyhouse.runtime import materialize_all
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 
 class _Side(NamedTuple):
-    """Where a neighbour is looked for, the order that leads from there, and an hour's closest."""
+    """Where a neighbour is looked for, the order that leads from there, and a slice's closest."""
 
     column: str
     order: str
@@ -46,29 +45,30 @@ def _with_neighbours(
     """Append per side the ``at`` and ``value`` of the closest entry, one at the same time first."""
     points, history = materialize_all(points, history)
     key_list, when = ", ".join(map(identifier, keys)), identifier(time)
-    hour = f"({when} - {_EPOCH}) DIV INTERVAL '1' HOUR"
+    cuts = burst_cuts(points.select(time).union(history.select(time)), time, timedelta(hours=1))
+    place = f"({when} - {EPOCH}) DIV INTERVAL '1' HOUR + {part_number(time, cuts)}"
     entry = f"nvl2({when}, struct({when} AS at, {identifier(value)} AS value), NULL)"
-    entries = history.dropna(subset=list(keys)).select(*keys, *named(_hour=hour, _entry=entry))
-    probes = points.select("*", *named(_hour=hour, _is_point="true"))
+    entries = history.dropna(subset=list(keys)).select(*keys, *named(_slice=place, _entry=entry))
+    probes = points.select("*", *named(_slice=place, _is_point="true"))
 
-    probed_hours = probes.dropna(subset=list(keys)).select(*keys, "_hour", "_is_point").distinct()
-    hour_ends = entries.groupBy(*keys, "_hour").agg(
+    probed_slices = probes.dropna(subset=list(keys)).select(*keys, "_slice", "_is_point").distinct()
+    slice_ends = entries.groupBy(*keys, "_slice").agg(
         *named(_is_point="false", **{side.column: f"{side.closest}(_entry)" for side in sides})
     )
-    from_other_hours = ", ".join(
-        _last_seen(side.column, key_list, f"_hour {side.order}, _is_point DESC") for side in sides
+    from_other_slices = ", ".join(
+        _last_seen(side.column, key_list, f"_slice {side.order}, _is_point DESC") for side in sides
     )
     copied = (
-        probed_hours.unionByName(hour_ends, allowMissingColumns=True)
-        .selectExpr("*", f"array({from_other_hours}) AS _neighbours")
-        .where("_is_point AND _hour IS NOT NULL")
-        .select(*keys, "_hour", *named(_entry="explode(_neighbours)"))
+        probed_slices.unionByName(slice_ends, allowMissingColumns=True)
+        .selectExpr("*", f"array({from_other_slices}) AS _neighbours")
+        .where("_is_point AND _slice IS NOT NULL")
+        .select(*keys, "_slice", *named(_entry="explode(_neighbours)"))
         .where("_entry IS NOT NULL")
     )
 
     in_reach = entries.union(copied).select("*", *named(_is_point="false", **{time: "_entry.at"}))
     closest = {
-        side.column: _last_seen("_entry", f"{key_list}, _hour", f"{when} {side.order}, _is_point")
+        side.column: _last_seen("_entry", f"{key_list}, _slice", f"{when} {side.order}, _is_point")
         for side in sides
     }
     return (

@@ -3,17 +3,40 @@
 A range join would pair every point of a key with every event of that key. Here a period is
 instead the end of its first day, the whole days after it and the start of its last day. Each of
 these pieces is a running aggregate within one key and day, so the work is linear in the events
-and a hot key is spread over the calendar.
+and a hot key is spread over the calendar. A crowded day is cut into parts in turn.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import identifier, named
+from tallyhouse.operators.bursts import burst_cuts, part_number
 from tallyhouse.runtime import materialize
 
 
+def _running_totals(
+    pieces: DataFrame, events: DataFrame, keys: Sequence[str], order: str, merged: Mapping[str, str]
+) -> DataFrame:
+    """Append the aggregates of the events before each piece, or from it on for a first day.
+
+    In a tie a piece sorts before the event: the start is in the period, the end is not.
+    """
+    group = f"PARTITION BY {', '.join(map(identifier, keys))} ORDER BY {identifier(order)}"
+    so_far = f"({group}, _is_first_day NULLS LAST ROWS UNBOUNDED PRECEDING)"
+    still_to_come = f"({group} DESC, _is_first_day NULLS FIRST ROWS UNBOUNDED PRECEDING)"
+    per_piece = {
+        name: f"IF(_is_first_day, {sql} OVER {still_to_come}, {sql} OVER {so_far})"
+        for name, sql in merged.items()
+    }
+    return (
+        pieces.unionByName(events, allowMissingColumns=True)
+        .select(*pieces.columns, *named(**per_piece))
+        .where("_is_first_day IS NOT NULL")
+    )
+
+
 def lookback_totals(
     points: DataFrame,
     events: DataFrame,
@@ -55,21 +78,24 @@ def lookback_totals(
         .selectExpr("*", f"date({when}) AS _day")
         .join(pieces, [key, "_day"], "left_semi")
     )
+    pieces = materialize(
+        pieces.join(instants.select(key, "_day").distinct(), [key, "_day"], "left_semi")
+    )
+    cuts = burst_cuts(instants.select(time).union(pieces.select(time)), time, timedelta(days=1))
+    part = f"{part_number(time, cuts)} AS _part"
+    pieces, instants = pieces.selectExpr("*", part), instants.selectExpr("*", part)
 
-    # At equal times a piece sorts before the event: the start is in the period, the end is not.
-    day = f"PARTITION BY {who}, _day ORDER BY"
-    so_far = f"({day} {when}, _point NULLS LAST ROWS UNBOUNDED PRECEDING)"
-    still_to_come = f"({day} {when} DESC, _point NULLS FIRST ROWS UNBOUNDED PRECEDING)"
-    per_piece = {
-        name: f"IF(_is_first_day, {sql} OVER {still_to_come}, {sql} OVER {so_far})"
-        for name, sql in merged.items()
-    }
+    place = [key, "_day", "_part"]
+    totals = _running_totals(pieces, instants, place, time, merged)
+    if cuts:
+        # The other parts of a cut day count whole, so each of them acts like a single event.
+        reach = [*place, "_is_first_day"]
+        parts = instants.groupBy(key, "_day", *named(_edge="_part")).agg(*named(**merged))
+        edges = pieces.select(*reach, *named(_edge="_part + int(_is_first_day)")).distinct()
+        other_parts = _running_totals(edges, parts, [key, "_day"], "_edge", merged)
+        totals = totals.unionByName(pieces.join(other_parts.drop("_edge"), reach))
     return (
-        pieces.join(instants.select(key, "_day").distinct(), [key, "_day"], "left_semi")
-        .unionByName(instants, allowMissingColumns=True)
-        .select(key, "_point", *named(**per_piece))
-        .where("_point IS NOT NULL")
-        .groupBy(key, *named(**{time: "_point"}))
+        totals.groupBy(key, *named(**{time: "_point"}))
         .agg(*named(**merged))
         .dropna("all", subset=list(merged))
     )

@@ -1,27 +1,32 @@
 """Successors in per-key sequences that may be too long for one task."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import identifier
+from tallyhouse.operators.bursts import burst_cuts, part_number
 
 
 def with_next(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Append ``next``: the following ``value`` of the key by time and value, or null at the end.
 
-    The rows must be distinct, with times and values that are not null. Successors are found within
-    each day. Only a day's first and last row go on to a window over the whole key.
+    The rows must be distinct, with times and values that are not null, and should be cheap to read.
+    Successors are found within each day, or each part of a crowded day. Only the first and last row
+    of these go on to a window over the whole key.
     """
     who, when, what = map(identifier, (key, time, value))
-    same_day = f"OVER (PARTITION BY {who}, date({when}) ORDER BY {when}, {what})"
-    any_day = f"OVER (PARTITION BY {who} ORDER BY {when}, {what})"
-    daily = rows.selectExpr(
-        "*", f"lead({what}) {same_day} AS _next_today", f"lag({what}) {same_day} AS _previous_today"
+    part = part_number(time, burst_cuts(rows, time, timedelta(days=1)))
+    nearby = f"OVER (PARTITION BY {who}, date({when}), _part ORDER BY {when}, {what})"
+    anywhere = f"OVER (PARTITION BY {who} ORDER BY {when}, {what})"
+    linked = rows.selectExpr("*", f"{part} AS _part").selectExpr(
+        "*", f"lead({what}) {nearby} AS _next_nearby", f"lag({what}) {nearby} AS _previous_nearby"
     )
-    within_days = daily.where("_next_today IS NOT NULL").withColumnRenamed("_next_today", "next")
-    across_days = (
-        daily.where("_next_today IS NULL OR _previous_today IS NULL")
-        .selectExpr("*", f"lead({what}) {any_day} AS next")
-        .where("_next_today IS NULL")
+    within = linked.where("_next_nearby IS NOT NULL").withColumnRenamed("_next_nearby", "next")
+    across = (
+        linked.where("_next_nearby IS NULL OR _previous_nearby IS NULL")
+        .selectExpr("*", f"lead({what}) {anywhere} AS next")
+        .where("_next_nearby IS NULL")
     )
     columns = [*map(identifier, rows.columns), "next"]
-    return within_days.selectExpr(*columns).unionByName(across_days.selectExpr(*columns))
+    return within.selectExpr(*columns).unionByName(across.selectExpr(*columns))
