@@ -21,7 +21,8 @@ class Part(NamedTuple):
 
     Matches are found leftmost without overlap. Those with a group under ``least`` are then dropped.
     ``cue`` is a cheap SQL condition that holds for every ``line`` with a match. It saves trying the
-    patterns on plain prose and changes no result.
+    patterns on plain prose and changes no result. With ``whole_match``, the reported span also
+    covers what comes before the group, such as the name in an assignment.
     """
 
     role: str
@@ -29,6 +30,7 @@ class Part(NamedTuple):
     cue: str = "true"
     least: int = 1
     strong: bool = False
+    whole_match: bool = False
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -44,7 +46,12 @@ _LONG_RUN = "line RLIKE '(?s)^(?:.{0,31} )*+[^ ]{32}'"
 
 PARTS = {
     "assign": Part(
-        "secret", f"(?i:{_SECRET_NAMES}){_IS}([A-Za-z0-9+/_.=-]+)", _SIGN, 8, strong=True
+        "secret",
+        f"(?i:{_SECRET_NAMES}){_IS}([A-Za-z0-9+/_.=-]+)",
+        _SIGN,
+        8,
+        strong=True,
+        whole_match=True,
     ),
     "access": Part("identifier", "(AKIA[A-Z0-9]{12}[A-Z0-9]*)", _ACCESS_PREFIX, strong=True),
     "hex": Part("secret", "([0-9a-f]{32}[0-9a-f]*)", _LONG_RUN, strong=True),
@@ -68,7 +75,10 @@ _SCOPE_END = Part("scope_end", r"(\n)(?=[ \t]*+(?:\[[^\]\n]++\])?[ \t\r]*+\n)")
 
 
 def _matches(text: Column, rank: int, kind: str, part: Part) -> Column:
-    """Per match, the ``size`` of the part and the ``step`` from the end of the match before."""
+    """Per match, the ``size`` of the part and the ``step`` from the end of the match before.
+
+    ``lead`` is the number of characters before the part that are reported with it.
+    """
     pattern = F.lit(part.pattern)
     pieces = F.arrays_zip(
         F.split(text, part.pattern).alias("gap"),
@@ -79,11 +89,13 @@ def _matches(text: Column, rank: int, kind: str, part: Part) -> Column:
 
     def described(piece: Column, number: Column) -> Column:
         size = F.length(piece["value"])
+        lead = F.length(piece["match"]) - size if part.whole_match else F.lit(0)
         return F.struct(
             *(F.lit(value).alias(name) for name, value in constants.items()),
             number.alias("number"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("step"),
             F.when(size >= part.least, size).alias("size"),
+            lead.alias("lead"),
         )
 
     return F.transform(pieces, described)
@@ -113,7 +125,7 @@ def _located_parts(docs: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
     )
     spans = ended.where("size IS NOT NULL").selectExpr("*", "end - size AS start")
     placed = spans.select(
-        *("row_key", "start", "end", "rank", "kind", "role", "strong"),
+        *("row_key", "start", "end", "lead", "rank", "kind", "role", "strong"),
         *named(
             scope="count_if(role = 'scope_end') OVER (PARTITION BY row_key ORDER BY start)",
             known="bool_or(strong) OVER (PARTITION BY row_key, start, end)",
@@ -153,6 +165,7 @@ def find_secrets(docs: DataFrame, reach: int = 200, parts: Mapping[str, Part] =
     with scratch_tables(docs.sparkSession) as store:
         located = store(_located_parts(docs, parts))
         reported = located.where("strong").union(_linked(located, reach))
+        reported = reported.withColumn("start", F.col("start") - F.col("lead"))
         spans = """transform(
             sort_array(collect_list(struct(start, rank, kind, end, strong))),
             s -> struct(s.kind AS kind, s.start AS start, s.end AS end, s.strong AS strong)

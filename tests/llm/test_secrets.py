@@ -8,7 +8,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 ACCESS_ID = "AKIA" + "MADEUP0123456789"
 BARE_KEY = "MadeUp/Key" * 4
-# Each strong kind as a pattern whose last group is the span, and the span's least length.
+# Each strong kind as a pattern whose match is the span, and the least length of its last group.
 STRONG = {
     "assign": (
         r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -24,19 +24,23 @@ PIECES = [
 ]
 
 
-def plain_strong_spans(text: str) -> list[tuple]:
-    spans = [
-        (kind, *match.span(match.lastindex), True)
+def plain_strong_matches(text: str) -> list[tuple[str, re.Match]]:
+    return [
+        (kind, match)
         for kind, (pattern, least) in STRONG.items()
         for match in re.finditer(pattern, text)
         if len(match[match.lastindex]) >= least
     ]
+
+
+def plain_strong_spans(text: str) -> list[tuple]:
+    spans = [(kind, *match.span(), True) for kind, match in plain_strong_matches(text)]
     return sorted(spans, key=lambda span: span[1])
 
 
 def plain_weak_spans(text: str, reach: int) -> set[tuple]:
     breaks = [match.start() for match in re.finditer(r"\n(?= *(\[\w+\])? *\n)", text)]
-    known = {span[1:3] for span in plain_strong_spans(text)}
+    known = {match.span(match.lastindex) for _, match in plain_strong_matches(text)}
     parts = [
         (kind, part, *match.span(1), sum(at <= match.start(1) for at in breaks))
         for kind, part in PARTS.items()
@@ -89,3 +93,14 @@ def test_a_part_without_a_cue_is_tried_on_every_line(spark):
     parts = {**PARTS, "pin": Part("secret", r"pin (\d{4})", strong=True)}
     found = by_id(find_secrets(documents(spark, ["hello\nmy pin 1234"]), parts=parts), "secrets")
     assert found == [([("pin", 13, 17, True)],)]
+
+
+def test_an_assignment_is_reported_from_its_name_on(spark):
+    cases = {
+        "🔇 Token = 'abcd1234'": [("assign", 2, 19, True)],
+        "password = abc1234": [],
+        f"\r\u2028\x00secret:{'0f' * 16}": [("assign", 3, 42, True), ("hex", 10, 42, True)],
+        f"\x85apikey={ACCESS_ID}": [("assign", 1, 28, True), ("access", 8, 28, True)],
+        "user=ada passwd=abcd1234": [("login", 5, 8, False), ("assign", 9, 24, True)],
+    }
+    assert by_id(find_secrets(documents(spark, cases)), "secrets") == list(zip(cases.values()))
