@@ -37,6 +37,17 @@ def _running_totals(
     )
 
 
+def _on_days_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key and day occur in ``others``, by a shuffle.
+
+    Spark would judge a broadcast by the size of the files behind ``others``, which says little
+    about rows that are repeated for every day of a period.
+    """
+    days = others.select(key, "_day").distinct()
+    # Adaptive execution can split a crowded day only if neither side is a fresh aggregate.
+    return rows.join(materialize(days).hint("merge"), days.columns, "left_semi")
+
+
 def lookback_totals(
     points: DataFrame,
     events: DataFrame,
@@ -72,15 +83,11 @@ def lookback_totals(
             f"IF(_age = {days}, {when} - INTERVAL '{days}' DAY, {when}) AS {when}",
         )
     )
-    instants = materialize(
-        events.groupBy(key, time)
-        .agg(*named(**per_instant))
-        .selectExpr("*", f"date({when}) AS _day")
-        .join(pieces, [key, "_day"], "left_semi")
-    )
-    pieces = materialize(
-        pieces.join(instants.select(key, "_day").distinct(), [key, "_day"], "left_semi")
-    )
+    day = f"date({when}) AS _day"
+    needed = _on_days_of(events.selectExpr("*", day), pieces, key)
+    instants = needed.groupBy(key, time).agg(*named(**per_instant))
+    instants = materialize(instants.selectExpr("*", day))
+    pieces = materialize(_on_days_of(pieces, instants, key))
     cuts = burst_cuts(instants.select(time).union(pieces.select(time)), time, timedelta(days=1))
     part = f"{part_number(time, cuts)} AS _part"
     pieces, instants = pieces.selectExpr("*", part), instants.selectExpr("*", part)
@@ -93,7 +100,7 @@ def lookback_totals(
         parts = instants.groupBy(key, "_day", *named(_edge="_part")).agg(*named(**merged))
         edges = pieces.select(*reach, *named(_edge="_part + int(_is_first_day)")).distinct()
         other_parts = _running_totals(edges, parts, [key, "_day"], "_edge", merged)
-        totals = totals.unionByName(pieces.join(other_parts.drop("_edge"), reach))
+        totals = totals.unionByName(pieces.hint("merge").join(other_parts.drop("_edge"), reach))
     return (
         totals.groupBy(key, *named(**{time: "_point"}))
         .agg(*named(**merged))

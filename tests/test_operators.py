@@ -15,7 +15,15 @@ from tallyhouse.operators.ranking import exact_median, top_rows
 from tallyhouse.operators.runs import merge_runs
 from tallyhouse.operators.sequences import with_next
 from tallyhouse.runtime import session_settings
-from tests.support import assert_same_rows, at, frame, physical_plan, tuples, without_broadcasts
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    physical_plan,
+    tuples,
+    without_broadcasts,
+    written_plans,
+)
 
 MOMENTS = "key string, time timestamp_ntz"
 
@@ -115,6 +123,15 @@ def test_lookback_totals(spark, days):
     assert_same_rows(totals, expected)
 
 
+def test_the_days_of_lookback_periods_are_never_broadcast(spark):
+    points = frame(spark, MOMENTS, [("a", at(days=20)), ("b", at(days=20))])
+    events = frame(spark, MOMENTS, [("a", at(hours=hour)) for hour in range(5)])
+    with written_plans() as plans:
+        totals = lookback_totals(points, events, "key", "time", 30, {"events": "1"}, {})
+    assert "Broadcast" not in "".join([*plans, physical_plan(totals)])
+    assert tuples(totals) == [("a", at(days=20), 5)]
+
+
 def test_runs_merge_across_days_and_inside_longer_spans(spark):
     gap, chance = timedelta(minutes=30), random.Random(5)
     lengths = [timedelta(0)] * 30 + [timedelta(hours=1), timedelta(hours=30)]
