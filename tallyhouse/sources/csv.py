@@ -162,6 +162,16 @@ def read_source(
     return with_declared_types(text, column_types(table), table, strict)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 0) -> None:
-    """Write a CSV folder, by default with one file per task. Null becomes an empty field."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).mode(mode).csv(path)
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    rows_per_file: int = 0,
+    compression: str | None = None,
+) -> None:
+    """Write a CSV folder, by default with one file per task. Null becomes an empty field.
+
+    ``read_csv`` knows a ``compression`` such as ``gzip`` by the names of the files.
+    """
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.mode(mode).csv(path, compression=compression)

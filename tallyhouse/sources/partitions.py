@@ -49,10 +49,12 @@ def read_partitioned(
         return spark.read.schema(schema).option("basePath", path).parquet(*(only or [path]))
 
 
-def _overwrite(rows: DataFrame, path: str, columns: Sequence[str], mode: str) -> None:
+def _overwrite(
+    rows: DataFrame, path: str, columns: Sequence[str], mode: str, **options: str
+) -> None:
     with session_settings(rows.sparkSession, COMPILABLE_STAGES):
         writer = rows.write.option("partitionOverwriteMode", mode).partitionBy(*columns)
-        writer.mode("overwrite").parquet(path)
+        writer.options(**options).mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
@@ -60,9 +62,9 @@ def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     _overwrite(rows, path, columns, "dynamic")
 
 
-def overwrite_all(rows: DataFrame, path: str, *columns: str) -> None:
-    """Replace a whole folder, whatever overwrite mode the session has."""
-    _overwrite(rows, path, columns, "static")
+def overwrite_all(rows: DataFrame, path: str, *columns: str, **options: str) -> None:
+    """Replace a whole folder, whatever overwrite mode the session has, with Parquet ``options``."""
+    _overwrite(rows, path, columns, "static", **options)
 
 
 def overwrite_and_read(rows: DataFrame, path: str) -> DataFrame:

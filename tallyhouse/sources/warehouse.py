@@ -16,6 +16,10 @@ from tallyhouse.sources.partitions import overwrite_all
 
 LAYERS = ("raw", "silver", "gold", "mart")
 
+# Every stage writes its tables anew, and two versions are kept. The second Parquet format stores
+# ids and times that outgrow a dictionary as differences from the row before.
+_COMPACT_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -108,8 +112,8 @@ class Warehouse:
         self.create_namespaces(layer)
 
         def write(table: str) -> None:
-            following = self._log(layer, table).latest() + 1
-            overwrite_all(tables[table], self._version_path(layer, table, following))
+            following = self._version_path(layer, table, self._log(layer, table).latest() + 1)
+            overwrite_all(tables[table], following, **_COMPACT_FILES)
 
         def publish(table: str) -> DataFrame:
             self._register(layer, table, self._log(layer, table).append(note), tables[table].schema)

@@ -10,6 +10,7 @@ from tallyhouse.plans import warehouse_jobs
 from tallyhouse.plans.layers import MARTS, Layers
 from tallyhouse.plans.reports import sales, storage, web
 from tallyhouse.sources.csv import write_csv
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.schemas import MANIFEST
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, physical_plan, raw, read_raw, tuples
@@ -157,3 +158,19 @@ def test_the_command_line_finds_tables_that_another_catalog_stored(spark, refres
     statement += "FROM other_mart.shipping_sla"
     main(["publish", refreshed[0].location, "--prefix", "other_", "--sql", statement])
     assert "|true" in capsys.readouterr().out
+
+
+def test_tables_take_much_less_space_than_default_parquet(spark, warehouse, tmp_path):
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id", "'EVT-' || lpad(id, 9, '0') AS event_id")
+    rows.write.parquet(str(tmp_path / "default"))
+    assert_same_rows(warehouse.replace("raw", "events", rows), rows)
+    stored = Location(spark, warehouse.path("raw", "events")).size()
+    assert 2 * stored < Location(spark, str(tmp_path / "default")).size()
+
+
+def test_a_compressed_source_loads_like_a_plain_one(spark, warehouse, sources, messy_dir, tmp_path):
+    table = "fact_warranty_claims"
+    write_csv(Layers(spark, messy_dir).raw(table), f"{tmp_path}/{table}.csv", compression="gzip")
+    assert list(tmp_path.glob("*/*.csv.gz"))
+    plain = tuples(warehouse_jobs.load_raw(warehouse, sources, [table])[table])
+    assert_same_rows(warehouse_jobs.load_raw(warehouse, str(tmp_path), [table])[table], plain)
