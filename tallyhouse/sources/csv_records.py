@@ -2,7 +2,7 @@
 
 A line with an odd number of quotes opens or closes such a field. So counting those lines per block
 of a file tells every task whether its block begins inside a field. Only the lines of the records
-that span several are shuffled.
+that span several are shuffled. If there are none, the files are read in place, without a copy.
 """
 
 from collections.abc import Iterator
@@ -54,9 +54,16 @@ def split_records(spark: SparkSession, path: str) -> DataFrame | None:
             odd="""(octet_length(value) - octet_length(replace(value, '"'))) % 2""",
         ),
     )
+    opening = lines.where("block = 0").first()
+    if opening is None:
+        return None
+    is_header = F.col("value") == opening.value
     first = "IF(block = 0, struct(monotonically_increasing_id(), value), NULL) AS opening"
     blocks = lines.selectExpr("*", first).groupBy(_BLOCK)
-    blocks = blocks.agg(*named(size="count(*)", odds="sum(odd)", header="min(opening).value"))
+    blocks = blocks.agg(
+        *named(size="count(*)", odds="sum(odd)", header="min(opening).value"),
+        F.count_if(is_header).alias("like_header"),
+    )
     earlier = "sum(odds) OVER (PARTITION BY file ORDER BY block) - odds AS earlier"
     blocks = materialize(blocks.selectExpr("*", earlier))
     headers = [header for (header,) in blocks.select("header").dropna().distinct().take(2)]
@@ -65,8 +72,14 @@ def split_records(spark: SparkSession, path: str) -> DataFrame | None:
     if not headers[0].strip():
         return None
 
-    counted = lines.withColumn("before", _lines_before()).join(blocks, _BLOCK)
     text = r"regexp_replace(value, r'\r\z', '')" if headers[0].endswith("\r") else "value"
+    # Lines need counting only if a record spans several, or could be taken for the header.
+    if blocks.where("odds > 0 OR like_header > int(block = 0)").isEmpty():
+        position = "struct(file, block, monotonically_increasing_id() AS row)"
+        records = lines.where(~is_header).select(*named(position=position, record=text))
+        return records.where("record != ''")
+
+    counted = lines.withColumn("before", _lines_before()).join(blocks, _BLOCK)
     placed = counted.where("block > 0 OR before.lines > 0").select(
         *named(position="struct(file, block, before.lines AS row)", record=text),
         *named(odd="odd", passed="earlier + before.odd"),

@@ -10,7 +10,7 @@ from tallyhouse.models.silver import clean_table
 from tallyhouse.runtime import session_settings
 from tallyhouse.sources.csv import NULL_TOKENS, locate_sources, read_csv, read_source, write_csv
 from tallyhouse.sources.inference import read_inferred_source
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, tuples, written_plans
 
 SHIPMENT_HEADER = "order_id,carrier,ship_date,promised_delivery_date,actual_delivery_date\n"
 
@@ -112,3 +112,20 @@ def test_inferred_shipments_keep_their_file_order_too(spark, csv_file):
     table = read_inferred_source(spark, path, "fact_shipments")
     assert "source_row" not in [column.column_name for column in table.evidence]
     assert tuples(table.rows.orderBy("source_row", ascending=False), "order_id") == [(3,), (9,)]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_large_file_of_one_line_records_is_split_without_a_copy(spark, csv_file, end):
+    lines = ["id,note", *(f'{row},"a, ""b"""' for row in range(900)), "", ""]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        with written_plans() as plans:
+            rows = read_csv(spark, csv_file(end.join(lines)), position_column="place")
+        assert rows.rdd.getNumPartitions() > 10
+    assert not any("record#" in plan for plan in plans)
+    expected = [(str(row), 'a, "b"') for row in range(900)]
+    assert tuples(rows.orderBy("place"), "id", "note") == expected
+
+
+def test_a_row_that_equals_the_header_is_kept(spark, csv_file, any_split_size):
+    rows = read_csv(spark, csv_file("id,note\n" * 2 + "1,a\n" * 500))
+    assert_same_rows(rows, [("id", "note")] + [("1", "a")] * 500)
