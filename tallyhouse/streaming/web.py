@@ -1,16 +1,18 @@
 """Streams of web events: ingest without copies, the daily funnel and tracking gaps."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.sql import named
+from tallyhouse.functions.sql import identifier, named
 from tallyhouse.functions.text import fingerprint
 from tallyhouse.models import funnel
 from tallyhouse.models.integrity import tracking_gaps
 from tallyhouse.models.silver import clean_table
+from tallyhouse.runtime import session_settings
 from tallyhouse.sources.dated_log import DatedLog
 from tallyhouse.sources.partitions import overwrite_all
 from tallyhouse.sources.schemas import empty_table
@@ -19,25 +21,36 @@ from tallyhouse.streaming.totals import running_totals
 
 _TABLE = "fact_web_events"
 _FINGERPRINT = ["fingerprint_high", "fingerprint_low"]
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# About what a field takes in a task's memory besides its text.
+_FIELD_BYTES = 16
 
 
+@dataclass(kw_only=True)
 class EventIngest(StreamJob):
     """Appends each event once, cleaned, however often and however far apart it is sent.
 
     Rows that differ only in ``load_date`` are one event. Copies share their event date, so a
     batch is compared with the stored fingerprints of its own days only. The table is thus its own
     memory, and no state store has to hold every event ever seen.
+
+    A batch is spread over as many tasks as it takes to give each about ``task_bytes`` of its rows,
+    and over the job's ``partitions`` at least.
     """
 
+    task_bytes: int = 128 << 20
+
     def start(self, events: DataFrame) -> StreamingQuery:
         return self._run(events)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        log = DatedLog(self.spark, self.path)
-        log.append(log.unseen(self._distinct_events(batch), _FINGERPRINT, batch_id), batch_id)
+        log, arrived = DatedLog(self.spark, self.path), self._fingerprinted(batch)
+        unseen = log.unseen(self._cleaned(arrived), _FINGERPRINT, batch_id).select(arrived.columns)
+        with session_settings(batch.sparkSession, {_PARTITIONS: self._tasks_for(batch)}):
+            log.append(self._cleaned(self._without_copies(unseen)), batch_id)
 
     def read(self) -> DataFrame:
-        schema = self._distinct_events(empty_table(self.spark, _TABLE)).schema
+        schema = self._cleaned(self._fingerprinted(empty_table(self.spark, _TABLE))).schema
         return DatedLog(self.spark, self.path).read(schema).drop(*_FINGERPRINT)
 
     def daily_counts(self) -> DataFrame:
@@ -49,12 +62,29 @@ class EventIngest(StreamJob):
         )
         return self.read().groupBy("event_date").agg(*counts)
 
+    def _tasks_for(self, batch: DataFrame) -> int:
+        texts = [identifier(name) for name, kind in batch.dtypes if kind == "string"]
+        sizes = [f"coalesce(octet_length({text}), 0L)" for text in texts]
+        row_bytes = " + ".join([*sizes, str(_FIELD_BYTES * len(batch.columns))])
+        total = batch.selectExpr(f"sum({row_bytes})").first()[0] or 0
+        least = int(batch.sparkSession.conf.get(_PARTITIONS))
+        return max(least, math.ceil(total / self.task_bytes))
+
     @staticmethod
-    def _distinct_events(raw: DataFrame) -> DataFrame:
+    def _fingerprinted(raw: DataFrame) -> DataFrame:
         content = [name for name in raw.columns if name != "load_date"]
-        once = raw.groupBy(*content).agg(*named(load_date="min(load_date)"))
-        hashes = dict(zip(_FINGERPRINT, fingerprint(content)))
-        return funnel.with_event_date(clean_table(_TABLE, once)).select("*", *named(**hashes))
+        return raw.select("*", *named(**dict(zip(_FINGERPRINT, fingerprint(content)))))
+
+    @staticmethod
+    def _without_copies(events: DataFrame) -> DataFrame:
+        """Shuffles first, or else a task would hold all events of its input files in memory."""
+        tasks = int(events.sparkSession.conf.get(_PARTITIONS))
+        copies = events.repartition(tasks, *_FINGERPRINT).groupBy(events.drop("load_date").columns)
+        return copies.agg(*named(load_date="min(load_date)")).select(events.columns)
+
+    @staticmethod
+    def _cleaned(events: DataFrame) -> DataFrame:
+        return funnel.with_event_date(clean_table(_TABLE, events))
 
 
 @dataclass

@@ -63,6 +63,17 @@ def test_ingest_stores_each_event_once(spark, feeds, messy_dir):
     assert sum(events for (events,) in tuples(job.daily_counts(), "events")) == expected.count()
 
 
+def test_ingest_spreads_a_larger_batch_over_more_tasks(spark, feeds, tmp_path):
+    events = [{"event_id": f"EVT-{number}", "event_ts": "2025-03-08"} for number in range(1_000)]
+    feeds.deliver(EVENTS, events[:100])
+    feeds.deliver(EVENTS, events)
+    job = EventIngest(spark, str(tmp_path / "job"), partitions=2, task_bytes=20_000)
+    job.start(read_feed(spark, str(tmp_path / EVENTS), EVENTS, 1)).awaitTermination()
+    per_task = tuples(spark.read.parquet(job.path).groupBy("_metadata.file_path").count(), "count")
+    assert sum(rows for (rows,) in per_task) == 1_000
+    assert max(rows for (rows,) in per_task) < 150
+
+
 def test_the_funnel_equals_the_batch_funnel(spark, feeds, messy_dir):
     events, *static = Layers(spark, messy_dir).tables(EVENTS, "dim_product", "dim_sales_channel")
     job = feeds.run_with_a_replay(DailyFunnel, EVENTS, read_raw(messy_dir, EVENTS), *static)
