@@ -15,9 +15,14 @@ from tallyhouse.llm.near_duplicates import Similarity, drop_near_duplicates
 from tallyhouse.llm.reports import HELD_OUT, default_tokenizer, read_table, use_small_batches
 from tallyhouse.runtime import materialize, scratch_tables
 
+# The joins of the middle stages fill an executor's heap, which leaves little room beside it for
+# Arrow buffers and Python workers. Every stage that runs Python therefore takes small batches.
+_BATCH_BYTES = 2 << 20
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on ``labels`` rejects. With no labels, none go."""
+    use_small_batches(spark, _BATCH_BYTES)
     labels = read_table(spark, sf_dir, "labels").where(f"NOT {HELD_OUT}")
     return toxicity.drop_toxic(docs, toxicity.train(docs, labels))
 
@@ -39,6 +44,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are at least 80% alike."""
+    use_small_batches(spark, _BATCH_BYTES)
     return drop_near_duplicates(docs, Similarity(width=5, percent=80))
 
 
@@ -49,7 +55,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and whether they decode to its text."""
-    use_small_batches(spark)
+    use_small_batches(spark, _BATCH_BYTES)
     return bpe.round_trip(docs, default_tokenizer()).selectExpr(
         "doc_id",
         "token_ids",

@@ -64,7 +64,10 @@ def per_text(
     """Apply ``function`` to a column without nulls, one bounded chunk of texts at a time."""
 
     def over_chunks(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for chunk in chunks(batch, limit, row_bytes)])
+        results = pa.concat_arrays([function(chunk) for chunk in chunks(batch, limit, row_bytes)])
+        # Spark reuses its Python workers, in which Arrow would keep the most that it ever needed.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return F.arrow_udf(over_chunks, result_type)(texts)
 

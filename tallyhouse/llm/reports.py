@@ -36,12 +36,12 @@ def default_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_file(Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
-def use_small_batches(spark: SparkSession) -> None:
+def use_small_batches(spark: SparkSession, batch_bytes: int = 8 << 20) -> None:
     """Lower the session's Arrow batch size, as encoding takes some twenty times that off the heap.
 
     Spark reads the setting only when a result is computed, so it has to stay in place.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", batch_bytes)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from tallyhouse.llm.bpe import Tokenizer
 from tallyhouse.llm.reports import default_tokenizer
 from tests.llm.corpus import prose
 
@@ -54,3 +55,17 @@ def test_each_stage_removes_its_case_and_clean_documents_stay_whole(spark, tmp_p
     decoded = default_tokenizer().decode(result["token_ids"].combine_chunks())
     assert decoded.to_pylist() == [(text or "").encode() for text in [*clean, own_line]]
     assert all(result["round_trips"].to_pylist())
+
+
+def test_a_task_encodes_only_a_little_text_at_a_time(spark, tmp_path, monkeypatch):
+    class Frugal(Tokenizer):
+        def encode(self, texts):
+            if texts.nbytes > 3 << 20:
+                raise MemoryError(f"{texts.nbytes} bytes of text at once")
+            return super().encode(texts)
+
+    tokenizer = Frugal({bytes([value]): value for value in range(256)})
+    monkeypatch.setattr(corpus_pipeline, "default_tokenizer", lambda: tokenizer)
+    docs = spark.range(0, 500, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    tokens = corpus_pipeline.tokenize(spark, docs, str(tmp_path))
+    assert tokens.selectExpr("sum(n_tokens)", "every(round_trips)").first() == (5_000_000, True)
